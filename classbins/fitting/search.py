@@ -10,7 +10,7 @@ searched inside a task (:mod:`~classbins.fitting.greedy`). The others stay sprea
 (:mod:`~classbins.fitting.outlines`). Both ways give the same cuts and scores, bit for bit.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,7 @@ from classbins.fitting import tasks
 from classbins.fitting.binning import Binning
 from classbins.fitting.greedy import Rules
 from classbins.fitting.outlines import Outlines, large_groups
-from classbins.fitting.start import FRESH, SameStart, Start
+from classbins.fitting.start import FRESH, Start
 from classbins.operators.frequencies import ClassCounts
 from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.storage import store
@@ -62,16 +62,17 @@ class Search:
         if stepwise and self._small is not None:
             self._small = store(self._small).table
 
-    def run(self, rules: Rules = STANDARD_RULES) -> Binning:
-        """Search from the current start."""
+    def run(self, rules: Rules = STANDARD_RULES, start: Start | None = None) -> Binning:
+        """Search from the original start, or from a ``start`` that earlier runs have reached."""
+        start = start or self._start
         parts = []
         if self._small is not None:
             max_classes = MAX_CLASSES.of(self._small.sparkSession)
             task = partial(tasks.fit_groups, rules=rules, max_classes=max_classes)
-            parts.append(self._searched(self._start.attach(self._small), task))
+            parts.append(self._searched(start.attach(self._small), task))
         if self._outlines is not None:
             task = partial(tasks.fit_outlines, rules=rules)
-            parts.append(self._searched(self._outlines.settle(self._start, rules), task))
+            parts.append(self._searched(self._outlines.settle(start, rules), task))
 
         added = F.filter("trace", lambda step: step["accepted"])["cut_point"]
         boundaries = F.sort_array(F.concat(F.array("minimum", "maximum"), "cuts", added))
@@ -80,10 +81,6 @@ class Search:
         )
         return Binning(table, self._counts.keys)
 
-    def continue_from(self, cuts: Sequence[float], score: float) -> None:
-        """Let the next run of a one-group search start from what the last run found."""
-        self._start = SameStart(cuts, score)
-
     def _packed(self, entries: DataFrame) -> DataFrame:
         """One row per group. Only for groups whose size has been checked."""
         return entries.groupBy(*self._counts.keys).agg(

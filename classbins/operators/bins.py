@@ -24,12 +24,26 @@ def assign_bins(
     return table.withColumn(feature, bin_number(value, boundaries, above=above, nan=nan))
 
 
+def with_bin_ends(table: DataFrame, boundaries: Sequence[float]) -> DataFrame:
+    """Add ``lo`` and ``hi``, the boundaries of each row's ``bin_id``."""
+    points = F.lit(list(boundaries)).cast("array<double>")
+    return table.withColumns({"lo": points[F.col("bin_id") - 1], "hi": points[F.col("bin_id")]})
+
+
 def tally_bins(observations: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every bin and ``label`` that occur together."""
     rows = F.sum(rows_of(observations)).alias("row_count")
     return observations.groupBy(*bin_keys, "label").agg(rows)
 
 
+def bin_terms(tallies: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
+    """Per bin: ``row_count``, ``top_count`` and ``term``, from one row per bin and class."""
+    rows, top = F.sum("row_count"), F.max("row_count")
+    return tallies.groupBy(*bin_keys).agg(
+        rows.alias("row_count"), top.alias("top_count"), term(top, rows).alias("term")
+    )
+
+
 def summarize_bins(tallies: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
     """Per bin: ``row_count``, ``top_class``, its ``top_count``, ``class_count`` and ``term``.
 

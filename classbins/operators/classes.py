@@ -10,16 +10,18 @@ from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.ordering import number_rows
 
 
-def _distinct_labels(observations: DataFrame) -> DataFrame:
-    return observations.select("label").where(F.col("label").isNotNull()).distinct()
+def class_sizes(observations: DataFrame) -> dict[Any, int]:
+    """How often each label occurs, in ascending order. Fails if there are implausibly many."""
+    spark = observations.sparkSession
+    counted = observations.where(F.col("label").isNotNull()).groupBy("label").count()
+    found = counted.orderBy("label").take(MAX_CLASSES.of(spark) + 1)
+    MAX_CLASSES.check(spark, len(found), "classes")
+    return dict(found)
 
 
 def class_list(observations: DataFrame) -> list[Any]:
-    """The distinct labels in ascending order. Fails if there are implausibly many."""
-    spark = observations.sparkSession
-    found = _distinct_labels(observations).orderBy("label").take(MAX_CLASSES.of(spark) + 1)
-    MAX_CLASSES.check(spark, len(found), "classes")
-    return [row.label for row in found]
+    """The distinct labels in ascending order."""
+    return list(class_sizes(observations))
 
 
 def class_array(observations: DataFrame, labels: Sequence[Any]) -> Column:
@@ -30,7 +32,8 @@ def class_array(observations: DataFrame, labels: Sequence[Any]) -> Column:
 
 def label_index(observations: DataFrame) -> DataFrame:
     """The class dictionary: ``label``, its ascending ``class_idx`` from 0, and ``class_count``."""
-    numbered, classes = number_rows(_distinct_labels(observations), ["label"], "class_idx")
+    labels = observations.select("label").where(F.col("label").isNotNull()).distinct()
+    numbered, classes = number_rows(labels, ["label"], "class_idx")
     return numbered.select(
         "label", F.col("class_idx").cast("int"), F.lit(classes).cast("int").alias("class_count")
     )

@@ -41,7 +41,12 @@ class ClassCounts:
     @classmethod
     def of(cls, observations: DataFrame) -> Self:
         """Count and store ``observations``."""
-        stored = store(count_classes(observations), total=F.sum("row_count"))
+        return cls.of_entries(count_classes(observations))
+
+    @classmethod
+    def of_entries(cls, entries: DataFrame) -> Self:
+        """Store a table that already has the form that :func:`count_classes` gives."""
+        stored = store(entries, total=F.sum("row_count"))
         return cls(stored.table, stored.rows, stored.figures["total"] or 0)
 
     @property

@@ -40,10 +40,6 @@ class ValueGrid:
             return cls(())
         return cls(tuple(np.unique(drawn[np.arange(1, cells) * drawn.size // cells]).tolist()))
 
-    def with_edge(self, edge: float) -> Self:
-        """The same grid with one more cell, which starts at ``edge``."""
-        return type(self)(tuple(sorted({*self.edges, edge})))
-
     def with_cell(self, table: DataFrame) -> DataFrame:
         """Add ``cell``, which never falls as ``value`` rises."""
         inner = [edge for edge in self.edges if math.isfinite(edge)] or [0.0]
