@@ -2,17 +2,18 @@
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import boundaries_by_feature, count_column
 from classbins.fitting.search import fit
-from classbins.functions.bins import cuts_below
-from classbins.functions.scores import sum_of_terms
+from classbins.functions.bins import bin_by_cuts
+from classbins.functions.scores import SUM_OF_TERMS
 from classbins.operators.bins import bin_terms, tally_bins
 from classbins.operators.frequencies import ClassCounts
-from classbins.plans.ordering import ValueGrid, up_to_here
+from classbins.plans.ordering import ValueGrid, running_sum
 
 
 def values_at_ranks(counts: ClassCounts, ranks: Sequence[int]) -> list[float]:
@@ -24,20 +25,17 @@ def values_at_ranks(counts: ClassCounts, ranks: Sequence[int]) -> list[float]:
         return []
     grid = ValueGrid.sample(counts.table, counts.entries, math.isqrt(counts.entries))
     entries = grid.with_cell(counts.table)
-    through = F.sum("rows").over(up_to_here([], "cell"))
-    before = F.col("through") - F.col("rows")
-    holds_a_rank = F.exists(F.lit(list(ranks)), lambda rank: rank.between(before + 1, F.col("through")))
+    wanted = f"array({', '.join(map(str, ranks))})"
     one_cell_per_rank = (
         entries.groupBy("cell")
-        .agg(F.sum("row_count").alias("rows"))
-        .withColumn("through", through)
-        .where(holds_a_rank)
-        .select("cell", before.alias("before"))
+        .agg(F.expr("sum(row_count) AS in_cell"))
+        .withColumn("before", F.expr(f"{running_sum('in_cell', [], 'cell')} - in_cell"))
+        .where(f"exists({wanted}, rank -> rank > before AND rank <= before + in_cell)")
     )
-    reached = F.col("before") + F.sum("row_count").over(up_to_here(["cell"], "value"))
+    reached = F.expr(f"before + {running_sum('row_count', ['cell'], 'value')}")
     ordered = entries.join(F.broadcast(one_cell_per_rank), "cell").withColumn("reached", reached)
-    firsts = [F.min(F.when(F.col("reached") >= rank, F.col("value"))) for rank in ranks]
-    return list(ordered.agg(*firsts).first())
+    firsts = [f"min(value) FILTER (WHERE reached >= {rank})" for rank in ranks]
+    return list(ordered.selectExpr(*firsts).first())
 
 
 def compare_methods(table: DataFrame, feature: str, label: str) -> DataFrame:
@@ -55,17 +53,16 @@ def compare_methods(table: DataFrame, feature: str, label: str) -> DataFrame:
         "equal_width": [minimum + step * (maximum - minimum) / bins for step in range(1, bins)],
         "equal_frequency": values_at_ranks(counts, ranks),
     }
-    pairs = [
-        part for name, cuts in methods.items() for part in (F.lit(name), cuts_below(F.col("value"), cuts))
-    ]
+    pairs = [(F.lit(name), bin_by_cuts("value", cuts)) for name, cuts in methods.items()]
     keys = ["method", "bin_id"]
-    binned = counts.table.select(F.stack(F.lit(len(methods)), *pairs).alias(*keys), "label", "row_count")
+    each_way = F.stack(F.lit(len(pairs)), *chain(*pairs)).alias(*keys)
+    tallies = tally_bins(counts.table.select(each_way, "label", "row_count"), keys)
     return (
-        bin_terms(tally_bins(binned, keys), keys)
+        bin_terms(tallies, keys)
         .groupBy("method")
         .agg(
-            F.lit(bins).alias("bin_count"),
-            (sum_of_terms() / bins).alias("score"),
-            (F.sum("top_count") / counts.rows).alias("purity"),
+            F.expr(f"{bins} AS bin_count"),
+            F.expr(f"{SUM_OF_TERMS} / {bins} AS score"),
+            F.expr("sum(top_count) / sum(row_count) AS purity"),
         )
     )

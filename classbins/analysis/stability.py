@@ -3,12 +3,13 @@
 import math
 from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import boundaries_by_feature, count_column
 from classbins.fitting.search import fit
-from classbins.functions.bins import cuts_below, inner_cuts, nested_doubles, with_count_below
+from classbins.functions.bins import CUTS, bin_by_cuts, with_count_below
+from classbins.functions.sql import nested_doubles
 from classbins.operators.frequencies import ClassCounts
 
 # Poisson draws with a mean up to this are exact; above it, they use the normal approximation.
@@ -16,39 +17,33 @@ _EXACT_MEAN = 48
 _LARGEST_EXACT_DRAW = 127
 
 
-def resample(counts: ClassCounts, resamples: int, seed: int) -> DataFrame:
-    """The entries of ``resamples`` bootstrap samples, keyed by ``resample``.
+def resample(counts: ClassCounts, resamples: int, seed: int) -> ClassCounts:
+    """The counts of ``resamples`` bootstrap samples, keyed by ``resample``.
 
     Each row is drawn a Poisson(1) number of times, so an entry of n rows is drawn Poisson(n) times
     and the rows themselves are not needed. The draws are hashes, so they do not depend on how the
     entries are partitioned or on how often a task is run.
     """
-
-    def uniform(draw: int) -> Column:
-        bits = F.xxhash64(F.lit(seed), F.lit(draw), "resample", *counts.keys, "value", "label")
-        return (F.shiftrightunsigned(bits, 12) + 0.5) / 2.0**52
-
-    mean = F.col("row_count")
-    distributions = nested_doubles([_poisson_cdf(rows) for rows in range(_EXACT_MEAN + 1)])
-    distribution = F.get(distributions, F.least(mean, F.lit(_EXACT_MEAN)).cast("int"))
-    normal = F.sqrt(-2 * F.log("chance")) * F.cos(2 * math.pi * uniform(1))
-    drawn = F.when(mean <= _EXACT_MEAN, F.col("exact")).otherwise(
-        F.floor(mean + F.sqrt(mean) * normal + 0.5)
-    )
-    copies = counts.table.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-    return (
-        with_count_below(
-            copies.withColumn("chance", uniform(0)), "exact", distribution, F.col("chance"), _LARGEST_EXACT_DRAW
-        )
-        .withColumn("row_count", drawn)
-        .drop("chance", "exact")
+    copies = counts.table.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+    uniform = {
+        name: (F.shiftrightunsigned(F.xxhash64(F.lit(f"{name}{seed}"), "*"), 12) + 0.5) / 2.0**52
+        for name in ("chance", "angle")
+    }
+    distributions = nested_doubles(_poisson_cdf(mean) for mean in range(_EXACT_MEAN + 1))
+    distribution = f"get({distributions}, int(least(row_count, {_EXACT_MEAN})))"
+    draws = with_count_below(
+        copies.withColumns(uniform), "exact", distribution, "chance", _LARGEST_EXACT_DRAW
     )
+    normal = "sqrt(-2 * ln(chance)) * cos(2 * pi() * angle)"
+    approximate = f"bigint(rint(row_count + sqrt(row_count) * {normal}))"
+    drawn = F.expr(f"if(row_count <= {_EXACT_MEAN}, exact, {approximate})")
+    entries = draws.withColumn("row_count", drawn).select(copies.columns)
+    return ClassCounts.of(entries)
 
 
 def _poisson_cdf(mean: int) -> list[float]:
-    masses = accumulate(
-        range(1, _LARGEST_EXACT_DRAW), lambda mass, count: mass * mean / count, initial=math.exp(-mean)
-    )
+    counts = range(1, _LARGEST_EXACT_DRAW)
+    masses = accumulate(counts, lambda mass, count: mass * mean / count, initial=math.exp(-mean))
     return list(accumulate(masses))
 
 
@@ -70,8 +65,8 @@ def cut_stability(
     moved = F.col("moved")
     resampled = (
         fit(resample(counts, resamples, seed))
-        .table.select("resample", F.explode(inner_cuts(F.col("boundaries"))).alias("moved"))
-        .withColumn("cut_id", cuts_below(moved, midpoints) + 1)
+        .view(f"explode({CUTS}) AS moved")
+        .withColumn("cut_id", bin_by_cuts("moved", midpoints))
     )
     nearest = (
         original.cut_points()

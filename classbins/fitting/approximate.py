@@ -4,15 +4,13 @@ An exact fit shuffles every distinct value once. These scan the input a few time
 to nothing. Their cuts are close to the best; the figures reported for the bins are exact.
 """
 
-import math
-
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from classbins.fitting.binning import Binning
 from classbins.fitting.columns import boundaries_by_feature
 from classbins.fitting.search import NothingToFit, fit
-from classbins.functions.bins import cuts_below
+from classbins.functions.bins import bin_by_cuts
 from classbins.operators.bins import bin_terms, tally_bins, with_bin_ends
 from classbins.operators.frequencies import ClassCounts
 from classbins.operators.observations import from_columns
@@ -45,7 +43,7 @@ def fit_on_sample(
     observations, overview = _overview(table, feature, label)
     sample = observations.sample(min(1.0, rows / overview.rows), seed)
     cuts = boundaries_by_feature(fit(sample), [feature])[feature][1:-1]
-    binned = observations.withColumn("bin_id", cuts_below(F.col("value"), cuts) + 1)
+    binned = observations.withColumn("bin_id", bin_by_cuts("value", cuts))
     measured = bin_terms(tally_bins(binned, ["bin_id"]), ["bin_id"])
     return with_bin_ends(measured, [overview.minimum, *cuts, overview.maximum])
 

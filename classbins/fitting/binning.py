@@ -6,18 +6,33 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from classbins.functions.bins import intervals
-from classbins.operators.bins import summarize_bins
+from classbins.functions.bins import BIN_COUNT, INTERVALS
+from classbins.operators.bins import bin_terms
 from classbins.plans.storage import store
 
 
+def result_schema(groups: DataFrame, carried: Sequence[str], label_type: DataType) -> StructType:
+    """The ``carried`` columns of ``groups``, followed by those that a search adds."""
+    step = StructType().add("cut_point", "double").add("score", "double").add("accepted", "boolean")
+    tally = StructType().add("bin_id", "integer").add("label", label_type).add("row_count", "long")
+    return (
+        StructType([groups.schema[name] for name in carried])
+        .add("start_score", "double")
+        .add("score", "double")
+        .add("trace", ArrayType(step))
+        .add("tallies", ArrayType(tally))
+    )
+
+
 @dataclass(frozen=True)
 class Binning:
     """The fitted bins of any number of groups.
 
-    ``table`` has one row per group: its keys, ``boundaries``, the final ``score``, the ``trace`` of
-    the search and the ``tallies`` of each bin and class. The methods give flat views of it.
+    ``table`` has one row per group: its keys, ``boundaries``, the ``start_score`` and the final
+    ``score``, the ``trace`` of the search and the ``tallies`` of each bin and class. The methods
+    give flat views of it, which all begin with the keys.
     """
 
     table: DataFrame
@@ -27,32 +42,36 @@ class Binning:
         """The same binning, computed now. Worth it when more than one view is wanted."""
         return replace(self, table=store(self.table).table)
 
+    def view(self, *columns: str) -> DataFrame:
+        """The keys and the given SQL expressions on ``table``."""
+        return self.table.select(*self.keys, *map(F.expr, columns))
+
     def cut_points(self) -> DataFrame:
         """``cut_id`` from 0 and ``cut_point``: the minimum, the cuts and the maximum."""
-        return self.table.select(*self.keys, F.posexplode("boundaries").alias("cut_id", "cut_point"))
+        return self.view("posexplode(boundaries) AS (cut_id, cut_point)")
 
     def intervals(self) -> DataFrame:
         """``bin_id`` from 1, ``lo`` and ``hi``."""
-        return self.table.select(*self.keys, F.inline(intervals(F.col("boundaries"))))
+        return self.view(f"inline({INTERVALS})")
 
     def summary(self) -> DataFrame:
         """``bin_count`` and ``score``, which is 0 for a group without a cut."""
-        bin_count = F.array_size("boundaries") - 1
-        return self.table.select(*self.keys, bin_count.alias("bin_count"), "score")
+        return self.view(f"{BIN_COUNT} AS bin_count", "score")
 
     def trace(self) -> DataFrame:
         """``round_no`` from 1, the round's best ``cut_point``, its ``score`` and ``accepted``."""
-        steps = self.table.select(*self.keys, F.posexplode("trace").alias("position", "step"))
-        return steps.select(*self.keys, (F.col("position") + 1).alias("round_no"), "step.*")
+        steps = self.view("posexplode(trace) AS (position, step)")
+        return steps.select(*self.keys, F.expr("position + 1 AS round_no"), "step.*")
 
     def bins(self) -> DataFrame:
-        """The intervals with the figures of :func:`~classbins.operators.bins.summarize_bins`."""
-        boundaries = F.col("boundaries")
-        with_ends = F.transform(
-            "tallies",
-            lambda tally: tally.withField("lo", boundaries[tally["bin_id"] - 1]).withField(
-                "hi", boundaries[tally["bin_id"]]
-            ),
+        """The intervals with ``row_count``, ``top_count``, ``term``, ``class_count`` and
+        ``top_class``, which is the smallest of the most frequent classes."""
+        tallies = self.view("boundaries", "inline(tallies)").withColumns(
+            {"lo": F.expr("boundaries[bin_id - 1]"), "hi": F.expr("boundaries[bin_id]")}
+        )
+        return bin_terms(
+            tallies,
+            [*self.keys, "bin_id", "lo", "hi"],
+            "int(count(*)) AS class_count",
+            "min_by(label, struct(-row_count, label)) AS top_class",
         )
-        tallies = self.table.select(*self.keys, F.inline(with_ends))
-        return summarize_bins(tallies, [*self.keys, "bin_id", "lo", "hi"])

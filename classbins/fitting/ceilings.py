@@ -4,31 +4,64 @@ import bisect
 import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from classbins.fitting.greedy import Outcome, Rules, term
+from classbins.fitting.greedy import Entries, Outcome, Rules, term
 
 # Far more than the rounding errors in a score, so that rounding never hides a tie.
 _MARGIN = 1 + 1e-12
 
 
-class Doubt(NamedTuple):
-    """Stretches of one bin in which a cut might beat the draft's choice for one round.
+class Outline(NamedTuple):
+    """The exact cumulative class counts of one group at some of its values, called points."""
 
-    ``start``, ``end`` and ``stretches`` are rows of the cumulative counts. Stretch ``i`` holds the
-    values between rows ``i`` and ``i + 1``.
-    """
+    values: np.ndarray
+    cells: np.ndarray
+    """The cell of each point. Every cell ends in a point."""
+    cumulative: np.ndarray
+    """A row of zeros, then one row per point; one column per class."""
+
+    @classmethod
+    def of(cls, cell: np.ndarray, value: np.ndarray, label: np.ndarray, rows: np.ndarray) -> Self:
+        """The outline that has a point at the value of each of the given entries."""
+        values, first, point = np.unique(value, return_index=True, return_inverse=True)
+        counts = np.zeros((len(values) + 1, label.max() + 1), dtype=np.int64)
+        counts[point + 1, label] = rows
+        return cls(values, cell[first], counts.cumsum(axis=0))
+
+    def entries(self) -> Entries:
+        """The group as if every value had been rounded up to the next point."""
+        between = np.diff(self.cumulative, axis=0)
+        point, label = np.nonzero(between)
+        return Entries(np.zeros_like(point), self.values[point], label, between[point, label])
+
+    def before(self, cells: np.ndarray) -> np.ndarray:
+        """The class counts of all values below each of ``cells``."""
+        return self.cumulative[np.searchsorted(self.cells, cells)]
+
+    def with_points(self, values: np.ndarray, cells: np.ndarray, in_cell: np.ndarray) -> Self:
+        """Add points, each given by the class counts up to it within its own cell."""
+        counts = np.concatenate([self.cumulative[1:], self.before(cells) + in_cell])
+        values, order = np.unique(np.concatenate([self.values, values]), return_index=True)
+        cumulative = np.concatenate([self.cumulative[:1], counts[order]])
+        return type(self)(values, np.concatenate([self.cells, cells])[order], cumulative)
+
+
+class Doubt(NamedTuple):
+    """The cells of one bin in which a cut might beat the draft's choice for one round."""
 
     round_no: int
-    start: int
-    end: int
-    stretches: np.ndarray
-    others: float
     bin_count: int
+    other_terms: float
     score_to_beat: float
     cut_to_beat: float
+    cell: np.ndarray
+    left: np.ndarray
+    """Per cell, the bin's class counts below it. Negative if the bin starts inside the cell."""
+    right: np.ndarray
+    """Per cell, the bin's class counts less ``left``."""
 
 
 def _term_ceilings(counts: np.ndarray) -> np.ndarray:
@@ -41,20 +74,18 @@ def _term_ceilings(counts: np.ndarray) -> np.ndarray:
 
 
 def doubts(
-    values: np.ndarray,
-    cumulative: np.ndarray,
-    cuts: Sequence[float],
-    draft: Outcome,
-    rules: Rules,
+    outline: Outline, cuts: Sequence[float], draft: Outcome, rules: Rules, opened: np.ndarray
 ) -> Iterator[Doubt]:
-    """Replay the draft of one group and list, round by round, what could overturn it.
+    """Replay a draft that started from ``cuts`` and list, round by round, what could overturn it.
 
-    ``cumulative`` has a row of zeros and then the class counts up to each of ``values``.
+    The ``opened`` cells hide nothing: each of their values is a point.
     """
+    values, cumulative = outline.values, outline.cumulative
     ends = [0, *np.searchsorted(values, cuts, side="right").tolist(), len(values)]
     score = float(draft.first_score[0])
-    nothing_found = (0, -math.inf, -math.inf, False)
-    for round_no, (_, cut, best, accepted) in enumerate([*draft.rounds.tolist(), nothing_found], 1):
+    # An outline can run out of candidates while the values between its points still offer some.
+    none_found = (0, -math.inf, -math.inf, False)
+    for round_no, (_, cut, best, accepted) in enumerate([*draft.rounds.tolist(), none_found], 1):
         bin_count = len(ends) - 1
         if bin_count >= draft.bin_limit[0]:
             return
@@ -64,9 +95,11 @@ def doubts(
             whole = left[-1]
             others = score * bin_count - float(term(whole.max(), whole.sum())) if score else 0.0
             both = _term_ceilings(left) + _term_ceilings((whole - left)[::-1])[::-1]
-            stretches = np.flatnonzero((both + others) / (bin_count + 1) * _MARGIN >= to_beat[0])
-            if stretches.size:
-                yield Doubt(round_no, start, end, start + stretches, others, bin_count, *to_beat)
+            could_win = (both + others) / (bin_count + 1) * _MARGIN >= to_beat[0]
+            cells = np.setdiff1d(outline.cells[start:end][could_win], opened)
+            if cells.size:
+                below = outline.before(cells) - cumulative[start]
+                yield Doubt(round_no, bin_count, others, *to_beat, cells, below, whole - below)
         if not accepted:
             return
         bisect.insort(ends, int(np.searchsorted(values, cut, side="right")))

@@ -5,13 +5,12 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from classbins.fitting.binning import Binning
 from classbins.fitting.greedy import Rules
 from classbins.fitting.search import STANDARD_RULES, NothingToFit, fit
-from classbins.functions.bins import NotANumber, bin_number
-from classbins.functions.values import Classes, feature_value
+from classbins.functions.bins import BIN_COUNT, NotANumber, bin_number
+from classbins.functions.values import Classes
 from classbins.operators.bins import assign_bins
 from classbins.operators.boundaries import join_fitted_bins
 from classbins.operators.frequencies import ClassCounts
@@ -84,7 +83,7 @@ def boundaries_by_feature(binning: Binning, features: Sequence[str]) -> dict[str
     """The boundaries of a fit without segments. A feature with nothing to fit gets one bin."""
     if list(binning.keys) != ["feature"]:
         raise ValueError("A binning per segment can be large; join it with join_fitted_bins()")
-    fitted = dict(binning.table.select("feature", "boundaries").collect())
+    fitted = dict(binning.view("boundaries").collect())
     return {feature: fitted.get(feature, ONE_BIN) for feature in features}
 
 
@@ -112,7 +111,7 @@ def bin_columns(table: DataFrame, boundaries: Mapping[str, Sequence[float]]) ->
     """Replace several features by their bin numbers. NaN gives null; the end bins are open."""
     return table.withColumns(
         {
-            feature: bin_number(feature_value(table, feature), points, above="clamp", nan="null")
+            feature: bin_number(feature, points, above="clamp", nan="null")
             for feature, points in boundaries.items()
         }
     )
@@ -127,13 +126,17 @@ def discretize_columns(
 
 
 def discretize_by(
-    table: DataFrame, feature: str, label: str, by: Sequence[str], *, classes: Classes = Classes.AUTO
+    table: DataFrame,
+    feature: str,
+    label: str,
+    by: Sequence[str],
+    *,
+    classes: Classes = Classes.AUTO,
 ) -> DataFrame:
     """Fit and apply one binning per segment, however many segments there are.
 
-    Adds the segment's ``bin_count`` and the row's ``bin_id``; both are null where nothing was fitted.
+    Adds the segment's ``bin_count`` and the row's ``bin_id``, both null where nothing was fitted.
     """
-    fitted = fit_columns(table, [feature], label, by=by, classes=classes).table.select(
-        *by, "boundaries", (F.array_size("boundaries") - 1).alias("bin_count")
-    )
-    return join_fitted_bins(table, feature_value(table, feature), fitted, by)
+    binning = fit_columns(table, [feature], label, by=by, classes=classes)
+    fitted = binning.view("boundaries", f"{BIN_COUNT} AS bin_count").drop("feature")
+    return join_fitted_bins(table, feature, fitted, by)

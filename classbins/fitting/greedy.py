@@ -19,6 +19,8 @@ class Rules(NamedTuple):
     """Whether the smallest value may be cut off on its own."""
     max_cuts: int | None = None
     """Stop once this many cuts have been added."""
+    limit_bins: bool = True
+    """Whether to stop at ``min(classes, distinct values - 1)`` bins."""
     explain: bool = False
     """Also find the best cut of the last, rejected round. That can cost a pass over the counts."""
 
@@ -58,6 +60,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return starts
 
 
+def _order_by_class(label: np.ndarray) -> np.ndarray:
+    """A stable order. In a narrow type, NumPy finds it by counting instead of comparing."""
+    return np.argsort(label.astype(np.min_scalar_type(label.max(initial=0))), kind="stable")
+
+
 def _running_sums(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Running sums that restart at ``starts``, and what all earlier runs add up to."""
     overall = np.cumsum(rows)
@@ -71,7 +78,7 @@ def _prefix_terms(bins: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.n
     An entry raises the count of its own class only, so the largest class count so far is the
     running maximum of each entry's own running count. No class-by-value matrix is needed.
     """
-    by_class = np.argsort(label, kind="stable")
+    by_class = _order_by_class(label)
     own = np.empty_like(rows)
     own[by_class], _ = _running_sums(rows[by_class], run_starts(label[by_class], bins[by_class]))
     so_far, earlier = _running_sums(rows, run_starts(bins))
@@ -99,7 +106,7 @@ def _first_maxima(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def class_counts(entries: Entries) -> np.ndarray:
     """How many classes each group has."""
-    by_class = np.argsort(entries.label, kind="stable")
+    by_class = _order_by_class(entries.label)
     group = entries.group[by_class]
     return np.bincount(group[run_starts(group, entries.label[by_class])])
 
@@ -130,6 +137,8 @@ def search(
     group, groups = entries.group, len(minimum)
     bin_id = _given_bins(entries, cuts)
     bin_count = np.array([len(given) + 1 for given in cuts])
+    if not rules.limit_bins:
+        bin_limit = np.full(groups, np.iinfo(np.int64).max)
     if rules.max_cuts is not None:
         bin_limit = np.minimum(bin_limit, bin_count + rules.max_cuts)
 

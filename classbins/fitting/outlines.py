@@ -4,41 +4,48 @@ A large group is reduced to an *outline*: its cumulative class counts at a bound
 *points*, to begin with the largest value in each cell of a grid. Two steps then alternate.
 
 1. A task drafts the whole fit on the outline. For every round it bounds the score that a cut
-   between two points could reach, and lists the cells that might beat the draft.
-2. Spark sorts only those cells, scores every value in them, and adds each round's winner to the
-   outline if it does beat the draft.
-
-Once nothing beats the draft, it is the exact fit. The first overturned round is right from then
-on, so the loop ends, usually after two or three passes however many cuts there are. A feature that
-separates its classes has a sharp best cut and opens few cells. Pure noise opens all of them once.
+   between two points could reach, and lists as *doubts* the cells that might beat the draft.
+2. Spark reads those cells. If they are small enough for a task, they are *opened*: all their values
+   become points. If not, Spark sorts them where they are and scores every value, and only each
+   round's *winner* becomes a point, provided that it does beat the draft.
+
+Once nothing can beat the draft, it is the exact fit. Every pass opens a cell or settles a round, so
+the loop ends, usually after one to three passes however many cuts there are. A feature that
+separates its classes has a sharp best cut and few cells in doubt. For pure noise, all are, once.
 """
 
 import math
-from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, IntegerType
 
 from classbins.fitting import tasks
+from classbins.fitting.binning import result_schema
 from classbins.fitting.greedy import Rules
 from classbins.fitting.start import Start
 from classbins.functions.bins import with_count_below
-from classbins.functions.scores import histogram_term, score_after_split, total
-from classbins.operators.frequencies import ClassCounts, sums_per_class
+from classbins.functions.scores import score_after_split, term
+from classbins.operators.frequencies import ClassCounts, class_sums
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import MAX_CLASSES, TASK_ENTRIES
-from classbins.plans.ordering import ValueGrid, up_to_here
-from classbins.plans.storage import store
+from classbins.plans.ordering import ValueGrid, running_sum
+from classbins.plans.storage import Stored, store
 
-# Cells times classes: 16 MB of counts per outline.
-_MAX_OUTLINE_COUNTS = 2_000_000
+# Cells times classes. With this many counts an outline takes about 50 MB.
+_MAX_OUTLINE_COUNTS = 1_000_000
 
-_DOUBT_COLUMNS = """
-    cell int, before_cell array<bigint>, before_bin array<bigint>, through_bin array<bigint>,
-    round_no bigint, bin_count bigint, others double, score_to_beat double, cut_to_beat double
-"""
+_WINNER = "struct<cell: int, value: double, in_cell: array<bigint>>"
+
+# The score after a cut at a value of a doubted cell, whose rows up to the value are ``in_cell``.
+_SCORE = score_after_split(
+    term("array_max(zip_with(left, in_cell, (a, b) -> a + b))", "left_rows + rows_in_cell"),
+    term("array_max(zip_with(right, in_cell, (a, b) -> a - b))", "right_rows - rows_in_cell"),
+    "other_terms",
+    "bin_count",
+)
 
 
 def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
@@ -51,29 +58,20 @@ def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
     limit = TASK_ENTRIES.of(spark)
     if counts.entries <= limit:
         return None
-    per_class = store(
-        counts.table.groupBy(*counts.keys, "label").agg(
-            F.count("*").alias("entries"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    large = (
+        counts.table.groupBy(*counts.keys, "label")
+        .count()
+        .groupBy(*counts.keys)
+        .agg(F.expr("sum(count) AS entries"), F.expr("count(*) AS classes"))
+        .where(f"entries > greatest({limit}, pow(least(classes, {MAX_CLASSES.of(spark)}), 2))")
     )
-    per_group = per_class.table.groupBy(*counts.keys)
-    if per_class.rows > MAX_CLASSES.of(spark):
-        MAX_CLASSES.check(spark, per_group.count().agg(F.max("count")).first()[0], "classes")
-    large = per_group.agg(
-        F.sum("entries").alias("entries"),
-        F.min("minimum").alias("minimum"),
-        F.max("maximum").alias("maximum"),
-        F.sort_array(F.collect_list("label")).alias("classes"),
-    ).where(F.col("entries") > F.greatest(F.lit(limit), F.array_size("classes") ** 2))
     found = Lookup.of(
-        start.attach(large),
-        entries=F.sum("entries"),
-        classes=F.max(F.array_size("classes")),
-        cuts=F.max(F.array_size("cuts")),
+        start.attach(large), entries="sum(entries)", classes="max(classes)", cuts="max(size(cuts))"
     )
-    return found if found.rows else None
+    if not found.figures["entries"]:
+        return None
+    MAX_CLASSES.check(spark, found.figures["classes"], "classes")
+    return found
 
 
 class Outlines:
@@ -81,92 +79,126 @@ class Outlines:
 
     def __init__(self, counts: ClassCounts, groups: Lookup):
         self._keys = counts.keys
-        self._groups = groups.table.select(*counts.keys, "minimum", "maximum", "classes")
-        self._classes = range(groups.figures["classes"])
+        self._label_type = counts.table.schema["label"].dataType
+        self._classes = groups.figures["classes"]
         self._entries = self._entries_in_cells(counts, groups)
-        per_cell = self._entries.groupBy(*self._keys, "cell").agg(
-            F.max("value").alias("value"), *self._class_sums
+        entry = self._entries.select("cell", "value", "label", "row_count").schema
+        self._outlines = (
+            self._entries.groupBy(*self._keys, "cell", "label")
+            .agg(
+                F.expr("min(value) AS minimum"),
+                F.expr("max(value) AS value"),
+                F.expr("sum(row_count) AS row_count"),
+                F.expr("count(*) AS entries"),
+            )
+            .groupBy(*self._keys)
+            .agg(
+                F.expr("min(minimum) AS minimum"),
+                F.expr("max(value) AS maximum"),
+                F.expr("collect_list(struct(cell, value, label, row_count, entries)) AS cells"),
+                F.expr(f"cast(array() AS array<{entry.simpleString()}>) AS opened"),
+                F.expr(f"cast(array() AS array<{_WINNER}>) AS winners"),
+            )
         )
-        self._points = store(self._accumulate(per_cell, self._keys)).table
-
-    def settle(self, start: Start, rules: Rules) -> DataFrame:
-        """One row per group, whose ``points`` include the best cut of every round."""
-        groups = start.attach(self._groups)
-        unsettled = groups.withColumn("settled", F.lit(0))
-        while (doubts := self._doubts(unsettled, rules)).rows:
-            winners = store(self._winners(doubts, rules), settled=F.min("round_no"))
-            self._points = self._points.unionByName(winners.table.drop("round_no"))
-            if not winners.rows or winners.figures["settled"] == rules.max_cuts:
+
+    def search(self, start: Start, rules: Rules) -> DataFrame:
+        """One row per group with the results of its search."""
+        pending = start.attach(self._outlines).withColumn("settled", F.lit(0))
+        finished = []
+        while True:
+            drafts = self._draft(pending, rules)
+            finished.append(drafts.table.where("size(doubts) = 0"))
+            if not drafts.figures["size"]:
                 break
-            overturned = winners.table.groupBy(*self._keys).agg(F.min("round_no").alias("settled"))
-            unsettled = groups.join(overturned, self._keys)
-        return self._with_points(groups)
+            doubted = Lookup(drafts.table.where("size(doubts) > 0"), drafts.figures["size"])
+            if drafts.figures["open_entries"] <= TASK_ENTRIES.of(pending.sparkSession):
+                pending = self._open_cells(doubted).select(pending.columns)
+            else:
+                pending = self._add_winners(doubted, rules).select(pending.columns)
+        results = reduce(DataFrame.unionByName, finished)
+        self._outlines = results.select(self._outlines.columns)
+        return results
 
     def _entries_in_cells(self, counts: ClassCounts, groups: Lookup) -> DataFrame:
-        """The entries of the large groups, with their ``cell`` and ``class_idx``."""
-        entries, size = groups.join(counts.table, self._keys), groups.figures["entries"]
-        cells = min(2 * math.isqrt(size), _MAX_OUTLINE_COUNTS // len(self._classes))
+        """The entries of the large groups, with their ``cell``."""
+        entries, size, most_cuts = counts.table, groups.figures["entries"], groups.figures["cuts"]
+        if size < counts.entries or most_cuts:
+            entries = groups.join(entries, self._keys)
+        cells = min(math.isqrt(size), _MAX_OUTLINE_COUNTS // self._classes)
         entries = ValueGrid.sample(entries, size, cells).with_cell(entries)
-        # Moving up by one at every given cut keeps a cell from straddling two bins.
-        return with_count_below(
-            entries, "shift", F.col("cuts"), F.col("value"), groups.figures["cuts"]
-        ).select(
-            *self._keys,
-            (F.col("cell") + F.col("shift")).alias("cell"),
-            (F.array_position("classes", F.col("label")) - 1).alias("class_idx"),
-            "value",
-            "row_count",
+        if most_cuts:
+            # Moving up by one at every given cut keeps a cell from straddling two bins.
+            shifted = with_count_below(entries, "shift", "cuts", "value", most_cuts)
+            entries = shifted.withColumn("cell", F.expr("cell + shift"))
+        return entries.select(*counts.table.columns, "cell")
+
+    def _draft(self, outlines: DataFrame, rules: Rules) -> Stored:
+        schema = (
+            result_schema(outlines, outlines.columns, self._label_type)
+            .add("classes", ArrayType(self._label_type))
+            .add("doubts", ArrayType(from_arrow_type(tasks.DOUBT)))
+            .add("doubt_bytes", "long")
+            .add("to_open", ArrayType(IntegerType()))
+            .add("open_entries", "long")
         )
-
-    @cached_property
-    def _class_sums(self) -> list[Column]:
-        sums = sums_per_class(F.col("class_idx"), F.col("row_count"), self._classes)
-        return [rows.alias(f"class_{idx}") for idx, rows in enumerate(sums)]
-
-    def _accumulate(self, sums: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Turn class sums into ``up_to``, the array of their running sums in value order."""
-        so_far = up_to_here(within, "value")
-        up_to = F.array(*[F.sum(f"class_{idx}").over(so_far) for idx in self._classes])
-        return sums.select(*self._keys, "cell", "value", up_to.alias("up_to"))
-
-    def _with_points(self, groups: DataFrame) -> DataFrame:
-        points = F.collect_list(F.struct("cell", "value", "up_to")).alias("points")
-        return self._points.groupBy(*self._keys).agg(points).join(groups.hint("merge"), self._keys)
-
-    def _doubts(self, groups: DataFrame, rules: Rules) -> Lookup:
-        carried = [*self._keys, "minimum"]
-        fields = [*groups.select(*carried).schema, *StructType.fromDDL(_DOUBT_COLUMNS)]
-        list_doubts = partial(tasks.list_doubts, carried=carried, rules=rules)
-        return Lookup.of(self._with_points(groups).mapInArrow(list_doubts, StructType(fields)))
-
-    @cached_property
-    def _score(self) -> Column:
-        """The score after a cut at a value of a doubted cell; null unless it splits the bin."""
-        reached = [F.expr(f"before_cell[{idx}] + up_to[{idx}]") for idx in self._classes]
-        left = [rows - F.col("before_bin")[idx] for idx, rows in enumerate(reached)]
-        right = [F.col("through_bin")[idx] - rows for idx, rows in enumerate(reached)]
-        score = score_after_split(
-            histogram_term(left), histogram_term(right), F.col("others"), F.col("bin_count")
+        task = partial(tasks.draft_outlines, carried=outlines.columns, rules=rules)
+        drafts = outlines.mapInArrow(task, schema)
+        return store(drafts, size="sum(doubt_bytes)", open_entries="max(open_entries)")
+
+    def _open_cells(self, doubted: Lookup) -> DataFrame:
+        """The doubted drafts with all entries of the cells ``to_open``."""
+        cells = doubted.part(doubted.table.select(*self._keys, F.expr("explode(to_open) AS cell")))
+        fetched = (
+            self._entries.join(cells.hinted(), [*self._keys, "cell"])
+            .groupBy(*self._keys)
+            .agg(F.expr("collect_list(struct(cell, value, label, row_count)) AS fetched"))
         )
-        return F.when((total(left) > 0) & (total(right) > 0), score)
-
-    def _winners(self, doubts: Lookup, rules: Rules) -> DataFrame:
-        """Per group and round, the best cut in the doubted cells if it beats the draft."""
-        cell, doubted = [*self._keys, "cell"], doubts.hinted()
-        opened = self._entries.join(doubted, cell, "left_semi").repartition(*cell)
-        per_value = opened.groupBy(*cell, "value").agg(*self._class_sums)
-        candidates = self._accumulate(per_value, cell).join(doubted, cell)
-        if not rules.min_is_candidate:
-            candidates = candidates.where(F.col("value") > F.col("minimum"))
+        joined = doubted.table.join(fetched.hint("merge"), self._keys)
+        return joined.withColumn("opened", F.concat("opened", "fetched"))
 
-        def merit(score: Column, cut: Column) -> Column:
-            return F.struct(score.alias("score"), (-cut).alias("smallness"))
+    def _add_winners(self, doubted: Lookup, rules: Rules) -> DataFrame:
+        """The doubted drafts with their new winners. The first overturned round is ``settled``."""
+        candidates = self._candidates(doubted)
+        if not rules.min_is_candidate:
+            candidates = candidates.where("value > minimum")
+        outcome = (
+            candidates.withColumn("merit", F.expr(f"array({_SCORE}, -value)"))
+            .where("merit > array(score_to_beat, -cut_to_beat)")
+            .groupBy(*self._keys, "round_no")
+            .agg(F.expr("max_by(struct(cell, value, in_cell), merit) AS winner"))
+            .groupBy(*self._keys)
+            .agg(F.expr("collect_list(winner) AS found"), F.expr("min(round_no) AS overturned"))
+        )
+        return doubted.table.join(outcome.hint("merge"), self._keys, "left").withColumns(
+            {
+                "winners": F.expr("concat(winners, coalesce(found, array()))"),
+                "settled": F.expr("coalesce(overturned, array_max(doubts.round_no))"),
+            }
+        )
 
-        point = F.struct("cell", "value", F.zip_with("before_cell", "up_to", F.try_add).alias("up_to"))
+    def _candidates(self, doubted: Lookup) -> DataFrame:
+        """One row per doubt and value of its cell that splits the doubt's bin."""
+        cell = [*self._keys, "cell"]
+        cells = doubted.table.select(
+            *self._keys, "classes", F.expr("explode(array_distinct(doubts.cell)) AS cell")
+        )
+        doubts = doubted.table.select(*self._keys, "minimum", F.inline("doubts")).withColumns(
+            {
+                f"{side}_rows": F.expr(f"aggregate({side}, 0L, (a, b) -> a + b)")
+                for side in ("left", "right")
+            }
+        )
+        sums = class_sums(self._classes)
+        in_cell = ", ".join(running_sum(rows, cell, "value") for rows in sums)
         return (
-            candidates.withColumn("merit", merit(self._score, F.col("value")))
-            .where(F.col("merit") > merit(F.col("score_to_beat"), F.col("cut_to_beat")))
-            .groupBy(*self._keys, "round_no")
-            .agg(F.max_by(point, "merit").alias("point"))
-            .select(*self._keys, "round_no", "point.*")
+            self._entries.join(doubted.part(cells).hinted(), cell)
+            .withColumn("class_idx", F.expr("array_position(classes, label) - 1"))
+            .repartition(*cell)
+            .groupBy(*cell, "value")
+            .agg(
+                F.expr(f"array({in_cell}) AS in_cell"),
+                F.expr(f"{running_sum('sum(row_count)', cell, 'value')} AS rows_in_cell"),
+            )
+            .join(doubted.part(doubts).hinted(), cell)
+            .where("left_rows + rows_in_cell > 0 AND right_rows - rows_in_cell > 0")
         )

@@ -28,7 +28,7 @@ class CountStore:
         entry = [*key_columns(observations), "value", "label"]
         rows = usable(observations).select(
             *entry,
-            rows_of(observations).alias("row_count"),
+            F.expr(f"{rows_of(observations)} AS row_count"),
             F.lit(batch).alias("first_batch"),
             F.lit(batch).alias("last_batch"),
         )
@@ -49,7 +49,8 @@ class CountStore:
         """The fit of all rows merged so far."""
         if (stored := self.read()) is None:
             raise ValueError("No batch has been merged yet")
-        return fit(ClassCounts.of_entries(stored.drop("first_batch", "last_batch")))
+        [(entries, rows)] = stored.selectExpr("count(*)", "coalesce(sum(row_count), 0)").collect()
+        return fit(ClassCounts(stored.drop("first_batch", "last_batch"), entries, rows))
 
 
 def with_corrected_label(
@@ -65,10 +66,9 @@ def with_corrected_label(
 
 def fit_before_and_after(table: DataFrame, feature: str, before: str, after: str) -> Binning:
     """Fit a feature by an old and a new class column in one scan, keyed by ``stage``."""
-    stages = F.stack(
-        F.lit(2), F.lit("before"), class_label(table, before), F.lit("after"), class_label(table, after)
-    )
-    return fit(table.select(feature_value(table, feature).alias("value"), stages.alias("stage", "label")))
+    labels = F.lit("before"), class_label(table, before), F.lit("after"), class_label(table, after)
+    stages = F.stack(F.lit(2), *labels).alias("stage", "label")
+    return fit(table.select(feature_value(table, feature).alias("value"), stages))
 
 
 class MonthlyCuts:
@@ -92,7 +92,7 @@ class MonthlyCuts:
             dated = dated.where((named(time) >= start) & (named(time) < end))
         per_month = store(
             count_classes(from_columns(dated, [feature], label, by=["month_start"])),
-            months=F.collect_set("month_start"),
+            months="collect_set(month_start)",
         )
         due = sorted(found for found in per_month.figures["months"] if month in (None, found))
 

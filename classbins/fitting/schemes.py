@@ -1,13 +1,56 @@
-"""Let the search add cuts to hand-set binnings."""
+"""Let the search suggest and add cuts for hand-set binnings."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from classbins.fitting.greedy import Rules
 from classbins.fitting.search import fit
 from classbins.fitting.start import GivenCuts
-from classbins.functions.bins import inner_cuts
+from classbins.functions.bins import count_below
 from classbins.functions.values import class_label
-from classbins.operators.schemes import Schemes
+from classbins.operators.bins import tally_bins
+from classbins.operators.frequencies import ClassCounts
+from classbins.operators.schemes import Schemes, score_tallies
+
+# The best cut is wanted even if it lowers the score or gives more bins than classes.
+_ONE_MORE_CUT = Rules(max_cuts=1, limit_bins=False, explain=True)
+_THAT_CUT = ("get(trace, 0).cut_point AS cut_point", "get(trace, 0).score AS score")
+
+_GIVEN_AND_ADDED = """
+    sort_array(concat(
+        transform(boundaries, point -> struct(point AS cut_point, 0 AS added_in_round)),
+        transform(
+            coalesce(added, array()),
+            (point, index) -> struct(point AS cut_point, index + 1 AS added_in_round))))
+"""
+
+
+def best_split(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
+    """The best next cut of each ``scheme``, over all its bins.
+
+    Gives the ``present_score``, the ``cut_point``, its ``bin_id`` and the ``score`` after it. The
+    last three are null for a scheme without a candidate.
+    """
+    observations = schemes.locate(table, label).select("scheme", "value", "label")
+    found = fit(observations, _ONE_MORE_CUT, _own_cuts(schemes)).view("start_score", *_THAT_CUT)
+    return schemes.table.join(found, "scheme", "left").selectExpr(
+        "scheme",
+        "coalesce(start_score, 0D) AS present_score",
+        "cut_point",
+        f"if(cut_point IS NULL, NULL, {count_below('cuts', 'cut_point')} + 1) AS bin_id",
+        "score",
+    )
+
+
+def best_split_per_bin(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
+    """Per ``scheme`` and ``bin_id`` with a candidate: the best ``cut_point`` in that bin, and the
+    ``score`` of the whole scheme after it."""
+    counts = ClassCounts.of(schemes.locate(table, label))
+    # Each bin is searched as a group of its own that knows the score of its whole scheme.
+    present = score_tallies(tally_bins(counts.table, counts.keys), ["scheme"])
+    scored = schemes.table.join(present, "scheme")
+    start = GivenCuts.of(scored.selectExpr("scheme", "cuts", "score AS given_score"))
+    found = fit(counts, _ONE_MORE_CUT, start).view(*_THAT_CUT)
+    return found.where("cut_point IS NOT NULL").drop("bin_count")
 
 
 def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
@@ -17,20 +60,18 @@ def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     which is 0 for a given bound.
     """
     covered = (
-        schemes.values(table, {"label": class_label(table, label)})
-        .where(F.col("value").between(F.col("first"), F.col("last")))
+        schemes.values(table, label=class_label(table, label))
+        .where("value BETWEEN lowest AND highest")
         .select("scheme", "value", "label")
     )
-    start = GivenCuts.of(schemes.table.select("scheme", inner_cuts(F.col("boundaries")).alias("cuts")))
-    found = fit(covered, start=start).table.select("scheme", F.col("trace.cut_point").alias("added"))
-
-    def dated(point, round_no):
-        return F.struct(point.alias("cut_point"), round_no.alias("added_in_round"))
-
-    given = F.transform("boundaries", lambda point: dated(point, F.lit(0)))
-    added = F.transform(F.coalesce("added", F.array()), lambda point, index: dated(point, index + 1))
+    found = fit(covered, start=_own_cuts(schemes)).view("trace.cut_point AS added")
     return (
         schemes.table.join(found, "scheme", "left")
-        .select("scheme", F.posexplode(F.sort_array(F.concat(given, added))).alias("cut_id", "cut"))
+        .selectExpr("scheme", f"posexplode({_GIVEN_AND_ADDED}) AS (cut_id, cut)")
         .select("scheme", "cut_id", "cut.*")
     )
+
+
+def _own_cuts(schemes: Schemes) -> GivenCuts:
+    cuts = schemes.table.selectExpr("scheme", "cuts", "double(NULL) AS given_score")
+    return GivenCuts(schemes.lookup.part(cuts))

@@ -10,24 +10,27 @@ searched inside a task (:mod:`~classbins.fitting.greedy`). The others stay sprea
 (:mod:`~classbins.fitting.outlines`). Both ways give the same cuts and scores, bit for bit.
 """
 
-from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 from classbins.fitting import tasks
-from classbins.fitting.binning import Binning
+from classbins.fitting.binning import Binning, result_schema
 from classbins.fitting.greedy import Rules
 from classbins.fitting.outlines import Outlines, large_groups
 from classbins.fitting.start import FRESH, Start
+from classbins.functions.sql import quoted
 from classbins.operators.frequencies import ClassCounts
 from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.storage import store
 
 STANDARD_RULES = Rules()
 
+_ADDED_CUTS = "filter(trace, step -> step.accepted).cut_point"
+_BOUNDARIES = f"sort_array(concat(array(minimum, maximum), cuts, {_ADDED_CUTS}))"
+
 
 class NothingToFit(ValueError):
     """No row has both a feature value and a class."""
@@ -48,11 +51,14 @@ class Search:
     """Class counts arranged for searching. Use :func:`fit` unless the search goes step by step."""
 
     def __init__(self, counts: ClassCounts, start: Start = FRESH, *, stepwise: bool = False):
+        # Neutral names keep the caller's keys apart from the search's working columns.
+        self._names = {key: f"_key_{index}" for index, key in enumerate(counts.keys)}
+        counts = replace(counts, table=counts.table.withColumnsRenamed(self._names))
         self._counts, self._start = counts, start
         self._small: DataFrame | None = None
         self._outlines: Outlines | None = None
 
-        large = large_groups(counts, start)
+        large = large_groups(counts, start.with_keys_renamed(self._names))
         if large is None:
             self._small = self._packed(counts.table)
         else:
@@ -64,40 +70,28 @@ class Search:
 
     def run(self, rules: Rules = STANDARD_RULES, start: Start | None = None) -> Binning:
         """Search from the original start, or from a ``start`` that earlier runs have reached."""
-        start = start or self._start
+        start = (start or self._start).with_keys_renamed(self._names)
         parts = []
         if self._small is not None:
-            max_classes = MAX_CLASSES.of(self._small.sparkSession)
-            task = partial(tasks.fit_groups, rules=rules, max_classes=max_classes)
-            parts.append(self._searched(start.attach(self._small), task))
+            parts.append(self._search_in_tasks(start.attach(self._small), rules))
         if self._outlines is not None:
-            task = partial(tasks.fit_outlines, rules=rules)
-            parts.append(self._searched(self._outlines.settle(start, rules), task))
-
-        added = F.filter("trace", lambda step: step["accepted"])["cut_point"]
-        boundaries = F.sort_array(F.concat(F.array("minimum", "maximum"), "cuts", added))
-        table = reduce(DataFrame.unionByName, parts).select(
-            *self._counts.keys, boundaries.alias("boundaries"), "score", "trace", "tallies"
-        )
-        return Binning(table, self._counts.keys)
+            parts.append(self._outlines.search(start, rules))
+        keys = [f"{neutral} AS {quoted(key)}" for key, neutral in self._names.items()]
+        results = [f"{_BOUNDARIES} AS boundaries", "start_score", "score", "trace", "tallies"]
+        table = reduce(DataFrame.union, [part.selectExpr(*keys, *results) for part in parts])
+        return Binning(table, list(self._names))
 
     def _packed(self, entries: DataFrame) -> DataFrame:
-        """One row per group. Only for groups whose size has been checked."""
+        """One row per group. Only for groups that :func:`large_groups` has found to be small."""
         return entries.groupBy(*self._counts.keys).agg(
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-            F.collect_list(F.struct("value", "label", "row_count")).alias("entries"),
+            F.expr("min(value) AS minimum"),
+            F.expr("max(value) AS maximum"),
+            F.expr("collect_list(struct(value, label, row_count)) AS entries"),
         )
 
-    def _searched(self, groups: DataFrame, task: Callable[..., tasks.Batches]) -> DataFrame:
+    def _search_in_tasks(self, groups: DataFrame, rules: Rules) -> DataFrame:
         carried = [*self._counts.keys, "minimum", "maximum", "cuts"]
+        max_classes = MAX_CLASSES.of(groups.sparkSession)
+        task = partial(tasks.fit_groups, carried=carried, rules=rules, max_classes=max_classes)
         label_type = self._counts.table.schema["label"].dataType
-        step = StructType().add("cut_point", "double").add("score", "double").add("accepted", "boolean")
-        tally = StructType().add("bin_id", "integer").add("label", label_type).add("row_count", "long")
-        schema = (
-            StructType([groups.schema[name] for name in carried])
-            .add("score", "double")
-            .add("trace", ArrayType(step))
-            .add("tallies", ArrayType(tally))
-        )
-        return groups.mapInArrow(partial(task, carried=carried), schema)
+        return groups.mapInArrow(task, result_schema(groups, carried, label_type))

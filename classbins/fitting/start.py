@@ -7,17 +7,21 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from classbins.functions.sql import double, doubles
 from classbins.plans.joins import Lookup
 
 
 class Start(Protocol):
-    """Gives each group its ``cuts`` (ascending) and the ``score`` that a new cut must exceed.
+    """Gives each group its ascending ``cuts`` and the ``given_score`` that a new cut must exceed.
 
     A null score stands for the true score of the cuts.
     """
 
     def attach(self, groups: DataFrame) -> DataFrame:
-        """Add ``cuts`` and ``score`` to a table with one row per group."""
+        """Add ``cuts`` and ``given_score`` to a table with one row per group."""
+
+    def with_keys_renamed(self, names: dict[str, str]) -> Self:
+        """The same start, for groups whose key columns have new names."""
 
 
 @dataclass(frozen=True)
@@ -25,29 +29,44 @@ class SameStart:
     """All groups start alike. The default, one bin that scores 0, makes any first cut a gain."""
 
     cuts: Sequence[float] = ()
-    score: float | None = 0.0
+    score: float = 0.0
 
     def attach(self, groups: DataFrame) -> DataFrame:
-        cuts = F.lit(sorted(self.cuts)).cast("array<double>")
-        return groups.withColumns({"cuts": cuts, "score": F.lit(self.score).cast("double")})
+        """Add the two constants."""
+        cuts, score = doubles(sorted(self.cuts)), double(self.score)
+        return groups.withColumns({"cuts": F.expr(cuts), "given_score": F.expr(score)})
+
+    def with_keys_renamed(self, names: dict[str, str]) -> Self:
+        """Unchanged, since no key is used."""
+        return self
 
 
 @dataclass(frozen=True)
 class GivenCuts:
-    """Each group starts from its own cuts and their true score. Others start fresh."""
+    """Groups start from cuts of their own. Groups that have none start fresh."""
 
     lookup: Lookup
 
     @classmethod
     def of(cls, table: DataFrame) -> Self:
-        """``table`` has one row per group: its keys and ``cuts``."""
+        """``table`` has some or all of the keys, ``cuts`` and optionally ``given_score``."""
+        if "given_score" not in table.columns:
+            table = table.withColumn("given_score", F.expr("double(NULL)"))
         return cls(Lookup.of(table))
 
     def attach(self, groups: DataFrame) -> DataFrame:
-        keys = [name for name in self.lookup.table.columns if name != "cuts"]
+        """Look up each group."""
+        keys = [name for name in self.lookup.table.columns if name not in ("cuts", "given_score")]
         return groups.join(self.lookup.hinted(), keys, "left").withColumns(
-            {"cuts": F.coalesce("cuts", F.array()), "score": F.when(F.isnull("cuts"), 0.0)}
+            {
+                "cuts": F.expr("coalesce(cuts, array())"),
+                "given_score": F.expr("if(cuts IS NULL, 0D, given_score)"),
+            }
         )
 
+    def with_keys_renamed(self, names: dict[str, str]) -> Self:
+        """The same cuts under the new key names."""
+        return type(self)(self.lookup.part(self.lookup.table.withColumnsRenamed(names)))
+
 
 FRESH = SameStart()

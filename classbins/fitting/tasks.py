@@ -1,27 +1,32 @@
 """The ``mapInArrow`` functions of a fit. Every input row holds one group of bounded size."""
 
-from collections.abc import Iterator, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from classbins.fitting.ceilings import doubts
+from classbins.fitting.ceilings import Doubt, Outline, doubts
 from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts, run_starts, search
 
 Batches = Iterator[pa.RecordBatch]
 
+DOUBT = pa.struct(
+    {
+        "round_no": pa.int64(),
+        "bin_count": pa.int64(),
+        "other_terms": pa.float64(),
+        "score_to_beat": pa.float64(),
+        "cut_to_beat": pa.float64(),
+        "cell": pa.int32(),
+        "left": pa.list_(pa.int64()),
+        "right": pa.list_(pa.int64()),
+    }
+)
+
 # Groups are searched in portions of about this many entries, whose arrays stay in the CPU cache.
 _PORTION_ENTRIES = 32_768
-
-
-class _Outline(NamedTuple):
-    cells: np.ndarray
-    values: np.ndarray
-    cumulative: np.ndarray
-    entries: Entries
-    draft: Outcome
+_NEIGHBOURS = np.arange(-2, 3, dtype=np.int32)
 
 
 def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_classes: int) -> Batches:
@@ -31,46 +36,49 @@ def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_class
         group = np.repeat(np.arange(len(packed)), packed.value_lengths().to_numpy())
         value, label, rows = packed.flatten().flatten()
         value, label = value.to_numpy(), label.dictionary_encode()
-        codes = label.indices.to_numpy().astype(np.min_scalar_type(len(label.dictionary)))
         order = np.argsort(value)
         order = order[np.argsort(group[order], kind="stable")]
-        entries = Entries(group, value[order], codes[order], rows.to_numpy()[order])
+        columns = (value, label.indices.to_numpy(), rows.to_numpy())
+        entries = Entries(group, *[column[order] for column in columns])
 
         classes = class_counts(entries)
         if classes.max() > max_classes:
             raise ValueError(f"More than {max_classes} classes; is the class column an id?")
         distinct = np.bincount(group[run_starts(group, entries.value)])
         outcome = _search(batch, entries, np.minimum(classes, distinct - 1), rules)
-        yield _results(batch.select(carried), entries, label.dictionary, outcome, rules)
-
-
-def fit_outlines(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
-    """Fit groups that are given by the ``points`` of their outline."""
-    for row, outline in _outlines(batches, rules):
-        labels = row["classes"].flatten()
-        yield _results(row.select(carried), outline.entries, labels, outline.draft, rules)
-
-
-def list_doubts(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
-    """One row per unsettled round, bin and cell in which an outline may miss the best cut."""
-    for row, outline in _outlines(batches, rules):
-        cuts, settled = row["cuts"][0].as_py(), row["settled"][0].as_py()
-        for doubt in doubts(outline.values, outline.cumulative, cuts, outline.draft, rules):
-            if doubt.round_no <= settled:
-                continue
-            cells = np.unique(outline.cells[doubt.stretches])
-            rows = {
-                "before_cell": np.searchsorted(outline.cells, cells),
-                "before_bin": np.full(len(cells), doubt.start),
-                "through_bin": np.full(len(cells), doubt.end),
-            }
-            shared = ("round_no", "bin_count", "others", "score_to_beat", "cut_to_beat")
-            yield _extend(
-                row.select(carried).take(np.zeros(len(cells), dtype=int)),
-                cell=pa.array(cells),
-                **{name: _rows_as_lists(outline.cumulative[at]) for name, at in rows.items()},
-                **{name: pa.repeat(getattr(doubt, name), len(cells)) for name in shared},
-            )
+        yield _with_results(batch.select(carried), entries, label.dictionary, outcome, rules)
+
+
+def draft_outlines(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
+    """Fit groups on their outlines, and list the ``doubts`` about the rounds after ``settled``.
+
+    Later rounds wait for the next pass once there are as many doubts as points, which bounds the
+    row. ``to_open`` lists the doubted cells and, since the doubts shift a little with every better
+    cut, their neighbours. ``open_entries`` is how many entries the task would then hold.
+    """
+    for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+        cells, opened = row["cells"].flatten(), row["opened"].flatten()
+        outline, classes = _outline(cells, opened, row["winners"].flatten())
+        entries = outline.entries()
+        draft = _search(row, entries, class_counts(entries), rules)
+
+        listed, open_cells = pa.array([], DOUBT), np.unique(opened.field("cell"))
+        found = doubts(outline, row["cuts"][0].as_py(), draft, rules, open_cells)
+        for round_no, of_round in groupby(found, lambda doubt: doubt.round_no):
+            if round_no > row["settled"][0].as_py() and len(listed) < len(outline.values):
+                listed = pa.concat_arrays([listed, *map(_one_per_cell, of_round)])
+        to_open = np.setdiff1d(np.add.outer(listed.field("cell"), _NEIGHBOURS), open_cells)
+        sizes = cells.field("entries").to_numpy()[np.isin(cells.field("cell"), to_open)]
+
+        group = row.select(carried).drop_columns(["cells", "opened", "winners"])
+        yield _extend(
+            _with_results(row.select(carried), entries, classes, draft, rules),
+            classes=_one_list(classes),
+            doubts=_one_list(listed),
+            doubt_bytes=pa.array([(group.nbytes + classes.nbytes) * len(listed) + listed.nbytes]),
+            to_open=_one_list(to_open),
+            open_entries=pa.array([len(opened) + sizes.sum()]),
+        )
 
 
 def _portions(batch: pa.RecordBatch) -> Batches:
@@ -79,36 +87,52 @@ def _portions(batch: pa.RecordBatch) -> Batches:
         yield batch.slice(start, end - start)
 
 
-def _outlines(batches: Batches, rules: Rules) -> Iterator[tuple[pa.RecordBatch, _Outline]]:
-    for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
-        cells, values, up_to = row["points"].flatten().flatten()
-        values, order = np.unique(values.to_numpy(), return_index=True)
-        up_to = up_to.flatten().to_numpy().reshape(len(up_to), -1)[order]
-        cumulative = np.pad(up_to, ((1, 0), (0, 0)))
-        between = np.diff(cumulative, axis=0)
-        point, label = np.nonzero(between)
-        codes = label.astype(np.min_scalar_type(between.shape[1]))
-        entries = Entries(np.zeros_like(point), values[point], codes, between[point, label])
-        draft = _search(row, entries, class_counts(entries), rules)
-        yield row, _Outline(cells.to_numpy()[order], values, cumulative, entries, draft)
-
-
-def _search(batch: pa.RecordBatch, entries: Entries, bin_limit: np.ndarray, rules: Rules) -> Outcome:
+def _outline(cells: pa.Array, opened: pa.Array, winners: pa.Array) -> tuple[Outline, pa.Array]:
+    """A group's outline and its classes. Opened cells enter value by value, others as one point."""
+    cell, value, label, rows = (
+        pa.concat_arrays([cells.field(name), opened.field(name)])
+        for name in ("cell", "value", "label", "row_count")
+    )
+    cell, value, label = cell.to_numpy(), value.to_numpy(), label.dictionary_encode()
+    is_summary = np.arange(len(cell)) < len(cells)
+    largest = np.full(cell.max() + 1, -np.inf)
+    np.maximum.at(largest, cell, value)
+    value = np.where(is_summary, largest[cell], value)
+    kept = ~(is_summary & np.isin(cell, cell[~is_summary]))
+    columns = (cell, value, label.indices.to_numpy(), rows.to_numpy())
+    outline = Outline.of(*[column[kept] for column in columns])
+
+    if len(winners):
+        cell, value, in_cell = winners.flatten()
+        in_cell = in_cell.flatten().to_numpy().reshape(len(cell), -1)[:, : len(label.dictionary)]
+        outline = outline.with_points(value.to_numpy(), cell.to_numpy(), in_cell)
+    return outline, label.dictionary
+
+
+def _one_per_cell(doubt: Doubt) -> pa.StructArray:
+    *shared, cell, left, right = doubt
+    offsets = np.arange(len(cell) + 1) * left.shape[1]
+    sides = [pa.ListArray.from_arrays(offsets, side.ravel()) for side in (left, right)]
+    columns = [*[pa.repeat(figure, len(cell)) for figure in shared], pa.array(cell), *sides]
+    return pa.StructArray.from_arrays(columns, fields=list(DOUBT))
+
+
+def _search(groups: pa.RecordBatch, entries: Entries, limit: np.ndarray, rules: Rules) -> Outcome:
     return search(
         entries,
         rules,
-        minimum=batch["minimum"].to_numpy(),
-        bin_limit=bin_limit,
-        cuts=batch["cuts"].to_pylist(),
-        score=batch["score"].to_numpy(zero_copy_only=False),
+        minimum=groups["minimum"].to_numpy(),
+        bin_limit=limit,
+        cuts=groups["cuts"].to_pylist(),
+        score=groups["given_score"].to_numpy(zero_copy_only=False),
     )
 
 
-def _results(
+def _with_results(
     groups: pa.RecordBatch, entries: Entries, labels: pa.Array, outcome: Outcome, rules: Rules
 ) -> pa.RecordBatch:
     rounds = outcome.rounds if rules.explain else outcome.rounds[outcome.rounds["accepted"]]
-    trace = {name: np.ascontiguousarray(rounds[name]) for name in ("cut_point", "score", "accepted")}
+    trace = {name: rounds[name].copy() for name in ("cut_point", "score", "accepted")}
 
     bins = np.cumsum(run_starts(entries.group, outcome.bin_id))
     order = np.argsort(bins * len(labels) + entries.label)
@@ -121,19 +145,20 @@ def _results(
     }
     return _extend(
         groups,
+        start_score=pa.array(outcome.first_score),
         score=pa.array(outcome.last_score),
         trace=_lists_by_group(trace, rounds["group"], groups.num_rows),
         tallies=_lists_by_group(tallies, entries.group[first], groups.num_rows),
     )
 
 
-def _lists_by_group(fields: dict, group: np.ndarray, groups: int) -> pa.ListArray:
+def _lists_by_group(fields: Mapping[str, Sequence], group: np.ndarray, groups: int) -> pa.Array:
     offsets = np.searchsorted(group, np.arange(groups + 1))
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
-def _rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def _one_list(items: Sequence) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(items)], items)
 
 
 def _extend(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.greedy import Rules
 from classbins.fitting.search import fit
-from classbins.functions.bins import count_below, inner_cuts, nested_doubles
-from classbins.functions.values import as_single, is_number
+from classbins.functions.bins import CUTS, count_below
+from classbins.functions.sql import nested_doubles
+from classbins.functions.values import is_number
 from classbins.functions.vectors import padded, vector_parts
 from classbins.operators.boundaries import join_fitted_bins
 from classbins.operators.vectors import LabelledVectors, explode_vectors
@@ -18,7 +19,9 @@ from classbins.plans.limits import MAX_DENSE_DIMENSIONS
 VECTOR_RULES = Rules(min_is_candidate=False)
 
 
-def fit_vectors(table: DataFrame, vector: str, label: str, dimensions: int | None = None) -> Binning:
+def fit_vectors(
+    table: DataFrame, vector: str, label: str, dimensions: int | None = None
+) -> Binning:
     """Fit each of the leading ``dimensions``, or all. A dimension's minimum is never a cut."""
     return fit(LabelledVectors.of(table, vector, label, dimensions).observations(), VECTOR_RULES)
 
@@ -31,8 +34,7 @@ def fit_dense_cuts(
     MAX_DENSE_DIMENSIONS.check(
         table.sparkSession, vectors.width, "dimensions (bin_sparse_entries takes any number)"
     )
-    binning = fit(vectors.observations(), VECTOR_RULES)
-    cuts = dict(binning.table.select("dimension", inner_cuts(F.col("boundaries"))).collect())
+    cuts = dict(fit(vectors.observations(), VECTOR_RULES).view(CUTS).collect())
     return [cuts.get(dimension, []) for dimension in range(vectors.width)]
 
 
@@ -42,10 +44,12 @@ def dense_bins(
     """A vector as an array of one bin number per dimension, ``missing`` for null and NaN."""
 
     def bin_of(element: Column, own_cuts: Column) -> Column:
-        number = count_below(own_cuts, as_single(element)) + 1
-        return F.when(is_number(element), number).otherwise(missing)
+        narrowed = element.cast("float")
+        below = F.array_size(F.filter(own_cuts, lambda cut: cut < narrowed))
+        return F.when(is_number(element), below + 1).otherwise(missing)
 
-    return F.zip_with(padded(vector_parts(table, vector), len(cuts)), nested_doubles(cuts), bin_of)
+    elements = padded(vector_parts(table, vector), len(cuts))
+    return F.zip_with(elements, F.expr(nested_doubles(cuts)), bin_of)
 
 
 def bin_sparse_entries(
@@ -55,12 +59,8 @@ def bin_sparse_entries(
 
     The columns are ``keep``, ``dimension``, ``bin_id`` and that dimension's ``zero_bin``.
     """
-    zero_bin = count_below(inner_cuts(F.col("boundaries")), F.lit(0.0)) + 1
-    fitted = binning.table.where(F.array_size("boundaries") > 2).select(
-        "dimension", "boundaries", zero_bin.alias("zero_bin")
-    )
+    fitted = binning.view("boundaries", f"{count_below(CUTS, '0D')} + 1 AS zero_bin")
+    with_cuts = fitted.where("size(boundaries) > 2")
     entries = explode_vectors(table, vector, keep)
-    binned = join_fitted_bins(entries, F.col("value"), fitted, ["dimension"], "inner")
-    return binned.where(F.col("bin_id") != F.col("zero_bin")).select(
-        *keep, "dimension", "bin_id", "zero_bin"
-    )
+    binned = join_fitted_bins(entries, "value", with_cuts, ["dimension"], "inner")
+    return binned.where("bin_id != zero_bin").select(*keep, "dimension", "bin_id", "zero_bin")

@@ -1 +1,5 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions. All of them run inside the JVM.
+
+Those that grow with the number of features, classes or cuts are put together as SQL text. Text
+reaches the JVM in one call, whereas every operator on a ``Column`` takes about a dozen.
+"""

@@ -5,7 +5,6 @@
 are the boundaries without the first and the last.
 """
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import pairwise
@@ -14,34 +13,34 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbins.functions.sql import double
+from classbins.functions.values import as_double
+
 Above = Literal["error", "null", "clamp"]
 NotANumber = Literal["error", "null"]
 
+# Expressions on an array column ``boundaries``.
+CUTS = "slice(boundaries, 2, array_size(boundaries) - 2)"
+BIN_COUNT = "(array_size(boundaries) - 1)"
+INTERVALS = f"""
+    transform(
+        sequence(1, {BIN_COUNT}),
+        id -> named_struct('bin_id', id, 'lo', boundaries[id - 1], 'hi', boundaries[id]))
+"""
+
 # A filter on the result of an unrolled search copies it twice per step, so long ones stay rolled.
 _MAX_UNROLLED_STEPS = 10
 
 
-def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
-    """How many of the ascending ``cuts`` lie strictly below the value, by binary search."""
-
-    def between(low: int, high: int) -> Column:
-        if low == high:
-            return F.lit(low)
-        middle = (low + high) // 2
-        at_most = value <= float(cuts[middle])
-        return F.when(at_most, between(low, middle)).otherwise(between(middle + 1, high))
-
-    return between(0, len(cuts))
+def bin_by_cuts(feature: str, cuts: Sequence[float]) -> Column:
+    """1 plus the number of the ascending ``cuts`` below a column that holds only numbers."""
+    return F.expr(_binary_search(as_double(feature), cuts))
 
 
 def bin_number(
-    value: Column,
-    boundaries: Sequence[float],
-    *,
-    above: Above = "error",
-    nan: NotANumber = "error",
+    feature: str, boundaries: Sequence[float], *, above: Above = "error", nan: NotANumber = "error"
 ) -> Column:
-    """The number of the value's bin, from 1. Null stays null.
+    """The number of the bin that column ``feature`` falls in, from 1. Null stays null.
 
     ``above`` says what becomes of a value over the last boundary: it fails the job, gives null or
     joins the last bin. ``nan`` says the same for NaN.
@@ -49,20 +48,26 @@ def bin_number(
     _check_boundaries(boundaries)
     if above not in ("error", "null", "clamp") or nan not in ("error", "null"):
         raise ValueError(f"Unknown treatment of values without a bin: {above=}, {nan=}")
-    last = float(boundaries[-1])
-    complaint = F.concat(
-        F.lit("Value "), value.cast("string"), F.lit(f" has no bin; the last boundary is {last}")
-    )
+    value, last = as_double(feature), float(boundaries[-1])
     outcomes = {
-        "error": F.raise_error(complaint),
-        "null": F.lit(None),
-        "clamp": F.lit(len(boundaries) - 1),
+        "error": f"raise_error('Value ' || {value} || ' has no bin; the last boundary is {last}')",
+        "null": "NULL",
+        "clamp": len(boundaries) - 1,
     }
-    return (
-        F.when(value <= last, cuts_below(value, boundaries[1:-1]) + 1)
-        .when(F.isnan(value), outcomes[nan])
-        .when(value.isNotNull(), outcomes[above])
-    )
+    return F.expr(f"""
+        CASE WHEN {value} <= {double(last)} THEN {_binary_search(value, boundaries[1:-1])}
+             WHEN isnan({value}) THEN {outcomes[nan]}
+             WHEN {value} IS NOT NULL THEN {outcomes[above]} END
+    """)
+
+
+def _binary_search(value: str, cuts: Sequence[float], first_bin: int = 1) -> str:
+    if len(cuts) == 0:
+        return str(first_bin)
+    middle = len(cuts) // 2
+    lower = _binary_search(value, cuts[:middle], first_bin)
+    upper = _binary_search(value, cuts[middle + 1 :], first_bin + middle + 1)
+    return f"if({value} <= {double(cuts[middle])}, {lower}, {upper})"
 
 
 def _check_boundaries(boundaries: Sequence[float]) -> None:
@@ -75,55 +80,36 @@ def _check_boundaries(boundaries: Sequence[float]) -> None:
 def range_status(value: Column, first: Column | float, last: Column | float) -> Column:
     """'missing', 'above', 'below' or 'inside' the outer boundaries. NaN sorts above them."""
     return (
-        F.when(value.isNull(), "missing")
+        F.when(F.isnull(value), "missing")
         .when(value > last, "above")
         .when(value < first, "below")
         .otherwise("inside")
     )
 
 
-def inner_cuts(boundaries: Column) -> Column:
-    """An array of boundaries without its two ends."""
-    return F.slice(boundaries, 2, F.array_size(boundaries) - 2)
-
-
-def intervals(boundaries: Column) -> Column:
-    """An array of boundaries as an array of ``(bin_id, lo, hi)``."""
-    return F.transform(
-        F.slice(boundaries, 2, F.array_size(boundaries)),
-        lambda hi, index: F.struct(
-            (index + 1).alias("bin_id"), boundaries[index].alias("lo"), hi.alias("hi")
-        ),
-    )
-
-
-def count_below(array: Column, value: Column) -> Column:
-    """How many elements lie strictly below the value. On large tables, prefer `with_count_below`."""
-    return F.array_size(F.filter(array, lambda element: element < value))
+def count_below(array: str, value: str) -> str:
+    """SQL for the number of elements below a value. For many rows, see :func:`with_count_below`."""
+    return f"array_size(filter({array}, element -> element < {value}))"
 
 
 def with_count_below(
-    table: DataFrame, name: str, array: Column, value: Column, longest: int
+    table: DataFrame, name: str, array: str, value: str, longest: int
 ) -> DataFrame:
-    """Add column ``name``: how many elements of an ascending array lie strictly below the value.
+    """Add column ``name``: how many elements of an ascending array lie strictly below a value.
 
-    ``longest`` bounds the array's length. The binary search is unrolled into one projection per
-    step, which Spark compiles; a lambda would be interpreted and the array copied for every row.
-    A null array or value gives 0.
+    ``array`` and ``value`` are SQL, and ``longest`` bounds the array's length. A null array or
+    value gives 0. The binary search is unrolled into one projection per step, which Spark compiles;
+    a lambda would be interpreted, and the array copied for every row.
     """
 
-    def advance(found: Column, step: Column | int) -> Column:
-        return found + F.when(F.get(array, found + (step - 1)) < value, step).otherwise(0)
+    def advance(found: str, step: int | str) -> str:
+        return f"{found} + if(get({array}, {found} + {step} - 1) < {value}, {step}, 0)"
 
-    steps = [1 << power for power in reversed(range(longest.bit_length()))]
+    steps = tuple(1 << power for power in reversed(range(longest.bit_length())))
     if len(steps) > _MAX_UNROLLED_STEPS:
-        return table.withColumn(name, F.aggregate(F.lit(steps), F.lit(0), advance))
+        rolled = f"aggregate(array{steps}, 0, (_found, _step) -> {advance('_found', '_step')})"
+        return table.withColumn(name, F.expr(rolled))
     table = table.withColumn(name, F.lit(0))
     for step in steps:
-        table = table.withColumn(name, advance(F.col(name), step))
+        table = table.withColumn(name, F.expr(advance(name, step)))
     return table
-
-
-def nested_doubles(rows: Sequence[Sequence[float]]) -> Column:
-    """A constant array of arrays of doubles, handed to the JVM in one call however large it is."""
-    return F.from_json(F.lit(json.dumps([list(row) for row in rows])), "array<array<double>>")

@@ -1,44 +1,21 @@
-"""The score that bins are judged by.
+"""The score that says how well bins separate the classes.
 
 The *term* of a set of rows is ``(largest class count)² / rows``: large when one class dominates
 many rows. The *score* of a binning is the mean term of its bins.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def term(top_count: Column, row_count: Column) -> Column:
-    """The term of a set of rows, 0 if it is empty. Squares in doubles, so no count overflows."""
-    top = top_count.cast("double")
-    return F.when(row_count > 0, top * top / row_count).otherwise(0.0)
-
-
-def total(counts: Sequence[Column]) -> Column:
-    """The sum of one column per class, added pairwise to keep the expression shallow."""
-    if len(counts) == 1:
-        return counts[0]
-    middle = len(counts) // 2
-    return total(counts[:middle]) + total(counts[middle:])
-
-
-def histogram_term(counts: Sequence[Column]) -> Column:
-    """The term of a set of rows that is given by one count per class."""
-    return term(counts[0] if len(counts) == 1 else F.greatest(*counts), total(counts))
-
+# Aggregate: ``term`` summed over the bins of one binning, in ``bin_id`` order. A plain sum would
+# add in the order in which tasks finish, and its last digits, which decide ties, would vary by run.
+SUM_OF_TERMS = """
+    aggregate(sort_array(collect_list(struct(bin_id, term))), 0D, (sum, bin) -> sum + bin.term)
+"""
 
-def score_after_split(left: Column, right: Column, others: Column, bin_count: Column) -> Column:
-    """The score once a bin is split, from the new terms and the summed terms of the other bins."""
-    return ((left + right) + others) / (bin_count + 1)
 
+def term(top_count: str, row_count: str) -> str:
+    """SQL for the term of a set of rows, 0 if it is empty. In doubles, no square overflows."""
+    return f"(pow({top_count}, 2) / greatest({row_count}, 1))"
 
-def sum_of_terms() -> Column:
-    """Aggregate: ``term`` summed over the bins of one binning.
 
-    The terms are added in ``bin_id`` order. A plain sum would add them in the order in which tasks
-    finish, and its last digits, which decide ties, would change from run to run.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("bin_id", "term")))
-    return F.aggregate(ordered["term"], F.lit(0.0), lambda so_far, next_term: so_far + next_term)
+def score_after_split(left_term: str, right_term: str, other_terms: str, bin_count: str) -> str:
+    """SQL for the score once one bin is split. The order of the additions is part of the result."""
+    return f"((({left_term} + {right_term}) + ({other_terms})) / ({bin_count} + 1))"

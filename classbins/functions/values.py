@@ -15,6 +15,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from classbins.functions.sql import quoted
+
 _CASTS_TO_DOUBLE = (NumericType, StringType, BooleanType, TimestampType, NullType)
 
 
@@ -31,43 +33,43 @@ class Classes(StrEnum):
 
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def type_of(table: DataFrame, name: str) -> DataType:
     """The type of a column, found by the session's rules for resolving names."""
+    if name in table.columns:
+        return table.schema[name].dataType
     return table.select(named(name)).schema[0].dataType
 
 
 def is_number(value: Column) -> Column:
     """True unless the value is null or NaN. Infinities are numbers."""
-    return value.isNotNull() & ~F.isnan(value)
-
+    return F.isnotnull(value) & ~F.isnan(value)
 
-def as_double(value: Column) -> Column:
-    """The nearest double, or null for text that is no number. Adding zero turns -0 into 0."""
-    return value.try_cast("double") + 0.0
 
+def as_double(name: str) -> str:
+    """SQL for a column as the nearest double, null for text that is no number.
 
-def as_single(value: Column) -> Column:
-    """The nearest 32-bit float, held in a double, with -0 turned into 0."""
-    return as_double(value.cast("float"))
+    Adding zero turns -0 into 0.
+    """
+    return f"(try_cast({quoted(name)} AS double) + 0D)"
 
 
 def feature_value(table: DataFrame, name: str) -> Column:
-    """A feature column of ``table`` as doubles."""
+    """A feature column of ``table`` as doubles. Fails for a type that has no numeric value."""
     data_type = type_of(table, name)
     if not isinstance(data_type, _CASTS_TO_DOUBLE):
         raise TypeError(f"Feature {name!r} is a {data_type.simpleString()}; make it a number first")
-    return as_double(named(name))
+    return F.expr(as_double(name))
 
 
 def class_label(table: DataFrame, name: str, classes: Classes = Classes.AUTO) -> Column:
     """A class column of ``table`` as classes, null where a row has none."""
-    column, data_type, classes = named(name), type_of(table, name), Classes(classes)
+    column, data_type, classes = quoted(name), type_of(table, name), Classes(classes)
     numeric = isinstance(data_type, NumericType)
     if classes is Classes.WHOLE or (classes is Classes.AUTO and numeric):
-        return (column if numeric else column.try_cast("double")).try_cast("int")
+        return F.expr(f"try_cast({column if numeric else as_double(name)} AS int)")
     if isinstance(data_type, FloatType | DoubleType):
-        return F.when(~F.isnan(column), column)
-    return column
+        return F.expr(f"if(isnan({column}), NULL, {column})")
+    return F.expr(column)

@@ -4,5 +4,5 @@ Every job takes a session and ``sf_dir``, the folder that holds the tables as ``
 and returns a DataFrame. Jobs that write put their outputs in a new folder under
 ``spark.checkpoint.dir``. Repeated deliveries of a row count each time unless a job says otherwise.
 
-A constant ``<JOB>_SQL`` next to a job states the same result in DuckDB SQL; the tests compare the two.
+A constant ``<JOB>_SQL`` next to a job states its result in DuckDB SQL. The tests compare the two.
 """

@@ -49,7 +49,7 @@ CROSS_VALIDATE_BINS_SQL = f"""
 
 
 def naive_bayes_on_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Grade the ungraded readings with naive Bayes on the bins of all measures, once per reading."""
+    """Grade each ungraded reading, once, with naive Bayes on the bins of all measures."""
     readings = read_readings(spark, sf_dir)
     model = BinnedNaiveBayes.train(readings, MEASURES, "grade")
     graded = model.predict(readings.where(F.isnull("grade")))
@@ -65,7 +65,8 @@ NAIVE_BAYES_ON_BINS_SQL = f"""
         FROM ({unpivot_sql()}) JOIN fitted ON g = feature WHERE grade IS NULL),
     weights AS (
         SELECT reading_id, y, prior * product(
-            if(bin_id IS NULL, 1, (coalesce(n, 0) + 1) / (coalesce(present, 0) + bin_count))) AS weight
+            if(bin_id IS NULL, 1, (coalesce(n, 0) + 1) / (coalesce(present, 0) + bin_count))
+        ) AS weight
         FROM evidence JOIN priors USING (y) LEFT JOIN bin_tallies USING (g, bin_id, y)
         LEFT JOIN (SELECT g, y, sum(n) AS present FROM entries GROUP BY ALL) USING (g, y)
         GROUP BY reading_id, y, prior)
@@ -83,5 +84,6 @@ def tree_on_binned_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     points, folder = read_table(spark, sf_dir, "dense_points"), new_folder(spark, "binned-tree")
     held_out = F.col("point_id") % 5 == 0
     train_binned_tree(points.where(~held_out), "features", "label").save(folder)
-    classified = PipelineModel.load(folder).transform(points.where(held_out).dropna(subset="features"))
+    unseen = points.where(held_out & F.isnotnull("features"))
+    classified = PipelineModel.load(folder).transform(unseen)
     return classified.select("point_id", "label", F.col("predicted").cast("double"))

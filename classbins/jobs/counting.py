@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from classbins.jobs.duckdb_sql import term_sql, unpivot_sql
 from classbins.jobs.tables import MEASURES, read_readings
 from classbins.operators import classes, frequencies, observations, splits, validation
-from classbins.operators.frequencies import ClassCounts
 from classbins.operators.observations import from_columns
 
 BY_GRADE = {"value": "feature_value", "label": "grade"}
@@ -50,17 +49,18 @@ LABEL_INDEX_SQL = """
 
 def label_one_hot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each graded temperature with an indicator of its grade, like '0,0,1,0,0'."""
-    graded = from_columns(read_readings(spark, sf_dir), ["temperature"], "grade", by=["reading_id"])
-    return classes.with_one_hot(graded).select(
-        "reading_id",
-        F.col("value").alias("feature_value"),
-        F.array_join(F.col("one_hot").cast("array<string>"), ",").alias("one_hot"),
+    graded = (
+        read_readings(spark, sf_dir)
+        .where("temperature IS NOT NULL AND grade IS NOT NULL")
+        .selectExpr("reading_id", "temperature AS feature_value", "grade AS label")
     )
+    as_text = F.array_join(F.col("one_hot").cast("array<string>"), ",")
+    return classes.with_one_hot(graded).withColumn("one_hot", as_text).drop("label")
 
 
 LABEL_ONE_HOT_SQL = """
     WITH used AS (FROM readings WHERE temperature IS NOT NULL AND grade IS NOT NULL)
-    SELECT reading_id, temperature + 0 AS feature_value,
+    SELECT reading_id, temperature AS feature_value,
            array_to_string([(other = grade)::INT FOR other IN grades], ',') AS one_hot
     FROM (SELECT *, (SELECT list(DISTINCT grade ORDER BY grade) FROM used) AS grades FROM used)
 """
@@ -120,9 +120,8 @@ VALIDATE_FEATURES_SQL = f"""
 
 def split_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """With vibration cut at 0.25: each grade's readings left and right of every further cut."""
-    graded = from_columns(read_readings(spark, sf_dir), ["vibration"], "grade").drop("feature")
-    sides = splits.split_histograms(ClassCounts.of(splits.in_bins(graded, [0.25])))
-    return sides.drop("bin_count").withColumnsRenamed(BY_GRADE)
+    graded = from_columns(read_readings(spark, sf_dir), ["vibration"], "grade")
+    return splits.split_histograms(graded, cuts=[0.25]).drop("feature").withColumnsRenamed(BY_GRADE)
 
 
 def _sides_sql(value: str, bin_id: str) -> str:
@@ -148,8 +147,8 @@ SPLIT_HISTOGRAMS_SQL = _sides_sql("vibration", "if(vibration <= 0.25, 1, 2)") +
 
 def split_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """With temperature cut at 8.5 and 85: the score after every possible third cut."""
-    graded = from_columns(read_readings(spark, sf_dir), ["temperature"], "grade").drop("feature")
-    return splits.split_scores(ClassCounts.of(splits.in_bins(graded, [8.5, 85]))).drop("bin_count")
+    graded = from_columns(read_readings(spark, sf_dir), ["temperature"], "grade")
+    return splits.split_scores(graded, cuts=[8.5, 85]).drop("feature")
 
 
 SPLIT_SCORES_SQL = f"""

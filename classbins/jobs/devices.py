@@ -17,7 +17,8 @@ def cut_point_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 CUT_POINT_TABLE_SQL = """
     SELECT device_id,
-           row_number() OVER (PARTITION BY device_id ORDER BY cut_point)::INT - 1 AS cut_id, cut_point
+           row_number() OVER (PARTITION BY device_id ORDER BY cut_point)::INT - 1 AS cut_id,
+           cut_point
     FROM device_bounds WHERE NOT isnan(cut_point)
 """
 

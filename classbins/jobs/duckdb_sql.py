@@ -44,30 +44,35 @@ def fit_sql(
         SELECT g, min(v) AS minimum, max(v) AS maximum,
                least(count(DISTINCT y), count(DISTINCT v) - 1) AS bin_limit
         FROM entries GROUP BY g),
-    grid AS MATERIALIZED (
-        SELECT g, v, y, coalesce(n, 0) AS n
-        FROM (SELECT DISTINCT g, v FROM entries)
-        JOIN (SELECT DISTINCT g, y FROM entries) USING (g)
-        LEFT JOIN entries USING (g, v, y)),
     search(g, cuts, score, round_no, cut_point, accepted) AS (
         SELECT *, 0, NULL::DOUBLE, true FROM ({start})
-        UNION ALL
-        SELECT g, list_sort(list_append(cuts, v)), offer, round_no + 1, v, offer > score
-        FROM (
-            SELECT g, cuts, score, round_no, v,
-                   (({term_sql("below")} + {term_sql("whole - below")})
-                    + if(score = 0, 0, score * (len(cuts) + 1) - {term_sql("whole")})
-                   ) / (len(cuts) + 2) AS offer
-            FROM (
-                SELECT *, sum(n) OVER (PARTITION BY g, bin_id, y ORDER BY v) AS below,
-                       sum(n) OVER (PARTITION BY g, bin_id, y) AS whole
-                FROM (
-                    SELECT *, {bin_sql("v")} AS bin_id
-                    FROM search JOIN ranges USING (g) JOIN grid USING (g)
-                    WHERE accepted AND len(cuts) + 1 < bin_limit))
-            WHERE {min_is_candidate} OR v > minimum
-            GROUP BY g, cuts, score, round_no, v HAVING sum(whole - below) > 0)
-        QUALIFY row_number() OVER (PARTITION BY g ORDER BY offer DESC, v) = 1),
+        UNION ALL (
+            WITH binned AS (
+                SELECT g, v, y, n, {bin_sql("v")} AS bin_id
+                FROM search JOIN ranges USING (g) JOIN entries USING (g)
+                WHERE accepted AND len(cuts) + 1 < bin_limit),
+            per_class AS (
+                SELECT *, sum(n) OVER (own ORDER BY v)::BIGINT AS up_to,
+                       sum(n) OVER own::BIGINT - up_to + n AS from_here
+                FROM binned WINDOW own AS (PARTITION BY g, bin_id, y)),
+            sides AS (
+                SELECT g, v, bin_id,
+                       pow(max(max(up_to)) OVER rising, 2) / sum(sum(n)) OVER rising AS left_term,
+                       pow(max(max(from_here)) OVER falling, 2) / sum(sum(n)) OVER falling AS rest
+                FROM per_class GROUP BY g, bin_id, v
+                WINDOW rising AS (PARTITION BY g, bin_id ORDER BY v),
+                       falling AS (PARTITION BY g, bin_id ORDER BY v DESC)),
+            terms AS (
+                SELECT g, v, left_term + lead(rest) OVER rising AS pair,
+                       first_value(rest) OVER rising AS unsplit
+                FROM sides WINDOW rising AS (PARTITION BY g, bin_id ORDER BY v))
+            SELECT g, list_sort(list_append(cuts, v)),
+                   (pair + if(score = 0, 0, score * (len(cuts) + 1) - unsplit))
+                   / (len(cuts) + 2) AS offer,
+                   round_no + 1, v, offer > score
+            FROM terms JOIN search USING (g) JOIN ranges USING (g)
+            WHERE pair IS NOT NULL AND ({min_is_candidate} OR v > minimum)
+            QUALIFY row_number() OVER (PARTITION BY g ORDER BY offer DESC, v) = 1)),
     fitted AS MATERIALIZED (
         SELECT g, cuts, score, minimum, maximum, len(cuts)::INT + 1 AS bin_count,
                [minimum] || cuts || [maximum] AS boundaries

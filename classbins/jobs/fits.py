@@ -17,7 +17,8 @@ MEASURES_BY_GRADE = fit_sql(f"SELECT feature, v, grade, 1 FROM ({unpivot_sql()})
 
 def fit_cut_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The exact boundaries of vibration by grade. Nearly all vibration values are distinct."""
-    return fit_column(read_readings(spark, sf_dir), "vibration", "grade").cut_points().drop("feature")
+    binning = fit_column(read_readings(spark, sf_dir), "vibration", "grade")
+    return binning.cut_points().drop("feature")
 
 
 FIT_CUT_POINTS_SQL = f"""
@@ -56,7 +57,8 @@ FIT_TEXT_CLASSES_SQL = f"""
 
 def fit_fractional_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boundaries of wear by the whole-number part of severity."""
-    return fit_column(read_readings(spark, sf_dir), "wear", "severity").cut_points().drop("feature")
+    binning = fit_column(read_readings(spark, sf_dir), "wear", "severity")
+    return binning.cut_points().drop("feature")
 
 
 FIT_FRACTIONAL_CLASSES_SQL = f"""
@@ -127,8 +129,9 @@ def fit_from_tallies(spark: SparkSession, sf_dir: str) -> DataFrame:
     return binning.bins().select("channel", *BIN_COLUMNS)
 
 
+_TALLIED = "SELECT channel, measured, generate_subscripts(counts, 1), unnest(counts) FROM tallies"
 FIT_FROM_TALLIES_SQL = f"""
-    {fit_sql("SELECT channel, measured, generate_subscripts(counts, 1), unnest(counts) FROM tallies")}
+    {fit_sql(_TALLIED)}
     SELECT g AS channel, bin_id, lo, hi, row_count FROM bins
 """
 

@@ -21,7 +21,8 @@ def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _ALL_PAIRS = " UNION ALL ".join(
-    f"SELECT ['{target}', feature], v, {target}::TEXT, 1 FROM ({unpivot_sql()})" for target in TARGETS
+    f"SELECT ['{target}', feature], v, {target}::TEXT, 1 FROM ({unpivot_sql()})"
+    for target in TARGETS
 )
 RANK_FEATURES_SQL = f"""
     {fit_sql(_ALL_PAIRS)}
@@ -39,7 +40,8 @@ def compare_binning_methods(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 COMPARE_BINNING_METHODS_SQL = f"""
     {fit_sql(column_sql("vibration", "grade", "isfinite(vibration)"))},
-    ordered AS (SELECT g, list(v ORDER BY v) AS vs FROM observations WHERE y IS NOT NULL GROUP BY g),
+    ordered AS (
+        SELECT g, list(v ORDER BY v) AS vs FROM observations WHERE y IS NOT NULL GROUP BY g),
     methods AS (
         SELECT g, bin_count, len(vs) AS total,
                unnest(['fitted', 'equal_width', 'equal_frequency']) AS method,
@@ -60,9 +62,10 @@ COMPARE_BINNING_METHODS_SQL = f"""
 
 
 def bin_drift_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How temperature bins from the first quarter of 2025 fill up and keep their grade, by month."""
+    """Month by month, how temperature bins fitted before April 2025 fill and keep their grade."""
     readings = read_readings(spark, sf_dir).where(F.col("taken_at").isNotNull())
-    model = MajorityClassifier.train(readings.where(taken_before("2025-04-01")), "temperature", "grade")
+    early = readings.where(taken_before("2025-04-01"))
+    model = MajorityClassifier.train(early, "temperature", "grade")
     month = F.trunc(F.col("taken_at").cast("date"), "month")
     return model.drift(readings, month).withColumnRenamed("period", "month_start")
 

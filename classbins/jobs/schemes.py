@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classbins.fitting import schemes as scheme_fitting
 from classbins.jobs.duckdb_sql import bin_sql, fit_sql, term_sql, unpivot_sql
 from classbins.jobs.tables import read_readings, read_table
-from classbins.operators import schemes, splits
-from classbins.operators.frequencies import ClassCounts
+from classbins.operators import schemes
 from classbins.operators.schemes import Schemes
 
 _SORTED = """
@@ -107,8 +106,8 @@ OUT_OF_RANGE_AUDIT_SQL = f"""
 
 def best_split_per_bin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best next cut inside each bin of every scheme, and the score that it would give."""
-    observations = read_schemes(spark, sf_dir).observations(read_readings(spark, sf_dir), "grade")
-    return splits.best_split_per_bin(ClassCounts.of(observations)).drop("bin_count")
+    readings = read_readings(spark, sf_dir)
+    return scheme_fitting.best_split_per_bin(readings, "grade", read_schemes(spark, sf_dir))
 
 
 BEST_SPLIT_PER_BIN_SQL = f"""
@@ -120,10 +119,8 @@ BEST_SPLIT_PER_BIN_SQL = f"""
 
 def best_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The single best next cut of every scheme, with the score before and after it."""
-    hand_set = read_schemes(spark, sf_dir)
-    counts = ClassCounts.of(hand_set.observations(read_readings(spark, sf_dir), "grade"))
-    best = splits.best_split(counts).drop("bin_count")
-    return hand_set.table.select("scheme").join(best, "scheme", "left").fillna({"present_score": 0})
+    readings = read_readings(spark, sf_dir)
+    return scheme_fitting.best_split(readings, "grade", read_schemes(spark, sf_dir))
 
 
 BEST_SPLIT_SQL = f"""
@@ -143,7 +140,8 @@ def evaluate_cut(spark: SparkSession, sf_dir: str) -> DataFrame:
 EVALUATE_CUT_SQL = f"""
     {located_sql()}
     SELECT scheme, proposed, bin_id,
-           coalesce(sum(below), 0)::BIGINT AS left_rows, coalesce(sum(above), 0)::BIGINT AS right_rows,
+           coalesce(sum(below), 0)::BIGINT AS left_rows,
+           coalesce(sum(above), 0)::BIGINT AS right_rows,
            {term_sql("below")} AS left_term, {term_sql("above")} AS right_term
     FROM (SELECT scheme, proposed, {bin_sql("proposed")} AS bin_id FROM sorted
           WHERE proposed <= points[-1])

@@ -31,7 +31,7 @@ def _float_intervals(binning: Binning) -> DataFrame:
 
 
 def _padded_sql(table: str, vector: str) -> str:
-    """The rows that have a vector, once per ``dimension`` of the longest, with the element ``v``."""
+    """The rows that have a vector, once per ``dimension`` of the longest, with element ``v``."""
     return f"""
     SELECT *, if(dimension < len({vector}), {vector}[dimension + 1], 0)::FLOAT::DOUBLE AS v
     FROM (SELECT *, unnest(range((SELECT max(len({vector})) FROM {table})))::INT AS dimension
@@ -119,13 +119,14 @@ def sorted_distinct_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All distinct values of the sparse vectors in order, zeros included, with class counts."""
     points = read_table(spark, sf_dir, "sparse_points")
     ordered = LabelledVectors.of(points, "features", "label").sorted_distinct_values()
-    class_counts = F.array_join(F.col("counts").cast("array<string>"), ",")
-    return ordered.select("seq_no", "dimension", _feature_value(), class_counts.alias("class_counts"))
+    as_text = F.array_join(F.col("counts").cast("array<string>"), ",")
+    return ordered.select("seq_no", "dimension", _feature_value(), as_text.alias("class_counts"))
 
 
 SORTED_DISTINCT_VALUES_SQL = f"""
     WITH elements AS ({_SPARSE_ELEMENTS})
-    SELECT row_number() OVER (ORDER BY dimension, v) AS seq_no, dimension, v::FLOAT AS feature_value,
+    SELECT row_number() OVER (ORDER BY dimension, v) AS seq_no, dimension,
+           v::FLOAT AS feature_value,
            array_to_string([coalesce(counts[one], 0) FOR one IN labels], ',') AS class_counts
     FROM (SELECT dimension, v, histogram(label) AS counts,
                  (SELECT list(DISTINCT label ORDER BY label) FROM elements) AS labels
@@ -139,7 +140,7 @@ def approx_feature_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def validate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the incomplete, unlabelled or wrongly sized dense vectors to a quarantine; list them."""
+    """Quarantine the dense vectors that are incomplete, unlabelled or of the wrong length."""
     points, quarantine = read_table(spark, sf_dir, "dense_points"), new_folder(spark, "quarantine")
     faulty = faulty_vectors(points, "features", "label", DENSE_LENGTH)
     faulty.write.parquet(quarantine)
@@ -215,11 +216,13 @@ DISCRETIZE_SPARSE_VECTORS_SQL = f"""
 
 def top_embedding_dimensions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten embedding dimensions whose fitted bins separate the classes best."""
-    return top_groups(fit_vectors(read_table(spark, sf_dir, "embeddings"), "embedding", "label"), 10)
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return top_groups(fit_vectors(embeddings, "embedding", "label"), 10)
 
 
 TOP_EMBEDDING_DIMENSIONS_SQL = f"""
     {_vector_fit_sql(_padded_sql("embeddings", "embedding"))}
-    SELECT row_number() OVER (ORDER BY score DESC, g)::INT AS rank_no, g AS dimension, bin_count, score
+    SELECT row_number() OVER (ORDER BY score DESC, g)::INT AS rank_no, g AS dimension,
+           bin_count, score
     FROM fitted QUALIFY rank_no <= 10
 """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from classbins.fitting.columns import boundaries_by_feature, fit_columns
 from classbins.fitting.vectors import dense_bins, fit_dense_cuts
 from classbins.functions.bins import bin_number
-from classbins.functions.values import feature_value
+from classbins.functions.values import named
 
 
 def _param(name: str, doc: str, converter=TypeConverters.toString) -> Param:
@@ -58,7 +58,7 @@ class ColumnBinnerModel(_ColumnParams, Model):
         outputs = self.getOutputCols() if self.isDefined("outputCols") else self.getInputCols()
         above, nan = self.getOrDefault("above"), self.getOrDefault("nan")
         numbers = [
-            bin_number(feature_value(dataset, name), points, above=above, nan=nan)
+            bin_number(name, points, above=above, nan=nan)
             for name, points in self.getBoundaries().items()
         ]
         return dataset.withColumns(dict(zip(outputs, numbers, strict=True)))
@@ -93,7 +93,7 @@ class VectorBinnerModel(_Stage, HasInputCol, HasOutputCol, Model):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         bins = dense_bins(dataset, self.getInputCol(), self.getCuts(), missing=0)
-        vector = F.when(dataset[self.getInputCol()].isNotNull(), array_to_vector(bins))
+        vector = F.when(F.isnotnull(named(self.getInputCol())), array_to_vector(bins))
         return dataset.withColumn(self.getOutputCol(), vector)
 
 

@@ -28,28 +28,30 @@ class MajorityClassifier:
     @classmethod
     def train(cls, table: DataFrame, feature: str, label: str) -> Self:
         """Fit ``feature`` by ``label``. Of equally frequent classes, a bin takes the smallest."""
-        bins = sorted(fit_column(table, feature, label).bins().collect(), key=lambda row: row.bin_id)
+        bins = fit_column(table, feature, label).bins().collect()
+        bins.sort(key=lambda row: row.bin_id)
         boundaries = [bins[0].lo, *[row.hi for row in bins]]
         return cls(feature, label, boundaries, [row.top_class for row in bins])
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``bin_id`` and ``predicted``, both null where the feature is null or NaN."""
-        value = feature_value(table, self.feature)
-        binned = table.withColumn("bin_id", bin_number(value, self.boundaries, above="clamp", nan="null"))
-        return binned.withColumn("predicted", F.lit(self.predictions)[F.col("bin_id") - 1])
+        bin_id = bin_number(self.feature, self.boundaries, above="clamp", nan="null")
+        predicted = F.element_at(F.lit(self.predictions), F.col("bin_id"))
+        return table.withColumn("bin_id", bin_id).withColumn("predicted", predicted)
 
     def confusion(self, table: DataFrame) -> DataFrame:
         """The ``row_count`` of every true ``label`` and ``predicted`` class that occur together."""
-        return self._checked(table).groupBy("label", "predicted").agg(F.count("*").alias("row_count"))
+        pairs = self._checked(table).groupBy("label", "predicted")
+        return pairs.agg(F.count("*").alias("row_count"))
 
     def drift(self, table: DataFrame, period: Column) -> DataFrame:
         """Per ``period`` and ``bin_id``: ``row_count``, its ``share`` of the period's rows, and the
         ``agreement`` of those rows with the bin's class."""
-        agrees = F.col("label") == F.col("predicted")
+        agreement = F.expr("count_if(label = predicted) / count(*) AS agreement")
         per_bin = (
             self._checked(table, period.alias("period"))
             .groupBy("period", "bin_id")
-            .agg(F.count("*").alias("row_count"), (F.count_if(agrees) / F.count("*")).alias("agreement"))
+            .agg(F.count("*").alias("row_count"), agreement)
         )
         share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy("period"))
         return per_bin.select("period", "bin_id", "row_count", share.alias("share"), "agreement")
@@ -61,7 +63,9 @@ class MajorityClassifier:
         return self.predict(known).select(*keep, label.alias("label"), "bin_id", "predicted")
 
 
-def cross_validate(table: DataFrame, feature: str, label: str, row_id: str, folds: int = 5) -> DataFrame:
+def cross_validate(
+    table: DataFrame, feature: str, label: str, row_id: str, folds: int = 5
+) -> DataFrame:
     """Test the classifier on each fold after training it on the others.
 
     The integer ``row_id`` modulo ``folds`` is a row's fold, which keeps copies of a row together.
@@ -72,18 +76,16 @@ def cross_validate(table: DataFrame, feature: str, label: str, row_id: str, fold
         raise ValueError("Cross-validation needs at least two folds")
     keep = {"fold": F.pmod(row_id, F.lit(folds)).cast("int"), "label": class_label(table, label)}
     per_fold = ClassCounts.of(unpivot_features(table, [feature], keep).drop("feature")).table
-    other_folds = F.array(*[(F.col("fold") + shift) % folds for shift in range(1, folds)])
+    other_folds = F.array(*[F.expr(f"(fold + {shift}) % {folds}") for shift in range(1, folds)])
     trained = fit(per_fold.withColumn("fold", F.explode(other_folds))).stored()
 
-    binned = join_fitted_bins(
-        per_fold, F.col("value"), trained.table.select("fold", "boundaries"), ["fold"], "inner"
-    )
+    binned = join_fitted_bins(per_fold, "value", trained.view("boundaries"), ["fold"], "inner")
     predictions = trained.bins().select("fold", "bin_id", "top_class")
-    right = F.when(F.col("label") == F.col("top_class"), F.col("row_count")).otherwise(0)
+    accuracy = F.expr("sum(if(label = top_class, row_count, 0)) / sum(row_count) AS accuracy")
     tested = (
         tally_bins(binned, ["fold", "bin_id"])
         .join(predictions, ["fold", "bin_id"])
         .groupBy("fold")
-        .agg(F.sum("row_count").alias("test_rows"), (F.sum(right) / F.sum("row_count")).alias("accuracy"))
+        .agg(F.sum("row_count").alias("test_rows"), accuracy)
     )
     return trained.summary().withColumnRenamed("score", "train_score").join(tested, "fold")

@@ -3,6 +3,7 @@
 Spark's own ``NaiveBayes`` has no categorical model and cannot leave a feature out of one row.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
@@ -12,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import fit_columns
-from classbins.functions.bins import bin_number, nested_doubles
-from classbins.functions.scores import total
-from classbins.functions.values import class_label, feature_value
+from classbins.functions.bins import bin_number
+from classbins.functions.sql import double, nested_doubles
+from classbins.functions.values import class_label
 from classbins.operators.classes import class_sizes
 
 
@@ -36,7 +37,7 @@ class BinnedNaiveBayes:
             raise ValueError(f"No row has a class in {label!r}")
         position = {one: index for index, one in enumerate(class_rows)}
         boundaries, log_likelihoods = {}, {}
-        fitted = fit_columns(table, features, label).table.select("feature", "boundaries", "tallies")
+        fitted = fit_columns(table, features, label).view("boundaries", "tallies")
         for row in sorted(fitted.collect(), key=lambda row: features.index(row.feature)):
             smoothed = np.ones((len(row.boundaries) - 1, len(class_rows)))
             for tally in row.tallies:
@@ -46,23 +47,26 @@ class BinnedNaiveBayes:
         return cls(class_rows, boundaries, log_likelihoods)
 
     def predict(self, table: DataFrame) -> DataFrame:
-        """Add ``predicted``, the likeliest class (the smallest on ties), and its ``probability``."""
-        classes = range(len(self.class_rows))
-        evidence = {}
+        """Add ``predicted``, the likeliest class (smallest on ties), and its ``probability``."""
+        bins, evidence = {}, {}
         for index, (feature, points) in enumerate(self.boundaries.items()):
-            bin_id = bin_number(feature_value(table, feature), points, above="clamp", nan="null")
-            absent_then_bins = [[0.0 for _ in classes], *self.log_likelihoods[feature]]
-            evidence[f"_evidence_{index}"] = nested_doubles(absent_then_bins)[F.coalesce(bin_id, F.lit(0))]
+            bins[f"_bin_{index}"] = bin_number(feature, points, above="clamp", nan="null")
+            no_evidence = [0.0] * len(self.class_rows)
+            by_bin = nested_doubles([no_evidence, *self.log_likelihoods[feature]])
+            evidence[f"_evidence_{index}"] = F.expr(f"get({by_bin}, coalesce(_bin_{index}, 0))")
 
-        priors = np.log(list(self.class_rows.values())).tolist()
-        weights = [total([F.lit(priors[idx]), *[F.col(name)[idx] for name in evidence]]) for idx in classes]
-        heaviest = F.array_max("_weights")
-        winner = F.array_position("_weights", heaviest).cast("int")
-        relative = [F.exp(F.col("_weights")[idx] - heaviest) for idx in classes]
+        weights = ", ".join(
+            " + ".join([double(math.log(rows)), *[f"get({name}, {idx})" for name in evidence]])
+            for idx, rows in enumerate(self.class_rows.values())
+        )
+        winner = F.expr("int(array_position(_weights, _heaviest))")
+        share = "1 / aggregate(_weights, 0D, (sum, weight) -> sum + exp(weight - _heaviest))"
         return (
-            table.withColumns(evidence)
-            .withColumn("_weights", F.array(*weights))
+            table.withColumns(bins)
+            .withColumns(evidence)
+            .withColumn("_weights", F.expr(f"array({weights})"))
+            .withColumn("_heaviest", F.array_max("_weights"))
             .withColumn("predicted", F.element_at(F.lit(list(self.class_rows)), winner))
-            .withColumn("probability", 1 / total(relative))
-            .drop("_weights", *evidence)
+            .withColumn("probability", F.expr(share))
+            .drop("_weights", "_heaviest", *bins, *evidence)
         )

@@ -31,7 +31,9 @@ def train_binned_tree(
     )
     stages = [
         VectorBinner(inputCol=vector, labelCol="class_idx", outputCol="bins"),
-        DecisionTreeClassifier(featuresCol="bins", labelCol="class_idx", maxDepth=max_depth, seed=seed),
+        DecisionTreeClassifier(
+            featuresCol="bins", labelCol="class_idx", maxDepth=max_depth, seed=seed
+        ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=list(map(str, labels))),
     ]
     return Pipeline(stages=stages).fit(rows.select(named(vector), class_idx))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from classbins.functions.bins import Above, NotANumber, bin_number
 from classbins.functions.scores import term
-from classbins.functions.values import feature_value
-from classbins.operators.frequencies import rows_of
+from classbins.functions.sql import doubles
+from classbins.operators.observations import rows_of
 
 
 def assign_bins(
@@ -19,41 +19,34 @@ def assign_bins(
     above: Above = "error",
     nan: NotANumber = "error",
 ) -> DataFrame:
-    """Replace ``feature`` by its bin number. This is a plain projection, so it works on streams."""
-    value = feature_value(table, feature)
-    return table.withColumn(feature, bin_number(value, boundaries, above=above, nan=nan))
+    """Replace ``feature`` by its bin number. This is a plain projection, so it works on streams.
+
+    By default the job fails on NaN and on values above the last boundary; see
+    :func:`~classbins.functions.bins.bin_number`.
+    """
+    return table.withColumn(feature, bin_number(feature, boundaries, above=above, nan=nan))
 
 
 def with_bin_ends(table: DataFrame, boundaries: Sequence[float]) -> DataFrame:
     """Add ``lo`` and ``hi``, the boundaries of each row's ``bin_id``."""
-    points = F.lit(list(boundaries)).cast("array<double>")
-    return table.withColumns({"lo": points[F.col("bin_id") - 1], "hi": points[F.col("bin_id")]})
+    points = doubles(boundaries)
+    return table.selectExpr("*", f"{points}[bin_id - 1] AS lo", f"{points}[bin_id] AS hi")
 
 
 def tally_bins(observations: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
     """The ``row_count`` of every bin and ``label`` that occur together."""
-    rows = F.sum(rows_of(observations)).alias("row_count")
+    rows = F.expr(f"sum({rows_of(observations)}) AS row_count")
     return observations.groupBy(*bin_keys, "label").agg(rows)
 
 
-def bin_terms(tallies: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
-    """Per bin: ``row_count``, ``top_count`` and ``term``, from one row per bin and class."""
-    rows, top = F.sum("row_count"), F.max("row_count")
-    return tallies.groupBy(*bin_keys).agg(
-        rows.alias("row_count"), top.alias("top_count"), term(top, rows).alias("term")
-    )
-
-
-def summarize_bins(tallies: DataFrame, bin_keys: Sequence[str]) -> DataFrame:
-    """Per bin: ``row_count``, ``top_class``, its ``top_count``, ``class_count`` and ``term``.
+def bin_terms(tallies: DataFrame, bin_keys: Sequence[str], *more: str) -> DataFrame:
+    """Per bin: ``row_count``, ``top_count``, ``term`` and any ``more`` SQL aggregates.
 
-    ``tallies`` has one row per bin and class. Of equally frequent classes, the smallest is on top.
+    ``tallies`` has one row per bin and class.
     """
-    rows, top = F.sum("row_count"), F.max("row_count")
-    return tallies.groupBy(*bin_keys).agg(
-        rows.alias("row_count"),
-        F.min_by("label", F.struct(-F.col("row_count"), "label")).alias("top_class"),
-        top.alias("top_count"),
-        F.count("*").cast("int").alias("class_count"),
-        term(top, rows).alias("term"),
+    figures = (
+        "sum(row_count) AS row_count",
+        "max(row_count) AS top_count",
+        f"{term('max(row_count)', 'sum(row_count)')} AS term",
     )
+    return tallies.groupBy(*bin_keys).agg(*map(F.expr, [*figures, *more]))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from classbins.functions.bins import inner_cuts, range_status, with_count_below
-from classbins.functions.values import feature_value, is_number
+from classbins.functions.bins import CUTS, range_status, with_count_below
+from classbins.functions.values import as_double, feature_value
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import PAGE_BOUNDARIES, TASK_ENTRIES
 from classbins.plans.ordering import number_rows
@@ -23,15 +23,14 @@ def cut_point_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def interval_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's unordered ``cut_point`` values as bins: ``bin_id`` from 1, ``lo`` and ``hi``."""
-    cut_id, point, bin_id = F.col("cut_id"), F.col("cut_point"), F.col("bin_id")
     # A boundary ends one bin and starts the next. Grouping, unlike lag(), needs no key-wide sort.
     return (
         cut_point_table(bounds, keys)
-        .withColumn("bin_id", F.explode(F.array(cut_id, cut_id + 1)))
+        .withColumn("bin_id", F.expr("explode(array(cut_id, cut_id + 1))"))
         .groupBy(*keys, "bin_id")
         .agg(
-            F.max(F.when(cut_id < bin_id, point)).alias("lo"),
-            F.max(F.when(cut_id == bin_id, point)).alias("hi"),
+            F.expr("max(cut_point) FILTER (WHERE cut_id < bin_id) AS lo"),
+            F.expr("max(cut_point) FILTER (WHERE cut_id = bin_id) AS hi"),
         )
         .dropna(subset=["lo", "hi"])
     )
@@ -56,42 +55,40 @@ def assign_bins_by_key(
         strides.insert(0, strides[0] * page_size)
 
     # ``_page`` narrows down to the number of the last boundary below the value, or 0.
-    value = feature_value(table, feature)
     located = table.withColumn("_page", F.lit(0))
     for stride in strides:
         pages = Lookup.of(_pages(numbered, keys, stride, page_size))
         located = pages.join(located.drop("_points"), [*keys, "_page"], "left")
         located = with_count_below(
-            located, "_below", F.col("_points"), value, min(longest, page_size + 1)
-        ).withColumn("_page", F.col("_page") * page_size + F.greatest(F.col("_below") - 1, F.lit(0)))
-
-    page = F.col("_points")
-    status = F.when(
-        (F.array_size(page) >= 2) | (F.col("_page") > 0),
-        range_status(value, page[0], F.element_at(page, -1)),
-    ).otherwise("no_bounds")
+            located, "_below", "_points", as_double(feature), min(longest, page_size + 1)
+        ).withColumn("_page", F.expr(f"_page * {page_size} + greatest(_below - 1, 0)"))
+
+    first, last = F.expr("_points[0]"), F.expr("element_at(_points, -1)")
+    has_bounds = F.expr("array_size(_points) >= 2 OR _page > 0")
+    status = F.when(has_bounds, range_status(feature_value(table, feature), first, last))
     return (
-        located.withColumn("status", status)
-        .withColumn("bin_id", F.when(F.col("status").isin("below", "inside"), F.col("_page") + 1))
+        located.withColumn("status", status.otherwise("no_bounds"))
+        .withColumn("bin_id", F.expr("if(status IN ('below', 'inside'), _page + 1, NULL)"))
         .drop("_page", "_points", "_below")
     )
 
 
 def join_fitted_bins(
-    table: DataFrame, value: Column, fitted: DataFrame, keys: Sequence[str], how: str = "left"
+    table: DataFrame, feature: str, fitted: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join each row to its key's row in ``fitted`` and add the ``bin_id`` of ``value``.
+    """Join each row to its key's row in ``fitted`` and add the ``bin_id`` of column ``feature``.
 
     ``fitted`` has a sorted array ``boundaries`` per key; its other columns are passed on. Values
     beyond the boundaries join the end bins. Null, NaN and keys without a binning give null.
     """
-    cuts = fitted.withColumn("_cuts", inner_cuts(F.col("boundaries"))).drop("boundaries")
-    lookup = Lookup.of(cuts, longest=F.max(F.array_size("_cuts")))
+    cuts = fitted.withColumn("_cuts", F.expr(CUTS)).drop("boundaries")
+    lookup, value = Lookup.of(cuts, longest="max(size(_cuts))"), as_double(feature)
     located = with_count_below(
-        lookup.join(table, keys, how), "_below", F.col("_cuts"), value, lookup.figures["longest"] or 0
+        lookup.join(table, keys, how), "_below", "_cuts", value, lookup.figures["longest"] or 0
     )
-    has_bin = is_number(value) & F.col("_cuts").isNotNull()
-    return located.withColumn("bin_id", F.when(has_bin, F.col("_below") + 1)).drop("_cuts", "_below")
+    has_bin = f"_cuts IS NOT NULL AND {value} IS NOT NULL AND NOT isnan({value})"
+    bin_id = F.expr(f"if({has_bin}, _below + 1, NULL)")
+    return located.withColumn("bin_id", bin_id).drop("_cuts", "_below")
 
 
 def _boundaries(bounds: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
@@ -111,12 +108,12 @@ def _numbered(points: DataFrame, keys: Sequence[str], longest: int) -> DataFrame
 
 
 def _pages(numbered: DataFrame, keys: Sequence[str], stride: int, size: int) -> DataFrame:
-    """Every ``stride``-th boundary, in pages of ``size`` that also end with the next page's first."""
-    place = (F.col("cut_id") / stride).cast("int")
-    own, previous = (place / size).cast("int"), ((place - 1) / size).cast("int")
+    """Every ``stride``-th boundary, in pages of ``size`` plus the first of the next page."""
+    place = f"(cut_id div {stride})"
+    pages = f"sequence(int(({place} - 1) div {size}), int({place} div {size}))"
     return (
-        numbered.where(F.col("cut_id") % stride == 0)
-        .withColumn("_page", F.explode(F.sequence(previous, own)))
+        numbered.where(f"cut_id % {stride} = 0")
+        .withColumn("_page", F.expr(f"explode({pages})"))
         .groupBy(*keys, "_page")
-        .agg(F.sort_array(F.collect_list("cut_point")).alias("_points"))
+        .agg(F.expr("sort_array(collect_list(cut_point)) AS _points"))
     )

@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.ordering import number_rows
@@ -13,7 +14,7 @@ from classbins.plans.ordering import number_rows
 def class_sizes(observations: DataFrame) -> dict[Any, int]:
     """How often each label occurs, in ascending order. Fails if there are implausibly many."""
     spark = observations.sparkSession
-    counted = observations.where(F.col("label").isNotNull()).groupBy("label").count()
+    counted = observations.where("label IS NOT NULL").groupBy("label").count()
     found = counted.orderBy("label").take(MAX_CLASSES.of(spark) + 1)
     MAX_CLASSES.check(spark, len(found), "classes")
     return dict(found)
@@ -26,20 +27,25 @@ def class_list(observations: DataFrame) -> list[Any]:
 
 def class_array(observations: DataFrame, labels: Sequence[Any]) -> Column:
     """``labels`` as a constant array with the element type of the ``label`` column."""
-    label_type = observations.schema["label"].dataType.simpleString()
-    return F.lit(list(labels)).cast(f"array<{label_type}>")
+    return F.lit(list(labels)).cast(ArrayType(observations.schema["label"].dataType))
+
+
+def with_class_idx(observations: DataFrame, labels: Sequence[Any]) -> DataFrame:
+    """Add ``class_idx``, the position of each row's ``label`` in ``labels``."""
+    position = F.array_position(class_array(observations, labels), observations["label"])
+    return observations.withColumn("class_idx", position - 1)
 
 
 def label_index(observations: DataFrame) -> DataFrame:
     """The class dictionary: ``label``, its ascending ``class_idx`` from 0, and ``class_count``."""
-    labels = observations.select("label").where(F.col("label").isNotNull()).distinct()
-    numbered, classes = number_rows(labels, ["label"], "class_idx")
-    return numbered.select(
-        "label", F.col("class_idx").cast("int"), F.lit(classes).cast("int").alias("class_count")
-    )
+    labels = observations.select("label").where("label IS NOT NULL").distinct()
+    numbered, classes = number_rows(labels, ["label"], "position")
+    return numbered.selectExpr("label", "int(position) AS class_idx", f"{classes} AS class_count")
 
 
 def with_one_hot(observations: DataFrame) -> DataFrame:
     """Add ``one_hot``: per class in ascending order, 1 for the row's own and 0 for the others."""
-    flags = [(F.col("label") == label).cast("int") for label in class_list(observations)]
-    return observations.withColumn("one_hot", F.array(*flags).cast("array<int>"))
+    labels = class_list(observations)
+    flags = ", ".join(f"class_idx = {idx}" for idx in range(len(labels)))
+    one_hot = F.expr(f"cast(array({flags}) AS array<int>)")
+    return with_class_idx(observations, labels).withColumn("one_hot", one_hot).drop("class_idx")

@@ -4,17 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.operators.classes import class_array, class_list
-from classbins.operators.observations import from_columns, key_columns, usable
-from classbins.plans.storage import store
-
-
-def rows_of(observations: DataFrame) -> Column:
-    """How many rows each observation stands for."""
-    return F.col("row_count") if "row_count" in observations.columns else F.lit(1)
+from classbins.operators.classes import class_array, class_list, with_class_idx
+from classbins.operators.observations import (
+    feature_names,
+    from_columns,
+    key_columns,
+    rows_of,
+    usable,
+)
+from classbins.plans.storage import looks_large, store
 
 
 def count_classes(observations: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def count_classes(observations: DataFrame) -> DataFrame:
     return (
         usable(observations)
         .groupBy(*key_columns(observations), "value", "label")
-        .agg(F.sum(rows_of(observations)).alias("row_count"))
-        .where(F.col("row_count") > 0)
+        .agg(F.expr(f"sum({rows_of(observations)}) AS row_count"))
+        .where("row_count > 0")
     )
 
 
@@ -46,7 +47,7 @@ class ClassCounts:
     @classmethod
     def of_entries(cls, entries: DataFrame) -> Self:
         """Store a table that already has the form that :func:`count_classes` gives."""
-        stored = store(entries, total=F.sum("row_count"))
+        stored = store(entries, columnar=looks_large(entries), total="sum(row_count)")
         return cls(stored.table, stored.rows, stored.figures["total"] or 0)
 
     @property
@@ -55,36 +56,28 @@ class ClassCounts:
         return key_columns(self.table)
 
 
-def sums_per_class(label: Column, rows: Column, labels: Sequence[Any]) -> list[Column]:
-    """Aggregates: the rows of each of ``labels``, 0 if there are none."""
-    return [F.sum(F.when(label == one, rows).otherwise(0)) for one in labels]
+def class_sums(classes: int, rows: str = "row_count") -> list[str]:
+    """SQL aggregates: the rows of each ``class_idx``, 0 if there are none."""
+    return [f"sum(if(class_idx = {idx}, {rows}, 0))" for idx in range(classes)]
 
 
 def histograms(observations: DataFrame, labels: Sequence[Any]) -> DataFrame:
     """One row per group and value, whose ``counts`` lists the rows of each of ``labels``."""
-    sums = sums_per_class(F.col("label"), rows_of(observations), labels)
+    sums = ", ".join(class_sums(len(labels), rows_of(observations)))
     return (
-        usable(observations)
+        with_class_idx(usable(observations), labels)
         .groupBy(*key_columns(observations), "value")
-        .agg(F.array(*sums).cast("array<bigint>").alias("counts"))
-        .where(F.array_max("counts") > 0)
+        .agg(F.expr(f"cast(array({sums}) AS array<bigint>) AS counts"))
+        .where("array_max(counts) > 0")
     )
 
 
 def frequency_table(observations: DataFrame) -> DataFrame:
-    """The ``row_count`` of every class at every distinct value, zeros included."""
+    """The ``row_count`` of every ``label`` at every distinct ``value``, zeros included."""
     labels = class_list(usable(observations))
-    pairs = F.arrays_zip(
-        class_array(observations, labels).alias("label"), F.col("counts").alias("row_count")
-    )
-    keys = key_columns(observations)
-    return histograms(observations, labels).select(*keys, "value", F.inline(pairs))
-
-
-def feature_names(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per feature, so that a report also lists the features that have no usable rows."""
-    return table.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(features))).alias("feature")
+    pairs = F.inline(F.arrays_zip(class_array(observations, labels), "counts"))
+    return histograms(observations, labels).select(
+        *key_columns(observations), "value", pairs.alias("label", "row_count")
     )
 
 

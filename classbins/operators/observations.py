@@ -12,14 +12,8 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.values import (
-    Classes,
-    as_double,
-    class_label,
-    feature_value,
-    is_number,
-    named,
-)
+from classbins.functions.sql import quoted
+from classbins.functions.values import Classes, class_label, feature_value, named
 
 _MEASURED = ("value", "label", "row_count")
 
@@ -36,12 +30,22 @@ def key_columns(observations: DataFrame) -> list[str]:
     return [name for name in observations.columns if name not in _MEASURED]
 
 
+def rows_of(observations: DataFrame) -> str:
+    """SQL for the number of rows that each observation stands for."""
+    return "row_count" if "row_count" in observations.columns else "1"
+
+
 def usable(observations: DataFrame) -> DataFrame:
     """Keep the observations that have a number, a class and all their keys."""
-    condition = is_number(F.col("value")) & F.col("label").isNotNull()
-    for key in key_columns(observations):
-        condition &= F.col(key).isNotNull()
-    return observations.where(condition)
+    needed = [*key_columns(observations), "value", "label"]
+    filled = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in needed)
+    return observations.where(f"{filled} AND NOT isnan(value)")
+
+
+def feature_names(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per ``feature``, so that a report can also list those without usable rows."""
+    names = F.explode(F.lit(list(features))).alias("feature")
+    return table.sparkSession.range(1, numPartitions=1).select(names)
 
 
 def unpivot_features(
@@ -85,9 +89,9 @@ def from_histograms(table: DataFrame, keys: Sequence[str], value: str, counts: s
     """Observations of rows that are already counted: ``counts[i]`` rows of class ``i``."""
     return table.select(
         *keys,
-        as_double(named(value)).alias("value"),
+        feature_value(table, value).alias("value"),
         F.posexplode(named(counts)).alias("label", "row_count"),
-    ).where(F.col("row_count") > 0)
+    ).where("row_count > 0")
 
 
 def project_cast(table: DataFrame, feature: str, label: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,18 +1,19 @@
-"""Judge and refine *schemes*: named, hand-set binnings of one column each.
+"""Measure and refine *schemes*: named, hand-set binnings of one column each.
 
 Any number of schemes is handled in one scan of the data, and rows are reduced to counts per bin
 and class before they are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.bins import count_below, intervals, with_count_below
-from classbins.functions.scores import sum_of_terms, term
+from classbins.functions.bins import BIN_COUNT, CUTS, INTERVALS, count_below, with_count_below
+from classbins.functions.scores import SUM_OF_TERMS, term
+from classbins.functions.sql import quoted
 from classbins.functions.values import class_label
 from classbins.operators.bins import bin_terms, tally_bins
 from classbins.operators.classes import class_array, class_list
@@ -22,7 +23,7 @@ from classbins.plans.joins import Lookup
 
 @dataclass(frozen=True)
 class Schemes:
-    """Schemes with their sorted ``boundaries``, ``bin_count`` and ``first`` and ``last`` bound."""
+    """Stored schemes, ready to be joined to the data."""
 
     lookup: Lookup
 
@@ -30,27 +31,30 @@ class Schemes:
     def of(cls, definitions: DataFrame) -> Self:
         """``definitions`` has a unique name ``scheme``, the column name ``feature`` and ``bounds``,
         an array of two or more numbers in any order. Other columns are kept."""
-        prepared = definitions.withColumns(
-            {
-                "boundaries": F.sort_array("bounds"),
-                "bin_count": F.array_size("bounds") - 1,
-                "first": F.array_min("bounds"),
-                "last": F.array_max("bounds"),
-            }
-        ).drop("bounds")
-        return cls(Lookup.of(prepared, features=F.collect_set("feature"), bins=F.max("bin_count")))
+        prepared = (
+            definitions.withColumn("boundaries", F.sort_array("bounds"))
+            .drop("bounds")
+            .selectExpr(
+                "*",
+                f"{CUTS} AS cuts",
+                f"{BIN_COUNT} AS bin_count",
+                "array_min(boundaries) AS lowest",
+                "array_max(boundaries) AS highest",
+            )
+        )
+        return cls(Lookup.of(prepared, features="collect_set(feature)", cuts="max(size(cuts))"))
 
     @property
     def table(self) -> DataFrame:
-        """One row per scheme."""
+        """The schemes with ``boundaries``, ``cuts``, ``bin_count``, ``lowest`` and ``highest``."""
         return self.lookup.table
 
     def bins(self) -> DataFrame:
         """One row per ``scheme`` and bin, empty or not: ``bin_id``, ``lo`` and ``hi``."""
-        return self.table.select("scheme", F.inline(intervals(F.col("boundaries"))))
+        return self.table.selectExpr("scheme", f"inline({INTERVALS})")
 
-    def values(self, table: DataFrame, keep: Mapping[str, Column]) -> DataFrame:
-        """One row per row of ``table`` and scheme: the scheme, its ``value`` there, and ``keep``."""
+    def values(self, table: DataFrame, **keep: Column) -> DataFrame:
+        """One row per row of ``table`` and scheme: the scheme, its ``value`` there and ``keep``."""
         features = sorted(self.lookup.figures["features"])
         if not features:
             table, features = table.limit(0).withColumn("_none", F.lit(None)), ["_none"]
@@ -58,109 +62,87 @@ class Schemes:
 
     def locate(self, table: DataFrame, label: str, **keep: Column) -> DataFrame:
         """The :meth:`values` that have both a class and a bin, with ``label`` and ``bin_id``."""
-        values = self.values(table, {"label": class_label(table, label), **keep})
-        located = with_count_below(
-            values.where(F.col("label").isNotNull() & (F.col("value") <= F.col("last"))),
-            "bin_id",
-            F.col("boundaries"),
-            F.col("value"),
-            self.lookup.figures["bins"] or 0,
+        values = self.values(table, label=class_label(table, label), **keep)
+        binnable = values.where("label IS NOT NULL AND value <= highest")
+        most_cuts = self.lookup.figures["cuts"] or 0
+        return with_count_below(binnable, "_below", "cuts", "value", most_cuts).selectExpr(
+            "scheme", "bin_count", "_below + 1 AS bin_id", "value", "label", *keep
         )
-        return located.withColumn("bin_id", F.greatest("bin_id", F.lit(1)))
-
-    def observations(self, table: DataFrame, label: str) -> DataFrame:
-        """Observations keyed by scheme and bin, for :mod:`classbins.operators.splits`."""
-        return self.locate(table, label).select("scheme", "bin_count", "bin_id", "value", "label")
 
 
 def insert_cut(definitions: DataFrame, cut: str) -> DataFrame:
     """Add column ``cut`` to the ``bounds`` where it is at least the first and below the last."""
-    point = F.col(cut)
-    splits_a_bin = (point >= F.array_min("bounds")) & (point < F.array_max("bounds"))
-    bounds = F.when(splits_a_bin, F.array_append("bounds", point)).otherwise(F.col("bounds"))
-    return definitions.withColumn("bounds", bounds)
+    point = quoted(cut)
+    splits_a_bin = f"{point} >= array_min(bounds) AND {point} < array_max(bounds)"
+    bounds = f"if({splits_a_bin}, array_append(bounds, {point}), bounds)"
+    return definitions.withColumn("bounds", F.expr(bounds))
 
 
 def bin_class_counts(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """The ``row_count`` of every ``scheme``, ``bin_id`` and ``label``, zeros included."""
     labels = table.select(class_label(table, label).alias("label"))
-    zeros = schemes.bins().select(
-        "scheme",
-        "bin_id",
-        F.explode(class_array(labels, class_list(labels))).alias("label"),
-        F.lit(0).alias("row_count"),
-    )
-    ones = schemes.locate(table, label).withColumn("row_count", F.lit(1)).select(*zeros.columns)
-    return tally_bins(ones.unionByName(zeros), ["scheme", "bin_id"])
+    every_class = F.explode(class_array(labels, class_list(labels))).alias("label")
+    zeros = schemes.bins().select("scheme", "bin_id", every_class, F.lit(0).alias("row_count"))
+    keys = ["scheme", "bin_id"]
+    return tally_bins(tally_bins(schemes.locate(table, label), keys).unionByName(zeros), keys)
 
 
 def bin_scores(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """The :meth:`Schemes.bins` with ``row_count``, ``top_count`` and ``term``, all 0 if empty."""
     keys = ["scheme", "bin_id"]
     measured = bin_terms(tally_bins(schemes.locate(table, label), keys), keys)
-    return schemes.bins().join(measured, keys, "left").fillna(0, ["row_count", "top_count", "term"])
+    return schemes.bins().join(measured, keys, "left").fillna(0)
 
 
 def scheme_scores(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """Per ``scheme``: its ``feature``, ``bin_count``, ``row_count`` and ``score``."""
     tallies = tally_bins(schemes.locate(table, label), ["scheme", "bin_count", "bin_id"])
-    named = schemes.table.select("scheme", "feature", "bin_count")
-    return named.join(score_tallies(tallies, ["scheme"]), "scheme", "left").fillna(0)
+    listed = schemes.table.select("scheme", "feature", "bin_count")
+    return listed.join(score_tallies(tallies, ["scheme"]), "scheme", "left").fillna(0)
 
 
 def score_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: ``row_count`` and ``score``, from one row per bin and class with ``bin_count``."""
-    score = sum_of_terms() / F.col("bin_count")
-    return (
-        bin_terms(tallies, [*keys, "bin_count", "bin_id"])
-        .groupBy(*keys, "bin_count")
-        .agg(F.sum("row_count").alias("row_count"), score.alias("score"))
-        .drop("bin_count")
-    )
+    score = F.expr(f"{SUM_OF_TERMS} / max(bin_count) AS score")
+    bins = bin_terms(tallies, [*keys, "bin_count", "bin_id"])
+    return bins.groupBy(*keys).agg(F.expr("sum(row_count) AS row_count"), score)
 
 
 def evaluate_cut(table: DataFrame, label: str, schemes: Schemes, cut: str) -> DataFrame:
     """For each scheme whose column ``cut`` lies in a bin: the rows and the term on each side."""
-    point, value = F.col(cut), F.col("value")
-    bin_id = F.greatest(count_below(F.col("boundaries"), point), F.lit(1))
-    cut_bins = schemes.table.where(point <= F.col("last")).withColumn("bin_id", bin_id)
-    ends = cut_bins.select(
-        "scheme",
-        "feature",
-        cut,
-        F.when(F.col("bin_id") > 1, F.expr("boundaries[bin_id - 1]")).alias("lo"),
-        F.expr("boundaries[bin_id]").alias("hi"),
+    point = quoted(cut)
+    cut_bins = schemes.table.where(f"{point} <= highest").withColumn(
+        "bin_id", F.expr(f"{count_below('cuts', point)} + 1")
+    )
+    ends = cut_bins.selectExpr(
+        "scheme", "feature", point, "get(cuts, bin_id - 2) AS lo", "boundaries[bin_id] AS hi"
     )
-    in_bin = (F.col("lo").isNull() | (value > F.col("lo"))) & (value <= F.col("hi"))
-    per_class = (
+    sides = {"left": f"value <= {point}", "right": f"value > {point}"}
+    figures = (
         Schemes(schemes.lookup.part(ends))
-        .values(table, {"label": class_label(table, label)})
-        .where(F.col("label").isNotNull() & in_bin)
+        .values(table, label=class_label(table, label))
+        .where("label IS NOT NULL AND (lo IS NULL OR value > lo) AND value <= hi")
         .groupBy("scheme", "label")
-        .agg(F.count_if(value <= point).alias("left"), F.count_if(value > point).alias("right"))
-    )
-    sides = ("left", "right")
-    figures = per_class.groupBy("scheme").agg(
-        *[F.sum(side).alias(f"{side}_rows") for side in sides],
-        *[term(F.max(side), F.sum(side)).alias(f"{side}_term") for side in sides],
+        .agg(*[F.expr(f"count_if({member}) AS {side}") for side, member in sides.items()])
+        .groupBy("scheme")
+        .agg(
+            *[F.expr(f"sum({side}) AS {side}_rows") for side in sides],
+            *[F.expr(f"{term(f'max({side})', f'sum({side})')} AS {side}_term") for side in sides],
+        )
     )
-    return cut_bins.select("scheme", cut, "bin_id").join(figures, "scheme", "left").fillna(0)
+    return cut_bins.selectExpr("scheme", point, "bin_id").join(figures, "scheme", "left").fillna(0)
 
 
 def out_of_range_audit(table: DataFrame, schemes: Schemes) -> DataFrame:
     """Per scheme, where the table's rows lie and whether strict binning ``would_fail`` on them."""
-    value = F.col("value")
     groups = {
-        "null_values": value.isNull(),
-        "nan_values": F.isnan(value),
-        "below_rows": value < F.col("first"),
-        "above_rows": (value > F.col("last")) & ~F.isnan(value),
-        "inside_rows": value.between(F.col("first"), F.col("last")),
+        "null_values": "value IS NULL",
+        "nan_values": "isnan(value)",
+        "below_rows": "value < lowest",
+        "above_rows": "value > highest AND NOT isnan(value)",
+        "inside_rows": "value BETWEEN lowest AND highest",
     }
-    counted = (
-        schemes.values(table, {})
-        .groupBy("scheme")
-        .agg(*[F.count_if(member).alias(name) for name, member in groups.items()])
-    )
+    counts = [F.expr(f"count_if({member}) AS {name}") for name, member in groups.items()]
+    counted = schemes.values(table).groupBy("scheme").agg(*counts)
     audit = schemes.table.select("scheme").join(counted, "scheme", "left").fillna(0)
-    return audit.withColumn("would_fail", F.col("nan_values") + F.col("above_rows") > 0)
+    return audit.withColumn("would_fail", F.expr("nan_values + above_rows > 0"))

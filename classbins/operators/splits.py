@@ -1,7 +1,8 @@
 """Every candidate cut of given bins: the class counts on its two sides, and its score.
 
 A bin's candidates are its distinct values except the largest; a candidate joins the left side.
-These operators list all of them, so they sort the values. A fit needs only the best and does not.
+These operators list all of them, so they sort the values. To find only the best, which needs no
+full sort, see :mod:`classbins.fitting.schemes`.
 """
 
 import math
@@ -11,110 +12,75 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.bins import cuts_below
-from classbins.functions.scores import histogram_term, score_after_split, sum_of_terms
+from classbins.functions.bins import bin_by_cuts
+from classbins.functions.scores import SUM_OF_TERMS, score_after_split, term
 from classbins.operators.bins import bin_terms, tally_bins
-from classbins.operators.classes import class_array, class_list
-from classbins.operators.frequencies import ClassCounts, sums_per_class
+from classbins.operators.classes import class_array, class_list, with_class_idx
+from classbins.operators.frequencies import ClassCounts, class_sums
+from classbins.operators.observations import key_columns
 from classbins.plans.joins import Lookup
 from classbins.plans.ordering import ValueGrid, running_totals
 
 
-def in_bins(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
-    """Add the keys that this module expects, ``bin_id`` and ``bin_count``, for ascending cuts."""
-    bin_id = cuts_below(F.col("value"), cuts) + 1
-    return observations.withColumns({"bin_count": F.lit(len(cuts) + 1), "bin_id": bin_id})
+def split_histograms(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """The class counts on both sides of every further cut in the bins that ``cuts`` make.
 
-
-def split_histograms(counts: ClassCounts) -> DataFrame:
-    """Per group, candidate ``cut_point`` and ``label``: ``left_count`` and ``right_count``."""
-    labels = class_list(counts.table) or [None]
-    sides = F.arrays_zip(
-        class_array(counts.table, labels).alias("label"),
-        F.array(*_side("left", labels)).alias("left_count"),
-        F.array(*_side("right", labels)).alias("right_count"),
-    )
-    return _candidates(counts, labels).select(*counts.keys, "cut_point", F.inline(sides))
-
-
-def split_scores(counts: ClassCounts) -> DataFrame:
-    """The ``score`` that a whole binning would have after each possible next cut.
-
-    ``counts`` is keyed by ``bin_id``, ``bin_count`` and whatever tells binnings apart. Each
-    ``cut_point`` comes with its ``candidate_no`` in the bin, ``left_term`` and ``right_term``.
+    One row per group, ``bin_id``, ``cut_point`` and ``label``: ``left_count`` and ``right_count``.
     """
-    labels = class_list(counts.table) or [None]
-    left, right = ([F.col(name) for name in _side(side, labels)] for side in ("left", "right"))
-    binning = _binning_keys(counts)
-    terms = Lookup.of(_summed_terms(counts)).join(_candidates(counts, labels), binning)
-    own_term = histogram_term([below + above for below, above in zip(left, right, strict=True)])
-    score = score_after_split(
-        F.col("left_term"), F.col("right_term"), F.col("terms") - own_term, F.col("bin_count")
+    counts, labels = _count_in_bins(observations, cuts)
+    sides = F.inline(F.arrays_zip(class_array(counts.table, labels), "left", "right"))
+    return _candidates(counts, labels).select(
+        *counts.keys, "cut_point", sides.alias("label", "left_count", "right_count")
     )
-    return terms.withColumns(
-        {"left_term": histogram_term(left), "right_term": histogram_term(right)}
-    ).select(
-        *counts.keys, "candidate_no", "cut_point", "left_term", "right_term", score.alias("score")
-    )
-
 
-def best_split_per_bin(counts: ClassCounts) -> DataFrame:
-    """The best ``cut_point`` in each bin that has a candidate, and its ``score``."""
-    return _best(split_scores(counts), counts.keys)
 
+def split_scores(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
+    """The ``score`` that the bins of ``cuts`` would have after each possible further cut.
 
-def best_split(counts: ClassCounts) -> DataFrame:
-    """Per binning: its ``present_score``, and the best cut over all its bins if there is one."""
-    binning = _binning_keys(counts)
-    present = _summed_terms(counts).select(
-        *binning, (F.col("terms") / F.col("bin_count")).alias("present_score")
+    One row per group, ``bin_id`` and ``cut_point``, with its ``candidate_no`` in the bin from 1,
+    ``left_term`` and ``right_term``.
+    """
+    counts, labels = _count_in_bins(observations, cuts)
+    group = key_columns(observations)
+    bins = bin_terms(tally_bins(counts.table, counts.keys), counts.keys)
+    totals = Lookup.of(bins.groupBy(*group).agg(F.expr(f"{SUM_OF_TERMS} AS all_terms")))
+    bin_count = str(len(cuts) + 1)
+    score = score_after_split("left_term", "right_term", "all_terms - whole_term", bin_count)
+    terms = {
+        f"{part}_term": F.expr(term(f"array_max({part})", f"{part}_rows"))
+        for part in ("left", "right", "whole")
+    }
+    return (
+        totals.join(_candidates(counts, labels), group)
+        .withColumns(terms)
+        .withColumn("score", F.expr(score))
+        .select(*counts.keys, "candidate_no", "cut_point", "left_term", "right_term", "score")
     )
-    return present.join(_best(split_scores(counts), binning, "bin_id"), binning, "left")
-
-
-def _binning_keys(counts: ClassCounts) -> list[str]:
-    return [key for key in counts.keys if key != "bin_id"]
-
 
-def _side(side: str, labels: Sequence[Any]) -> list[str]:
-    return [f"{side}_{index}" for index in range(len(labels))]
 
-
-def _summed_terms(counts: ClassCounts) -> DataFrame:
-    bins = bin_terms(tally_bins(counts.table, counts.keys), counts.keys)
-    return bins.groupBy(*_binning_keys(counts)).agg(sum_of_terms().alias("terms"))
+def _count_in_bins(observations: DataFrame, cuts: Sequence[float]) -> tuple[ClassCounts, list[Any]]:
+    counts = ClassCounts.of(observations.withColumn("bin_id", bin_by_cuts("value", sorted(cuts))))
+    return counts, class_list(counts.table)
 
 
 def _candidates(counts: ClassCounts, labels: Sequence[Any]) -> DataFrame:
-    """One row per candidate, with one ``left`` and one ``right`` column per class."""
-    left, right = _side("left", labels), _side("right", labels)
+    """Per candidate, the class counts and rows to its ``left``, ``right`` and in the ``whole``."""
+    classes = [f"class_{idx}" for idx in range(len(labels))]
+    sums = [f"{rows} AS class_{idx}" for idx, rows in enumerate(class_sums(len(labels)))]
     grid = ValueGrid.sample(counts.table, counts.entries, math.isqrt(counts.entries))
-    sums = sums_per_class(F.col("label"), F.col("row_count"), labels)
     per_value = (
-        grid.with_cell(counts.table)
+        with_class_idx(grid.with_cell(counts.table), labels)
         .repartition(*counts.keys, "cell")
         .groupBy(*counts.keys, "cell", "value")
-        .agg(*[rows.alias(name) for name, rows in zip(left, sums, strict=True)])
-        .withColumn("candidate_no", F.lit(1))
+        .agg(*map(F.expr, [*sums, "sum(row_count) AS row_count", "1 AS candidate_no"]))
     )
+    parts = {"left": "{0}", "right": "{0}_total - {0}", "whole": "{0}_total"}
+    columns = {"cut_point": "value"}
+    for part, amount in parts.items():
+        columns[part] = f"cast(array({', '.join(map(amount.format, classes))}) AS array<bigint>)"
+        columns[f"{part}_rows"] = amount.format("row_count")
     return (
-        running_totals(per_value, counts.keys, ["candidate_no", *left])
-        .where(F.col("candidate_no") < F.col("candidate_no_total"))
-        .select(
-            *counts.keys,
-            "candidate_no",
-            F.col("value").alias("cut_point"),
-            *left,
-            *[
-                (F.col(f"{below}_total") - F.col(below)).alias(above)
-                for below, above in zip(left, right, strict=True)
-            ],
-        )
+        running_totals(per_value, counts.keys, [*classes, "row_count", "candidate_no"])
+        .where("candidate_no < candidate_no_total")
+        .withColumns({name: F.expr(sql) for name, sql in columns.items()})
     )
-
-
-def _best(scores: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """Per key, the candidate with the highest score; the smallest of several such."""
-    merit = F.struct("score", -F.col("cut_point"))
-    best = F.max_by(F.struct("cut_point", *carried, "score"), merit)
-    return scores.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")

@@ -1,14 +1,13 @@
 """Checks that are worth running before a long fit."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.values import class_label, feature_value, is_number, named
-from classbins.operators.frequencies import feature_names
-from classbins.operators.observations import unpivot_features
+from classbins.functions.sql import nested_doubles, quoted
+from classbins.functions.values import Classes, as_double, class_label
+from classbins.operators.observations import feature_names, unpivot_features
 from classbins.sources.delimited import Dialect
 
 # The reasons for which a line is set aside, in the order in which they are tested.
@@ -16,6 +15,11 @@ LINE_FAULTS = ("empty_line", "wrong_width", "missing_feature", "bad_feature", "b
 
 _DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
+_VERDICT = """
+    CASE WHEN usable_rows = 0 THEN 'empty' WHEN class_count = 1 THEN 'one_class'
+         WHEN inner_rows = 0 THEN 'too_few_values' ELSE 'ok' END
+"""
+
 
 def validate_features(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per feature: the rows that a fit would lose, and a ``verdict`` on whether it can be split.
@@ -23,48 +27,39 @@ def validate_features(table: DataFrame, features: Sequence[str], label: str) ->
     A split needs three distinct values. Rather than shuffle values to count them, a first scan
     finds the extremes and the second looks for anything in between.
     """
-    value, graded = F.col("value"), F.col("label").isNotNull()
-    used = is_number(value) & graded
+    used = "value IS NOT NULL AND NOT isnan(value) AND label IS NOT NULL"
     groups = {
-        "null_values": value.isNull(),
-        "nan_values": F.isnan(value),
-        "ungraded": is_number(value) & ~graded,
+        "null_values": "value IS NULL",
+        "nan_values": "isnan(value)",
+        "ungraded": "value IS NOT NULL AND NOT isnan(value) AND label IS NULL",
         "usable_rows": used,
-        "infinite_values": used & (F.abs(value) == math.inf),
-        "inner_rows": used & _between_extremes(table, features, label),
+        "infinite_values": f"{used} AND abs(value) = double('inf')",
+        "inner_rows": f"{used} AND value > extremes[0] AND value < extremes[1]",
     }
     per_class = (
         unpivot_features(table, features, {"label": class_label(table, label)})
+        .withColumn("extremes", _extremes(table, features, label)[F.col("feature")])
         .groupBy("feature", "label")
-        .agg(*[F.count_if(member).alias(name) for name, member in groups.items()])
-    )
-    verdict = (
-        F.when(F.col("usable_rows") == 0, "empty")
-        .when(F.col("class_count") == 1, "one_class")
-        .when(F.col("inner_rows") == 0, "too_few_values")
-        .otherwise("ok")
+        .agg(*[F.expr(f"count_if({member}) AS {name}") for name, member in groups.items()])
     )
     return (
         per_class.unionByName(feature_names(table, features), allowMissingColumns=True)
         .groupBy("feature")
         .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in groups],
-            F.count_if(F.col("usable_rows") > 0).cast("int").alias("class_count"),
+            *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in groups],
+            F.expr("int(count_if(usable_rows > 0)) AS class_count"),
         )
-        .withColumn("verdict", verdict)
+        .withColumn("verdict", F.expr(_VERDICT))
         .drop("inner_rows")
     )
 
 
-def _between_extremes(table: DataFrame, features: Sequence[str], label: str) -> Column:
-    """Whether ``value`` lies strictly between the extremes that ``feature`` has in graded rows."""
-    numbers = [F.nanvl(feature_value(table, name), F.lit(None)) for name in features]
-    graded = table.where(class_label(table, label).isNotNull())
-    extremes = graded.select(*[F.array(F.min(number), F.max(number)) for number in numbers]).first()
-    between = F.lit(False)
-    for name, (lo, hi) in zip(features, extremes, strict=True):
-        between |= (F.col("feature") == name) & (F.col("value") > lo) & (F.col("value") < hi)
-    return between
+def _extremes(table: DataFrame, features: Sequence[str], label: str) -> Column:
+    """A constant map from each feature to its smallest and largest number in graded rows."""
+    numbers = [f"nanvl({as_double(name)}, NULL)" for name in features]
+    pairs = [f"array(coalesce(min({one}), 0), coalesce(max({one}), 0))" for one in numbers]
+    [found] = table.where(F.isnotnull(class_label(table, label))).selectExpr(*pairs).collect()
+    return F.map_from_arrays(F.lit(list(features)), F.expr(nested_doubles(found)))
 
 
 def faulty_vectors(table: DataFrame, vector: str, label: str, length: int) -> DataFrame:
@@ -72,16 +67,16 @@ def faulty_vectors(table: DataFrame, vector: str, label: str, length: int) -> Da
 
     Adds ``element_count`` and the first ``reason`` that applies.
     """
-    array = named(vector)
-    bad_element = F.exists(array, lambda element: ~is_number(element) | (F.abs(element) == math.inf))
+    array = quoted(vector)
+    all_finite = F.expr(f"forall({array}, element -> (abs(element) < double('inf')) IS TRUE)")
     reason = (
-        F.when(array.isNull(), "no_vector")
-        .when(F.array_size(array) != length, "wrong_length")
-        .when(bad_element, "bad_element")
-        .when(class_label(table, label, "exact").isNull(), "no_label")
+        F.when(F.isnull("element_count"), "no_vector")
+        .when(F.col("element_count") != length, "wrong_length")
+        .when(~all_finite, "bad_element")
+        .when(F.isnull(class_label(table, label, Classes.EXACT)), "no_label")
     )
-    marked = table.withColumns({"element_count": F.array_size(array), "reason": reason})
-    return marked.where(F.col("reason").isNotNull())
+    counted = table.withColumn("element_count", F.array_size(array))
+    return counted.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
 def faulty_lines(
@@ -104,7 +99,7 @@ def faulty_lines(
         ~value.rlike(_DECIMAL_NUMBER),
         grade.isNull() | ~grade.rlike(_DECIMAL_NUMBER),
     )
-    reason = F.coalesce(*[F.when(test, name) for test, name in zip(tests, LINE_FAULTS, strict=True)])
+    reason = F.coalesce(*map(F.when, tests, LINE_FAULTS))
     # Exploding a one-element array keeps the filter from parsing the line again for every test.
     parsed = records.withColumn("_record", F.explode(F.array(record)))
     return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_record")

@@ -38,8 +38,9 @@ def class_distribution(table: DataFrame, vector: str, label: str) -> DataFrame:
 
 def stored_observations(table: DataFrame, vector: str, label: str) -> DataFrame:
     """Observations of the stored entries of the labelled rows, null and NaN entries included."""
-    entries = explode_vectors(table, vector, [class_label(table, label, Classes.EXACT).alias("label")])
-    return entries.where(F.col("label").isNotNull()).withColumn("value", as_double(F.col("value")))
+    labels = class_label(table, label, Classes.EXACT).alias("label")
+    entries = explode_vectors(table, vector, [labels]).where("label IS NOT NULL")
+    return entries.withColumn("value", F.expr(as_double("value")))
 
 
 def feature_cardinality(table: DataFrame, vector: str, precision_bits: int = 14) -> DataFrame:
@@ -48,12 +49,12 @@ def feature_cardinality(table: DataFrame, vector: str, precision_bits: int = 14)
     The estimate has a standard error of about ``2 ** (-precision_bits / 2)``, under 1% by default.
     Only sketches are shuffled.
     """
-    entries = explode_vectors(table, vector).dropna()
-    sketch = F.hll_sketch_agg(F.xxhash64(as_double(F.col("value"))), precision_bits)
+    entries = explode_vectors(table, vector).dropna().withColumn("value", F.expr("value + 0F"))
+    sketch = F.hll_sketch_agg(F.xxhash64("value"), precision_bits)
     return entries.groupBy("dimension").agg(
         F.count("*").alias("value_count"),
-        as_double(F.min("value")).cast("float").alias("min_value"),
-        as_double(F.max("value")).cast("float").alias("max_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
         F.hll_sketch_estimate(sketch).alias("approx_distinct"),
     )
 
@@ -70,7 +71,8 @@ class LabelledVectors:
     def of(cls, table: DataFrame, vector: str, label: str, dimensions: int | None = None) -> Self:
         """Take the leading ``dimensions`` of column ``vector``, or all of them."""
         spark = table.sparkSession
-        found = _rows_and_width(table, vector, label).orderBy("label").take(MAX_CLASSES.of(spark) + 2)
+        per_class = _rows_and_width(table, vector, label)
+        found = per_class.orderBy("label").take(MAX_CLASSES.of(spark) + 2)
         class_rows = {row.label: row.row_count for row in found if row.label is not None}
         MAX_CLASSES.check(spark, len(class_rows), "classes")
         stored = stored_observations(table, vector, label)
@@ -94,15 +96,15 @@ class LabelledVectors:
         Every row starts out as a zero in every dimension. A stored entry adds itself and, with a
         ``row_count`` of -1, takes one of those zeros back.
         """
-        both = F.stack(F.lit(2), F.col("value"), F.lit(1), F.lit(0.0), F.lit(-1))
-        moved = self.stored.select("dimension", "label", both.alias("value", "row_count"))
+        both = "stack(2, value, 1, 0D, -1) AS (value, row_count)"
+        moved = self.stored.selectExpr("dimension", "label", both)
         return moved.unionByName(self._all_zero())
 
     def sorted_distinct_values(self) -> DataFrame:
-        """``counts`` per class for each ``dimension`` and ``value``, with ``seq_no`` in that order."""
+        """The class ``counts`` of each ``dimension`` and ``value``, numbered by ``seq_no``."""
         distinct = histograms(self.observations(), list(self.class_rows))
-        numbered, _ = number_rows(distinct, ["dimension", "value"], "seq_no")
-        return numbered.select((F.col("seq_no") + 1).alias("seq_no"), "dimension", "value", "counts")
+        numbered, _ = number_rows(distinct, ["dimension", "value"], "position")
+        return numbered.selectExpr("position + 1 AS seq_no", "dimension", "value", "counts")
 
     def _all_zero(self) -> DataFrame:
         classes = F.arrays_zip(
@@ -115,7 +117,7 @@ class LabelledVectors:
 
 
 def _rows_and_width(table: DataFrame, vector: str, label: str) -> DataFrame:
-    """Per class, and under a null label for unlabelled rows: the vectors and their largest width."""
+    """The number and largest width of the vectors of each class, and of the unlabelled ones."""
     width = vector_parts(table, vector).width
     return (
         table.where(width.isNotNull())

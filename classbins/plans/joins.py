@@ -1,38 +1,39 @@
 """Joins against a lookup table whose size is measured before the strategy is chosen."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
+from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from classbins.functions.sql import quoted
 from classbins.plans.limits import BROADCAST_BYTES
 from classbins.plans.storage import store
 
-_WORD = 8
+_WORD_BYTES = 8
 _KEY_SAMPLE = 0.01
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A stored table that is broadcast only if it was measured to be small."""
+    """A table of known size, which is broadcast only if that size is small."""
 
     table: DataFrame
-    rows: int
-    figures: Mapping[str, Any]
-    small: bool
+    size_bytes: int
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, table: DataFrame, **figures: Column) -> Self:
-        """Store and measure ``table``, along with any further aggregates."""
-        size = F.sum(_bytes(F.struct("*"), table.schema))
-        stored = store(table, bytes=size, **figures)
-        small = (stored.figures["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
-        return cls(stored.table, stored.rows, stored.figures, small)
+    def of(cls, table: DataFrame, **figures: str) -> Self:
+        """Store and measure ``table``, along with any further SQL aggregates."""
+        stored = store(table, size=f"sum({_row_bytes(table.schema)})", **figures)
+        return cls(stored.table, stored.figures["size"] or 0, stored.figures)
+
+    @property
+    def small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.size_bytes <= BROADCAST_BYTES.of(self.table.sparkSession)
 
     def part(self, table: DataFrame) -> Self:
         """The lookup for ``table``, which must be derived from this one and no larger."""
@@ -49,22 +50,22 @@ class Lookup:
         return _salted_join(rows, self.table, keys, how)
 
 
-def _bytes(column: Column, data_type: DataType) -> Column:
-    """About how much memory one value takes in a row."""
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    return " + ".join(_bytes(prefix + quoted(one.name), one.dataType) for one in schema)
+
+
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for about how much memory one value takes in a row."""
     if isinstance(data_type, StructType):
-        fields = (_bytes(column[field.name], field.dataType) for field in data_type)
-        return reduce(operator.add, fields)
+        return _row_bytes(data_type, f"{value}.")
     if isinstance(data_type, ArrayType):
-        content = F.aggregate(
-            column,
-            F.lit(0).cast("long"),
-            lambda total, element: total + _bytes(element, data_type.elementType),
-        )
+        item = _bytes("item", data_type.elementType)
+        content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
     elif isinstance(data_type, StringType | BinaryType):
-        content = F.octet_length(column)
+        content = f"octet_length({value})"
     else:
-        return F.lit(_WORD)
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD
+        return str(_WORD_BYTES)
+    return f"coalesce({content}, 0) + {2 * _WORD_BYTES}"
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Limit:
 # These choose between two plans that give the same result.
 TASK_ENTRIES = Limit("spark.classbins.taskEntries", 250_000)
 BROADCAST_BYTES = Limit("spark.classbins.broadcastBytes", 32 * 1024 * 1024)
+COLUMNAR_BYTES = Limit("spark.classbins.columnarBytes", 32 * 1024 * 1024)
 PAGE_BOUNDARIES = Limit("spark.classbins.pageBoundaries", 256)
 
 # These stop a job early when its input is probably a mistake, such as an id given as the class.

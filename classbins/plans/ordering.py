@@ -7,17 +7,15 @@ from typing import Self
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from classbins.functions.sql import quoted
 from classbins.plans.storage import store
 
 MAX_CELLS = 65_536
 _SAMPLES_PER_CELL = 8
 
-# monotonically_increasing_id() holds the partition above this many bits of row position.
-_POSITION_BITS = 33
-
 
 @dataclass(frozen=True)
 class ValueGrid:
@@ -34,8 +32,8 @@ class ValueGrid:
         cells = min(cells, MAX_CELLS)
         if cells < 2 or not rows:
             return cls(())
-        fraction = min(1.0, _SAMPLES_PER_CELL * cells / rows)
-        drawn = np.sort(table.select("value").sample(fraction, seed=0).toArrow()["value"].to_numpy())
+        sample = table.select("value").sample(min(1.0, _SAMPLES_PER_CELL * cells / rows), seed=0)
+        drawn = np.sort(sample.toArrow()["value"].to_numpy())
         if not drawn.size:
             return cls(())
         return cls(tuple(np.unique(drawn[np.arange(1, cells) * drawn.size // cells]).tolist()))
@@ -50,39 +48,37 @@ class ValueGrid:
             handleInvalid="keep",
         )
         # A cell that cannot be null keeps joins from repeating the search in a null check.
-        cell = F.coalesce(F.col("cell").cast("int"), F.lit(-1))
-        return bucketizer.transform(table).withColumn("cell", cell)
+        return bucketizer.transform(table).withColumn("cell", F.expr("coalesce(int(cell), -1)"))
 
 
-def up_to_here(keys: Sequence[str], order: str) -> WindowSpec:
-    """The rows of a group from its first to the current one."""
-    frame = (Window.unboundedPreceding, Window.currentRow)
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(*frame)
+def running_sum(amount: str, keys: Sequence[str], order: str) -> str:
+    """SQL for the sum over a group's rows up to the current one. The group must be bounded."""
+    group = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
+    return f"sum({amount}) OVER ({group} ORDER BY {order} ROWS UNBOUNDED PRECEDING)"
 
 
 def running_totals(table: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """Replace each amount by its running sum in ``value`` order and add ``<amount>_total``.
+    """Per group and ``value``: each amount's running sum in value order, and ``<amount>_total``.
 
     ``table`` needs the ``cell`` column of a :class:`ValueGrid`. Rows are sorted within a cell only;
     what came before is taken from the totals of the cells, of which a group has a bounded number.
     """
     cell = [*keys, "cell"]
-    earlier, whole = up_to_here(keys, "cell"), Window.partitionBy(*keys)
+    before = {f"{name}_before": f"{running_sum(name, keys, 'cell')} - {name}" for name in amounts}
+    whole = Window.partitionBy(*keys)
     offsets = (
         table.groupBy(*cell)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select(
-            *cell,
-            *[(F.sum(name).over(earlier) - F.col(name)).alias(f"{name}_before") for name in amounts],
-            *[F.sum(name).over(whole).alias(f"{name}_total") for name in amounts],
-        )
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
+        .withColumns({name: F.expr(sql) for name, sql in before.items()})
+        .withColumns({f"{name}_total": F.sum(name).over(whole) for name in amounts})
+        .drop(*amounts)
     )
-    within = up_to_here(cell, "value")
+    within_cell = {name: F.expr(running_sum(name, cell, "value")) for name in amounts}
     return (
-        table.withColumns({name: F.sum(name).over(within) for name in amounts})
+        table.withColumns(within_cell)
         .join(offsets, cell)
-        .withColumns({name: F.col(name) + F.col(f"{name}_before") for name in amounts})
-        .drop(*[f"{name}_before" for name in amounts])
+        .withColumns({name: F.expr(f"{name}_before + {name}") for name in amounts})
+        .drop("cell", *[f"{name}_before" for name in amounts])
     )
 
 
@@ -96,14 +92,9 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str) -> tuple[Data
         table.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*ranges)
         .sortWithinPartitions(*ranges)
-        .withColumn(name, F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(name, _POSITION_BITS))
-        .drop("_origin")
-    )
-    before = F.sum("count").over(up_to_here([], "_part")) - F.col("count")
-    per_partition = ordered.table.groupBy("_part").count().select("_part", before.alias("_before"))
-    position = F.col(name).bitwiseAND((1 << _POSITION_BITS) - 1)
-    numbered = ordered.table.join(F.broadcast(per_partition), "_part").withColumn(
-        name, F.col("_before") + position
+        .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    return numbered.drop("_part", "_before"), ordered.rows
+    shift = F.expr(f"{running_sum('count(*)', [], '_part')} - count(*) - min(_id) AS _shift")
+    per_partition = ordered.table.groupBy("_part").agg(shift)
+    numbered = ordered.table.join(F.broadcast(per_partition), "_part")
+    return numbered.selectExpr(*map(quoted, table.columns), f"_id + _shift AS {name}"), ordered.rows

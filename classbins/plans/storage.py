@@ -6,15 +6,18 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from classbins.plans.limits import COLUMNAR_BYTES
+from classbins.sources import files
+
 _SETTING = "spark.checkpoint.dir"
 
 
 @dataclass(frozen=True)
 class Stored:
-    """A checkpointed table and the figures that were measured while it was written."""
+    """A table without lineage, and the figures that were measured while it was written."""
 
     table: DataFrame
     rows: int
@@ -39,11 +42,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def store(table: DataFrame, **figures: Column) -> Stored:
-    """Checkpoint ``table``; the same pass counts its rows and computes the given aggregates."""
-    shared_folder(table.sparkSession)
+def looks_large(table: DataFrame) -> bool:
+    """Whether the optimizer's size estimate makes ``table`` worth storing in columnar form."""
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(estimate) > COLUMNAR_BYTES.of(table.sparkSession)
+
+
+def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored:
+    """Checkpoint ``table``. The same pass counts its rows and computes the given SQL aggregates.
+
+    A ``columnar`` table is written as Parquet instead, which takes longer to start but is smaller
+    and several times faster to scan. Its folder is removed when the application ends.
+    """
+    spark = table.sparkSession
+    folder = new_folder(spark, "stored")
     observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    kept = table.observe(observation, F.count("*").alias("rows"), *aggregates).checkpoint()
+    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
+    observed = table.observe(observation, F.expr("count(*) AS rows"), *aggregates)
+    if columnar:
+        observed.write.parquet(folder)
+        system, location = files.resolve(spark, folder)
+        system.deleteOnExit(location)
+        kept = spark.read.schema(table.schema).parquet(folder)
+    else:
+        kept = observed.checkpoint()
     measured = observation.get
     return Stored(kept, measured.pop("rows"), measured)

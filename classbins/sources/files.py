@@ -5,22 +5,25 @@ import uuid
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(f"Refusing to overwrite {path}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -30,8 +33,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new file. It is renamed into place, so a reader sees all of it or nothing."""
     require_absent(spark, path)
-    system, location = _resolve(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_{uuid.uuid4().hex}")
+    system, location = resolve(spark, path)
+    draft = getattr(spark._jvm, _HADOOP_PATH)(location.getParent(), f"_{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -43,7 +46,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

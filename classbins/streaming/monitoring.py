@@ -63,7 +63,7 @@ class DailyScoreStream:
         """The writer that updates the scores."""
         dated = rows.where(named(self.time).isNotNull())
         located = self.schemes.locate(dated, self.label, day=named(self.time).cast("date"))
-        tallies = tally_bins(located.select(*self._BIN, "label"), self._BIN)
+        tallies = tally_bins(located, self._BIN)
         writer = tallies.writeStream.outputMode("update").foreachBatch(self._publish)
         return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
 

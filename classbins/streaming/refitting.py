@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from classbins.fitting.binning import Binning
 from classbins.fitting.refits import CountStore
 from classbins.functions.bins import bin_number
-from classbins.functions.values import feature_value
 from classbins.operators.bins import with_bin_ends
 from classbins.operators.observations import from_columns
 from classbins.sources.versions import VersionedTable
@@ -36,7 +35,7 @@ class RefitStream:
         """Learn from one batch. Doing so twice changes nothing."""
         counts = CountStore(batch.sparkSession, f"{self.folder}/counts")
         counts.merge(from_columns(batch, [self.feature], self.label), batch_id)
-        model = counts.fit().table.withColumn("model_batch", F.lit(batch_id).cast("long"))
+        model = counts.fit().table.withColumn("model_batch", _long(batch_id))
         self._models(batch.sparkSession).replace(model, str(batch_id))
 
     def model(self, spark: SparkSession) -> Binning | None:
@@ -64,7 +63,7 @@ class AdaptiveBinningStream(RefitStream):
         if earlier is None:
             super().process(batch, batch_id)
         binned = self._with_bins(batch, earlier or self._newest(spark))
-        self._output(spark).append(binned.withColumn("batch_id", F.lit(batch_id).cast("long")), str(batch_id))
+        self._output(spark).append(binned.withColumn("batch_id", _long(batch_id)), str(batch_id))
         if earlier is not None:
             super().process(batch, batch_id)
 
@@ -83,6 +82,10 @@ class AdaptiveBinningStream(RefitStream):
         model_batch, boundaries = model or (None, [])
         bin_id = F.lit(None).cast("int")
         if boundaries:
-            bin_id = bin_number(feature_value(batch, self.feature), boundaries, above="clamp", nan="null")
-        binned = batch.withColumns({"model_batch": F.lit(model_batch).cast("long"), "bin_id": bin_id})
+            bin_id = bin_number(self.feature, boundaries, above="clamp", nan="null")
+        binned = batch.withColumns({"model_batch": _long(model_batch), "bin_id": bin_id})
         return with_bin_ends(binned, boundaries)
+
+
+def _long(number: int | None) -> Column:
+    return F.lit(number).cast("long")

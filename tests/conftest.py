@@ -5,16 +5,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from classbins.plans.limits import BROADCAST_BYTES, PAGE_BOUNDARIES, TASK_ENTRIES
+from classbins.plans.limits import BROADCAST_BYTES, COLUMNAR_BYTES, PAGE_BOUNDARIES, TASK_ENTRIES
 from tests.helpers import limits
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--tables", default="sf0.01", help="the folder in TEST_DATA_DIR on which the jobs are run"
+    )
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -29,9 +36,14 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def tables(data_dir: Path, pytestconfig: pytest.Config) -> Path:
+    return data_dir / pytestconfig.getoption("--tables")
+
+
 @pytest.fixture(params=["small plans", "large plans"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as it is, and with limits so low that its few rows count as large."""
-    tiny = {TASK_ENTRIES: 0, BROADCAST_BYTES: 0, PAGE_BOUNDARIES: 3}
+    tiny = {TASK_ENTRIES: 0, BROADCAST_BYTES: 0, COLUMNAR_BYTES: 0, PAGE_BOUNDARIES: 3}
     with limits(spark, tiny if request.param == "large plans" else {}):
         yield

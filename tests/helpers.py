@@ -1,10 +1,14 @@
 """Small tools that several test modules share."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from classbins.functions.sql import quoted
 from classbins.plans.limits import Limit
 
 NAN = float("nan")
@@ -24,12 +28,25 @@ def limits(spark: SparkSession, values: Mapping[Limit, int]) -> Iterator[None]:
             spark.conf.set(limit.setting, value)
 
 
-def rows(table: DataFrame, *columns: str) -> list[tuple]:
+def table(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table. Going through Arrow spares each action the start of Python workers."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
-    chosen = table.select(*columns) if columns else table
-    return [tuple(row) for row in chosen.orderBy(*range(1, len(chosen.columns) + 1)).collect()]
+    chosen = result.select(*columns) if columns else result
+    return [tuple(row) for row in chosen.orderBy(*map(quoted, chosen.columns)).collect()]
+
+
+def labelled(spark: SparkSession, classes: str) -> DataFrame:
+    """Columns ``x`` and ``y``: the i-th word of ``classes`` lists the classes of the rows at i."""
+    pairs = [(float(x), int(y)) for x, word in enumerate(classes.split(), 1) for y in word]
+    return table(spark, pairs, "x double, y int")
 
 
-def plan(table: DataFrame) -> str:
+def plan(result: DataFrame) -> str:
     """The physical plan as text."""
-    return table._jdf.queryExecution().executedPlan().toString()
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -11,7 +11,7 @@ from classbins.fitting.search import fit
 from classbins.fitting.start import GivenCuts
 from classbins.plans.limits import TASK_ENTRIES
 from tests import brute_force
-from tests.helpers import INF, limits
+from tests.helpers import INF, limits, table
 
 EXTREMES = [-INF, -1.7e308, -1.0, 0.0, 5e-324, 2.0**53, 1.7e308, INF]
 
@@ -38,7 +38,7 @@ def random_groups(seed: int) -> dict[int, list[brute_force.Weighted]]:
 
 def observations(spark, groups) -> DataFrame:
     flat = [(number, *row) for number, group in groups.items() for row in group]
-    return spark.createDataFrame(flat, "g int, value double, label int, row_count bigint")
+    return table(spark, flat, "g int, value double, label int, row_count bigint")
 
 
 def fits(binning: Binning) -> dict[int, brute_force.Fit]:
@@ -79,7 +79,7 @@ def test_fits_from_given_cuts_equal_the_definition(spark, either_plan):
         for number, group in groups.items()
         if number % 10
     }
-    start = GivenCuts.of(spark.createDataFrame(list(given.items()), "g int, cuts array<double>"))
+    start = GivenCuts.of(table(spark, given.items(), "g int, cuts array<double>"))
     found = fit(observations(spark, groups), Rules(explain=True), start)
     assert fits(found) == {
         number: brute_force.fit(group, given=given.get(number)) for number, group in groups.items()
@@ -94,13 +94,14 @@ def test_a_limit_on_cuts_gives_the_first_cuts_of_the_whole_fit(spark, either_pla
     }
 
 
+@pytest.mark.parametrize("task_entries", [100, 19_000], ids=["by winners", "by opening cells"])
 @pytest.mark.parametrize("blur", [0.05, 0.5, 100.0])
-def test_both_ways_agree_where_cells_hold_many_values(spark, blur):
-    table = spark.range(60_000, numPartitions=4).selectExpr(
+def test_all_ways_agree_where_cells_hold_many_values(spark, blur, task_entries):
+    noisy = spark.range(60_000, numPartitions=4).selectExpr(
         "cast(id % 3 > 0 as int) as g",
         "rand(1) * 12 as value",
         f"pmod(cast(floor(value + randn(2) * {blur}) as int), 12) as label",
     )
-    in_one_task = fits(fit(table, Rules(explain=True)))
-    with limits(spark, {TASK_ENTRIES: 1_000}):
-        assert fits(fit(table, Rules(explain=True))) == in_one_task
+    in_one_task = fits(fit(noisy, Rules(explain=True)))
+    with limits(spark, {TASK_ENTRIES: task_entries}):
+        assert fits(fit(noisy, Rules(explain=True))) == in_one_task
