@@ -1,6 +1,7 @@
 """Rank features by how well their fitted bins separate the classes."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,8 +9,7 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.search import fit
 from classbins.functions.values import class_label
-from classbins.operators.frequencies import feature_names
-from classbins.operators.observations import unpivot_features
+from classbins.operators.observations import feature_names, unpivot_features
 
 
 def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
@@ -17,12 +17,14 @@ def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[s
 
     One row per ``target`` and ``feature``: ``bin_count``, ``score`` and ``rank_no`` from 1.
     """
-    labels = [
-        part for name in targets for part in (F.lit(name), class_label(table, name).cast("string"))
-    ]
-    per_target = table.select("*", F.stack(F.lit(len(targets)), *labels).alias("_target", "_label"))
-    keep = {"target": F.col("_target"), "label": F.col("_label")}
-    fitted = fit(unpivot_features(per_target, features, keep)).summary()
+    labels = {
+        f"label_{index}": class_label(table, target).cast("string")
+        for index, target in enumerate(targets)
+    }
+    named_labels = chain(*zip(map(F.lit, targets), labels, strict=True))
+    per_target = F.stack(F.lit(len(targets)), *named_labels).alias("target", "label")
+    observations = unpivot_features(table, features, labels).select("feature", "value", per_target)
+    fitted = fit(observations).summary()
 
     pairs = feature_names(table, features).withColumn("target", F.explode(F.lit(list(targets))))
     by_score = Window.partitionBy("target").orderBy(F.desc("score"), "feature")

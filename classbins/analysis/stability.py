@@ -11,6 +11,7 @@ from classbins.fitting.search import fit
 from classbins.functions.bins import CUTS, bin_by_cuts, with_count_below
 from classbins.functions.sql import nested_doubles
 from classbins.operators.frequencies import ClassCounts
+from classbins.plans.sizing import tasks_for
 
 # Poisson draws with a mean up to this are exact; above it, they use the normal approximation.
 _EXACT_MEAN = 48
@@ -24,7 +25,9 @@ def resample(counts: ClassCounts, resamples: int, seed: int) -> ClassCounts:
     and the rows themselves are not needed. The draws are hashes, so they do not depend on how the
     entries are partitioned or on how often a task is run.
     """
-    copies = counts.table.withColumn("resample", F.expr(f"explode(sequence(1, {resamples}))"))
+    tasks = tasks_for(counts.table.sparkSession, counts.entries * resamples)
+    numbers = F.expr(f"explode(sequence(1, {resamples}))")
+    copies = counts.table.repartition(tasks).withColumn("resample", numbers)
     uniform = {
         name: (F.shiftrightunsigned(F.xxhash64(F.lit(f"{name}{seed}"), "*"), 12) + 0.5) / 2.0**52
         for name in ("chance", "angle")
@@ -37,8 +40,10 @@ def resample(counts: ClassCounts, resamples: int, seed: int) -> ClassCounts:
     normal = "sqrt(-2 * ln(chance)) * cos(2 * pi() * angle)"
     approximate = f"bigint(rint(row_count + sqrt(row_count) * {normal}))"
     drawn = F.expr(f"if(row_count <= {_EXACT_MEAN}, exact, {approximate})")
-    entries = draws.withColumn("row_count", drawn).select(copies.columns)
-    return ClassCounts.of(entries)
+    # A filter would be pushed through the search and repeat it; a generator is not.
+    if_any = F.expr("explode(if(drawn > 0, array(drawn), array()))")
+    entries = draws.withColumn("drawn", drawn).withColumn("row_count", if_any)
+    return ClassCounts.of_entries(entries.select(copies.columns))
 
 
 def _poisson_cdf(mean: int) -> list[float]:

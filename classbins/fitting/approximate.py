@@ -1,13 +1,13 @@
 """Cheaper fits of one feature with very many distinct values.
 
 An exact fit shuffles every distinct value once. These scan the input a few times and shuffle next
-to nothing. Their cuts are close to the best; the figures reported for the bins are exact.
+to nothing. Their cuts are close to the best. Both give one row per bin, with exact figures over all
+rows: ``bin_id``, ``lo``, ``hi``, ``row_count``, ``term`` and ``total_rows``.
 """
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from classbins.fitting.binning import Binning
 from classbins.fitting.columns import boundaries_by_feature
 from classbins.fitting.search import NothingToFit, fit
 from classbins.functions.bins import bin_by_cuts
@@ -17,7 +17,7 @@ from classbins.operators.observations import from_columns
 from classbins.plans.ordering import ValueGrid
 
 
-def fit_on_grid(table: DataFrame, feature: str, label: str, candidates: int = 1_024) -> Binning:
+def fit_on_grid(table: DataFrame, feature: str, label: str, candidates: int = 1_024) -> DataFrame:
     """Fit on all rows, but weigh at most ``candidates`` observed values, spaced by quantile."""
     observations, overview = _overview(table, feature, label)
     # The minimum gets a cell of its own, which keeps it as the first boundary and as a candidate.
@@ -30,22 +30,24 @@ def fit_on_grid(table: DataFrame, feature: str, label: str, candidates: int = 1_
         .withColumn("value", F.max("value").over(Window.partitionBy("cell")))
         .drop("cell")
     )
-    return fit(ClassCounts.of_entries(entries))
+    return _report(fit(ClassCounts.of_entries(entries)).bins(), overview)
 
 
 def fit_on_sample(
     table: DataFrame, feature: str, label: str, rows: int = 10_000, seed: int = 0
 ) -> DataFrame:
-    """Fit on a uniform sample of about ``rows`` rows and measure the bins on all rows.
-
-    One row per bin: ``bin_id``, ``lo``, ``hi``, ``row_count``, ``top_count`` and ``term``.
-    """
+    """Fit on a uniform sample of about ``rows`` rows and measure the bins on all rows."""
     observations, overview = _overview(table, feature, label)
     sample = observations.sample(min(1.0, rows / overview.rows), seed)
     cuts = boundaries_by_feature(fit(sample), [feature])[feature][1:-1]
     binned = observations.withColumn("bin_id", bin_by_cuts("value", cuts))
     measured = bin_terms(tally_bins(binned, ["bin_id"]), ["bin_id"])
-    return with_bin_ends(measured, [overview.minimum, *cuts, overview.maximum])
+    return _report(with_bin_ends(measured, [overview.minimum, *cuts, overview.maximum]), overview)
+
+
+def _report(bins: DataFrame, overview: Row) -> DataFrame:
+    total_rows = f"{overview.rows}L AS total_rows"
+    return bins.selectExpr("bin_id", "lo", "hi", "row_count", "term", total_rows)
 
 
 def _overview(table: DataFrame, feature: str, label: str) -> tuple[DataFrame, Row]:

@@ -66,7 +66,11 @@ def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
         .where(f"entries > greatest({limit}, pow(least(classes, {MAX_CLASSES.of(spark)}), 2))")
     )
     found = Lookup.of(
-        start.attach(large), entries="sum(entries)", classes="max(classes)", cuts="max(size(cuts))"
+        start.attach(large),
+        entries="sum(entries)",
+        largest="max(entries)",
+        classes="max(classes)",
+        cuts="max(size(cuts))",
     )
     if not found.figures["entries"]:
         return None
@@ -124,7 +128,9 @@ class Outlines:
         entries, size, most_cuts = counts.table, groups.figures["entries"], groups.figures["cuts"]
         if size < counts.entries or most_cuts:
             entries = groups.join(entries, self._keys)
-        cells = min(math.isqrt(size), _MAX_OUTLINE_COUNTS // self._classes)
+        # The groups share one grid. Many groups need no finer one than a few of the largest would.
+        cells = math.isqrt(min(size, 16 * groups.figures["largest"]))
+        cells = min(cells, _MAX_OUTLINE_COUNTS // self._classes)
         entries = ValueGrid.sample(entries, size, cells).with_cell(entries)
         if most_cuts:
             # Moving up by one at every given cut keeps a cell from straddling two bins.

@@ -48,7 +48,8 @@ DISCRETIZE_NULLS_AS_ZERO_SQL = f"""
 def discretize_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the readings with every measure binned by grade, and the cut points of all measures."""
     folder = new_folder(spark, "binned-readings")
-    binned, binning = columns.discretize_columns(read_readings(spark, sf_dir), MEASURES, "grade")
+    readings = read_readings(spark, sf_dir, spread=True)
+    binned, binning = columns.discretize_columns(readings, MEASURES, "grade")
     binning.cut_points().write.parquet(f"{folder}/cut_points")
     binned.write.parquet(f"{folder}/readings")
     written = spark.read.schema(binned.schema).parquet(f"{folder}/readings")

@@ -50,7 +50,7 @@ CROSS_VALIDATE_BINS_SQL = f"""
 
 def naive_bayes_on_bins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Grade each ungraded reading, once, with naive Bayes on the bins of all measures."""
-    readings = read_readings(spark, sf_dir)
+    readings = read_readings(spark, sf_dir, spread=True)
     model = BinnedNaiveBayes.train(readings, MEASURES, "grade")
     graded = model.predict(readings.where(F.isnull("grade")))
     return graded.select("reading_id", "predicted", "probability").distinct()

@@ -85,7 +85,7 @@ FREQUENCY_TABLE_SQL = """
 
 def feature_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per measure, over the graded readings: extremes, distinct values and the cuts they allow."""
-    return frequencies.feature_range(read_readings(spark, sf_dir), MEASURES, "grade")
+    return frequencies.feature_range(read_readings(spark, sf_dir, spread=True), MEASURES, "grade")
 
 
 FEATURE_RANGE_SQL = f"""

@@ -1,7 +1,6 @@
 """Fits of the readings' columns, returned as cut points or as bins."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from classbins.fitting.approximate import fit_on_grid, fit_on_sample
 from classbins.fitting.columns import fit_column, fit_columns
@@ -92,7 +91,7 @@ FIT_MANY_CLASSES_SQL = f"""
 
 def fit_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The boundaries of all eight measures by grade, from one scan."""
-    return fit_columns(read_readings(spark, sf_dir), MEASURES, "grade").cut_points()
+    return fit_columns(read_readings(spark, sf_dir, spread=True), MEASURES, "grade").cut_points()
 
 
 FIT_ALL_COLUMNS_SQL = f"{MEASURES_BY_GRADE} SELECT g AS feature, cut_id, cut_point FROM cut_points"
@@ -100,7 +99,7 @@ FIT_ALL_COLUMNS_SQL = f"{MEASURES_BY_GRADE} SELECT g AS feature, cut_id, cut_poi
 
 def fit_round_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Why each measure got its cuts: every round's best cut and score, the rejected one too."""
-    readings = read_readings(spark, sf_dir)
+    readings = read_readings(spark, sf_dir, spread=True)
     return fit_columns(readings, MEASURES, "grade", rules=Rules(explain=True)).trace()
 
 
@@ -138,16 +137,9 @@ FIT_FROM_TALLIES_SQL = f"""
 
 def approx_fit_cut_points(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly best vibration bins from at most 1,024 candidates, without shuffling the values."""
-    binning = fit_on_grid(read_readings(spark, sf_dir), "vibration", "grade", candidates=1_024)
-    return _with_total(binning.bins())
+    return fit_on_grid(read_readings(spark, sf_dir), "vibration", "grade", candidates=1_024)
 
 
 def sampled_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Vibration bins fitted on about 10,000 random readings and measured on all of them."""
-    return _with_total(fit_on_sample(read_readings(spark, sf_dir), "vibration", "grade", 10_000))
-
-
-def _with_total(bins: DataFrame) -> DataFrame:
-    """The few bins of one feature, each with the rows of all of them."""
-    total_rows = F.sum("row_count").over(Window.partitionBy())
-    return bins.select(*BIN_COLUMNS, "term", total_rows.alias("total_rows"))
+    return fit_on_sample(read_readings(spark, sf_dir), "vibration", "grade", rows=10_000)

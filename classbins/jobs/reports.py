@@ -17,7 +17,7 @@ TARGETS = ("grade", "fault", "recipe")
 
 def rank_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The measures in order of how well their bins separate grades, faults and recipes."""
-    return ranking.rank_features(read_readings(spark, sf_dir), MEASURES, TARGETS)
+    return ranking.rank_features(read_readings(spark, sf_dir, spread=True), MEASURES, TARGETS)
 
 
 _ALL_PAIRS = " UNION ALL ".join(

@@ -70,7 +70,8 @@ BIN_CLASS_COUNTS_SQL = f"""
 
 def bin_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How strongly one grade dominates each bin of every scheme."""
-    return schemes.bin_scores(read_readings(spark, sf_dir), "grade", read_schemes(spark, sf_dir))
+    readings = read_readings(spark, sf_dir)
+    return schemes.bin_scores(readings, "grade", read_schemes(spark, sf_dir))
 
 
 BIN_SCORE_SQL = f"{located_sql()} FROM scored"
@@ -78,7 +79,8 @@ BIN_SCORE_SQL = f"{located_sql()} FROM scored"
 
 def scheme_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One score per scheme, by which schemes can be compared."""
-    return schemes.scheme_scores(read_readings(spark, sf_dir), "grade", read_schemes(spark, sf_dir))
+    readings = read_readings(spark, sf_dir)
+    return schemes.scheme_scores(readings, "grade", read_schemes(spark, sf_dir))
 
 
 SCHEME_SCORE_SQL = f"""
@@ -106,7 +108,7 @@ OUT_OF_RANGE_AUDIT_SQL = f"""
 
 def best_split_per_bin(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The best next cut inside each bin of every scheme, and the score that it would give."""
-    readings = read_readings(spark, sf_dir)
+    readings = read_readings(spark, sf_dir, spread=True)
     return scheme_fitting.best_split_per_bin(readings, "grade", read_schemes(spark, sf_dir))
 
 
@@ -119,7 +121,7 @@ BEST_SPLIT_PER_BIN_SQL = f"""
 
 def best_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The single best next cut of every scheme, with the score before and after it."""
-    readings = read_readings(spark, sf_dir)
+    readings = read_readings(spark, sf_dir, spread=True)
     return scheme_fitting.best_split(readings, "grade", read_schemes(spark, sf_dir))
 
 
@@ -167,7 +169,7 @@ REFINE_BINS_SQL = f"{located_sql(_REFINED)} SELECT * EXCLUDE (top_count) FROM sc
 
 def extend_schemes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every scheme's boundaries after the search has added all cuts that raise its score."""
-    readings = read_readings(spark, sf_dir)
+    readings = read_readings(spark, sf_dir, spread=True)
     return scheme_fitting.extend_schemes(readings, "grade", read_schemes(spark, sf_dir))
 
 

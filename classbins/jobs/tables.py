@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from classbins.sources.parquet import read_spread
+
 MEASURES = (
     "temperature",
     "vibration",
@@ -15,14 +17,15 @@ MEASURES = (
 )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``name`` in ``folder``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, *, spread: bool = False) -> DataFrame:
+    """The table ``name`` in ``folder``. Jobs with much work per row have it ``spread``."""
+    path = f"{folder}/{name}.parquet"
+    return read_spread(spark, path) if spread else spark.read.parquet(path)
 
 
-def read_readings(spark: SparkSession, folder: str) -> DataFrame:
+def read_readings(spark: SparkSession, folder: str, *, spread: bool = False) -> DataFrame:
     """The sensor readings: one row per delivery, with the measures and several class columns."""
-    return read_table(spark, folder, "readings")
+    return read_table(spark, folder, "readings", spread=spread)
 
 
 def taken_before(day: str) -> Column:

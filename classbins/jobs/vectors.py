@@ -183,7 +183,7 @@ FIT_SPARSE_FEATURES_SQL = f"""
 
 def discretize_dense_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dense vector as its fitted bin numbers, like '1,3,?,2', with '?' for a missing one."""
-    points = read_table(spark, sf_dir, "dense_points")
+    points = read_table(spark, sf_dir, "dense_points", spread=True)
     bins = dense_bins(points, "features", fit_dense_cuts(points, "features", "label"))
     as_text = F.array_join(bins.cast("array<string>"), ",", null_replacement="?")
     return points.select("point_id", "label", as_text.alias("bins"))

@@ -15,7 +15,9 @@ from classbins.operators.observations import (
     rows_of,
     usable,
 )
-from classbins.plans.storage import looks_large, store
+from classbins.plans.limits import COLUMNAR_BYTES
+from classbins.plans.sizing import estimated_bytes
+from classbins.plans.storage import store
 
 
 def count_classes(observations: DataFrame) -> DataFrame:
@@ -47,7 +49,8 @@ class ClassCounts:
     @classmethod
     def of_entries(cls, entries: DataFrame) -> Self:
         """Store a table that already has the form that :func:`count_classes` gives."""
-        stored = store(entries, columnar=looks_large(entries), total="sum(row_count)")
+        large = estimated_bytes(entries) > COLUMNAR_BYTES.of(entries.sparkSession)
+        stored = store(entries, columnar=large, total="sum(row_count)")
         return cls(stored.table, stored.rows, stored.figures["total"] or 0)
 
     @property

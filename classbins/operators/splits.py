@@ -20,6 +20,7 @@ from classbins.operators.frequencies import ClassCounts, class_sums
 from classbins.operators.observations import key_columns
 from classbins.plans.joins import Lookup
 from classbins.plans.ordering import ValueGrid, running_totals
+from classbins.plans.sizing import tasks_for
 
 
 def split_histograms(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
@@ -70,7 +71,7 @@ def _candidates(counts: ClassCounts, labels: Sequence[Any]) -> DataFrame:
     grid = ValueGrid.sample(counts.table, counts.entries, math.isqrt(counts.entries))
     per_value = (
         with_class_idx(grid.with_cell(counts.table), labels)
-        .repartition(*counts.keys, "cell")
+        .repartition(tasks_for(counts.table.sparkSession, counts.entries), *counts.keys, "cell")
         .groupBy(*counts.keys, "cell", "value")
         .agg(*map(F.expr, [*sums, "sum(row_count) AS row_count", "1 AS candidate_no"]))
     )

@@ -76,7 +76,7 @@ def running_totals(table: DataFrame, keys: Sequence[str], amounts: Sequence[str]
     within_cell = {name: F.expr(running_sum(name, cell, "value")) for name in amounts}
     return (
         table.withColumns(within_cell)
-        .join(offsets, cell)
+        .join(offsets.hint("merge"), cell)
         .withColumns({name: F.expr(f"{name}_before + {name}") for name in amounts})
         .drop("cell", *[f"{name}_before" for name in amounts])
     )
@@ -94,7 +94,12 @@ def number_rows(table: DataFrame, order: Sequence[str], name: str) -> tuple[Data
         .sortWithinPartitions(*ranges)
         .withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    shift = F.expr(f"{running_sum('count(*)', [], '_part')} - count(*) - min(_id) AS _shift")
-    per_partition = ordered.table.groupBy("_part").agg(shift)
-    numbered = ordered.table.join(F.broadcast(per_partition), "_part")
-    return numbered.selectExpr(*map(quoted, table.columns), f"_id + _shift AS {name}"), ordered.rows
+    # Ids are consecutive within a partition, so one shift per partition closes all gaps.
+    parts = ordered.table.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
+    shifts, rows_before = {}, 0
+    for part, first_id, rows in sorted(parts):
+        shifts[part] = rows_before - first_id
+        rows_before += rows
+    by_part = ", ".join(f"{shifts.get(part, 0)}L" for part in range(max(shifts, default=0) + 1))
+    number = f"_id + array({by_part})[_part] AS {name}"
+    return ordered.table.selectExpr(*map(quoted, table.columns), number), ordered.rows

@@ -9,7 +9,6 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from classbins.plans.limits import COLUMNAR_BYTES
 from classbins.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -42,12 +41,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def looks_large(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate makes ``table`` worth storing in columnar form."""
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) > COLUMNAR_BYTES.of(table.sparkSession)
-
-
 def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored:
     """Checkpoint ``table``. The same pass counts its rows and computes the given SQL aggregates.
 

@@ -1,7 +1,6 @@
 """Approximate fits, baselines, rankings and the bootstrap."""
 
 import random
-from collections import Counter
 
 import pytest
 
@@ -32,18 +31,19 @@ def exact_fit(pairs):
 
 def test_a_grid_fit_is_nearly_best_and_its_figures_are_exact(spark, blurred):
     pairs = table(spark, blurred + UNUSABLE, "x double, y int")
-    [found] = fit_on_grid(pairs, "x", "y", candidates=40).table.collect()
-    minimum, *cuts, maximum = found.boundaries
-    assert (minimum, maximum) == (-INF, INF)
+    bins = sorted(fit_on_grid(pairs, "x", "y", candidates=40).collect())
+    cuts = [row.hi for row in bins[:-1]]
+    assert (bins[0].lo, bins[-1].hi) == (-INF, INF)
     assert set(cuts) <= {x for x, _ in blurred}
-    assert found.score >= 0.97 * exact_fit(blurred).score
-    tallies = {(bin_id, label): row_count for bin_id, label, row_count in found.tallies}
-    assert tallies == Counter((brute_force.bin_of(x, cuts), y) for x, y in blurred)
+    assert sum(row.term for row in bins) / len(bins) >= 0.97 * exact_fit(blurred).score
+    for row in bins:
+        members = [(x, y, 1) for x, y in blurred if brute_force.bin_of(x, cuts) == row.bin_id]
+        assert (row.row_count, row.term) == (len(members), brute_force.term(members))
 
 
 def test_a_grid_finer_than_the_data_gives_the_exact_fit(spark):
     found = fit_on_grid(labelled(spark, "000 1 1 2 2"), "x", "y")
-    assert rows(found.table, "boundaries") == [([1, 1, 3, 5],)]
+    assert rows(found, "lo", "hi") == [(1, 1), (1, 3), (3, 5)]
 
 
 def test_a_sample_larger_than_the_data_gives_the_exact_fit(spark, blurred):

@@ -76,8 +76,10 @@ def test_row_numbers_spread_exact_copies_over_tasks(spark, uncoalesced):
 
 def test_running_totals_carry_over_cells(spark):
     amounts = [("a", 1, 1), ("a", 2, 10), ("a", 7, 100), ("a", 9, 1000), ("b", 9, 5)]
-    in_cells = ValueGrid((2, 4, 5)).with_cell(table(spark, amounts, "g string, value double, n int"))
-    assert rows(running_totals(in_cells, ["g"], ["n"]), "g", "n", "n_total") == [
+    values = table(spark, amounts, "g string, value double, n int")
+    totals = running_totals(ValueGrid((2, 4, 5)).with_cell(values), ["g"], ["n"])
+    assert "Broadcast" not in plan(totals)
+    assert rows(totals, "g", "n", "n_total") == [
         *[("a", so_far, 1111) for so_far in (1, 11, 111, 1111)],
         ("b", 5, 5),
     ]
