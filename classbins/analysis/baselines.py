@@ -7,7 +7,7 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.fitting.columns import boundaries_by_feature, count_column
+from classbins.fitting.columns import count_column, only_boundaries
 from classbins.fitting.search import fit
 from classbins.functions.bins import bin_by_cuts
 from classbins.functions.scores import SUM_OF_TERMS
@@ -45,7 +45,7 @@ def compare_methods(table: DataFrame, feature: str, label: str) -> DataFrame:
     their bin's most frequent class.
     """
     counts = count_column(table, feature, label)
-    minimum, *fitted, maximum = boundaries_by_feature(fit(counts), [feature])[feature]
+    minimum, *fitted, maximum = only_boundaries(fit(counts))
     bins = len(fitted) + 1
     ranks = [-(-step * counts.rows // bins) for step in range(1, bins)]
     methods = {

@@ -1,15 +1,20 @@
 """Rank features by how well their fitted bins separate the classes."""
 
 from collections.abc import Sequence
-from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classbins.fitting.binning import Binning
 from classbins.fitting.search import fit
 from classbins.functions.values import class_label
-from classbins.operators.observations import feature_names, unpivot_features
+from classbins.operators.classes import class_array, class_list
+from classbins.operators.observations import (
+    all_features,
+    stacked,
+    unpivot_features,
+    with_feature_names,
+)
 
 
 def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[str]) -> DataFrame:
@@ -17,24 +22,31 @@ def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[s
 
     One row per ``target`` and ``feature``: ``bin_count``, ``score`` and ``rank_no`` from 1.
     """
-    labels = {
-        f"label_{index}": class_label(table, target).cast("string")
-        for index, target in enumerate(targets)
-    }
-    named_labels = chain(*zip(map(F.lit, targets), labels, strict=True))
-    per_target = F.stack(F.lit(len(targets)), *named_labels).alias("target", "label")
-    observations = unpivot_features(table, features, labels).select("feature", "value", per_target)
-    fitted = fit(observations).summary()
-
-    pairs = feature_names(table, features).withColumn("target", F.explode(F.lit(list(targets))))
-    by_score = Window.partitionBy("target").orderBy(F.desc("score"), "feature")
+    labels = {f"label_{no}": _class_code(table, target) for no, target in enumerate(targets)}
+    per_target = stacked([F.col(name) for name in labels]).alias("target_no", "label")
+    values = unpivot_features(table, features, labels)
+    fitted = fit(values.select("feature_no", "value", per_target)).summary()
+
+    each_target = F.posexplode(F.lit(list(targets))).alias("target_no", "target")
+    pairs = all_features(table, features).select(each_target, "feature_no")
+    scored = pairs.join(fitted, ["target_no", "feature_no"], "left")
+    rank_no = F.row_number().over(Window.partitionBy("target").orderBy(F.desc("score"), "feature"))
     return (
-        pairs.join(fitted, ["target", "feature"], "left")
+        with_feature_names(scored, features)
         .fillna({"bin_count": 1, "score": 0.0})
-        .withColumn("rank_no", F.row_number().over(by_score))
+        .select("target", "feature", "bin_count", "score", rank_no.alias("rank_no"))
     )
 
 
+def _class_code(table: DataFrame, target: str) -> Column:
+    """A target's classes as integers, so that targets of different types fit in one column."""
+    label = class_label(table, target)
+    labels = table.select(label.alias("label"))
+    if labels.dtypes == [("label", "int")]:
+        return label
+    return F.array_position(class_array(labels, class_list(labels)), label).cast("int")
+
+
 def top_groups(binning: Binning, count: int) -> DataFrame:
     """The ``count`` groups with the highest score, numbered by ``rank_no``; keys break ties."""
     order = [F.desc("score"), *binning.keys]

@@ -6,7 +6,7 @@ from itertools import accumulate, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.fitting.columns import boundaries_by_feature, count_column
+from classbins.fitting.columns import count_column, only_boundaries
 from classbins.fitting.search import fit
 from classbins.functions.bins import CUTS, bin_by_cuts, with_count_below
 from classbins.functions.sql import nested_doubles
@@ -64,7 +64,7 @@ def cut_stability(
     """
     counts = count_column(table, feature, label)
     original = fit(counts).stored()
-    cuts = boundaries_by_feature(original, [feature])[feature][1:-1]
+    cuts = only_boundaries(original)[1:-1]
     midpoints = [lo / 2 + hi / 2 for lo, hi in pairwise(cuts)]
 
     moved = F.col("moved")

@@ -8,7 +8,7 @@ rows: ``bin_id``, ``lo``, ``hi``, ``row_count``, ``term`` and ``total_rows``.
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from classbins.fitting.columns import boundaries_by_feature
+from classbins.fitting.columns import only_boundaries
 from classbins.fitting.search import NothingToFit, fit
 from classbins.functions.bins import bin_by_cuts
 from classbins.operators.bins import bin_terms, tally_bins, with_bin_ends
@@ -25,7 +25,7 @@ def fit_on_grid(table: DataFrame, feature: str, label: str, candidates: int = 1_
     cell = F.when(F.col("value") > overview.minimum, F.col("cell")).otherwise(-1)
     entries = (
         grid.with_cell(observations)
-        .groupBy("feature", cell.alias("cell"), "label")
+        .groupBy("feature_no", cell.alias("cell"), "label")
         .agg(F.max("value").alias("value"), F.count("*").alias("row_count"))
         .withColumn("value", F.max("value").over(Window.partitionBy("cell")))
         .drop("cell")
@@ -39,7 +39,7 @@ def fit_on_sample(
     """Fit on a uniform sample of about ``rows`` rows and measure the bins on all rows."""
     observations, overview = _overview(table, feature, label)
     sample = observations.sample(min(1.0, rows / overview.rows), seed)
-    cuts = boundaries_by_feature(fit(sample), [feature])[feature][1:-1]
+    cuts = only_boundaries(fit(sample))[1:-1]
     binned = observations.withColumn("bin_id", bin_by_cuts("value", cuts))
     measured = bin_terms(tally_bins(binned, ["bin_id"]), ["bin_id"])
     return _report(with_bin_ends(measured, [overview.minimum, *cuts, overview.maximum]), overview)

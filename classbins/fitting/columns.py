@@ -1,7 +1,7 @@
 """Fit and bin the plain columns of a table."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from classbins.fitting.binning import Binning
 from classbins.fitting.greedy import Rules
 from classbins.fitting.search import STANDARD_RULES, NothingToFit, fit
-from classbins.functions.bins import BIN_COUNT, NotANumber, bin_number
+from classbins.functions.bins import BIN_COUNT, NotANumber, bin_numbers
 from classbins.functions.values import Classes
 from classbins.operators.bins import assign_bins
 from classbins.operators.boundaries import join_fitted_bins
 from classbins.operators.frequencies import ClassCounts
-from classbins.operators.observations import Nulls, from_columns
+from classbins.operators.observations import Nulls, from_columns, with_feature_names
 
 ONE_BIN = [-math.inf, math.inf]
 
@@ -49,7 +49,8 @@ def fit_columns(
     rules: Rules = STANDARD_RULES,
 ) -> Binning:
     """Fit each feature, separately for each segment of the ``by`` columns, in one scan."""
-    return fit(from_columns(table, features, label, by=by, classes=classes, nulls=nulls), rules)
+    observations = from_columns(table, features, label, by=by, classes=classes, nulls=nulls)
+    return Binning(with_feature_names(fit(observations, rules).table, features), [*by, "feature"])
 
 
 def count_column(
@@ -76,7 +77,14 @@ def fit_column(
     nulls: Nulls = Nulls.SKIP,
 ) -> Binning:
     """Fit one feature. Raises :class:`NothingToFit` if no row is usable."""
-    return fit(count_column(table, feature, label, classes=classes, nulls=nulls))
+    counts = count_column(table, feature, label, classes=classes, nulls=nulls)
+    return Binning(with_feature_names(fit(counts).table, [feature]), ["feature"])
+
+
+def only_boundaries(binning: Binning) -> list[float]:
+    """The boundaries of a fit of one group. If that group had no rows, there is one bin."""
+    found = binning.table.select("boundaries").collect()
+    return found[0].boundaries if found else ONE_BIN
 
 
 def boundaries_by_feature(binning: Binning, features: Sequence[str]) -> dict[str, list[float]]:
@@ -101,28 +109,21 @@ def discretize(
     Every row is kept. Rows without a class do not shape the bins, and if they lie beyond the fitted
     range they join the end bins. Null stays null. NaN fails the job unless ``nan`` is "null".
     """
-    binning = fit_column(table, feature, label, classes=classes, nulls=nulls)
-    boundaries = boundaries_by_feature(binning, [feature])[feature]
+    boundaries = only_boundaries(fit_column(table, feature, label, classes=classes, nulls=nulls))
     binned = assign_bins(table, feature, boundaries, above="clamp", nan=nan)
     return Discretized(binned, [CutPoint(*numbered) for numbered in enumerate(boundaries)])
 
 
-def bin_columns(table: DataFrame, boundaries: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Replace several features by their bin numbers. NaN gives null; the end bins are open."""
-    return table.withColumns(
-        {
-            feature: bin_number(feature, points, above="clamp", nan="null")
-            for feature, points in boundaries.items()
-        }
-    )
-
-
 def discretize_columns(
     table: DataFrame, features: Sequence[str], label: str, *, classes: Classes = Classes.AUTO
 ) -> tuple[DataFrame, Binning]:
-    """Fit all ``features`` together and replace each by its bin number."""
+    """Fit all ``features`` together and replace each by its bin number.
+
+    Values beyond a fitted range join the end bins; null and NaN give null.
+    """
     binning = fit_columns(table, features, label, classes=classes).stored()
-    return bin_columns(table, boundaries_by_feature(binning, features)), binning
+    numbers = bin_numbers(boundaries_by_feature(binning, features), above="clamp", nan="null")
+    return table.withColumns(numbers), binning
 
 
 def discretize_by(

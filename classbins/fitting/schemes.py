@@ -30,9 +30,9 @@ def best_split(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     Gives the ``present_score``, the ``cut_point``, its ``bin_id`` and the ``score`` after it. The
     last three are null for a scheme without a candidate.
     """
-    observations = schemes.locate(table, label).select("scheme", "value", "label")
+    observations = schemes.locate(table, label).select("scheme_id", "value", "label")
     found = fit(observations, _ONE_MORE_CUT, _own_cuts(schemes)).view("start_score", *_THAT_CUT)
-    return schemes.table.join(found, "scheme", "left").selectExpr(
+    return schemes.table.join(found, "scheme_id", "left").selectExpr(
         "scheme",
         "coalesce(start_score, 0D) AS present_score",
         "cut_point",
@@ -44,13 +44,14 @@ def best_split(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
 def best_split_per_bin(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """Per ``scheme`` and ``bin_id`` with a candidate: the best ``cut_point`` in that bin, and the
     ``score`` of the whole scheme after it."""
-    counts = ClassCounts.of(schemes.locate(table, label))
+    counts = ClassCounts.of(schemes.locate(table, label).drop("scheme"))
     # Each bin is searched as a group of its own that knows the score of its whole scheme.
-    present = score_tallies(tally_bins(counts.table, counts.keys), ["scheme"])
-    scored = schemes.table.join(present, "scheme")
-    start = GivenCuts.of(scored.selectExpr("scheme", "cuts", "score AS given_score"))
+    present = score_tallies(tally_bins(counts.table, counts.keys), ["scheme_id"])
+    scored = schemes.table.join(present, "scheme_id")
+    start = GivenCuts.of(scored.selectExpr("scheme_id", "cuts", "score AS given_score"))
     found = fit(counts, _ONE_MORE_CUT, start).view(*_THAT_CUT)
-    return found.where("cut_point IS NOT NULL").drop("bin_count")
+    named = schemes.table.join(found.where("cut_point IS NOT NULL"), "scheme_id")
+    return named.select("scheme", "bin_id", "cut_point", "score")
 
 
 def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
@@ -62,16 +63,16 @@ def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     covered = (
         schemes.values(table, label=class_label(table, label))
         .where("value BETWEEN lowest AND highest")
-        .select("scheme", "value", "label")
+        .select("scheme_id", "value", "label")
     )
     found = fit(covered, start=_own_cuts(schemes)).view("trace.cut_point AS added")
     return (
-        schemes.table.join(found, "scheme", "left")
+        schemes.table.join(found, "scheme_id", "left")
         .selectExpr("scheme", f"posexplode({_GIVEN_AND_ADDED}) AS (cut_id, cut)")
         .select("scheme", "cut_id", "cut.*")
     )
 
 
 def _own_cuts(schemes: Schemes) -> GivenCuts:
-    cuts = schemes.table.selectExpr("scheme", "cuts", "double(NULL) AS given_score")
+    cuts = schemes.table.selectExpr("scheme_id", "cuts", "double(NULL) AS given_score")
     return GivenCuts(schemes.lookup.part(cuts))

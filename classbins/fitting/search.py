@@ -83,7 +83,9 @@ class Search:
 
     def _packed(self, entries: DataFrame) -> DataFrame:
         """One row per group. Only for groups that :func:`large_groups` has found to be small."""
-        return entries.groupBy(*self._counts.keys).agg(
+        # Shuffling first spares a partial aggregation that could not make the lists any smaller.
+        by_group = entries.repartition(*self._counts.keys).groupBy(*self._counts.keys)
+        return by_group.agg(
             F.expr("min(value) AS minimum"),
             F.expr("max(value) AS maximum"),
             F.expr("collect_list(struct(value, label, row_count)) AS entries"),

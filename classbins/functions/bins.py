@@ -6,14 +6,14 @@ are the boundaries without the first and the last.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import pairwise
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.sql import double
+from classbins.functions.sql import double, doubles, quoted
 from classbins.functions.values import as_double
 
 Above = Literal["error", "null", "clamp"]
@@ -28,13 +28,18 @@ INTERVALS = f"""
         id -> named_struct('bin_id', id, 'lo', boundaries[id - 1], 'hi', boundaries[id]))
 """
 
-# A filter on the result of an unrolled search copies it twice per step, so long ones stay rolled.
+# Spark compiles a whole projection into one method, and the JVM leaves very long methods to its
+# interpreter. Beyond this many tests in all, a loop is faster than writing them out.
+_MAX_INLINE_TESTS = 100
+
+# A filter on the result of an unrolled search copies it twice per step, so long ones stay a loop.
 _MAX_UNROLLED_STEPS = 10
 
 
 def bin_by_cuts(feature: str, cuts: Sequence[float]) -> Column:
-    """1 plus the number of the ascending ``cuts`` below a column that holds only numbers."""
-    return F.expr(_binary_search(as_double(feature), cuts))
+    """1 plus the number of the ascending ``cuts`` below a column of doubles without null or NaN."""
+    search = _inline_search if len(cuts) <= _MAX_INLINE_TESTS else _looped_search
+    return F.expr(search(quoted(feature), cuts))
 
 
 def bin_number(
@@ -45,31 +50,44 @@ def bin_number(
     ``above`` says what becomes of a value over the last boundary: it fails the job, gives null or
     joins the last bin. ``nan`` says the same for NaN.
     """
-    _check_boundaries(boundaries)
-    if above not in ("error", "null", "clamp") or nan not in ("error", "null"):
+    return bin_numbers({feature: boundaries}, above=above, nan=nan)[feature]
+
+
+def bin_numbers(
+    boundaries: Mapping[str, Sequence[float]], *, above: Above, nan: NotANumber
+) -> dict[str, Column]:
+    """The :func:`bin_number` of several features that are to be binned in one projection."""
+    if above not in get_args(Above) or nan not in get_args(NotANumber):
         raise ValueError(f"Unknown treatment of values without a bin: {above=}, {nan=}")
-    value, last = as_double(feature), float(boundaries[-1])
-    outcomes = {
-        "error": f"raise_error('Value ' || {value} || ' has no bin; the last boundary is {last}')",
-        "null": "NULL",
-        "clamp": len(boundaries) - 1,
-    }
-    return F.expr(f"""
-        CASE WHEN {value} <= {double(last)} THEN {_binary_search(value, boundaries[1:-1])}
-             WHEN isnan({value}) THEN {outcomes[nan]}
-             WHEN {value} IS NOT NULL THEN {outcomes[above]} END
-    """)
-
-
-def _binary_search(value: str, cuts: Sequence[float], first_bin: int = 1) -> str:
+    tests = sum(len(points) + 2 for points in boundaries.values())
+    search = _inline_search if tests <= _MAX_INLINE_TESTS else _looped_search
+    numbers = {}
+    for feature, points in boundaries.items():
+        _check_boundaries(points)
+        value, last = as_double(feature), float(points[-1])
+        complaint = f"'Value ' || {value} || ' has no bin; the last boundary is {last}'"
+        outcomes = {"error": f"raise_error({complaint})", "null": "NULL", "clamp": len(points) - 1}
+        numbers[feature] = F.expr(f"""
+            CASE WHEN {value} <= {double(last)} THEN {search(value, points[1:-1])}
+                 WHEN isnan({value}) THEN {outcomes[nan]}
+                 WHEN {value} IS NOT NULL THEN {outcomes[above]} END
+        """)
+    return numbers
+
+
+def _inline_search(value: str, cuts: Sequence[float], first_bin: int = 1) -> str:
     if len(cuts) == 0:
         return str(first_bin)
     middle = len(cuts) // 2
-    lower = _binary_search(value, cuts[:middle], first_bin)
-    upper = _binary_search(value, cuts[middle + 1 :], first_bin + middle + 1)
+    lower = _inline_search(value, cuts[:middle], first_bin)
+    upper = _inline_search(value, cuts[middle + 1 :], first_bin + middle + 1)
     return f"if({value} <= {double(cuts[middle])}, {lower}, {upper})"
 
 
+def _looped_search(value: str, cuts: Sequence[float]) -> str:
+    return f"{_looped_count(doubles(cuts), value, _steps(len(cuts)))} + 1"
+
+
 def _check_boundaries(boundaries: Sequence[float]) -> None:
     if len(boundaries) < 2:
         raise ValueError("A binning needs at least two boundaries")
@@ -101,15 +119,24 @@ def with_count_below(
     value gives 0. The binary search is unrolled into one projection per step, which Spark compiles;
     a lambda would be interpreted, and the array copied for every row.
     """
-
-    def advance(found: str, step: int | str) -> str:
-        return f"{found} + if(get({array}, {found} + {step} - 1) < {value}, {step}, 0)"
-
-    steps = tuple(1 << power for power in reversed(range(longest.bit_length())))
+    steps = _steps(longest)
     if len(steps) > _MAX_UNROLLED_STEPS:
-        rolled = f"aggregate(array{steps}, 0, (_found, _step) -> {advance('_found', '_step')})"
-        return table.withColumn(name, F.expr(rolled))
+        return table.withColumn(name, F.expr(_looped_count(array, value, steps)))
     table = table.withColumn(name, F.lit(0))
     for step in steps:
-        table = table.withColumn(name, F.expr(advance(name, step)))
+        table = table.withColumn(name, F.expr(_advance(array, value, name, step)))
     return table
+
+
+def _steps(length: int) -> list[int]:
+    """The falling powers of two by which a binary search moves through an array."""
+    return [1 << power for power in reversed(range(max(length, 1).bit_length()))]
+
+
+def _advance(array: str, value: str, found: str, step: int | str) -> str:
+    return f"{found} + if(get({array}, {found} + ({step} - 1)) < {value}, {step}, 0)"
+
+
+def _looped_count(array: str, value: str, steps: Sequence[int]) -> str:
+    step = _advance(array, value, "_found", "_step")
+    return f"aggregate(array({', '.join(map(str, steps))}), 0, (_found, _step) -> {step})"

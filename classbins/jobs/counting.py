@@ -69,7 +69,7 @@ LABEL_ONE_HOT_SQL = """
 def frequency_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of every grade at every distinct temperature, zeros included."""
     graded = from_columns(read_readings(spark, sf_dir), ["temperature"], "grade")
-    return frequencies.frequency_table(graded.drop("feature")).withColumnsRenamed(BY_GRADE)
+    return frequencies.frequency_table(graded.drop("feature_no")).withColumnsRenamed(BY_GRADE)
 
 
 FREQUENCY_TABLE_SQL = """
@@ -121,7 +121,8 @@ VALIDATE_FEATURES_SQL = f"""
 def split_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """With vibration cut at 0.25: each grade's readings left and right of every further cut."""
     graded = from_columns(read_readings(spark, sf_dir), ["vibration"], "grade")
-    return splits.split_histograms(graded, cuts=[0.25]).drop("feature").withColumnsRenamed(BY_GRADE)
+    sides = splits.split_histograms(graded, cuts=[0.25])
+    return sides.drop("feature_no").withColumnsRenamed(BY_GRADE)
 
 
 def _sides_sql(value: str, bin_id: str) -> str:
@@ -148,7 +149,7 @@ SPLIT_HISTOGRAMS_SQL = _sides_sql("vibration", "if(vibration <= 0.25, 1, 2)") +
 def split_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """With temperature cut at 8.5 and 85: the score after every possible third cut."""
     graded = from_columns(read_readings(spark, sf_dir), ["temperature"], "grade")
-    return splits.split_scores(graded, cuts=[8.5, 85]).drop("feature")
+    return splits.split_scores(graded, cuts=[8.5, 85]).drop("feature_no")
 
 
 SPLIT_SCORES_SQL = f"""

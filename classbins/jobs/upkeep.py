@@ -46,7 +46,7 @@ def merge_frequency_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     for start in [*quarters, *quarters[-1:]]:
         batch = readings.where((arrived >= start) & (arrived < F.add_months(F.lit(start), 3)))
         counts.merge(from_columns(batch, ["temperature"], "grade"), start)
-    return counts.read().drop("feature").withColumnsRenamed(BY_GRADE)
+    return counts.read().drop("feature_no").withColumnsRenamed(BY_GRADE)
 
 
 MERGE_FREQUENCY_BATCHES_SQL = """

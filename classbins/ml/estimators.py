@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from classbins.fitting.columns import boundaries_by_feature, fit_columns
 from classbins.fitting.vectors import dense_bins, fit_dense_cuts
-from classbins.functions.bins import bin_number
+from classbins.functions.bins import bin_numbers
 from classbins.functions.values import named
 
 
@@ -57,10 +57,7 @@ class ColumnBinnerModel(_ColumnParams, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         outputs = self.getOutputCols() if self.isDefined("outputCols") else self.getInputCols()
         above, nan = self.getOrDefault("above"), self.getOrDefault("nan")
-        numbers = [
-            bin_number(name, points, above=above, nan=nan)
-            for name, points in self.getBoundaries().items()
-        ]
+        numbers = bin_numbers(self.getBoundaries(), above=above, nan=nan).values()
         return dataset.withColumns(dict(zip(outputs, numbers, strict=True)))
 
 

@@ -75,7 +75,7 @@ def cross_validate(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
     keep = {"fold": F.pmod(row_id, F.lit(folds)).cast("int"), "label": class_label(table, label)}
-    per_fold = ClassCounts.of(unpivot_features(table, [feature], keep).drop("feature")).table
+    per_fold = ClassCounts.of(unpivot_features(table, [feature], keep).drop("feature_no")).table
     other_folds = F.array(*[F.expr(f"(fold + {shift}) % {folds}") for shift in range(1, folds)])
     trained = fit(per_fold.withColumn("fold", F.explode(other_folds))).stored()
 

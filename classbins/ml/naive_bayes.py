@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import fit_columns
-from classbins.functions.bins import bin_number
+from classbins.functions.bins import bin_numbers
 from classbins.functions.sql import double, nested_doubles
 from classbins.functions.values import class_label
 from classbins.operators.classes import class_sizes
@@ -49,8 +49,9 @@ class BinnedNaiveBayes:
     def predict(self, table: DataFrame) -> DataFrame:
         """Add ``predicted``, the likeliest class (smallest on ties), and its ``probability``."""
         bins, evidence = {}, {}
-        for index, (feature, points) in enumerate(self.boundaries.items()):
-            bins[f"_bin_{index}"] = bin_number(feature, points, above="clamp", nan="null")
+        numbers = bin_numbers(self.boundaries, above="clamp", nan="null")
+        for index, (feature, number) in enumerate(numbers.items()):
+            bins[f"_bin_{index}"] = number
             no_evidence = [0.0] * len(self.class_rows)
             by_bin = nested_doubles([no_evidence, *self.log_likelihoods[feature]])
             evidence[f"_evidence_{index}"] = F.expr(f"get({by_bin}, coalesce(_bin_{index}, 0))")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from classbins.operators.classes import class_array, class_list, with_class_idx
 from classbins.operators.observations import (
-    feature_names,
+    all_features,
     from_columns,
     key_columns,
     rows_of,
     usable,
+    with_feature_names,
 )
 from classbins.plans.limits import COLUMNAR_BYTES
 from classbins.plans.sizing import estimated_bytes
@@ -86,10 +87,10 @@ def frequency_table(observations: DataFrame) -> DataFrame:
 
 def feature_range(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """Per feature: its extremes, its exact number of distinct values and the cuts those allow."""
-    distinct = from_columns(table, features, label).select("feature", "value").distinct()
-    return (
-        distinct.unionByName(feature_names(table, features), allowMissingColumns=True)
-        .groupBy("feature")
+    distinct = from_columns(table, features, label).select("feature_no", "value").distinct()
+    ranges = (
+        distinct.unionByName(all_features(table, features), allowMissingColumns=True)
+        .groupBy("feature_no")
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
@@ -97,3 +98,4 @@ def feature_range(table: DataFrame, features: Sequence[str], label: str) -> Data
             F.greatest(F.count("value") - 2, F.lit(0)).alias("cut_budget"),
         )
     )
+    return with_feature_names(ranges, features)

@@ -8,6 +8,7 @@ dimension of a vector.
 
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +43,39 @@ def usable(observations: DataFrame) -> DataFrame:
     return observations.where(f"{filled} AND NOT isnan(value)")
 
 
-def feature_names(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """One row per ``feature``, so that a report can also list those without usable rows."""
-    names = F.explode(F.lit(list(features))).alias("feature")
-    return table.sparkSession.range(1, numPartitions=1).select(names)
-
-
 def unpivot_features(
     table: DataFrame, features: Sequence[str], keep: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per input row and feature: the ``keep`` columns, ``feature`` and ``value``."""
+    """One row per input row and feature: the ``keep`` columns, ``feature_no`` and ``value``.
+
+    ``feature_no`` is the position in ``features``. Grouping and joining by it is much faster than
+    by name; :func:`with_feature_names` restores the names once the rows are few.
+    """
     if not features or len(set(features)) < len(features):
         raise ValueError(f"Name at least one feature, and each only once: {list(features)}")
     kept = [column.alias(name) for name, column in keep.items()]
-    pairs = [part for name in features for part in (F.lit(name), feature_value(table, name))]
-    if len(features) == 1:
-        return table.select(*kept, pairs[0].alias("feature"), pairs[1].alias("value"))
-    return table.select(*kept, F.stack(F.lit(len(features)), *pairs).alias("feature", "value"))
+    values = [feature_value(table, name) for name in features]
+    if len(values) == 1:
+        return table.select(*kept, F.expr("0 AS feature_no"), values[0].alias("value"))
+    return table.select(*kept, stacked(values).alias("feature_no", "value"))
+
+
+def stacked(columns: Sequence[Column]) -> Column:
+    """A generator of one row per column: its position and its value."""
+    positions = map(F.lit, range(len(columns)))
+    return F.stack(F.lit(len(columns)), *chain(*zip(positions, columns, strict=True)))
+
+
+def all_features(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """One row per ``feature_no``, so that a report can also list features without usable rows."""
+    positions = table.sparkSession.range(len(features), numPartitions=1)
+    return positions.selectExpr("int(id) AS feature_no")
+
+
+def with_feature_names(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace ``feature_no`` by the name ``feature``."""
+    name = F.get(F.lit(list(features)), "feature_no")
+    return table.withColumn("feature_no", name).withColumnRenamed("feature_no", "feature")
 
 
 def from_columns(
@@ -70,8 +87,8 @@ def from_columns(
     classes: Classes = Classes.AUTO,
     nulls: Nulls = Nulls.SKIP,
 ) -> DataFrame:
-    """Observations of plain columns, keyed by the ``by`` columns and ``feature``."""
-    if clashes := {*_MEASURED, "feature"} & set(by):
+    """Observations of plain columns, keyed by the ``by`` columns and ``feature_no``."""
+    if clashes := {*_MEASURED, "feature", "feature_no"} & set(by):
         raise ValueError(f"Rename the segment columns {sorted(clashes)}: those names are taken")
     keep = {name: named(name) for name in by} | {"label": class_label(table, label, classes)}
     observations = unpivot_features(table, features, keep)

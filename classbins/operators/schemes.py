@@ -36,6 +36,7 @@ class Schemes:
             .drop("bounds")
             .selectExpr(
                 "*",
+                "monotonically_increasing_id() AS scheme_id",
                 f"{CUTS} AS cuts",
                 f"{BIN_COUNT} AS bin_count",
                 "array_min(boundaries) AS lowest",
@@ -46,19 +47,24 @@ class Schemes:
 
     @property
     def table(self) -> DataFrame:
-        """The schemes with ``boundaries``, ``cuts``, ``bin_count``, ``lowest`` and ``highest``."""
+        """The schemes with ``boundaries``, ``cuts``, ``bin_count``, ``lowest`` and ``highest``.
+
+        ``scheme_id`` is a number that is faster to group by than the name. It differs between runs.
+        """
         return self.lookup.table
 
     def bins(self) -> DataFrame:
         """One row per ``scheme`` and bin, empty or not: ``bin_id``, ``lo`` and ``hi``."""
-        return self.table.selectExpr("scheme", f"inline({INTERVALS})")
+        return self.table.selectExpr("scheme_id", "scheme", f"inline({INTERVALS})")
 
     def values(self, table: DataFrame, **keep: Column) -> DataFrame:
         """One row per row of ``table`` and scheme: the scheme, its ``value`` there and ``keep``."""
         features = sorted(self.lookup.figures["features"])
         if not features:
             table, features = table.limit(0).withColumn("_none", F.lit(None)), ["_none"]
-        return self.lookup.join(unpivot_features(table, features, keep), ["feature"])
+        position = F.array_position(F.lit(features), self.table["feature"]).cast("int") - 1
+        numbered = self.lookup.part(self.table.withColumn("feature_no", position))
+        return numbered.join(unpivot_features(table, features, keep), ["feature_no"])
 
     def locate(self, table: DataFrame, label: str, **keep: Column) -> DataFrame:
         """The :meth:`values` that have both a class and a bin, with ``label`` and ``bin_id``."""
@@ -66,7 +72,7 @@ class Schemes:
         binnable = values.where("label IS NOT NULL AND value <= highest")
         most_cuts = self.lookup.figures["cuts"] or 0
         return with_count_below(binnable, "_below", "cuts", "value", most_cuts).selectExpr(
-            "scheme", "bin_count", "_below + 1 AS bin_id", "value", "label", *keep
+            "scheme_id", "scheme", "bin_count", "_below + 1 AS bin_id", "value", "label", *keep
         )
 
 
@@ -82,23 +88,28 @@ def bin_class_counts(table: DataFrame, label: str, schemes: Schemes) -> DataFram
     """The ``row_count`` of every ``scheme``, ``bin_id`` and ``label``, zeros included."""
     labels = table.select(class_label(table, label).alias("label"))
     every_class = F.explode(class_array(labels, class_list(labels))).alias("label")
-    zeros = schemes.bins().select("scheme", "bin_id", every_class, F.lit(0).alias("row_count"))
-    keys = ["scheme", "bin_id"]
-    return tally_bins(tally_bins(schemes.locate(table, label), keys).unionByName(zeros), keys)
+    keys = ["scheme_id", "bin_id"]
+    return (
+        schemes.bins()
+        .select("*", every_class)
+        .join(tally_bins(schemes.locate(table, label), keys), [*keys, "label"], "left")
+        .selectExpr("scheme", "bin_id", "label", "coalesce(row_count, 0) AS row_count")
+    )
 
 
 def bin_scores(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """The :meth:`Schemes.bins` with ``row_count``, ``top_count`` and ``term``, all 0 if empty."""
-    keys = ["scheme", "bin_id"]
+    keys = ["scheme_id", "bin_id"]
     measured = bin_terms(tally_bins(schemes.locate(table, label), keys), keys)
-    return schemes.bins().join(measured, keys, "left").fillna(0)
+    filled = schemes.bins().join(measured, keys, "left").fillna(0)
+    return filled.select("scheme", "bin_id", "lo", "hi", "row_count", "top_count", "term")
 
 
 def scheme_scores(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """Per ``scheme``: its ``feature``, ``bin_count``, ``row_count`` and ``score``."""
-    tallies = tally_bins(schemes.locate(table, label), ["scheme", "bin_count", "bin_id"])
-    listed = schemes.table.select("scheme", "feature", "bin_count")
-    return listed.join(score_tallies(tallies, ["scheme"]), "scheme", "left").fillna(0)
+    tallies = tally_bins(schemes.locate(table, label), ["scheme_id", "bin_count", "bin_id"])
+    scored = schemes.table.join(score_tallies(tallies, ["scheme_id"]), "scheme_id", "left")
+    return scored.select("scheme", "feature", "bin_count", "row_count", "score").fillna(0)
 
 
 def score_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -115,22 +126,23 @@ def evaluate_cut(table: DataFrame, label: str, schemes: Schemes, cut: str) -> Da
         "bin_id", F.expr(f"{count_below('cuts', point)} + 1")
     )
     ends = cut_bins.selectExpr(
-        "scheme", "feature", point, "get(cuts, bin_id - 2) AS lo", "boundaries[bin_id] AS hi"
+        "scheme_id", "feature", point, "get(cuts, bin_id - 2) AS lo", "boundaries[bin_id] AS hi"
     )
     sides = {"left": f"value <= {point}", "right": f"value > {point}"}
     figures = (
         Schemes(schemes.lookup.part(ends))
         .values(table, label=class_label(table, label))
         .where("label IS NOT NULL AND (lo IS NULL OR value > lo) AND value <= hi")
-        .groupBy("scheme", "label")
+        .groupBy("scheme_id", "label")
         .agg(*[F.expr(f"count_if({member}) AS {side}") for side, member in sides.items()])
-        .groupBy("scheme")
+        .groupBy("scheme_id")
         .agg(
             *[F.expr(f"sum({side}) AS {side}_rows") for side in sides],
             *[F.expr(f"{term(f'max({side})', f'sum({side})')} AS {side}_term") for side in sides],
         )
     )
-    return cut_bins.selectExpr("scheme", point, "bin_id").join(figures, "scheme", "left").fillna(0)
+    listed = cut_bins.select("scheme_id", "scheme", point, "bin_id")
+    return listed.join(figures, "scheme_id", "left").drop("scheme_id").fillna(0)
 
 
 def out_of_range_audit(table: DataFrame, schemes: Schemes) -> DataFrame:
@@ -143,6 +155,7 @@ def out_of_range_audit(table: DataFrame, schemes: Schemes) -> DataFrame:
         "inside_rows": "value BETWEEN lowest AND highest",
     }
     counts = [F.expr(f"count_if({member}) AS {name}") for name, member in groups.items()]
-    counted = schemes.values(table).groupBy("scheme").agg(*counts)
-    audit = schemes.table.select("scheme").join(counted, "scheme", "left").fillna(0)
+    counted = schemes.values(table).groupBy("scheme_id").agg(*counts)
+    listed = schemes.table.select("scheme_id", "scheme")
+    audit = listed.join(counted, "scheme_id", "left").drop("scheme_id").fillna(0)
     return audit.withColumn("would_fail", F.expr("nan_values + above_rows > 0"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.sql import nested_doubles, quoted
 from classbins.functions.values import Classes, as_double, class_label
-from classbins.operators.observations import feature_names, unpivot_features
+from classbins.operators.observations import all_features, unpivot_features, with_feature_names
 from classbins.sources.delimited import Dialect
 
 # The reasons for which a line is set aside, in the order in which they are tested.
@@ -38,13 +38,13 @@ def validate_features(table: DataFrame, features: Sequence[str], label: str) ->
     }
     per_class = (
         unpivot_features(table, features, {"label": class_label(table, label)})
-        .withColumn("extremes", _extremes(table, features, label)[F.col("feature")])
-        .groupBy("feature", "label")
+        .withColumn("extremes", _extremes(table, features, label))
+        .groupBy("feature_no", "label")
         .agg(*[F.expr(f"count_if({member}) AS {name}") for name, member in groups.items()])
     )
-    return (
-        per_class.unionByName(feature_names(table, features), allowMissingColumns=True)
-        .groupBy("feature")
+    verdicts = (
+        per_class.unionByName(all_features(table, features), allowMissingColumns=True)
+        .groupBy("feature_no")
         .agg(
             *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in groups],
             F.expr("int(count_if(usable_rows > 0)) AS class_count"),
@@ -52,14 +52,15 @@ def validate_features(table: DataFrame, features: Sequence[str], label: str) ->
         .withColumn("verdict", F.expr(_VERDICT))
         .drop("inner_rows")
     )
+    return with_feature_names(verdicts, features)
 
 
 def _extremes(table: DataFrame, features: Sequence[str], label: str) -> Column:
-    """A constant map from each feature to its smallest and largest number in graded rows."""
+    """The smallest and the largest number that ``feature_no`` has in graded rows."""
     numbers = [f"nanvl({as_double(name)}, NULL)" for name in features]
     pairs = [f"array(coalesce(min({one}), 0), coalesce(max({one}), 0))" for one in numbers]
     [found] = table.where(F.isnotnull(class_label(table, label))).selectExpr(*pairs).collect()
-    return F.map_from_arrays(F.lit(list(features)), F.expr(nested_doubles(found)))
+    return F.expr(f"{nested_doubles(found)}[feature_no]")
 
 
 def faulty_vectors(table: DataFrame, vector: str, label: str, length: int) -> DataFrame:

@@ -27,7 +27,7 @@ class FrequencyStream:
 
     def writers(self, rows: DataFrame) -> list[DataStreamWriter]:
         """The writer that updates the counts."""
-        counts = count_classes(from_columns(rows, [self.feature], self.label).drop("feature"))
+        counts = count_classes(from_columns(rows, [self.feature], self.label).drop("feature_no"))
         writer = counts.writeStream.outputMode("update").foreachBatch(self._publish)
         return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
 

@@ -41,7 +41,7 @@ class RefitStream:
     def model(self, spark: SparkSession) -> Binning | None:
         """The newest published fit. Its table also has ``model_batch``, the last batch it saw."""
         table = self._models(spark).read()
-        return None if table is None else Binning(table, ["feature"])
+        return None if table is None else Binning(table, ["feature_no"])
 
     def _models(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, f"{self.folder}/models")

@@ -53,7 +53,7 @@ def test_only_operators_with_a_column_per_class_limit_the_classes(spark):
 def test_a_frequency_table_lists_zeros_and_has_one_zero(spark):
     pairs = [(0.0, 1), (-0.0, 1), (2.0, 7), (NAN, 8), (None, 9), (3.0, None)]
     found = frequency_table(from_columns(table(spark, pairs, "x double, y int"), ["x"], "y"))
-    assert rows(found.drop("feature")) == [(0, 1, 2), (0, 7, 0), (2, 1, 0), (2, 7, 1)]
+    assert rows(found.drop("feature_no")) == [(0, 1, 2), (0, 7, 0), (2, 1, 0), (2, 7, 1)]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +71,7 @@ def test_no_rows_in_and_no_rows_out(spark, operator):
 
 
 def test_a_candidate_counts_on_its_own_left_and_a_bins_last_value_is_none(spark):
-    found = split_histograms(observed(spark, "0 01 1 1 0"), cuts=[3]).drop("feature")
+    found = split_histograms(observed(spark, "0 01 1 1 0"), cuts=[3]).drop("feature_no")
     assert rows(found) == [
         (1, 1, 0, 1, 1),
         (1, 1, 1, 0, 2),
@@ -83,7 +83,7 @@ def test_a_candidate_counts_on_its_own_left_and_a_bins_last_value_is_none(spark)
 
 
 def test_split_scores_count_empty_bins(spark, either_plan):
-    found = split_scores(observed(spark, "0 0 1 1 1"), cuts=[3, 3.5]).drop("feature")
+    found = split_scores(observed(spark, "0 0 1 1 1"), cuts=[3, 3.5]).drop("feature_no")
     assert rows(found) == [
         (1, 1, 1, 1, 1 / 2, pytest.approx(3.5 / 4)),
         (1, 2, 2, 2, 1, pytest.approx(5 / 4)),

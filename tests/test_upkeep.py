@@ -45,7 +45,7 @@ def test_stored_counts_fit_like_all_rows_even_if_a_batch_comes_twice(spark, tmp_
     for batch, condition in [(1, "value <= 7"), (2, "value >= 7"), (1, "value <= 7")]:
         CountStore(spark, str(tmp_path)).merge(observations.where(condition), batch)
     counts = CountStore(spark, str(tmp_path))
-    assert rows(counts.read().where("value IN (6, 7, 8)").drop("feature")) == [
+    assert rows(counts.read().where("value IN (6, 7, 8)").drop("feature_no")) == [
         (6, 1, 1, 1, 1),
         (7, 1, 2, 1, 2),
         (8, 2, 1, 2, 2),
