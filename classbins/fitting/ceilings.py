@@ -3,12 +3,13 @@
 import bisect
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from classbins.fitting.greedy import Entries, Outcome, Rules, term
+from classbins.fitting.greedy import Outcome, Rules, term
 
 # Far more than the rounding errors in a score, so that rounding never hides a tie.
 _MARGIN = 1 + 1e-12
@@ -24,18 +25,21 @@ class Outline(NamedTuple):
     """A row of zeros, then one row per point; one column per class."""
 
     @classmethod
-    def of(cls, cell: np.ndarray, value: np.ndarray, label: np.ndarray, rows: np.ndarray) -> Self:
-        """The outline that has a point at the value of each of the given entries."""
-        values, first, point = np.unique(value, return_index=True, return_inverse=True)
-        counts = np.zeros((len(values) + 1, label.max() + 1), dtype=np.int64)
-        counts[point + 1, label] = rows
-        return cls(values, cell[first], counts.cumsum(axis=0))
-
-    def entries(self) -> Entries:
+    def of(cls, entries: np.recarray, points: Sequence[float] = ()) -> Self:
+        """Sum entries that are sorted by value up to the end of each cell and to ``points``."""
+        ends_cell = np.append(entries.cell[1:] != entries.cell[:-1], True)
+        ends = np.union1d(entries.value[ends_cell], points)
+        next_point = ends[np.searchsorted(ends, entries.value)]
+        values, first, point = np.unique(next_point, return_index=True, return_inverse=True)
+        counts = np.zeros((len(values) + 1, entries.label.max() + 1), dtype=np.int64)
+        np.add.at(counts, (point + 1, entries.label), entries.rows)
+        return cls(values, entries.cell[first], counts.cumsum(axis=0))
+
+    def entries(self) -> np.recarray:
         """The group as if every value had been rounded up to the next point."""
         between = np.diff(self.cumulative, axis=0)
         point, label = np.nonzero(between)
-        return Entries(np.zeros_like(point), self.values[point], label, between[point, label])
+        return cell_entries(self.cells[point], self.values[point], label, between[point, label])
 
     def before(self, cells: np.ndarray) -> np.ndarray:
         """The class counts of all values below each of ``cells``."""
@@ -49,6 +53,14 @@ class Outline(NamedTuple):
         return type(self)(values, np.concatenate([self.cells, cells])[order], cumulative)
 
 
+def cell_entries(
+    cell: np.ndarray, value: np.ndarray, label: np.ndarray, rows: np.ndarray
+) -> np.recarray:
+    """The entries of one group, each with its cell."""
+    fields = [("cell", "i4"), ("value", "f8"), ("label", "i4"), ("rows", "i8")]
+    return np.rec.fromarrays([cell, value, label, rows], dtype=fields)
+
+
 class Doubt(NamedTuple):
     """The cells of one bin in which a cut might beat the draft's choice for one round."""
 
@@ -78,12 +90,22 @@ def doubts(
 ) -> Iterator[Doubt]:
     """Replay a draft that started from ``cuts`` and list, round by round, what could overturn it.
 
-    The ``opened`` cells hide nothing: each of their values is a point.
+    All cuts must lie between cells or be points of the outline. The draft has seen every value of
+    the ``opened`` cells, so those hide nothing.
     """
     values, cumulative = outline.values, outline.cumulative
+    hides_values = ~np.isin(outline.cells, opened)
+
+    @cache
+    def ceilings(start: int, end: int) -> np.ndarray:
+        """Per stretch between two points of a bin, the most that a cut's two terms add up to."""
+        inside = cumulative[start : end + 1]
+        left, right = inside - inside[0], inside[-1] - inside[::-1]
+        return _term_ceilings(left) + _term_ceilings(right)[::-1]
+
     ends = [0, *np.searchsorted(values, cuts, side="right").tolist(), len(values)]
     score = float(draft.first_score[0])
-    # An outline can run out of candidates while the values between its points still offer some.
+    # A draft can run out of candidates while the values between its points still offer some.
     none_found = (0, -math.inf, -math.inf, False)
     for round_no, (_, cut, best, accepted) in enumerate([*draft.rounds.tolist(), none_found], 1):
         bin_count = len(ends) - 1
@@ -91,12 +113,10 @@ def doubts(
             return
         to_beat = (best, cut) if accepted or rules.explain else (score, -math.inf)
         for start, end in pairwise(ends):
-            left = cumulative[start : end + 1] - cumulative[start]
-            whole = left[-1]
+            whole = cumulative[end] - cumulative[start]
             others = score * bin_count - float(term(whole.max(), whole.sum())) if score else 0.0
-            both = _term_ceilings(left) + _term_ceilings((whole - left)[::-1])[::-1]
-            could_win = (both + others) / (bin_count + 1) * _MARGIN >= to_beat[0]
-            cells = np.setdiff1d(outline.cells[start:end][could_win], opened)
+            could_win = (ceilings(start, end) + others) / (bin_count + 1) * _MARGIN >= to_beat[0]
+            cells = np.unique(outline.cells[start:end][could_win & hides_values[start:end]])
             if cells.size:
                 below = outline.before(cells) - cumulative[start]
                 yield Doubt(round_no, bin_count, others, *to_beat, cells, below, whole - below)

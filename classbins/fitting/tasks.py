@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 
-from classbins.fitting.ceilings import Doubt, Outline, doubts
+from classbins.fitting.ceilings import Doubt, Outline, cell_entries, doubts
 from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts, run_starts, search
 
 Batches = Iterator[pa.RecordBatch]
@@ -58,12 +58,14 @@ def draft_outlines(batches: Batches, carried: Sequence[str], rules: Rules) -> Ba
     """
     for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
         cells, opened = row["cells"].flatten(), row["opened"].flatten()
-        outline, classes = _outline(cells, opened, row["winners"].flatten())
-        entries = outline.entries()
+        known, classes = _known_entries(cells, opened, row["winners"].flatten())
+        entries = Entries(np.zeros(len(known), dtype=int), known.value, known.label, known.rows)
         draft = _search(row, entries, class_counts(entries), rules)
 
+        cuts = row["cuts"][0].as_py()
+        outline = Outline.of(known, [*cuts, *draft.rounds["cut_point"]])
         listed, open_cells = pa.array([], DOUBT), np.unique(opened.field("cell"))
-        found = doubts(outline, row["cuts"][0].as_py(), draft, rules, open_cells)
+        found = doubts(outline, cuts, draft, rules, open_cells)
         for round_no, of_round in groupby(found, lambda doubt: doubt.round_no):
             if round_no > row["settled"][0].as_py() and len(listed) < len(outline.values):
                 listed = pa.concat_arrays([listed, *map(_one_per_cell, of_round)])
@@ -87,26 +89,28 @@ def _portions(batch: pa.RecordBatch) -> Batches:
         yield batch.slice(start, end - start)
 
 
-def _outline(cells: pa.Array, opened: pa.Array, winners: pa.Array) -> tuple[Outline, pa.Array]:
-    """A group's outline and its classes. Opened cells enter value by value, others as one point."""
+def _known_entries(
+    cells: pa.Array, opened: pa.Array, winners: pa.Array
+) -> tuple[np.recarray, pa.Array]:
+    """All that is known of a group, sorted by value, and its classes.
+
+    Opened cells enter value by value. The others enter as their sums, divided at the winners.
+    """
     cell, value, label, rows = (
         pa.concat_arrays([cells.field(name), opened.field(name)])
         for name in ("cell", "value", "label", "row_count")
     )
-    cell, value, label = cell.to_numpy(), value.to_numpy(), label.dictionary_encode()
-    is_summary = np.arange(len(cell)) < len(cells)
-    largest = np.full(cell.max() + 1, -np.inf)
-    np.maximum.at(largest, cell, value)
-    value = np.where(is_summary, largest[cell], value)
-    kept = ~(is_summary & np.isin(cell, cell[~is_summary]))
-    columns = (cell, value, label.indices.to_numpy(), rows.to_numpy())
-    outline = Outline.of(*[column[kept] for column in columns])
+    label = label.dictionary_encode()
+    sums, single = np.split(cell_entries(cell, value, label.indices, rows), [len(cells)])
 
+    outline = Outline.of(sums[np.argsort(sums.value)])
     if len(winners):
         cell, value, in_cell = winners.flatten()
         in_cell = in_cell.flatten().to_numpy().reshape(len(cell), -1)[:, : len(label.dictionary)]
         outline = outline.with_points(value.to_numpy(), cell.to_numpy(), in_cell)
-    return outline, label.dictionary
+    sums = outline.entries()
+    known = np.concatenate([sums[~np.isin(sums.cell, single.cell)], single]).view(np.recarray)
+    return known[np.argsort(known.value)], label.dictionary
 
 
 def _one_per_cell(doubt: Doubt) -> pa.StructArray:

@@ -4,7 +4,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from classbins.fitting.ceilings import Outline, doubts
+from classbins.fitting.ceilings import Outline, cell_entries, doubts
 from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts, search
 from tests import brute_force
 
@@ -45,13 +45,10 @@ def test_groups_searched_together_equal_the_definition(groups, min_is_candidate)
 @given(GROUPS, st.integers(2, 25))
 def test_the_first_wrong_cut_of_a_draft_is_always_doubted(group, cell_width):
     value, label, rows = map(np.array, zip(*group, strict=True))
-    whole = Outline.of(value // cell_width, value, label, rows)
-    ends_cell = np.diff(whole.cells, append=np.inf) > 0
-    coarse = Outline(
-        whole.values[ends_cell], whole.cells[ends_cell], whole.cumulative[[True, *ends_cell]]
-    )
-    rules = Rules(explain=True)
-    draft = run_search(coarse.entries(), [group], rules)
+    coarse = Outline.of(cell_entries(value // cell_width, value, label, rows))
+    sums, rules = coarse.entries(), Rules(explain=True)
+    entries = Entries(np.zeros(len(sums), dtype=int), sums.value, sums.label, sums.rows)
+    draft = run_search(entries, [group], rules)
     doubted = {
         (doubt.round_no, cell)
         for doubt in doubts(coarse, [], draft, rules, opened=np.empty(0))
