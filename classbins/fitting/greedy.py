@@ -42,8 +42,11 @@ class Outcome(NamedTuple):
     bin_id: np.ndarray
     """The final bin of every entry."""
     first_score: np.ndarray
+    """Per group, the score that the search started from."""
     last_score: np.ndarray
+    """Per group, the score that it ended with."""
     bin_limit: np.ndarray
+    """Per group, the number of bins at which it had to stop."""
 
 
 def term(top: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -85,18 +88,6 @@ def _prefix_terms(bins: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.n
     return term(np.maximum.accumulate(own + earlier) - earlier, so_far)
 
 
-def _split_terms(
-    entries: Entries, bin_id: np.ndarray, at: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For the whole bins ``at``: the two terms added up if an entry ends the left side, and the
-    term of its unsplit bin."""
-    starts = run_starts(entries.group[at], bin_id[at])
-    bins, label, rows = np.cumsum(starts) - 1, entries.label[at], entries.rows[at]
-    left = _prefix_terms(bins, label, rows)
-    from_here = _prefix_terms(bins[::-1], label[::-1], rows[::-1])[::-1]
-    return left + np.roll(from_here, -1), from_here[starts][bins]
-
-
 def _first_maxima(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The position of the first largest score in every run."""
     run = np.cumsum(starts) - 1
@@ -111,13 +102,56 @@ def class_counts(entries: Entries) -> np.ndarray:
     return np.bincount(group[run_starts(group, entries.label[by_class])])
 
 
-def _given_bins(entries: Entries, cuts: Sequence[Sequence[float]]) -> np.ndarray:
-    bin_id = np.ones(len(entries.group), dtype=np.int32)
-    for group, given in enumerate(cuts):
-        if given:
+class _Bins:
+    """The current bins of all groups, and what a cut after each entry would make of them."""
+
+    def __init__(self, entries: Entries, cuts: Sequence[Sequence[float]]):
+        self._entries = entries
+        self.count = np.array([len(given) + 1 for given in cuts])
+        self.bin_id = np.ones(len(entries.group), dtype=np.int32)
+        for group in np.flatnonzero(self.count > 1):
             own = slice(*np.searchsorted(entries.group, [group, group + 1]))
-            bin_id[own] += np.searchsorted(given, entries.value[own])
-    return bin_id
+            self.bin_id[own] += np.searchsorted(cuts[group], entries.value[own])
+        ends_value = np.roll(run_starts(entries.value), -1)
+        self.candidate = ends_value & ~np.roll(run_starts(entries.group, self.bin_id), -1)
+        self._split_terms = np.empty(len(entries.group))
+        self._unsplit_term = np.empty(len(entries.group))
+        self.rescore(np.arange(len(entries.group)))
+
+    def rescore(self, at: np.ndarray) -> None:
+        """Work out the terms for the entries ``at``, which make up whole bins."""
+        starts = run_starts(self._entries.group[at], self.bin_id[at])
+        bins, label, rows = np.cumsum(starts) - 1, self._entries.label[at], self._entries.rows[at]
+        up_to_here = _prefix_terms(bins, label, rows)
+        from_here = _prefix_terms(bins[::-1], label[::-1], rows[::-1])[::-1]
+        self._split_terms[at] = up_to_here + np.roll(from_here, -1)
+        self._unsplit_term[at] = from_here[starts][bins]
+
+    def true_scores(self) -> np.ndarray:
+        """The mean term of each group."""
+        starts = run_starts(self._entries.group, self.bin_id)
+        return np.bincount(self._entries.group[starts], self._unsplit_term[starts]) / self.count
+
+    def best_cuts(self, at: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best candidate of each group among the entries ``at``, and the score it offers."""
+        group = self._entries.group[at]
+        # Before the first cut the score is 0, and the only bin's term counts as 0 too.
+        others = ((score * self.count)[group] - self._unsplit_term[at]) * (score > 0)[group]
+        offers = (self._split_terms[at] + others) / (self.count + 1)[group]
+        best = _first_maxima(np.where(self.candidate[at], offers, -np.inf), run_starts(group))
+        best = best[self.candidate[at[best]]]
+        return at[best], offers[best]
+
+    def cut(self, at: np.ndarray, winners: np.ndarray) -> np.ndarray:
+        """Cut after the ``winners``. Gives those of the entries ``at`` whose bin was split."""
+        group = self._entries.group
+        cut_after, cut_bin = np.full_like(self.count, len(group)), np.zeros_like(self.count)
+        cut_after[group[winners]], cut_bin[group[winners]] = winners, self.bin_id[winners]
+        in_split_bin = at[self.bin_id[at] == cut_bin[group[at]]]
+        self.bin_id[at] += at > cut_after[group[at]]
+        self.count[group[winners]] += 1
+        self.candidate[winners] = False
+        return in_split_bin
 
 
 def search(
@@ -134,51 +168,31 @@ def search(
     The keyword arguments hold one item per group. The search starts from ``cuts`` and ``score``;
     a score of NaN stands for the true score of those cuts.
     """
-    group, groups = entries.group, len(minimum)
-    bin_id = _given_bins(entries, cuts)
-    bin_count = np.array([len(given) + 1 for given in cuts])
+    group, bins = entries.group, _Bins(entries, cuts)
+    if not rules.min_is_candidate:
+        bins.candidate &= entries.value != minimum[group]
     if not rules.limit_bins:
-        bin_limit = np.full(groups, np.iinfo(np.int64).max)
+        bin_limit = np.full_like(bins.count, np.iinfo(np.int32).max)
     if rules.max_cuts is not None:
-        bin_limit = np.minimum(bin_limit, bin_count + rules.max_cuts)
-
-    ends_bin = np.roll(run_starts(group, bin_id), -1)
-    candidate = np.roll(run_starts(entries.value), -1) & ~ends_bin
-    if not rules.min_is_candidate:
-        candidate &= entries.value != minimum[group]
-
-    live = np.arange(len(group))
-    split, unsplit = _split_terms(entries, bin_id, live)
-    true_score = np.bincount(group[ends_bin], unsplit[ends_bin]) / bin_count
-    first_score = np.where(np.isnan(score), true_score, score)
+        bin_limit = np.minimum(bin_limit, bins.count + rules.max_cuts)
+    first_score = np.where(np.isnan(score), bins.true_scores(), score)
     score = first_score.copy()
 
     rounds = [np.empty(0, ROUND)]
-    live = live[(bin_count < bin_limit)[group]]
+    live = np.flatnonzero((bins.count < bin_limit)[group])
     while live.size:
-        # Before the first cut the score is 0, and the only bin's term counts as 0 too.
-        owner = group[live]
-        others = ((score * bin_count)[owner] - unsplit[live]) * (score > 0)[owner]
-        scores = np.where(candidate[live], (split[live] + others) / (bin_count + 1)[owner], -1.0)
-        best = _first_maxima(scores, run_starts(owner))
-        best = best[scores[best] >= 0]
-        accepted = scores[best] > score[owner[best]]
-        found = (owner[best], entries.value[live[best]], scores[best], accepted)
-        rounds.append(np.rec.fromarrays(found, dtype=ROUND))
-
-        best = best[accepted]
-        winner, grown = live[best], owner[best]
-        cut_at, cut_bin = np.full(groups, len(group)), np.zeros(groups, dtype=np.int32)
-        cut_at[grown], cut_bin[grown], score[grown] = winner, bin_id[winner], scores[best]
-        bin_count[grown] += 1
-        candidate[winner] = False
-
-        was_cut = bin_id[live] == cut_bin[owner]
-        bin_id[live] += live > cut_at[owner]
-        goes_on = ((cut_bin > 0) & (bin_count < bin_limit))[owner]
-        stale, live = live[was_cut & goes_on], live[goes_on]
-        split[stale], unsplit[stale] = _split_terms(entries, bin_id, stale)
+        best, offers = bins.best_cuts(live, score)
+        accepted = offers > score[group[best]]
+        record = [group[best], entries.value[best], offers, accepted]
+        rounds.append(np.rec.fromarrays(record, ROUND))
+
+        winners = best[accepted]
+        score[group[winners]] = offers[accepted]
+        stale = bins.cut(live, winners)
+        goes_on = np.isin(np.arange(len(score)), group[winners]) & (bins.count < bin_limit)
+        bins.rescore(stale[goes_on[group[stale]]])
+        live = live[goes_on[group[live]]]
 
     found = np.concatenate(rounds)
-    in_order = found[np.argsort(found["group"], kind="stable")]
-    return Outcome(in_order, bin_id, first_score, score, bin_limit)
+    by_group = found[np.argsort(found["group"], kind="stable")]
+    return Outcome(by_group, bins.bin_id, first_score, score, bin_limit)

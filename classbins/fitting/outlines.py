@@ -56,7 +56,7 @@ def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
     """
     spark = counts.table.sparkSession
     limit = TASK_ENTRIES.of(spark)
-    if counts.entries <= limit:
+    if counts.group_bound <= limit:
         return None
     large = (
         counts.table.groupBy(*counts.keys, "label")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.search import fit
 from classbins.functions.values import class_label, feature_value, named
-from classbins.operators.frequencies import ClassCounts, count_classes, rows_of
-from classbins.operators.observations import from_columns, key_columns, usable
+from classbins.operators.frequencies import ClassCounts, count_classes
+from classbins.operators.observations import from_columns, key_columns, rows_of, usable
 from classbins.plans.joins import Lookup
 from classbins.plans.storage import store
 from classbins.sources.versions import VersionedTable
@@ -49,15 +49,16 @@ class CountStore:
         """The fit of all rows merged so far."""
         if (stored := self.read()) is None:
             raise ValueError("No batch has been merged yet")
-        [(entries, rows)] = stored.selectExpr("count(*)", "coalesce(sum(row_count), 0)").collect()
-        return fit(ClassCounts(stored.drop("first_batch", "last_batch"), entries, rows))
+        return fit(ClassCounts.of_files(stored.drop("first_batch", "last_batch")))
 
 
 def with_corrected_label(
     table: DataFrame, corrections: DataFrame, key: str, label: str, order: Sequence[str]
 ) -> DataFrame:
-    """Add ``corrected``: the ``label`` of the key's last correction by ``order``, even if that is
-    null, or else the row's own. Corrections never add or multiply rows."""
+    """Add ``corrected``: the ``label`` of the key's last correction by ``order``, else its own.
+
+    A correction to null withdraws the class. Corrections never add or multiply rows.
+    """
     last = F.max_by(F.struct(named(label).alias("label")), F.struct(*order))
     latest = Lookup.of(corrections.groupBy(key).agg(last.alias("_correction")))
     corrected = F.when(F.isnull("_correction"), named(label)).otherwise(F.col("_correction.label"))

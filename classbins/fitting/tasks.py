@@ -26,6 +26,8 @@ DOUBT = pa.struct(
 
 # Groups are searched in portions of about this many entries, whose arrays stay in the CPU cache.
 _PORTION_ENTRIES = 32_768
+
+# The cells that are opened along with a doubted one, by their distance from it.
 _NEIGHBOURS = np.arange(-2, 3, dtype=np.int32)
 
 
@@ -50,37 +52,55 @@ def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_class
 
 
 def draft_outlines(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
-    """Fit groups on their outlines, and list the ``doubts`` about the rounds after ``settled``.
+    """Fit large groups on what is known of them: their ``cells``, ``opened`` and ``winners``."""
+    for batch in batches:
+        for index in range(batch.num_rows):
+            yield _draft(batch.slice(index, 1).select(carried), rules)
+
+
+def _draft(group: pa.RecordBatch, rules: Rules) -> pa.RecordBatch:
+    """One group with the results of its draft and with what is needed to check them.
+
+    ``to_open`` lists the doubted cells and, since doubts shift a little with every better cut,
+    their neighbours. ``open_entries`` is how many entries the task would hold after opening them.
+    """
+    cells, opened = group["cells"].flatten(), group["opened"].flatten()
+    known, classes = _known_entries(cells, opened, group["winners"].flatten())
+    entries = Entries(np.zeros(len(known), dtype=int), known.value, known.label, known.rows)
+    draft = _search(group, entries, class_counts(entries), rules)
+
+    open_cells = np.unique(opened.field("cell"))
+    listed = _list_doubts(group, known, draft, rules, open_cells)
+    to_open = np.setdiff1d(np.add.outer(listed.field("cell"), _NEIGHBOURS), open_cells)
+    sizes = cells.field("entries").to_numpy()[np.isin(cells.field("cell"), to_open)]
+    shared_bytes = group.drop_columns(["cells", "opened", "winners"]).nbytes + classes.nbytes
+    return _extend(
+        _with_results(group, entries, classes, draft, rules),
+        classes=_one_list(classes),
+        doubts=_one_list(listed),
+        doubt_bytes=pa.array([shared_bytes * len(listed) + listed.nbytes]),
+        to_open=_one_list(to_open),
+        open_entries=pa.array([len(opened) + sizes.sum()]),
+    )
+
+
+def _list_doubts(
+    group: pa.RecordBatch, known: np.recarray, draft: Outcome, rules: Rules, open_cells: np.ndarray
+) -> pa.Array:
+    """One ``DOUBT`` per cell, bin and round that is not yet ``settled``.
 
-    Later rounds wait for the next pass once there are as many doubts as points, which bounds the
-    row. ``to_open`` lists the doubted cells and, since the doubts shift a little with every better
-    cut, their neighbours. ``open_entries`` is how many entries the task would then hold.
+    Once there are as many as the outline has points, later rounds wait for the next pass.
     """
-    for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
-        cells, opened = row["cells"].flatten(), row["opened"].flatten()
-        known, classes = _known_entries(cells, opened, row["winners"].flatten())
-        entries = Entries(np.zeros(len(known), dtype=int), known.value, known.label, known.rows)
-        draft = _search(row, entries, class_counts(entries), rules)
-
-        cuts = row["cuts"][0].as_py()
-        outline = Outline.of(known, [*cuts, *draft.rounds["cut_point"]])
-        listed, open_cells = pa.array([], DOUBT), np.unique(opened.field("cell"))
-        found = doubts(outline, cuts, draft, rules, open_cells)
-        for round_no, of_round in groupby(found, lambda doubt: doubt.round_no):
-            if round_no > row["settled"][0].as_py() and len(listed) < len(outline.values):
-                listed = pa.concat_arrays([listed, *map(_one_per_cell, of_round)])
-        to_open = np.setdiff1d(np.add.outer(listed.field("cell"), _NEIGHBOURS), open_cells)
-        sizes = cells.field("entries").to_numpy()[np.isin(cells.field("cell"), to_open)]
-
-        group = row.select(carried).drop_columns(["cells", "opened", "winners"])
-        yield _extend(
-            _with_results(row.select(carried), entries, classes, draft, rules),
-            classes=_one_list(classes),
-            doubts=_one_list(listed),
-            doubt_bytes=pa.array([(group.nbytes + classes.nbytes) * len(listed) + listed.nbytes]),
-            to_open=_one_list(to_open),
-            open_entries=pa.array([len(opened) + sizes.sum()]),
-        )
+    cuts, settled = group["cuts"][0].as_py(), group["settled"][0].as_py()
+    outline = Outline.of(known, [*cuts, *draft.rounds["cut_point"]])
+    found = doubts(outline, cuts, draft, rules, open_cells)
+    listed = pa.array([], DOUBT)
+    for round_no, of_round in groupby(found, lambda doubt: doubt.round_no):
+        if len(listed) >= len(outline.values):
+            break
+        if round_no > settled:
+            listed = pa.concat_arrays([listed, *map(_one_per_cell, of_round)])
+    return listed
 
 
 def _portions(batch: pa.RecordBatch) -> Batches:

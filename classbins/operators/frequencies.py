@@ -17,8 +17,8 @@ from classbins.operators.observations import (
     with_feature_names,
 )
 from classbins.plans.limits import COLUMNAR_BYTES
-from classbins.plans.sizing import estimated_bytes
-from classbins.plans.storage import store
+from classbins.plans.sizing import estimated_bytes, group_size_sketch, largest_group_bound
+from classbins.plans.storage import Stored, measure, store
 
 
 def count_classes(observations: DataFrame) -> DataFrame:
@@ -41,6 +41,8 @@ class ClassCounts:
     table: DataFrame
     entries: int
     rows: int
+    group_bound: int
+    """No group has more entries than this."""
 
     @classmethod
     def of(cls, observations: DataFrame) -> Self:
@@ -50,9 +52,20 @@ class ClassCounts:
     @classmethod
     def of_entries(cls, entries: DataFrame) -> Self:
         """Store a table that already has the form that :func:`count_classes` gives."""
+        if not key_columns(entries):
+            entries = entries.withColumn("feature_no", F.lit(0))
         large = estimated_bytes(entries) > COLUMNAR_BYTES.of(entries.sparkSession)
-        stored = store(entries, columnar=large, total="sum(row_count)")
-        return cls(stored.table, stored.rows, stored.figures["total"] or 0)
+        return cls._from(store(entries, columnar=large, **_figures(entries)))
+
+    @classmethod
+    def of_files(cls, entries: DataFrame) -> Self:
+        """Use entries that are read straight from files, without storing them again."""
+        return cls._from(measure(entries, **_figures(entries)))
+
+    @classmethod
+    def _from(cls, stored: Stored) -> Self:
+        bound = largest_group_bound(stored.figures["groups"]) if stored.rows else 0
+        return cls(stored.table, stored.rows, stored.figures["total"] or 0, bound)
 
     @property
     def keys(self) -> list[str]:
@@ -60,6 +73,10 @@ class ClassCounts:
         return key_columns(self.table)
 
 
+def _figures(entries: DataFrame) -> dict[str, str]:
+    return {"total": "sum(row_count)", "groups": group_size_sketch(key_columns(entries))}
+
+
 def class_sums(classes: int, rows: str = "row_count") -> list[str]:
     """SQL aggregates: the rows of each ``class_idx``, 0 if there are none."""
     return [f"sum(if(class_idx = {idx}, {rows}, 0))" for idx in range(classes)]

@@ -17,7 +17,6 @@ from classbins.functions.scores import SUM_OF_TERMS, score_after_split, term
 from classbins.operators.bins import bin_terms, tally_bins
 from classbins.operators.classes import class_array, class_list, with_class_idx
 from classbins.operators.frequencies import ClassCounts, class_sums
-from classbins.operators.observations import key_columns
 from classbins.plans.joins import Lookup
 from classbins.plans.ordering import ValueGrid, running_totals
 from classbins.plans.sizing import tasks_for
@@ -42,7 +41,7 @@ def split_scores(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
     ``left_term`` and ``right_term``.
     """
     counts, labels = _count_in_bins(observations, cuts)
-    group = key_columns(observations)
+    group = [key for key in counts.keys if key != "bin_id"]
     bins = bin_terms(tally_bins(counts.table, counts.keys), counts.keys)
     totals = Lookup.of(bins.groupBy(*group).agg(F.expr(f"{SUM_OF_TERMS} AS all_terms")))
     bin_count = str(len(cuts) + 1)

@@ -1,9 +1,15 @@
-"""Choices that rest on the size of an input. They affect speed, never results."""
+"""Cheap knowledge about sizes, for choosing between plans that give the same result."""
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from classbins.functions.sql import quoted
+
 _FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 10_000_000
+_SKETCH_COUNTERS = 1_024
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -15,3 +21,14 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     """Enough tasks to keep all cores busy with this many rows, but none tiny and none huge."""
     worthwhile = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
     return max(1, worthwhile, rows // _MOST_ROWS_PER_TASK)
+
+
+def group_size_sketch(keys: Sequence[str]) -> str:
+    """SQL aggregate: a count-min sketch of the keys, with a single row of counters."""
+    group = f"xxhash64({', '.join(map(quoted, keys))})"
+    return f"count_min_sketch({group}, {2 / _SKETCH_COUNTERS}D, 0.5D, 0)"
+
+
+def largest_group_bound(sketch: bytes) -> int:
+    """A number of rows that no group exceeds: all rows of a group go to the same counter."""
+    return int(np.frombuffer(sketch[-8 * _SKETCH_COUNTERS :], dtype=">i8").max())

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from classbins.sources import files
@@ -41,6 +41,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def measure(table: DataFrame, **figures: str) -> Stored:
+    """The figures of :func:`store` for a table that is stored already."""
+    measured = table.select(_aggregates(figures)).first().asDict()
+    return Stored(table, measured.pop("rows"), measured)
+
+
 def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored:
     """Checkpoint ``table``. The same pass counts its rows and computes the given SQL aggregates.
 
@@ -50,8 +56,7 @@ def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored
     spark = table.sparkSession
     folder = new_folder(spark, "stored")
     observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in figures.items()]
-    observed = table.observe(observation, F.expr("count(*) AS rows"), *aggregates)
+    observed = table.observe(observation, *_aggregates(figures))
     if columnar:
         observed.write.parquet(folder)
         system, location = files.resolve(spark, folder)
@@ -61,3 +66,7 @@ def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored
         kept = observed.checkpoint()
     measured = observation.get
     return Stored(kept, measured.pop("rows"), measured)
+
+
+def _aggregates(figures: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **figures}.items()]

@@ -154,8 +154,8 @@ def test_an_id_given_as_the_class_fails_early(spark, either_plan):
 def test_counts_whose_squares_exceed_64_bits(spark):
     many = 4_000_000_000
     records = [(1, [many, 0, 0]), (2, [0, many, 0]), (3, [0, 0, 0]), (4, [0, 1]), (5, None)]
-    tallies = table(spark, records, "x double, counts array<bigint>").withColumn("g", F.lit(0))
-    bins = fit(from_histograms(tallies, ["g"], "x", "counts")).bins()
+    tallies = table(spark, records, "x double, counts array<bigint>")
+    bins = fit(from_histograms(tallies, [], "x", "counts")).bins()
     assert rows(bins, "hi", "row_count", "term") == [(1, many, many), (4, many + 1, many + 1)]
 
 

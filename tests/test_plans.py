@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classbins import fit_column
 from classbins.fitting.outlines import Outlines
-from classbins.operators.frequencies import count_classes
+from classbins.operators.frequencies import ClassCounts, count_classes
 from classbins.operators.observations import from_columns
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import BROADCAST_BYTES, TASK_ENTRIES
@@ -35,6 +35,14 @@ def test_storing_cuts_lineage_and_counts_each_row_once(spark, columnar):
     assert "Range" not in plan(stored.table)
 
 
+@pytest.mark.parametrize(("groups", "slack"), [(1, 0), (8, 0), (20_000, 100)])
+def test_the_bound_on_group_sizes_holds_and_is_close(spark, groups, slack):
+    hot_third = f"if(id % 3 = 0, 0, id div 3 % {groups}) AS g"
+    observations = spark.range(60_000).selectExpr(hot_third, "double(id) AS value", "0 AS label")
+    largest = observations.where("g = 0").count()
+    assert largest <= ClassCounts.of(observations).group_bound <= largest + slack
+
+
 def test_outputs_go_to_the_folder_that_the_session_names(spark):
     folder = new_folder(spark, "example")
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
