@@ -36,6 +36,7 @@ from classbins.plans.storage import Stored, store
 
 # Cells times classes. With this many counts an outline takes about 50 MB.
 _MAX_OUTLINE_COUNTS = 1_000_000
+_ENTRIES_PER_CELL = 1_000
 
 _WINNER = "struct<cell: int, value: double, in_cell: array<bigint>>"
 
@@ -78,6 +79,14 @@ def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
     return found
 
 
+def _cell_count(groups: Lookup) -> int:
+    """A finer grid leaves fewer values in doubt, but makes every outline larger."""
+    # The groups share one grid. Many groups need no finer one than a few of the largest would.
+    size = min(groups.figures["entries"], 16 * groups.figures["largest"])
+    wanted = max(2 * math.isqrt(size), size // _ENTRIES_PER_CELL)
+    return min(wanted, _MAX_OUTLINE_COUNTS // groups.figures["classes"])
+
+
 class Outlines:
     """The outlines of the large groups. Points that one search adds are kept for the next."""
 
@@ -128,10 +137,7 @@ class Outlines:
         entries, size, most_cuts = counts.table, groups.figures["entries"], groups.figures["cuts"]
         if size < counts.entries or most_cuts:
             entries = groups.join(entries, self._keys)
-        # The groups share one grid. Many groups need no finer one than a few of the largest would.
-        cells = math.isqrt(min(size, 16 * groups.figures["largest"]))
-        cells = min(cells, _MAX_OUTLINE_COUNTS // self._classes)
-        entries = ValueGrid.sample(entries, size, cells).with_cell(entries)
+        entries = ValueGrid.sample(entries, size, _cell_count(groups)).with_cell(entries)
         if most_cuts:
             # Moving up by one at every given cut keeps a cell from straddling two bins.
             shifted = with_count_below(entries, "shift", "cuts", "value", most_cuts)

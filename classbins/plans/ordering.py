@@ -1,12 +1,14 @@
 """Running sums and row numbers that never sort a whole group in one task."""
 
 import math
+from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
+from pyspark.ml.param import Param, Params
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,12 @@ MAX_CELLS = 65_536
 _SAMPLES_PER_CELL = 8
 
 
+class _ArrayBucketizer(Bucketizer):
+    """Takes its splits as an array, which reaches the JVM in one call instead of one per split."""
+
+    splits = Param(Params._dummy(), "splits", Bucketizer.splits.doc)
+
+
 @dataclass(frozen=True)
 class ValueGrid:
     """Divides the number line into ordered cells that hold similar numbers of rows.
@@ -41,8 +49,8 @@ class ValueGrid:
     def with_cell(self, table: DataFrame) -> DataFrame:
         """Add ``cell``, which never falls as ``value`` rises."""
         inner = [edge for edge in self.edges if math.isfinite(edge)] or [0.0]
-        bucketizer = Bucketizer(
-            splits=[-math.inf, *inner, math.inf],
+        bucketizer = _ArrayBucketizer(
+            splits=array("d", [-math.inf, *inner, math.inf]),
             inputCol="value",
             outputCol="cell",
             handleInvalid="keep",
