@@ -27,13 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="classbins-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="classbins-"))
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,20 +52,28 @@ def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored
     A ``columnar`` table is written as Parquet instead, which takes longer to start but is smaller
     and several times faster to scan. Its folder is removed when the application ends.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, "stored")
     observation = Observation()
     observed = table.observe(observation, *_aggregates(figures))
-    if columnar:
-        observed.write.parquet(folder)
-        system, location = files.resolve(spark, folder)
-        system.deleteOnExit(location)
-        kept = spark.read.schema(table.schema).parquet(folder)
-    else:
-        kept = observed.checkpoint()
+    kept = _as_parquet(observed) if columnar else _as_checkpoint(observed)
     measured = observation.get
     return Stored(kept, measured.pop("rows"), measured)
 
 
+def _as_checkpoint(table: DataFrame) -> DataFrame:
+    spark = table.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return table.checkpoint()
+
+
+def _as_parquet(table: DataFrame) -> DataFrame:
+    spark = table.sparkSession
+    folder = new_folder(spark, "stored")
+    table.write.parquet(folder)
+    system, own_folder = files.resolve(spark, folder)
+    system.deleteOnExit(own_folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
 def _aggregates(figures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **figures}.items()]
