@@ -2,8 +2,8 @@
 
 from pyspark import cloudpickle
 
-from classbins.fitting import ceilings, greedy, tasks
+from classbins.fitting import ceilings, drafts, greedy, tasks
 
 # This code travels with each job, so the package need not be installed on the executors.
-for _module in (ceilings, greedy, tasks):
+for _module in (ceilings, drafts, greedy, tasks):
     cloudpickle.register_pickle_by_value(_module)

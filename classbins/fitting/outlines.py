@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType
 
-from classbins.fitting import tasks
 from classbins.fitting.binning import result_schema
+from classbins.fitting.drafts import DOUBT, draft_groups
 from classbins.fitting.greedy import Rules
 from classbins.fitting.start import Start
 from classbins.functions.bins import with_count_below
@@ -90,8 +90,10 @@ def _cell_count(groups: Lookup) -> int:
 class Outlines:
     """The outlines of the large groups. Points that one search adds are kept for the next."""
 
-    def __init__(self, counts: ClassCounts, groups: Lookup):
+    def __init__(self, counts: ClassCounts, groups: Lookup, stepwise: bool):
         self._keys = counts.keys
+        self._task_entries = TASK_ENTRIES.of(counts.table.sparkSession)
+        self._look_ahead = self._task_entries if stepwise else 0
         self._label_type = counts.table.schema["label"].dataType
         self._classes = groups.figures["classes"]
         self._entries = self._entries_in_cells(counts, groups)
@@ -121,13 +123,14 @@ class Outlines:
         while True:
             drafts = self._draft(pending, rules)
             finished.append(drafts.table.where("size(doubts) = 0"))
-            if not drafts.figures["size"]:
+            doubted, figures = drafts.table.where("size(doubts) > 0"), drafts.figures
+            if not figures["doubts"]:
                 break
-            doubted = Lookup(drafts.table.where("size(doubts) > 0"), drafts.figures["size"])
-            if drafts.figures["open_entries"] <= TASK_ENTRIES.of(pending.sparkSession):
-                pending = self._open_cells(doubted).select(pending.columns)
+            if figures["open_entries"] <= self._task_entries:
+                refined = self._open_cells(Lookup(doubted, figures["open_bytes"]))
             else:
-                pending = self._add_winners(doubted, rules).select(pending.columns)
+                refined = self._add_winners(Lookup(doubted, figures["doubt_bytes"]), rules)
+            pending = refined.select(pending.columns)
         results = reduce(DataFrame.unionByName, finished)
         self._outlines = results.select(self._outlines.columns)
         return results
@@ -148,14 +151,20 @@ class Outlines:
         schema = (
             result_schema(outlines, outlines.columns, self._label_type)
             .add("classes", ArrayType(self._label_type))
-            .add("doubts", ArrayType(from_arrow_type(tasks.DOUBT)))
+            .add("doubts", ArrayType(from_arrow_type(DOUBT)))
             .add("doubt_bytes", "long")
             .add("to_open", ArrayType(IntegerType()))
+            .add("open_bytes", "long")
             .add("open_entries", "long")
         )
-        task = partial(tasks.draft_outlines, carried=outlines.columns, rules=rules)
-        drafts = outlines.mapInArrow(task, schema)
-        return store(drafts, size="sum(doubt_bytes)", open_entries="max(open_entries)")
+        task = partial(draft_groups, rules=rules, look_ahead=self._look_ahead)
+        return store(
+            outlines.mapInArrow(task, schema),
+            doubts="sum(size(doubts))",
+            doubt_bytes="sum(doubt_bytes)",
+            open_bytes="sum(open_bytes)",
+            open_entries="max(open_entries)",
+        )
 
     def _open_cells(self, doubted: Lookup) -> DataFrame:
         """The doubted drafts with all entries of the cells ``to_open``."""

@@ -79,8 +79,8 @@ def fit_resumably(
     """Start the fit of one feature, or continue the one saved in ``folder``.
 
     The run ends when the fit does, or once it has added ``stop_after`` cuts. Saved cuts are not
-    searched for again, and a finished fit is returned without reading ``table``. Every save costs
-    at least one pass over the class counts, so a higher ``cuts_per_save`` is faster.
+    searched for again, and a finished fit is returned without reading ``table``. Every save ends
+    a Spark job, so a higher ``cuts_per_save`` is faster.
     """
     if cuts_per_save < 1 or (stop_after is not None and stop_after < 1):
         raise ValueError("cuts_per_save and stop_after must be at least 1")

@@ -62,7 +62,7 @@ class Search:
         if large is None:
             self._small = self._packed(counts.table)
         else:
-            self._outlines = Outlines(counts, large)
+            self._outlines = Outlines(counts, large, stepwise)
             if large.figures["entries"] < counts.entries:
                 self._small = self._packed(large.join(counts.table, counts.keys, "left_anti"))
         if stepwise and self._small is not None:

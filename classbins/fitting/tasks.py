@@ -1,38 +1,21 @@
-"""The ``mapInArrow`` functions of a fit. Every input row holds one group of bounded size."""
+"""The search on Arrow batches in which every row holds one group of bounded size."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from classbins.fitting.ceilings import Doubt, Outline, cell_entries, doubts
 from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts, run_starts, search
 
 Batches = Iterator[pa.RecordBatch]
 
-DOUBT = pa.struct(
-    {
-        "round_no": pa.int64(),
-        "bin_count": pa.int64(),
-        "other_terms": pa.float64(),
-        "score_to_beat": pa.float64(),
-        "cut_to_beat": pa.float64(),
-        "cell": pa.int32(),
-        "left": pa.list_(pa.int64()),
-        "right": pa.list_(pa.int64()),
-    }
-)
-
 # Groups are searched in portions of about this many entries, whose arrays stay in the CPU cache.
 _PORTION_ENTRIES = 32_768
 
-# The cells that are opened along with a doubted one, by their distance from it.
-_NEIGHBOURS = np.arange(-2, 3, dtype=np.int32)
-
 
 def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_classes: int) -> Batches:
-    """Fit groups that are given with all their ``entries``."""
+    """For ``mapInArrow``: fit groups that are given with all their ``entries``."""
     for batch in (portion for whole in batches for portion in _portions(whole)):
         packed = batch["entries"]
         group = np.repeat(np.arange(len(packed)), packed.value_lengths().to_numpy())
@@ -47,60 +30,8 @@ def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_class
         if classes.max() > max_classes:
             raise ValueError(f"More than {max_classes} classes; is the class column an id?")
         distinct = np.bincount(group[run_starts(group, entries.value)])
-        outcome = _search(batch, entries, np.minimum(classes, distinct - 1), rules)
-        yield _with_results(batch.select(carried), entries, label.dictionary, outcome, rules)
-
-
-def draft_outlines(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
-    """Fit large groups on what is known of them: their ``cells``, ``opened`` and ``winners``."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            yield _draft(batch.slice(index, 1).select(carried), rules)
-
-
-def _draft(group: pa.RecordBatch, rules: Rules) -> pa.RecordBatch:
-    """One group with the results of its draft and with what is needed to check them.
-
-    ``to_open`` lists the doubted cells and, since doubts shift a little with every better cut,
-    their neighbours. ``open_entries`` is how many entries the task would hold after opening them.
-    """
-    cells, opened = group["cells"].flatten(), group["opened"].flatten()
-    known, classes = _known_entries(cells, opened, group["winners"].flatten())
-    entries = Entries(np.zeros(len(known), dtype=int), known.value, known.label, known.rows)
-    draft = _search(group, entries, class_counts(entries), rules)
-
-    open_cells = np.unique(opened.field("cell"))
-    listed = _list_doubts(group, known, draft, rules, open_cells)
-    to_open = np.setdiff1d(np.add.outer(listed.field("cell"), _NEIGHBOURS), open_cells)
-    sizes = cells.field("entries").to_numpy()[np.isin(cells.field("cell"), to_open)]
-    shared_bytes = group.drop_columns(["cells", "opened", "winners"]).nbytes + classes.nbytes
-    return _extend(
-        _with_results(group, entries, classes, draft, rules),
-        classes=_one_list(classes),
-        doubts=_one_list(listed),
-        doubt_bytes=pa.array([shared_bytes * len(listed) + listed.nbytes]),
-        to_open=_one_list(to_open),
-        open_entries=pa.array([len(opened) + sizes.sum()]),
-    )
-
-
-def _list_doubts(
-    group: pa.RecordBatch, known: np.recarray, draft: Outcome, rules: Rules, open_cells: np.ndarray
-) -> pa.Array:
-    """One ``DOUBT`` per cell, bin and round that is not yet ``settled``.
-
-    Once there are as many as the outline has points, later rounds wait for the next pass.
-    """
-    cuts, settled = group["cuts"][0].as_py(), group["settled"][0].as_py()
-    outline = Outline.of(known, [*cuts, *draft.rounds["cut_point"]])
-    found = doubts(outline, cuts, draft, rules, open_cells)
-    listed = pa.array([], DOUBT)
-    for round_no, of_round in groupby(found, lambda doubt: doubt.round_no):
-        if len(listed) >= len(outline.values):
-            break
-        if round_no > settled:
-            listed = pa.concat_arrays([listed, *map(_one_per_cell, of_round)])
-    return listed
+        outcome = search_rows(batch, entries, np.minimum(classes, distinct - 1), rules)
+        yield with_results(batch.select(carried), entries, label.dictionary, outcome, rules)
 
 
 def _portions(batch: pa.RecordBatch) -> Batches:
@@ -109,52 +40,24 @@ def _portions(batch: pa.RecordBatch) -> Batches:
         yield batch.slice(start, end - start)
 
 
-def _known_entries(
-    cells: pa.Array, opened: pa.Array, winners: pa.Array
-) -> tuple[np.recarray, pa.Array]:
-    """All that is known of a group, sorted by value, and its classes.
-
-    Opened cells enter value by value. The others enter as their sums, divided at the winners.
-    """
-    cell, value, label, rows = (
-        pa.concat_arrays([cells.field(name), opened.field(name)])
-        for name in ("cell", "value", "label", "row_count")
-    )
-    label = label.dictionary_encode()
-    sums, single = np.split(cell_entries(cell, value, label.indices, rows), [len(cells)])
-
-    outline = Outline.of(sums[np.argsort(sums.value)])
-    if len(winners):
-        cell, value, in_cell = winners.flatten()
-        in_cell = in_cell.flatten().to_numpy().reshape(len(cell), -1)[:, : len(label.dictionary)]
-        outline = outline.with_points(value.to_numpy(), cell.to_numpy(), in_cell)
-    sums = outline.entries()
-    known = np.concatenate([sums[~np.isin(sums.cell, single.cell)], single]).view(np.recarray)
-    return known[np.argsort(known.value)], label.dictionary
-
-
-def _one_per_cell(doubt: Doubt) -> pa.StructArray:
-    *shared, cell, left, right = doubt
-    offsets = np.arange(len(cell) + 1) * left.shape[1]
-    sides = [pa.ListArray.from_arrays(offsets, side.ravel()) for side in (left, right)]
-    columns = [*[pa.repeat(figure, len(cell)) for figure in shared], pa.array(cell), *sides]
-    return pa.StructArray.from_arrays(columns, fields=list(DOUBT))
-
-
-def _search(groups: pa.RecordBatch, entries: Entries, limit: np.ndarray, rules: Rules) -> Outcome:
+def search_rows(
+    groups: pa.RecordBatch, entries: Entries, bin_limit: np.ndarray, rules: Rules
+) -> Outcome:
+    """Search the entries of ``groups``, each from the start that its row gives."""
     return search(
         entries,
         rules,
         minimum=groups["minimum"].to_numpy(),
-        bin_limit=limit,
+        bin_limit=bin_limit,
         cuts=groups["cuts"].to_pylist(),
         score=groups["given_score"].to_numpy(zero_copy_only=False),
     )
 
 
-def _with_results(
+def with_results(
     groups: pa.RecordBatch, entries: Entries, labels: pa.Array, outcome: Outcome, rules: Rules
 ) -> pa.RecordBatch:
+    """Add the columns of :func:`~classbins.fitting.binning.result_schema` to ``groups``."""
     rounds = outcome.rounds if rules.explain else outcome.rounds[outcome.rounds["accepted"]]
     trace = {name: rounds[name].copy() for name in ("cut_point", "score", "accepted")}
 
@@ -167,7 +70,7 @@ def _with_results(
         "label": labels.take(entries.label[first]),
         "row_count": np.add.reduceat(entries.rows[order], starts),
     }
-    return _extend(
+    return with_columns(
         groups,
         start_score=pa.array(outcome.first_score),
         score=pa.array(outcome.last_score),
@@ -181,9 +84,6 @@ def _lists_by_group(fields: Mapping[str, Sequence], group: np.ndarray, groups: i
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
 
-def _one_list(items: Sequence) -> pa.Array:
-    return pa.ListArray.from_arrays([0, len(items)], items)
-
-
-def _extend(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """The batch with more columns at its end."""
     return pa.record_batch([*batch.columns, *columns.values()], [*batch.schema.names, *columns])

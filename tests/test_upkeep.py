@@ -5,13 +5,15 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from classbins import fit_column
 from classbins.fitting.refits import CountStore, MonthlyCuts, with_corrected_label
 from classbins.fitting.resumable import Progress, fit_resumably
 from classbins.operators.observations import from_columns
+from classbins.plans.limits import TASK_ENTRIES
 from classbins.sources import versions
 from classbins.sources.versions import VersionedTable
 from tests import brute_force
-from tests.helpers import labelled, rows, table
+from tests.helpers import labelled, limits, rows, table
 
 FOUR_CLASSES = "0 0 0 0 0 1 1 1 1 1 2 2 2 2 2 3 3 3 3 3"
 
@@ -105,6 +107,19 @@ def test_a_stopped_fit_resumes_from_its_folder(spark, either_plan, tmp_path):
     assert sorted(tmp_path.iterdir()) == saved
 
 
+@pytest.mark.parametrize("task_entries", [100, 29_000], ids=["by winners", "by opening cells"])
+def test_a_large_fit_in_steps_equals_the_unbroken_fit(spark, tmp_path, task_entries):
+    pairs = spark.range(30_000, numPartitions=4).selectExpr(
+        "rand(1) * 5 AS x", "pmod(floor(x + randn(2) / 10), 5) AS y"
+    )
+    [(boundaries, score)] = rows(fit_column(pairs, "x", "y").table, "boundaries", "score")
+    with limits(spark, {TASK_ENTRIES: task_entries}):
+        fit_resumably(pairs, "x", "y", str(tmp_path), stop_after=1)
+        resumed = fit_resumably(pairs, "x", "y", str(tmp_path))
+    assert sorted(cut.point for cut in resumed.cuts) == boundaries[1:-1]
+    assert resumed.score == score
+
+
 def test_progress_is_not_continued_on_other_data(spark, tmp_path):
     pairs, folder = labelled(spark, FOUR_CLASSES), str(tmp_path)
     fit_resumably(pairs, "x", "y", folder, stop_after=1)
