@@ -64,8 +64,10 @@ class Binning:
         return steps.select(*self.keys, F.expr("position + 1 AS round_no"), "step.*")
 
     def bins(self) -> DataFrame:
-        """The intervals with ``row_count``, ``top_count``, ``term``, ``class_count`` and
-        ``top_class``, which is the smallest of the most frequent classes."""
+        """The intervals with ``row_count``, ``top_count``, ``term`` and ``class_count``.
+
+        ``top_class`` is the bin's most frequent class, the smallest on ties.
+        """
         tallies = self.view("boundaries", "inline(tallies)").withColumns(
             {"lo": F.expr("boundaries[bin_id - 1]"), "hi": F.expr("boundaries[bin_id]")}
         )

@@ -42,8 +42,10 @@ def best_split(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
 
 
 def best_split_per_bin(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
-    """Per ``scheme`` and ``bin_id`` with a candidate: the best ``cut_point`` in that bin, and the
-    ``score`` of the whole scheme after it."""
+    """The best next ``cut_point`` of each ``scheme`` and ``bin_id`` that has a candidate.
+
+    ``score`` is that of the whole scheme after this one cut.
+    """
     counts = ClassCounts.of(schemes.locate(table, label).drop("scheme"))
     # Each bin is searched as a group of its own that knows the score of its whole scheme.
     present = score_tallies(tally_bins(counts.table, counts.keys), ["scheme_id"])

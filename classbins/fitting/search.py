@@ -24,6 +24,7 @@ from classbins.fitting.start import FRESH, Start
 from classbins.functions.sql import quoted
 from classbins.operators.frequencies import ClassCounts
 from classbins.plans.limits import MAX_CLASSES
+from classbins.plans.sizing import tasks_for
 from classbins.plans.storage import store
 
 STANDARD_RULES = Rules()
@@ -60,11 +61,12 @@ class Search:
 
         large = large_groups(counts, start.with_keys_renamed(self._names))
         if large is None:
-            self._small = self._packed(counts.table)
+            self._small = self._packed(counts.table, counts.entries)
         else:
             self._outlines = Outlines(counts, large, stepwise)
-            if large.figures["entries"] < counts.entries:
-                self._small = self._packed(large.join(counts.table, counts.keys, "left_anti"))
+            if others := counts.entries - large.figures["entries"]:
+                in_small_groups = large.join(counts.table, counts.keys, "left_anti")
+                self._small = self._packed(in_small_groups, others)
         if stepwise and self._small is not None:
             self._small = store(self._small).table
 
@@ -81,10 +83,13 @@ class Search:
         table = reduce(DataFrame.union, [part.selectExpr(*keys, *results) for part in parts])
         return Binning(table, list(self._names))
 
-    def _packed(self, entries: DataFrame) -> DataFrame:
-        """One row per group. Only for groups that :func:`large_groups` has found to be small."""
-        # Shuffling first spares a partial aggregation that could not make the lists any smaller.
-        by_group = entries.repartition(*self._counts.keys).groupBy(*self._counts.keys)
+    def _packed(self, entries: DataFrame, size: int) -> DataFrame:
+        """One row per group. Only for groups that :func:`large_groups` has found to be small.
+
+        Lists cannot spill while they grow, so the number of tasks follows the number of entries.
+        """
+        keys = self._counts.keys
+        by_group = entries.repartition(tasks_for(entries.sparkSession, size), *keys).groupBy(*keys)
         return by_group.agg(
             F.expr("min(value) AS minimum"),
             F.expr("max(value) AS maximum"),

@@ -56,15 +56,13 @@ def discretize_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return written.select("reading_id", *MEASURES, "grade")
 
 
+_BINNED_MEASURES = ", ".join(
+    f"(SELECT {bin_sql(f'r.{name}::DOUBLE')} FROM fitted WHERE g = '{name}') AS {name}"
+    for name in MEASURES
+)
 DISCRETIZE_ALL_COLUMNS_SQL = f"""
     {MEASURES_BY_GRADE}
-    SELECT reading_id, {
-    ", ".join(
-        f"(SELECT {bin_sql(f'r.{name}::DOUBLE')} FROM fitted WHERE g = '{name}') AS {name}"
-        for name in MEASURES
-    )
-}, grade
-    FROM readings r
+    SELECT reading_id, {_BINNED_MEASURES}, grade FROM readings r
 """
 
 

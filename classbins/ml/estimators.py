@@ -1,6 +1,7 @@
 """Estimators and models for ``pyspark.ml``. They can be saved, loaded and put in a ``Pipeline``."""
 
-from typing import Any
+from collections.abc import Callable
+from typing import Any, Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
@@ -22,7 +23,7 @@ from classbins.functions.bins import bin_numbers
 from classbins.functions.values import named
 
 
-def _param(name: str, doc: str, converter=TypeConverters.toString) -> Param:
+def _param(name: str, doc: str, converter: Callable = TypeConverters.toString) -> Param:
     return Param(Params._dummy(), name, doc, typeConverter=converter)
 
 
@@ -31,7 +32,11 @@ class _Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def __init__(self, **params: Any):
         super().__init__()
-        self._set(**params)
+        self.setParams(**params)
+
+    def setParams(self, **params: Any) -> Self:
+        """Set any of the stage's parameters."""
+        return self._set(**params)
 
 
 class _ColumnParams(_Stage, HasInputCols, HasOutputCols):

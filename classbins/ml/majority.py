@@ -45,8 +45,11 @@ class MajorityClassifier:
         return pairs.agg(F.count("*").alias("row_count"))
 
     def drift(self, table: DataFrame, period: Column) -> DataFrame:
-        """Per ``period`` and ``bin_id``: ``row_count``, its ``share`` of the period's rows, and the
-        ``agreement`` of those rows with the bin's class."""
+        """How the bins fill and keep their class over time.
+
+        One row per ``period`` and ``bin_id``: ``row_count``, its ``share`` of the period's rows,
+        and ``agreement``, the share of it that has the bin's class.
+        """
         agreement = F.expr("count_if(label = predicted) / count(*) AS agreement")
         per_bin = (
             self._checked(table, period.alias("period"))

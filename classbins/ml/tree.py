@@ -32,7 +32,11 @@ def train_binned_tree(
     stages = [
         VectorBinner(inputCol=vector, labelCol="class_idx", outputCol="bins"),
         DecisionTreeClassifier(
-            featuresCol="bins", labelCol="class_idx", maxDepth=max_depth, seed=seed
+            featuresCol="bins",
+            labelCol="class_idx",
+            maxDepth=max_depth,
+            maxBins=len(labels) + 2,
+            seed=seed,
         ),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=list(map(str, labels))),
     ]

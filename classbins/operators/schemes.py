@@ -29,8 +29,11 @@ class Schemes:
 
     @classmethod
     def of(cls, definitions: DataFrame) -> Self:
-        """``definitions`` has a unique name ``scheme``, the column name ``feature`` and ``bounds``,
-        an array of two or more numbers in any order. Other columns are kept."""
+        """Prepare a table with one row per scheme. Columns besides the following are kept.
+
+        ``scheme`` is a unique name, ``feature`` the name of the column that it bins and ``bounds``
+        an array of two or more numbers in any order.
+        """
         prepared = (
             definitions.withColumn("boundaries", F.sort_array("bounds"))
             .drop("bounds")
@@ -61,6 +64,7 @@ class Schemes:
         """One row per row of ``table`` and scheme: the scheme, its ``value`` there and ``keep``."""
         features = sorted(self.lookup.figures["features"])
         if not features:
+            # Without schemes there are no rows, but the result still needs its columns.
             table, features = table.limit(0).withColumn("_none", F.lit(None)), ["_none"]
         position = F.array_position(F.lit(features), self.table["feature"]).cast("int") - 1
         numbered = self.lookup.part(self.table.withColumn("feature_no", position))

@@ -83,7 +83,7 @@ def faulty_vectors(table: DataFrame, vector: str, label: str, length: int) -> Da
 def faulty_lines(
     lines: DataFrame, names: Sequence[str], dialect: Dialect, feature: str, label: str
 ) -> DataFrame:
-    """The ``raw_line`` records that a fit could not use, with one of `LINE_FAULTS` as ``reason``.
+    """The ``raw_line`` records that a fit could not use, each with its fault as ``reason``.
 
     ``names`` are the columns in the header, which is not a record. Lines are split by the parser
     that also reads the files.

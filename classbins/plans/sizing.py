@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from classbins.functions.sql import quoted
 
 _FEWEST_ROWS_PER_TASK = 25_000
-_MOST_ROWS_PER_TASK = 10_000_000
+_MOST_ROWS_PER_TASK = 2_000_000
 _SKETCH_COUNTERS = 1_024
 
 
