@@ -57,7 +57,8 @@ def discretize_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _BINNED_MEASURES = ", ".join(
-    f"(SELECT {bin_sql(f'r.{name}::DOUBLE')} FROM fitted WHERE g = '{name}') AS {name}"
+    f"""(SELECT {bin_sql(f"r.{name}::DOUBLE")}
+         FROM (SELECT coalesce(max(cuts), []) AS cuts FROM fitted WHERE g = '{name}')) AS {name}"""
     for name in MEASURES
 )
 DISCRETIZE_ALL_COLUMNS_SQL = f"""

@@ -28,7 +28,8 @@ RANK_FEATURES_SQL = f"""
     {fit_sql(_ALL_PAIRS)}
     SELECT g[1] AS target, g[2] AS feature, bin_count, score,
            row_number() OVER (PARTITION BY target ORDER BY score DESC, feature)::INT AS rank_no
-    FROM fitted
+    FROM (SELECT g, coalesce(bin_count, 1) AS bin_count, coalesce(score, 0) AS score
+          FROM (SELECT DISTINCT g FROM observations) LEFT JOIN fitted USING (g))
 """
 
 

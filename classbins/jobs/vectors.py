@@ -194,7 +194,9 @@ DISCRETIZE_DENSE_VECTORS_SQL = f"""
     SELECT point_id, label, listed AS bins FROM dense_points LEFT JOIN (
         SELECT point_id,
                string_agg(coalesce(({bin_sql("v")})::TEXT, '?'), ',' ORDER BY dimension) AS listed
-        FROM ({_DENSE_ELEMENTS}) LEFT JOIN fitted ON g = dimension GROUP BY point_id
+        FROM (SELECT point_id, dimension, v, coalesce(cuts, []) AS cuts
+              FROM ({_DENSE_ELEMENTS}) LEFT JOIN fitted ON g = dimension)
+        GROUP BY point_id
     ) USING (point_id)
 """
 
