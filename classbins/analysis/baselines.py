@@ -1,4 +1,4 @@
-"""Compare fitted bins with bins that ignore the classes."""
+"""Compare fitted bins with bins that ignore the classes or were set by hand."""
 
 import math
 from collections.abc import Sequence
@@ -7,12 +7,13 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.fitting.columns import count_column, only_boundaries
+from classbins.fitting.columns import count_column, fit_columns, only_boundaries
 from classbins.fitting.search import fit
 from classbins.functions.bins import bin_by_cuts
 from classbins.functions.scores import SUM_OF_TERMS
 from classbins.operators.bins import bin_terms, tally_bins
 from classbins.operators.frequencies import ClassCounts
+from classbins.operators.schemes import Schemes, scheme_scores
 from classbins.plans.ordering import ValueGrid, running_sum
 
 
@@ -66,3 +67,23 @@ def compare_methods(table: DataFrame, feature: str, label: str) -> DataFrame:
             F.expr("sum(top_count) / sum(row_count) AS purity"),
         )
     )
+
+
+def compare_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
+    """Set each ``scheme`` beside the fit of its ``feature``.
+
+    Gives the scheme's ``bin_count`` and ``score``, the ``fitted_bin_count`` and ``fitted_score``,
+    and their ratio ``share_of_fitted``, which is null if the fit makes no cut.
+    """
+    fitted = fit_columns(table, schemes.features, label).summary()
+    renamed = fitted.withColumnsRenamed({"bin_count": "fitted_bin_count", "score": "fitted_score"})
+    both = scheme_scores(table, label, schemes).join(renamed, "feature", "left")
+    return both.selectExpr(
+        "scheme",
+        "feature",
+        "bin_count",
+        "score",
+        "fitted_bin_count",
+        "fitted_score",
+        "try_divide(score, fitted_score) AS share_of_fitted",
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from classbins.fitting.columns import discretize_by
-from classbins.jobs.duckdb_sql import bin_sql, column_sql, fit_sql
+from classbins.jobs.duckdb_sql import bin_sql, column_sql, fit_sql, term_sql
 from classbins.jobs.tables import read_readings, read_table
 from classbins.operators import boundaries
 
@@ -42,11 +42,14 @@ def assign_bins_per_device(spark: SparkSession, sf_dir: str) -> DataFrame:
     return binned.select("reading_id", "device_id", "bin_id", "status")
 
 
-ASSIGN_BINS_PER_DEVICE_SQL = f"""
+_BOUNDS = """
     WITH bounds AS (
         SELECT device_id, list(cut_point ORDER BY cut_point)[2:-2] AS cuts,
                min(cut_point) AS minimum, max(cut_point) AS maximum
         FROM device_bounds WHERE NOT isnan(cut_point) GROUP BY device_id HAVING count(*) >= 2)
+"""
+ASSIGN_BINS_PER_DEVICE_SQL = f"""
+    {_BOUNDS}
     SELECT reading_id, device_id,
            if(temperature <= maximum, {bin_sql("temperature")}, NULL) AS bin_id,
            CASE WHEN cuts IS NULL THEN 'no_bounds' WHEN temperature IS NULL THEN 'missing'
@@ -56,6 +59,27 @@ ASSIGN_BINS_PER_DEVICE_SQL = f"""
 """
 
 
+def score_device_bounds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each device's typed-in boundaries separate the grades of its own readings."""
+    readings, bounds = read_readings(spark, sf_dir), read_table(spark, sf_dir, "device_bounds")
+    return boundaries.score_by_key(readings, "temperature", "grade", bounds, DEVICE)
+
+
+SCORE_DEVICE_BOUNDS_SQL = f"""
+    {_BOUNDS},
+    tallied AS (
+        SELECT device_id, {bin_sql("temperature")} AS bin_id, grade, count(*) AS n
+        FROM readings JOIN bounds USING (device_id)
+        WHERE grade IS NOT NULL AND temperature <= maximum GROUP BY ALL)
+    SELECT device_id, len(cuts)::INT + 1 AS bin_count, coalesce(sum(rows), 0)::BIGINT AS row_count,
+           coalesce(sum(term), 0) / bin_count AS score
+    FROM bounds LEFT JOIN (
+        SELECT device_id, bin_id, sum(n) AS rows, {term_sql("n")} AS term FROM tallied GROUP BY ALL
+    ) USING (device_id)
+    GROUP BY device_id, cuts
+"""
+
+
 def discretize_per_device(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit temperature by grade for every device, and bin each reading by its device's fit."""
     binned = discretize_by(read_readings(spark, sf_dir), "temperature", "grade", DEVICE)

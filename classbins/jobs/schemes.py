@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from classbins.analysis.baselines import compare_schemes
 from classbins.fitting import schemes as scheme_fitting
 from classbins.jobs.duckdb_sql import bin_sql, fit_sql, term_sql, unpivot_sql
+from classbins.jobs.fits import MEASURES_BY_GRADE
 from classbins.jobs.tables import read_readings, read_table
 from classbins.operators import schemes
 from classbins.operators.schemes import Schemes
@@ -90,6 +92,19 @@ SCHEME_SCORE_SQL = f"""
 """
 
 
+def compare_schemes_with_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How close each scheme comes to the fitted bins of its measure, to see which to replace."""
+    return compare_schemes(read_readings(spark, sf_dir), "grade", read_schemes(spark, sf_dir))
+
+
+COMPARE_SCHEMES_WITH_FIT_SQL = f"""
+    {MEASURES_BY_GRADE}
+    SELECT scheme, feature, by_hand.bin_count, by_hand.score, fitted.bin_count AS fitted_bin_count,
+           fitted.score AS fitted_score, by_hand.score / nullif(fitted.score, 0) AS share_of_fitted
+    FROM ({SCHEME_SCORE_SQL}) by_hand LEFT JOIN fitted ON g = feature
+"""
+
+
 def out_of_range_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many readings fall outside each scheme, and whether applying it strictly would fail."""
     return schemes.out_of_range_audit(read_readings(spark, sf_dir), read_schemes(spark, sf_dir))

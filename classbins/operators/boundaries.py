@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from classbins.functions.bins import CUTS, range_status, with_count_below
-from classbins.functions.values import as_double, feature_value
+from classbins.functions.values import as_double, class_label, feature_value
+from classbins.operators.bins import bin_terms, tally_bins
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import PAGE_BOUNDARIES, TASK_ENTRIES
 from classbins.plans.ordering import number_rows
@@ -17,8 +18,8 @@ def cut_point_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Repeats are kept. Rows with a null or NaN key or cut point are left out.
     """
-    points, longest = _boundaries(bounds, keys)
-    return _numbered(points, keys, longest)
+    points = _usable(bounds, keys)
+    return _numbered(points, keys, _most_per_key(points, keys))
 
 
 def interval_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +48,8 @@ def assign_bins_by_key(
     Boundaries are joined to the rows as sorted pages of bounded length. One join is enough unless
     some key overflows a page. Then a first page lists every n-th boundary and leads to the next.
     """
-    points, longest = _boundaries(bounds, keys)
+    points = _usable(bounds, keys)
+    longest = _most_per_key(points, keys)
     numbered = _numbered(points, keys, longest)
     page_size = max(2, PAGE_BOUNDARIES.of(table.sparkSession))
     strides = [1]
@@ -73,6 +75,34 @@ def assign_bins_by_key(
     )
 
 
+def score_by_key(
+    table: DataFrame, feature: str, label: str, bounds: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """How well the ``cut_point`` values of each key separate the classes of that key's rows.
+
+    One row per key with at least one bin: ``bin_count``, the ``row_count`` in its bins and the
+    ``score``, for which an empty bin counts as 0.
+    """
+    pair = feature_value(table, feature).alias("value"), class_label(table, label).alias("label")
+    rows = table.select(*keys, *pair)
+    binned = assign_bins_by_key(rows.dropna(), "value", bounds, keys)
+    bins = bin_terms(tally_bins(binned, [*keys, "bin_id"]), [*keys, "bin_id"])
+    points = _usable(bounds, keys).select(*keys, F.lit(True).alias("is_boundary"))
+    # Rows without a bin are dropped only here: a filter on bin_id would repeat the whole search.
+    in_bins = "FILTER (WHERE bin_id IS NOT NULL)"
+    return (
+        bins.unionByName(points, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("int(count(is_boundary) - 1) AS bin_count"),
+            F.expr(f"coalesce(sum(row_count) {in_bins}, 0) AS row_count"),
+            F.expr(f"coalesce(sum(term) {in_bins}, 0) AS score"),
+        )
+        .where("bin_count > 0")
+        .withColumn("score", F.expr("score / bin_count"))
+    )
+
+
 def join_fitted_bins(
     table: DataFrame, feature: str, fitted: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -91,10 +121,12 @@ def join_fitted_bins(
     return located.withColumn("bin_id", bin_id).drop("_cuts", "_below")
 
 
-def _boundaries(bounds: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The usable boundaries, and how many the key with the most has."""
-    points = bounds.select(*keys, "cut_point").dropna()
-    return points, points.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+def _usable(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return bounds.select(*keys, "cut_point").dropna()
+
+
+def _most_per_key(points: DataFrame, keys: Sequence[str]) -> int:
+    return points.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
 
 def _numbered(points: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:

@@ -56,13 +56,18 @@ class Schemes:
         """
         return self.lookup.table
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the schemes bin."""
+        return sorted(self.lookup.figures["features"])
+
     def bins(self) -> DataFrame:
         """One row per ``scheme`` and bin, empty or not: ``bin_id``, ``lo`` and ``hi``."""
         return self.table.selectExpr("scheme_id", "scheme", f"inline({INTERVALS})")
 
     def values(self, table: DataFrame, **keep: Column) -> DataFrame:
         """One row per row of ``table`` and scheme: the scheme, its ``value`` there and ``keep``."""
-        features = sorted(self.lookup.figures["features"])
+        features = self.features
         if not features:
             # Without schemes there are no rows, but the result still needs its columns.
             table, features = table.limit(0).withColumn("_none", F.lit(None)), ["_none"]

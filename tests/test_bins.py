@@ -7,7 +7,12 @@ from pyspark.errors import PySparkException
 
 from classbins import assign_bins
 from classbins.functions.bins import with_count_below
-from classbins.operators.boundaries import assign_bins_by_key, cut_point_table, interval_table
+from classbins.operators.boundaries import (
+    assign_bins_by_key,
+    cut_point_table,
+    interval_table,
+    score_by_key,
+)
 from tests.helpers import INF, NAN, plan, rows, table
 
 
@@ -107,6 +112,15 @@ def test_rows_are_binned_by_the_boundaries_of_their_key(spark, either_plan, type
     ]
 
 
+def test_each_keys_boundaries_are_scored_on_its_own_rows(spark, either_plan):
+    points = [(1, 0), (1, 2), (1, 2), (1, 9), (1, None), (2, 0), (2, 1), (3, 5)]
+    records = [(1, -5, 0), (1, 2, 0), (1, 3, 0), (1, 9, 1), (1, 10, 1), (1, NAN, 1), (1, 1, None)]
+    readings = table(spark, [*records, (3, 5, 0), (4, 5, 0)], "key int, x double, y int")
+    typed = table(spark, points, "key int, cut_point double")
+    scores = score_by_key(readings, "x", "y", typed, ["key"])
+    assert rows(scores) == [(1, 3, 4, (2 + 0 + 1 / 2) / 3), (2, 1, 0, 0)]
+
+
 def test_no_boundaries_at_all(spark, bounds):
     one_row = table(spark, [(1, 1.0)], "key int, x double")
     found = assign_bins_by_key(one_row, "x", bounds.limit(0), ["key"])

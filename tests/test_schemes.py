@@ -2,6 +2,7 @@
 
 import pytest
 
+from classbins.analysis.baselines import compare_schemes
 from classbins.fitting.schemes import best_split, best_split_per_bin, extend_schemes
 from classbins.operators.schemes import (
     Schemes,
@@ -49,6 +50,15 @@ def test_scheme_scores(readings, definitions):
     ]
 
 
+def test_schemes_beside_the_fit_of_their_feature(readings, definitions):
+    found = compare_schemes(readings, "y", Schemes.of(definitions))
+    assert rows(found, "scheme", "fitted_bin_count", "fitted_score", "share_of_fitted") == [
+        ("away", 3, 4, 0),
+        ("narrow", 3, 4, 1.5 / 4),
+        ("wide", 3, 4, 3 / 4),
+    ]
+
+
 def test_the_cross_table_has_every_class_of_the_table(readings, definitions):
     found = bin_class_counts(readings, "y", Schemes.of(definitions))
     assert rows(found.where("scheme = 'narrow' AND bin_id = 2"), "label", "row_count") == [
