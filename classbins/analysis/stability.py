@@ -11,6 +11,7 @@ from classbins.fitting.search import fit
 from classbins.functions.bins import CUTS, bin_by_cuts, with_count_below
 from classbins.functions.sql import nested_doubles
 from classbins.operators.frequencies import ClassCounts
+from classbins.plans.fences import computed_once
 from classbins.plans.sizing import tasks_for
 
 # Poisson draws with a mean up to this are exact; above it, they use the normal approximation.
@@ -40,9 +41,7 @@ def resample(counts: ClassCounts, resamples: int, seed: int) -> ClassCounts:
     normal = "sqrt(-2 * ln(chance)) * cos(2 * pi() * angle)"
     approximate = f"bigint(rint(row_count + sqrt(row_count) * {normal}))"
     drawn = F.expr(f"if(row_count <= {_EXACT_MEAN}, exact, {approximate})")
-    # A filter would be pushed through the search and repeat it; a generator is not.
-    if_any = F.expr("explode(if(drawn > 0, array(drawn), array()))")
-    entries = draws.withColumn("drawn", drawn).withColumn("row_count", if_any)
+    entries = computed_once(draws, "row_count", drawn).where("row_count > 0")
     return ClassCounts.of_entries(entries.select(copies.columns))
 
 

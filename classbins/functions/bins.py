@@ -117,7 +117,8 @@ def with_count_below(
 
     ``array`` and ``value`` are SQL, and ``longest`` bounds the array's length. A null array or
     value gives 0. The binary search is unrolled into one projection per step, which Spark compiles;
-    a lambda would be interpreted, and the array copied for every row.
+    a lambda would be interpreted, and the array copied for every row. Before filtering on the
+    result, pass it through :func:`~classbins.plans.fences.computed_once`.
     """
     steps = _steps(longest)
     if len(steps) > _MAX_UNROLLED_STEPS:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classbins.functions.bins import CUTS, range_status, with_count_below
 from classbins.functions.values import as_double, class_label, feature_value
 from classbins.operators.bins import bin_terms, tally_bins
+from classbins.plans.fences import computed_once
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import PAGE_BOUNDARIES, TASK_ENTRIES
 from classbins.plans.ordering import number_rows
@@ -52,6 +53,7 @@ def assign_bins_by_key(
     longest = _most_per_key(points, keys)
     numbered = _numbered(points, keys, longest)
     page_size = max(2, PAGE_BOUNDARIES.of(table.sparkSession))
+    page_length = min(longest, page_size + 1)
     strides = [1]
     while strides[0] * page_size < longest:
         strides.insert(0, strides[0] * page_size)
@@ -61,9 +63,9 @@ def assign_bins_by_key(
     for stride in strides:
         pages = Lookup.of(_pages(numbered, keys, stride, page_size))
         located = pages.join(located.drop("_points"), [*keys, "_page"], "left")
-        located = with_count_below(
-            located, "_below", "_points", as_double(feature), min(longest, page_size + 1)
-        ).withColumn("_page", F.expr(f"_page * {page_size} + greatest(_below - 1, 0)"))
+        located = with_count_below(located, "_below", "_points", as_double(feature), page_length)
+        next_page = F.expr(f"_page * {page_size} + greatest(_below - 1, 0)")
+        located = computed_once(located, "_page", next_page)
 
     first, last = F.expr("_points[0]"), F.expr("element_at(_points, -1)")
     has_bounds = F.expr("array_size(_points) >= 2 OR _page > 0")
@@ -85,18 +87,16 @@ def score_by_key(
     """
     pair = feature_value(table, feature).alias("value"), class_label(table, label).alias("label")
     rows = table.select(*keys, *pair)
-    binned = assign_bins_by_key(rows.dropna(), "value", bounds, keys)
+    binned = assign_bins_by_key(rows.dropna(), "value", bounds, keys).where("bin_id IS NOT NULL")
     bins = bin_terms(tally_bins(binned, [*keys, "bin_id"]), [*keys, "bin_id"])
     points = _usable(bounds, keys).select(*keys, F.lit(True).alias("is_boundary"))
-    # Rows without a bin are dropped only here: a filter on bin_id would repeat the whole search.
-    in_bins = "FILTER (WHERE bin_id IS NOT NULL)"
     return (
         bins.unionByName(points, allowMissingColumns=True)
         .groupBy(*keys)
         .agg(
             F.expr("int(count(is_boundary) - 1) AS bin_count"),
-            F.expr(f"coalesce(sum(row_count) {in_bins}, 0) AS row_count"),
-            F.expr(f"coalesce(sum(term) {in_bins}, 0) AS score"),
+            F.expr("coalesce(sum(row_count), 0) AS row_count"),
+            F.expr("coalesce(sum(term), 0) AS score"),
         )
         .where("bin_count > 0")
         .withColumn("score", F.expr("score / bin_count"))
@@ -118,7 +118,7 @@ def join_fitted_bins(
     )
     has_bin = f"_cuts IS NOT NULL AND {value} IS NOT NULL AND NOT isnan({value})"
     bin_id = F.expr(f"if({has_bin}, _below + 1, NULL)")
-    return located.withColumn("bin_id", bin_id).drop("_cuts", "_below")
+    return computed_once(located, "bin_id", bin_id).drop("_cuts", "_below")
 
 
 def _usable(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:

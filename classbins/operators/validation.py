@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classbins.functions.sql import nested_doubles, quoted
 from classbins.functions.values import Classes, as_double, class_label
 from classbins.operators.observations import all_features, unpivot_features, with_feature_names
+from classbins.plans.fences import computed_once
 from classbins.sources.delimited import Dialect
 
 # The reasons for which a line is set aside, in the order in which they are tested.
@@ -101,8 +102,7 @@ def faulty_lines(
         grade.isNull() | ~grade.rlike(_DECIMAL_NUMBER),
     )
     reason = F.coalesce(*map(F.when, tests, LINE_FAULTS))
-    # Exploding a one-element array keeps the filter from parsing the line again for every test.
-    parsed = records.withColumn("_record", F.explode(F.array(record)))
+    parsed = computed_once(records, "_record", record)
     return parsed.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_record")
 
 

@@ -121,6 +121,13 @@ def test_each_keys_boundaries_are_scored_on_its_own_rows(spark, either_plan):
     assert rows(scores) == [(1, 3, 4, (2 + 0 + 1 / 2) / 3), (2, 1, 0, 0)]
 
 
+def test_a_filter_on_the_bin_does_not_repeat_the_search(spark, bounds):
+    numbers = spark.range(20).selectExpr("int(id) AS key", "id / 2 AS x")
+    found = assign_bins_by_key(numbers, "x", bounds, ["key"])
+    step = "_points#"
+    assert plan(found.where("bin_id = 3")).count(step) < 2 * plan(found).count(step)
+
+
 def test_no_boundaries_at_all(spark, bounds):
     one_row = table(spark, [(1, 1.0)], "key int, x double")
     found = assign_bins_by_key(one_row, "x", bounds.limit(0), ["key"])
