@@ -15,6 +15,7 @@ separates its classes has a sharp best cut and few cells in doubt. For pure nois
 """
 
 import math
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -123,13 +124,13 @@ class Outlines:
         while True:
             drafts = self._draft(pending, rules)
             finished.append(drafts.table.where("size(doubts) = 0"))
-            doubted, figures = drafts.table.where("size(doubts) > 0"), drafts.figures
-            if not figures["doubts"]:
+            if not drafts.figures["doubts"]:
                 break
-            if figures["open_entries"] <= self._task_entries:
-                refined = self._open_cells(Lookup(doubted, figures["open_bytes"]))
+            doubted = replace(drafts, table=drafts.table.where("size(doubts) > 0"))
+            if doubted.figures["open_entries"] <= self._task_entries:
+                refined = self._open_cells(doubted)
             else:
-                refined = self._add_winners(Lookup(doubted, figures["doubt_bytes"]), rules)
+                refined = self._add_winners(doubted, rules)
             pending = refined.select(pending.columns)
         results = reduce(DataFrame.unionByName, finished)
         self._outlines = results.select(self._outlines.columns)
@@ -148,6 +149,7 @@ class Outlines:
         return entries.select(*counts.table.columns, "cell")
 
     def _draft(self, outlines: DataFrame, rules: Rules) -> Stored:
+        """Draft every group, and measure the tables that checking the drafts would need."""
         schema = (
             result_schema(outlines, outlines.columns, self._label_type)
             .add("classes", ArrayType(self._label_type))
@@ -166,18 +168,23 @@ class Outlines:
             open_entries="max(open_entries)",
         )
 
-    def _open_cells(self, doubted: Lookup) -> DataFrame:
+    def _entries_of(self, doubted: Stored, cells: str) -> DataFrame:
+        """The entries, with their group's ``classes``, in some of the cells ``to_open``."""
+        listed = doubted.table.selectExpr(*self._keys, "classes", f"explode({cells}) AS cell")
+        lookup = Lookup(listed, doubted.figures["open_bytes"])
+        return self._entries.join(lookup.hinted(), [*self._keys, "cell"])
+
+    def _open_cells(self, doubted: Stored) -> DataFrame:
         """The doubted drafts with all entries of the cells ``to_open``."""
-        cells = doubted.part(doubted.table.select(*self._keys, F.expr("explode(to_open) AS cell")))
         fetched = (
-            self._entries.join(cells.hinted(), [*self._keys, "cell"])
+            self._entries_of(doubted, "to_open")
             .groupBy(*self._keys)
             .agg(F.expr("collect_list(struct(cell, value, label, row_count)) AS fetched"))
         )
         joined = doubted.table.join(fetched.hint("merge"), self._keys)
         return joined.withColumn("opened", F.concat("opened", "fetched"))
 
-    def _add_winners(self, doubted: Lookup, rules: Rules) -> DataFrame:
+    def _add_winners(self, doubted: Stored, rules: Rules) -> DataFrame:
         """The doubted drafts with their new winners. The first overturned round is ``settled``."""
         candidates = self._candidates(doubted)
         if not rules.min_is_candidate:
@@ -197,12 +204,9 @@ class Outlines:
             }
         )
 
-    def _candidates(self, doubted: Lookup) -> DataFrame:
+    def _candidates(self, doubted: Stored) -> DataFrame:
         """One row per doubt and value of its cell that splits the doubt's bin."""
         cell = [*self._keys, "cell"]
-        cells = doubted.table.select(
-            *self._keys, "classes", F.expr("explode(array_distinct(doubts.cell)) AS cell")
-        )
         doubts = doubted.table.select(*self._keys, "minimum", F.inline("doubts")).withColumns(
             {
                 f"{side}_rows": F.expr(f"aggregate({side}, 0L, (a, b) -> a + b)")
@@ -212,7 +216,7 @@ class Outlines:
         sums = class_sums(self._classes)
         in_cell = ", ".join(running_sum(rows, cell, "value") for rows in sums)
         return (
-            self._entries.join(doubted.part(cells).hinted(), cell)
+            self._entries_of(doubted, "array_distinct(doubts.cell)")
             .withColumn("class_idx", F.expr("array_position(classes, label) - 1"))
             .repartition(*cell)
             .groupBy(*cell, "value")
@@ -220,6 +224,6 @@ class Outlines:
                 F.expr(f"array({in_cell}) AS in_cell"),
                 F.expr(f"{running_sum('sum(row_count)', cell, 'value')} AS rows_in_cell"),
             )
-            .join(doubted.part(doubts).hinted(), cell)
+            .join(Lookup(doubts, doubted.figures["doubt_bytes"]).hinted(), cell)
             .where("left_rows + rows_in_cell > 0 AND right_rows - rows_in_cell > 0")
         )

@@ -1,5 +1,7 @@
 """The plan shapes that keep skewed and large inputs bounded."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from classbins.plans.joins import Lookup
 from classbins.plans.limits import BROADCAST_BYTES, TASK_ENTRIES
 from classbins.plans.ordering import ValueGrid, number_rows, running_totals
 from classbins.plans.storage import new_folder, store
+from classbins.sources.parquet import read_spread
 from tests.helpers import limits, plan, rows, table
 
 
@@ -49,6 +52,12 @@ def test_outputs_go_to_the_folder_that_the_session_names(spark):
     assert folder.startswith(f"{named.rstrip('/')}/example-")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "example")
+
+
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark):
     with limits(spark, {BROADCAST_BYTES: 10_000}):
         for length, broadcast in [(10, True), (5_000, False)]:
@@ -107,6 +116,17 @@ def test_counting_reads_only_its_columns_in_one_scan_and_one_shuffle(spark, data
     assert physical.count("FileScan") == physical.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("files", "shuffled"), [(1, True), (64, False)])
+def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path, files, shuffled):
+    if spark.sparkContext.defaultParallelism < 4:
+        pytest.skip("with so few cores, one task is enough")
+    folder = str(tmp_path / "noise")
+    spark.range(300_000, numPartitions=files).select(F.rand(0).alias("x")).write.parquet(folder)
+    found = read_spread(spark, folder)
+    assert ("Exchange" in plan(found)) == shuffled
+    assert found.count() == 300_000
+
+
 def test_a_large_fit_takes_fewer_passes_than_cuts_and_shows_a_task_little(spark, monkeypatch):
     held = []
     draft = Outlines._draft

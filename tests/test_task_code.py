@@ -1,11 +1,17 @@
 """Properties of the code that runs inside tasks, on inputs that Hypothesis chooses."""
 
+import subprocess
+import sys
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from classbins.fitting.ceilings import Outline, cell_entries, doubts
+from classbins.fitting.drafts import draft_groups
 from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts, search
+from classbins.fitting.tasks import fit_groups
 from tests import brute_force
 
 GROUPS = st.dictionaries(
@@ -60,3 +66,9 @@ def test_the_first_wrong_cut_of_a_draft_is_always_doubted(group, cell_width):
         if drafted.get(round_no) != cut:
             assert (round_no, cut // cell_width) in doubted
             break
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    shipped = cloudpickle.dumps((fit_groups, draft_groups, Rules()))
+    load = "import pickle, sys; sys.modules['classbins'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=shipped, check=True)
