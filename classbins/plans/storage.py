@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,6 +14,10 @@ from pyspark.sql import functions as F
 from classbins.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each open `scratch` block, outermost first, the folders that `store` has written in it.
+_WRITTEN: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
 
 
 @dataclass(frozen=True)
@@ -50,15 +56,45 @@ def store(table: DataFrame, *, columnar: bool = False, **figures: str) -> Stored
     """Checkpoint ``table``. The same pass counts its rows and computes the given SQL aggregates.
 
     A ``columnar`` table is written as Parquet instead, which takes longer to start but is smaller
-    and several times faster to scan. Its folder is removed when the application ends.
+    and several times faster to scan. Its folder is removed when the application ends. Inside a
+    :func:`scratch` block all tables are columnar.
     """
     observation = Observation()
     observed = table.observe(observation, *_aggregates(figures))
-    kept = _as_parquet(observed) if columnar else _as_checkpoint(observed)
+    kept = _as_parquet(observed) if columnar or _WRITTEN.get() else _as_checkpoint(observed)
     measured = observation.get
     return Stored(kept, measured.pop("rows"), measured)
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables stored in it are removed, but for those that `outlast` it."""
+    written: list[str] = []
+    try:
+        with _blocks((*_WRITTEN.get(), written)):
+            yield
+    finally:
+        for folder in written:
+            system, own_folder = files.resolve(spark, folder)
+            system.cancelDeleteOnExit(own_folder)
+            system.delete(own_folder, True)
+
+
+def outlast(table: DataFrame) -> DataFrame:
+    """Store the result of a :func:`scratch` block so that it can be read after the block."""
+    with _blocks(_WRITTEN.get()[:-1]):
+        return _as_parquet(table)
+
+
+@contextmanager
+def _blocks(blocks: tuple[list[str], ...]) -> Iterator[None]:
+    before = _WRITTEN.set(blocks)
+    try:
+        yield
+    finally:
+        _WRITTEN.reset(before)
+
+
 def _as_checkpoint(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     if not spark.sparkContext.getCheckpointDir():
@@ -69,11 +105,25 @@ def _as_checkpoint(table: DataFrame) -> DataFrame:
 def _as_parquet(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     folder = new_folder(spark, "stored")
-    table.write.parquet(folder)
+    if blocks := _WRITTEN.get():
+        blocks[-1].append(folder)
+    with _releasing_shuffles(spark):
+        table.write.parquet(folder)
     system, own_folder = files.resolve(spark, folder)
     system.deleteOnExit(own_folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _aggregates(figures: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in {"rows": "count(*)", **figures}.items()]
