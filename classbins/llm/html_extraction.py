@@ -2,7 +2,8 @@
 
 A node's density is its characters per tag, lowered by its share of links; its *density sum* adds up
 the densities of its children. The subtree with the largest sum is the core of the article. The
-lowest density on the path from there to the body is the threshold for other parts to join it.
+lowest density on the path from there to the body is the threshold for other parts to join it,
+and for boxes with links to stay in it.
 Emphasis and other inline markup do not count as tags, since they say nothing about the layout.
 """
 
@@ -32,6 +33,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROSE_TAGS = HEADINGS | {"", "p", "pre", "blockquote"}
 _PARTS_OF_PROSE = _PROSE_TAGS | {"dd", "dl", "li", "ol", "ul"}
 _LINK_LIST_SHARE = 0.7
+_TEASER_SHARE = 0.4
+# A title with less text than this around it is taken for the name of the site.
+_STORY_CHARS = 200
 
 
 def extract_main_text(
@@ -61,9 +65,11 @@ def main_text(html: str) -> str:
     core = max(_candidates(nodes), key=sums.get)
     threshold = min(density[node] for node in core.path())
 
+    def is_clutter(node: Node) -> bool:
+        return node in frame or _is_link_box(node, sparse=density[node] < threshold)
+
     parts = _article_parts(core, threshold, density)
-    blocks = (node for part in parts for node in part.walk(lambda n: n in frame or _is_link_list(n)))
-    return "\n".join(block.text for block in blocks if block.text)
+    return "\n".join(node.text for part in parts for node in part.walk(is_clutter) if node.text)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -114,21 +120,31 @@ def _with_ancestors(nodes: Collection[Node]) -> set[Node]:
 
 def _declared_content(nodes: Collection[Node]) -> set[Node]:
     """Of nodes in page order, those in an ``article`` or ``main`` element."""
+    return _subtrees(nodes, {node for node in nodes if {node.tag, node.role} & {"article", "main"}})
+
+
+def _subtrees(nodes: Collection[Node], tops: Collection[Node | None]) -> set[Node]:
     inside: set[Node] = set()
     for node in nodes:
-        if node.parent in inside or {node.tag, node.role} & {"article", "main"}:
+        if node.parent in inside or node in tops:
             inside.add(node)
     return inside
 
 
 def _candidates(nodes: list[Node]) -> list[Node]:
-    """Where the core may be: in the declared content if that has any text, otherwise anywhere."""
-    declared = _declared_content(nodes)
-    if any(node.text and node.chars > node.link_chars for node in declared):
-        return [node for node in nodes if node in declared]
+    """Where the core may be: in the declared content, else around a title, else anywhere."""
+    stories = {_story_around(node) for node in nodes if node.tag == "h1"}
+    for region in (_declared_content(nodes), _subtrees(nodes, stories)):
+        if any(node.text and node.chars > node.link_chars for node in region):
+            return [node for node in nodes if node in region]
     return nodes
 
 
+def _story_around(title: Node) -> Node | None:
+    enough = title.chars + _STORY_CHARS
+    return next((node for node in title.path() if node.chars - node.link_chars >= enough), None)
+
+
 def _article_parts(core: Node, threshold: float, density: Mapping[Node, float]) -> list[Node]:
     """The subtrees that make up the article, in page order."""
     for node in core.path():
@@ -158,6 +174,10 @@ def _alike(node: Node, core: Node) -> bool:
     return node is not core and node.tag == core.tag and named_alike
 
 
-def _is_link_list(node: Node) -> bool:
-    mostly_links = node.link_chars > _LINK_LIST_SHARE * node.chars
-    return node.tag not in _PROSE_TAGS and node.links > 1 and mostly_links
+def _is_link_box(node: Node, sparse: bool) -> bool:
+    """Whether an element in the article is a list of links, or a ``sparse`` box around a link."""
+    if node.tag in _PROSE_TAGS:
+        return False
+    if node.tag == "div" and sparse:
+        return node.link_chars > _TEASER_SHARE * node.chars
+    return node.links > 1 and node.link_chars > _LINK_LIST_SHARE * node.chars
