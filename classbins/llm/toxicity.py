@@ -69,9 +69,9 @@ class ToxicityClassifier:
     def score(
         self, docs: DataFrame, *, text_col: str = "text", output_col: str = "score"
     ) -> DataFrame:
-        """Add, or replace, the probability of being toxic, which depends on the whole text alone.
+        """Add, or replace, the toxicity from 0 to 1, which depends on the whole text alone.
 
-        A null or empty text has no n-grams and gets the probability of the intercept.
+        A null or empty text has no n-grams and is scored by the intercept alone.
         """
         scored = per_text(text_of(text_col), self._probabilities, "score double")
         return with_derived(docs, scored, lambda found: {output_col: found["score"]})
@@ -92,27 +92,33 @@ def train_toxicity_classifier(
     min_evidence: float = 15.0,
     lasso: float = 0.1,
     ridge: float = 2.0,
+    miss_cost: float = 4.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityClassifier:
     """Learn which documents have label 1, from at most ``max_training_rows`` labelled ones.
 
     The model uses the ``max_features`` n-grams whose counts differ most between the classes by the
-    G statistic, which must reach ``min_evidence``. Null labels are ignored. Unless both classes
-    occur all texts score alike, and without any label the score is 0.5.
+    G statistic, which must reach ``min_evidence``. Its odds are multiplied by ``miss_cost``: how
+    much worse it is to keep a toxic text than to lose a clean one.
+
+    Null labels are ignored. If no n-gram tells the classes apart, all texts get the smoothed share
+    of toxic labels, which is 0.5 without any label.
     """
     with scratch(docs.sparkSession):
         sample = labelled_sample(docs, labels, label_col, max_training_rows, id_col, text_col)
         sample = sample.selectExpr("id", "text", "int(label) = 1 AS toxic")
         features = _telling_features(_count_texts(sample), max_features, min_evidence)
         matrix, toxic = _training_matrix(sample, features)
-    return ToxicityClassifier(features, *fit_logistic(matrix, toxic, lasso, ridge))
+    intercept, weights = fit_logistic(matrix, toxic, lasso, ridge)
+    return ToxicityClassifier(features, intercept + np.log(miss_cost) * weights.any(), weights)
 
 
 def _character_grams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the n-grams' texts and buckets. A-Z count as a-z, punctuation as space."""
     padding = b"\0" * _LENGTHS_AT_WORD_START.stop
-    padded = [b" %b %b" % (text.lower().translate(_PUNCTUATION_AS_SPACE), padding) for text in texts]
+    plain = (text.lower().translate(_PUNCTUATION_AS_SPACE) for text in texts)
+    padded = [b" %b %b" % (text, padding) for text in plain]
     data = np.frombuffer(b"".join([*padded, padding]), np.uint8)
     owners = np.repeat(np.arange(len(texts)), list(map(len, padded)))
     eight_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
@@ -142,7 +148,8 @@ def _count_texts(sample: DataFrame) -> DataFrame:
             classes = batch["toxic"].cast(pa.int64()).to_numpy()
             for rows, chunk in text_chunks(batch["text"]):
                 for owners, buckets in _character_grams(chunk):
-                    texts, present = np.divmod(sorted_distinct(owners * _BUCKETS + buckets), _BUCKETS)
+                    once_per_text = sorted_distinct(owners * _BUCKETS + buckets)
+                    texts, present = once_per_text >> _HASH_BITS, once_per_text & _BUCKETS - 1
                     slots = classes[rows][texts] * _BUCKETS + present
                     np.add.at(counts.reshape(-1), slots, np.int32(1))
         used = np.flatnonzero(counts[0] | counts[1])
