@@ -14,9 +14,9 @@ import sys
 
 from pyspark import cloudpickle
 
-from classbins.functions import sql
+from classbins.functions import sql, values
 from classbins.plans import fences
 
 # Task code travels with each job, so the package need not be installed on the executors.
-for _module in (sys.modules[__name__], fences, sql):
+for _module in (sys.modules[__name__], fences, sql, values):
     cloudpickle.register_pickle_by_value(_module)

@@ -12,12 +12,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbins.functions.values import named
 from classbins.llm.frames import (
     document_key,
     indices,
     keyed_texts,
     let,
-    named,
     text_of,
     with_findings,
     without_findings,
@@ -50,7 +50,8 @@ def find_contamination(
     get the same result, rows without an id are searched too, and other columns are not read.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    counted = texts.select("doc", F.regexp_count("text", F.lit(_WORD)).cast("long").alias("n_words"))
+    n_words = F.regexp_count("text", F.lit(_WORD)).cast("long")
+    counted = texts.select("doc", n_words.alias("n_words"))
     report = with_findings(
         counted,
         F.col("doc"),
@@ -181,9 +182,8 @@ def _summarize(matches: DataFrame) -> DataFrame:
     def coverage(hit: Column) -> Column:
         starts = F.filter(hit, lambda at, number: ~F.get(hit, number - 1).eqNullSafe(at - 1))
         lasts = F.filter(hit, lambda at, number: ~F.get(hit, number + 1).eqNullSafe(at + 1))
-        spans = F.zip_with(
-            starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("stop"))
-        )
+        stops = F.transform(lasts, lambda last: last + 1)
+        spans = F.arrays_zip(starts, stops).cast("array<struct<start int, stop int>>")
         return F.struct(F.size(hit).alias("n_hit"), spans.alias("hit_spans"))
 
     covered = F.transform("ranges", lambda one: F.sequence(one["start"], one["stop"] - 1))

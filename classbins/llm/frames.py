@@ -1,4 +1,4 @@
-"""DataFrame and column idioms that the corpus operators share. Nothing here runs Python in tasks."""
+"""DataFrame and column idioms that the corpus operators share."""
 
 import uuid
 from collections.abc import Callable, Mapping
@@ -6,17 +6,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.functions.sql import quoted
+from classbins.functions.values import named
 from classbins.plans.fences import computed_once
 
 Columns = Callable[[Column], Mapping[str, Column]]
 
 
-def named(name: str) -> Column:
-    """The column with exactly this name."""
-    return F.col(quoted(name))
-
-
 def text_of(name: str) -> Column:
     """A text column with null as the empty text."""
     return F.coalesce(named(name).cast("string"), F.lit(""))

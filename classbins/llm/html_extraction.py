@@ -161,7 +161,8 @@ def _article_parts(core: Node, threshold: float, density: Mapping[Node, float])
 
     def joins(number: int, node: Node) -> bool:
         if node.tag in HEADINGS:
-            return not has_title and number < at or _alike(siblings[(number + 1) % len(siblings)], core)
+            following = siblings[(number + 1) % len(siblings)]
+            return not has_title and number < at or _alike(following, core)
         continues = _alike(node, core) or not has_title and node.tag in _PROSE_TAGS
         return node is core or continues and density[node] >= threshold
 

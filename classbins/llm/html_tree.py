@@ -61,7 +61,7 @@ class Node:
 
 
 def parse_page(html: str) -> Node:
-    """The body of a page. Unclosed elements end with their parent, and stray end tags are ignored."""
+    """The body of a page. Unclosed elements end with their parent; stray end tags are ignored."""
     builder = _TreeBuilder()
     # Browsers take a marked section for a comment; the standard parser may raise an error on it.
     builder.feed(html.replace("<![", "<!_["))
@@ -93,7 +93,8 @@ class _TreeBuilder(HTMLParser):
             return
         self._end_implied(tag)
         values = {name: value or "" for name, value in attrs}
-        hides = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        styled_away = _HIDING_STYLE.search(values.get("style", ""))
+        hides = tag in _UNSEEN or "hidden" in values or styled_away
         if hides and self._hidden_from is None:
             self._hidden_from = len(self._open)
         self._open.append(tag)

@@ -119,7 +119,7 @@ FROM documents LEFT JOIN rebuilt USING (doc_id)
 
 
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """How many of each document's words lie in ten-word windows of which benchmark items."""
     documents, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(documents, benchmark, window_words=10).select(
@@ -200,7 +200,7 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     extracted = extract_main_text(read_table(spark, sf_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def _in_fold(fold: int, *, of: int) -> Column:
@@ -208,5 +208,5 @@ def _in_fold(fold: int, *, of: int) -> Column:
 
 
 def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

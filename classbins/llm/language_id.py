@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from classbins.functions.values import named
 from classbins.llm.batches import matrix_rows, per_text, text_chunks
-from classbins.llm.frames import join_summary, named, text_of, with_derived
+from classbins.llm.frames import join_summary, text_of, with_derived
 from classbins.llm.kneser_ney import KneserNey, character_grams
 from classbins.llm.training import softmax
 from classbins.plans.storage import scratch, store
@@ -70,8 +71,8 @@ class LanguageIdentifier:
         """Add, or replace, these columns, which depend on the whole text and nothing else.
 
         ``nearest_language`` has the lowest ``cross_entropy`` in bits per character, the first name
-        on ties, and ``score`` is its probability among the known languages. The text is ``rejected``
-        if it fits even that language unusually badly, and ``language`` is then ``und``.
+        on ties, and ``score`` is its probability among the known languages. The text is
+        ``rejected`` if it fits even that language unusually badly; ``language`` is then ``und``.
 
         A null text, a text without letters, and any text if no language was learned, is rejected
         with ``und`` in both columns, a score of 0 and no cross-entropy.
@@ -127,7 +128,8 @@ def train_language_identifier(
         text_of(text_col).alias("text"),
     ).where("language IS NOT NULL")
     with scratch(docs.sparkSession):
-        counts = _most_frequent(store(_count_grams(labelled)).table, max_ngrams).toArrow().to_pandas()
+        kept = _most_frequent(store(_count_grams(labelled)).table, max_ngrams)
+        counts = kept.toArrow().to_pandas()
     models, unaware = _models(counts, "total"), _models(counts, "seen")
     if not unaware:
         return LanguageIdentifier(models, Calibration.lenient(len(models)))
@@ -160,7 +162,7 @@ def _excess(entropy: np.ndarray, usual: np.ndarray, lengths: np.ndarray) -> np.n
 
 
 def _count_grams(labelled: DataFrame) -> DataFrame:
-    """Per language and n-gram, its ``total`` count and that ``seen`` outside the held-back texts."""
+    """Per language and n-gram, its ``total`` count and that ``seen`` in texts not held back."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,7 +205,7 @@ def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
 
 def _models(counts: pd.DataFrame, column: str) -> dict[str, KneserNey]:
     return {
-        language: KneserNey.of_counts(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
+        language: KneserNey.of_counts(own["gram"].to_numpy(np.uint64), own[column].to_numpy())
         for language, own in counts[counts[column] > 0].groupby("language")
     }
 

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbins.functions.values import named
 from classbins.llm.frames import (
     document_key,
     indices,
     join_summary,
     keyed_texts,
     let,
-    named,
     text_of,
     with_derived,
     with_findings,
@@ -33,7 +33,7 @@ def remove_repeated_lines(
     A repeated line outside such a run is deleted only if it has ``min_chars`` characters, as short
     lines recur by chance; with None it stays. Earlier means in a document with a smaller id, or
     further up in the same one, so the first copy of each line always stays. White space at the ends
-    of a line is ignored. Blank lines neither count nor interrupt a run, and go with one around them.
+    of a line is ignored. Blank lines neither count nor interrupt a run, and are deleted inside one.
 
     Adds ``n_removed_lines`` and ``repeated_runs``: the maximal runs that have an earlier copy, with
     ``first_line`` (from 0, blank ones not counted), ``n_lines``, ``source_id`` and ``source_line``.

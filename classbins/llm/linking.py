@@ -31,7 +31,7 @@ def exact_threshold(threshold: float) -> Fraction:
 
 
 def band_ratio(threshold: Fraction) -> float:
-    """The growth from one band of set sizes to the next. Similar sets are at most one band apart."""
+    """The growth from one band of set sizes to the next. Similar sets are in adjacent bands."""
     return 1.001 / float(threshold)
 
 

@@ -37,16 +37,16 @@ class Rates:
         """The rate of a document with these posteriors."""
 
         def descend(rate: Column, step: Column) -> Column:
-            change = sum((posteriors[at] * step[at] for at in range(len(self.steps[0]))), F.lit(0.0))
+            change = sum(posteriors[at] * step[at] for at in range(len(self.steps[0])))
             return F.least(F.greatest(rate + change, F.lit(0.0)), F.lit(self.max_rate))
 
-        start = F.lit(min(self.start, self.max_rate))
-        return F.aggregate(F.expr(nested_doubles(self.steps)), start, descend) if self.steps else start
+        start, path = F.lit(min(self.start, self.max_rate)), F.expr(nested_doubles(self.steps))
+        return F.aggregate(path, start, descend) if self.steps else start
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """Fitted rates, with the tokens by domain that were wanted and that they are expected to give."""
+    """Fitted rates, with the tokens by domain that were wanted and that they will give."""
 
     classifier: DomainClassifier
     rates: Rates
@@ -56,10 +56,11 @@ class Mixture:
     def plan(
         self, docs: DataFrame, *, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
     ) -> DataFrame:
-        """Add, or replace: ``n_tokens``, ``posteriors``, the likeliest ``domain``, ``rate``, ``copies``.
+        """Add, or replace, ``n_tokens``, ``posteriors``, ``domain``, ``rate`` and ``copies``.
 
-        ``copies`` is the rate rounded up or down by a hash of id, text and seed, so a retried task
-        and a repeated row draw the same. Null, empty and blank texts have no tokens and rate 0.
+        ``domain`` is the likeliest one, the first by name on ties. ``copies`` is the rate rounded
+        up or down by a hash of id, text and seed, so a retried task and a repeated row draw the
+        same. Null, empty and blank texts have no tokens and rate 0.
         """
         names = F.lit(list(self.classifier.domains))
 
@@ -104,7 +105,7 @@ def fit_mixture(
     as far as possible; ``expected_tokens`` shows how far. Every row counts, repeated ones too.
     """
     names = classifier.domains
-    if set(weights) - set(names) or min(weights.values(), default=-1) < 0 or not any(weights.values()):
+    if set(weights) - set(names) or not any(weights.values()) or min(weights.values()) < 0:
         raise ValueError(f"Weights must be for domains in {names}, not negative, and not all 0")
     shares = np.array([weights.get(name, 0) for name in names]) / sum(weights.values())
 

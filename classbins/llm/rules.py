@@ -89,9 +89,8 @@ class _Binned:
     ) -> tuple[float, str, float]:
         """The largest gain, this statistic's name and the threshold, midway between the sides."""
         bins = self.bins[rows]
-        count, pull, mass = (
-            np.cumsum(np.bincount(bins, amounts)) for amounts in (None, residuals[rows], weights[rows])
-        )
+        amounts = None, residuals[rows], weights[rows]
+        count, pull, mass = (np.cumsum(np.bincount(bins, one)) for one in amounts)
         fit = pull**2 / (mass + 1) + (pull[-1] - pull) ** 2 / (mass[-1] - mass + 1)
         gains = (fit - fit[-1]) * (np.minimum(count, count[-1] - count) >= _FEWEST_ROWS)
         if gains.max() <= 0:

@@ -8,15 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from classbins.functions.values import named
 from classbins.llm.batches import RangeHasher, Words, running_sums, split_words, text_chunks
-from classbins.llm.frames import (
-    document_key,
-    join_summary,
-    keyed_texts,
-    named,
-    text_of,
-    with_findings,
-)
+from classbins.llm.frames import document_key, join_summary, keyed_texts, text_of, with_findings
 from classbins.llm.shared_keys import Entries, entries_with_shared_key
 from classbins.plans.storage import outlast, scratch, store
 

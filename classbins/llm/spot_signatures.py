@@ -97,15 +97,14 @@ def with_signatures(
 
 def fingerprint_text(signatures: Column) -> Column:
     """A fingerprint as text: 16 hexadecimal digits per signature."""
-    return F.lower(F.array_join(F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0")), ""))
+    digits = F.transform(signatures, lambda one: F.lpad(F.hex(one), 16, "0"))
+    return F.lower(F.array_join(digits, ""))
 
 
 def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity of two fingerprints. Two empty ones are equal and give 1."""
-    return let(
-        F.size(F.array_intersect(left, right)),
-        lambda both: F.coalesce(F.try_divide(both, F.size(left) + F.size(right) - both), F.lit(1.0)),
-    )
+    sizes, common = F.size(left) + F.size(right), F.size(F.array_intersect(left, right))
+    return F.coalesce(let(common, lambda both: F.try_divide(both, sizes - both)), F.lit(1.0))
 
 
 def matches(left: Column, right: Column, threshold: float | Fraction) -> Column:
@@ -189,9 +188,8 @@ def _compare_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
 
     def add(roots: Column, new: Column) -> Column:
         def merged(met: Column) -> Column:
-            return F.transform(
-                roots, lambda root: F.when(F.array_contains(met, root), new["set_id"]).otherwise(root)
-            )
+            own = new["set_id"]
+            return F.transform(roots, lambda r: F.when(F.array_contains(met, r), own).otherwise(r))
 
         met = F.filter(
             roots, lambda _, at: matches(members[at]["elements"], new["elements"], threshold)

@@ -55,7 +55,7 @@ def maximal_repeats(symbols: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Runs with an earlier copy: ``doc``, ``pos``, ``length`` and that copy's place, ``source``.
 
     Each run goes on for as long as it matches its source, and none lies within another. They cover
-    every symbol that has an earlier copy. Those at least ``through`` long cover every repeat that is.
+    every symbol that has an earlier copy, and those of ``through`` symbols every repeat that long.
     """
     previous = F.lag(F.expr("struct(pos + 1, source.doc, source.pos + 1)")).over(_in_document())
     continues = previous.eqNullSafe(F.expr("struct(pos, source.doc, source.pos)"))

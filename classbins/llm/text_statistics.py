@@ -47,6 +47,7 @@ def measure(text: str) -> TextStatistics:
     visible = np.frombuffer("".join(words).encode("utf-32-le"), "<U1")
     letters = np.count_nonzero(np.char.isalpha(visible))
     digits = np.count_nonzero(np.char.isdigit(visible))
+    symbols = len(visible) - letters - digits - sum(map(text.count, ".,"))
     stops = sum(map(text.count, ".!?"))
     triples = max(len(words) - 2, 0)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -64,7 +65,7 @@ def measure(text: str) -> TextStatistics:
         letter_share=_share(letters, len(visible)),
         upper_case_share=_share(np.count_nonzero(np.char.isupper(visible)), letters),
         digit_share=_share(digits, len(visible)),
-        symbol_share=_share(len(visible) - letters - digits - sum(map(text.count, ".,")), len(visible)),
+        symbol_share=_share(symbols, len(visible)),
     )
 
 

@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.llm.frames import named, text_of
+from classbins.functions.values import named
+from classbins.llm.frames import text_of
 from classbins.plans.storage import store
 
 _NEWTON_STEPS = 30
@@ -19,8 +20,8 @@ def labelled_sample(
     """``id``, ``text`` and ``label`` of at most ``max_rows`` labelled documents, stored.
 
     The ids with the smallest hashes are taken, so the sample does not depend on the order of rows.
-    Null labels and ids are ignored. An id with several labels or texts counts once, with the largest,
-    and so do copies of a text, whose quirks would otherwise look like evidence.
+    Null labels and ids are ignored. An id with several labels or texts counts once, with the
+    largest, and so do copies of a text, whose quirks would otherwise look like evidence.
     """
     texts = docs.select(named(id_col).alias("id"), text_of(text_col).alias("text"))
     chosen = (
