@@ -33,8 +33,8 @@ def words(chance: random.Random, count: int, syllables: list[str] = SYLLABLES) -
 
 def prose(chance: random.Random, sentences: int, syllables: list[str] = SYLLABLES) -> str:
     """Sentences of eight words, two of which are articles."""
-    made = ("The {} {} {} a {} {} {}.".format(*words(chance, 6, syllables)) for _ in range(sentences))
-    return " ".join(made)
+    pattern = "The {} {} {} a {} {} {}."
+    return " ".join(pattern.format(*words(chance, 6, syllables)) for _ in range(sentences))
 
 
 def edited(chance: random.Random, original: list[str], edits: int) -> list[str]:

@@ -73,8 +73,9 @@ def test_small_cases(html, text):
 @given(
     st.lists(
         st.sampled_from(
-            """<p> </p> <div> </div> <a\thref=x> </a> <h1> </h2> <li> <td> </table> <article> <nav>
-            <header> <script> <svg> </svg> <!-- --> <![ < & &#0; word <br> <main> </body>""".split(" ")
+            """<p> </p> <div> </div> <a\thref=x> </a> <h1> </h2> <li> <td> </table> <article>
+            <nav> <header> <script> <svg> </svg> <!-- --> <![ < & &#0; word <br> <main>
+            </body>""".split(" ")
         ),
         max_size=25,
     )
@@ -86,7 +87,7 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     long_page = "<article>" + "<p>word" * 50_000 + "<p>end"
-    records = [(1, None, "old"), (2, "", None), (3, "<p>a", ""), (3, "<p>a", ""), (None, long_page, "")]
+    records = [(1, None, "old"), (2, "", None), *[(3, "<p>a", "")] * 2, (None, long_page, "")]
     pages = table(spark, records, "page_id long, html string, text string").coalesce(1)
     assert rows(extract_main_text(pages), "page_id", "text") == [
         (None, "word\n" * 50_000 + "end"),
