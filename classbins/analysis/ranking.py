@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.search import fit
 from classbins.functions.values import class_label
-from classbins.operators.classes import class_array, class_list
 from classbins.operators.observations import (
     all_features,
     stacked,
@@ -22,7 +21,7 @@ def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[s
 
     One row per ``target`` and ``feature``: ``bin_count``, ``score`` and ``rank_no`` from 1.
     """
-    labels = {f"label_{no}": _class_code(table, target) for no, target in enumerate(targets)}
+    labels = {f"label_{no}": label for no, label in enumerate(_alike_labels(table, targets))}
     per_target = stacked([F.col(name) for name in labels]).alias("target_no", "label")
     values = unpivot_features(table, features, labels)
     fitted = fit(values.select("feature_no", "value", per_target)).summary()
@@ -38,13 +37,12 @@ def rank_features(table: DataFrame, features: Sequence[str], targets: Sequence[s
     )
 
 
-def _class_code(table: DataFrame, target: str) -> Column:
-    """A target's classes as integers, so that targets of different types fit in one column."""
-    label = class_label(table, target)
-    labels = table.select(label.alias("label"))
-    if labels.dtypes == [("label", "int")]:
-        return label
-    return F.array_position(class_array(labels, class_list(labels)), label).cast("int")
+def _alike_labels(table: DataFrame, targets: Sequence[str]) -> list[Column]:
+    """The targets' classes, as text if that is needed for them to fit in one column."""
+    labels = [class_label(table, target) for target in targets]
+    if len({kind for _, kind in table.select(labels).dtypes}) == 1:
+        return labels
+    return [label.cast("string") for label in labels]
 
 
 def top_groups(binning: Binning, count: int) -> DataFrame:

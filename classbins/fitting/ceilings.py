@@ -9,10 +9,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from classbins.fitting.greedy import Outcome, Rules, term
-
-# Far more than the rounding errors in a score, so that rounding never hides a tie.
-_MARGIN = 1 + 1e-12
+from classbins.fitting.greedy import MARGIN, Outcome, Rules, term
 
 
 class Outline(NamedTuple):
@@ -115,7 +112,7 @@ def doubts(
         for start, end in pairwise(ends):
             whole = cumulative[end] - cumulative[start]
             others = score * bin_count - float(term(whole.max(), whole.sum())) if score else 0.0
-            could_win = (ceilings(start, end) + others) / (bin_count + 1) * _MARGIN >= to_beat[0]
+            could_win = (ceilings(start, end) + others) / (bin_count + 1) * MARGIN >= to_beat[0]
             cells = np.unique(outline.cells[start:end][could_win & hides_values[start:end]])
             if cells.size:
                 below = outline.before(cells) - cumulative[start]

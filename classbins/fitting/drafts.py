@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from classbins.fitting.ceilings import Doubt, Outline, cell_entries, doubts
-from classbins.fitting.greedy import Entries, Outcome, Rules, class_counts
+from classbins.fitting.greedy import Entries, Outcome, Rules
 from classbins.fitting.tasks import Batches, search_rows, with_columns, with_results
 
 DOUBT = pa.struct(
@@ -48,7 +48,8 @@ def draft_groups(batches: Batches, rules: Rules, look_ahead: int) -> Batches:
             whole_fit = _draft(group, known, rules._replace(max_cuts=None))
             opening = whole_fit if whole_fit.open_entries <= look_ahead else draft
 
-        shared_bytes = group.drop_columns(["cells", "opened", "winners"]).nbytes + classes.nbytes
+        shared = group.drop_columns(["cells", "opened", "winners", "edges"])
+        shared_bytes = shared.nbytes + classes.nbytes
         yield with_columns(
             with_results(group, _as_entries(known), classes, draft.outcome, rules),
             classes=_one_list(classes),
@@ -93,7 +94,7 @@ def _draft(group: pa.RecordBatch, known: np.recarray, rules: Rules) -> _Draft:
     Once there are as many doubts as the outline has points, later rounds wait for the next pass.
     """
     entries = _as_entries(known)
-    outcome = search_rows(group, entries, class_counts(entries), rules)
+    outcome = search_rows(group, entries, group["bin_limit"].to_numpy(), rules)
 
     cuts, settled = group["cuts"][0].as_py(), group["settled"][0].as_py()
     cells, opened = group["cells"].flatten(), group["opened"].flatten().field("cell").to_numpy()

@@ -5,12 +5,16 @@ of entries, however many groups, bins and classes they belong to.
 """
 
 from collections.abc import Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 
 ROUND = np.dtype([("group", "i8"), ("cut_point", "f8"), ("score", "f8"), ("accepted", "?")])
 
+# Far more than the rounding errors in a score, so that rounding never hides a tie.
+MARGIN = 1 + 1e-12
+
 
 class Rules(NamedTuple):
     """Variations of the search."""
@@ -23,6 +27,8 @@ class Rules(NamedTuple):
     """Whether to stop at ``min(classes, distinct values - 1)`` bins."""
     explain: bool = False
     """Also find the best cut of the last, rejected round. That can cost a pass over the counts."""
+    exact: bool = False
+    """Whether scores that are equal but for rounding are compared as fractions instead."""
 
 
 class Entries(NamedTuple):
@@ -54,6 +60,13 @@ def term(top: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.square(top, dtype=np.float64) / np.maximum(rows, 1)
 
 
+def exact_gain(counts: Sequence[int]) -> Fraction:
+    """What a cut adds to the terms, given top and rows to its left and right, and the bin's top."""
+    left_top, left, right_top, right, top = map(int, counts)
+    split = Fraction(left_top**2, left) + Fraction(right_top**2, right)
+    return split - Fraction(top**2, left + right)
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at the first element and wherever one of the columns changes."""
     starts = np.zeros(len(columns[0]), dtype=bool)
@@ -75,8 +88,8 @@ def _running_sums(rows: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     return overall - earlier, earlier
 
 
-def _prefix_terms(bins: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For every entry, the term of its bin's entries up to and including it.
+def _prefix_counts(bins: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """For every entry, the largest class count and the rows of its bin up to and including it.
 
     An entry raises the count of its own class only, so the largest class count so far is the
     running maximum of each entry's own running count. No class-by-value matrix is needed.
@@ -85,7 +98,7 @@ def _prefix_terms(bins: np.ndarray, label: np.ndarray, rows: np.ndarray) -> np.n
     own = np.empty_like(rows)
     own[by_class], _ = _running_sums(rows[by_class], run_starts(label[by_class], bins[by_class]))
     so_far, earlier = _running_sums(rows, run_starts(bins))
-    return term(np.maximum.accumulate(own + earlier) - earlier, so_far)
+    return np.array([np.maximum.accumulate(own + earlier) - earlier, so_far])
 
 
 def _first_maxima(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -105,8 +118,9 @@ def class_counts(entries: Entries) -> np.ndarray:
 class _Bins:
     """The current bins of all groups, and what a cut after each entry would make of them."""
 
-    def __init__(self, entries: Entries, cuts: Sequence[Sequence[float]]):
+    def __init__(self, entries: Entries, cuts: Sequence[Sequence[float]], exact: bool):
         self._entries = entries
+        self._counts = np.empty((5, len(entries.group)), np.int64) if exact else None
         self.count = np.array([len(given) + 1 for given in cuts])
         self.bin_id = np.ones(len(entries.group), dtype=np.int32)
         for group in np.flatnonzero(self.count > 1):
@@ -122,10 +136,13 @@ class _Bins:
         """Work out the terms for the entries ``at``, which make up whole bins."""
         starts = run_starts(self._entries.group[at], self.bin_id[at])
         bins, label, rows = np.cumsum(starts) - 1, self._entries.label[at], self._entries.rows[at]
-        up_to_here = _prefix_terms(bins, label, rows)
-        from_here = _prefix_terms(bins[::-1], label[::-1], rows[::-1])[::-1]
-        self._split_terms[at] = up_to_here + np.roll(from_here, -1)
-        self._unsplit_term[at] = from_here[starts][bins]
+        left = _prefix_counts(bins, label, rows)
+        from_here = _prefix_counts(bins[::-1], label[::-1], rows[::-1])[:, ::-1]
+        right, whole = np.roll(from_here, -1, axis=1), from_here[:, starts]
+        self._split_terms[at] = term(*left) + term(*right)
+        self._unsplit_term[at] = term(*whole)[bins]
+        if self._counts is not None:
+            self._counts[:, at] = *left, *right, whole[0][bins]
 
     def true_scores(self) -> np.ndarray:
         """The mean term of each group."""
@@ -140,8 +157,26 @@ class _Bins:
         offers = (self._split_terms[at] + others) / (self.count + 1)[group]
         best = _first_maxima(np.where(self.candidate[at], offers, -np.inf), run_starts(group))
         best = best[self.candidate[at[best]]]
+        if self._counts is not None:
+            highest = np.bincount(group[best], offers[best], len(score))
+            close = np.flatnonzero(self.candidate[at] & (offers * MARGIN >= highest[group]))
+            by_group = np.split(close, group[close].searchsorted(group[best]))[1:]
+            for index, rivals in enumerate(by_group):
+                best[index] = max(rivals, key=lambda one: exact_gain(self._counts[:, at[one]]))
         return at[best], offers[best]
 
+    def rises(self, best: np.ndarray, offers: np.ndarray, score: np.ndarray) -> np.ndarray:
+        """Whether cutting after each of the entries ``best`` raises the score of its group."""
+        group, rises = self._entries.group, offers > score
+        close = (offers * MARGIN >= score) & (score * MARGIN >= offers) & (self._counts is not None)
+        for index, entry in zip(np.flatnonzero(close), best[close]):
+            own = slice(*np.searchsorted(group, [group[entry], group[entry] + 1]))
+            bins = self._counts[:2, own][:, np.roll(run_starts(self.bin_id[own]), -1)].T.tolist()
+            terms = sum(Fraction(top**2, rows) for top, rows in bins)
+            gain = exact_gain(self._counts[:, entry])
+            rises[index] = gain * int(self.count[group[entry]]) > terms
+        return rises
+
     def cut(self, at: np.ndarray, winners: np.ndarray) -> np.ndarray:
         """Cut after the ``winners``. Gives those of the entries ``at`` whose bin was split."""
         group = self._entries.group
@@ -168,7 +203,7 @@ def search(
     The keyword arguments hold one item per group. The search starts from ``cuts`` and ``score``;
     a score of NaN stands for the true score of those cuts.
     """
-    group, bins = entries.group, _Bins(entries, cuts)
+    group, bins = entries.group, _Bins(entries, cuts, rules.exact)
     if not rules.min_is_candidate:
         bins.candidate &= entries.value != minimum[group]
     if not rules.limit_bins:
@@ -182,7 +217,7 @@ def search(
     live = np.flatnonzero((bins.count < bin_limit)[group])
     while live.size:
         best, offers = bins.best_cuts(live, score)
-        accepted = offers > score[group[best]]
+        accepted = bins.rises(best, offers, score[group[best]])
         record = [group[best], entries.value[best], offers, accepted]
         rounds.append(np.rec.fromarrays(record, ROUND))
 

@@ -1,7 +1,7 @@
 """Exact fits of groups that are too large for one task, without sorting them.
 
 A large group is reduced to an *outline*: its cumulative class counts at a bounded number of
-*points*, to begin with the largest value in each cell of a grid. Two steps then alternate.
+*points*, to begin with the largest value in each cell of its grid. Two steps then alternate.
 
 1. A task drafts the whole fit on the outline. For every round it bounds the score that a cut
    between two points could reach, and lists as *doubts* the cells that might beat the draft.
@@ -14,93 +14,52 @@ the loop ends, usually after one to three passes however many cuts there are. A
 separates its classes has a sharp best cut and few cells in doubt. For pure noise, all are, once.
 """
 
-import math
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, IntegerType
 
 from classbins.fitting.binning import result_schema
 from classbins.fitting.drafts import DOUBT, draft_groups
-from classbins.fitting.greedy import Rules
+from classbins.fitting.greedy import MARGIN, Rules, exact_gain
+from classbins.fitting.grids import Grids
 from classbins.fitting.start import Start
-from classbins.functions.bins import with_count_below
 from classbins.functions.scores import score_after_split, term
-from classbins.operators.frequencies import ClassCounts, class_sums
+from classbins.operators.classes import ClassBlocks
+from classbins.operators.frequencies import ClassCounts
 from classbins.plans.joins import Lookup
-from classbins.plans.limits import MAX_CLASSES, TASK_ENTRIES
-from classbins.plans.ordering import ValueGrid, running_sum
+from classbins.plans.limits import TASK_ENTRIES
+from classbins.plans.ordering import running_sum
 from classbins.plans.storage import Stored, store
 
-# Cells times classes. With this many counts an outline takes about 50 MB.
-_MAX_OUTLINE_COUNTS = 1_000_000
-_ENTRIES_PER_CELL = 1_000
-
 _WINNER = "struct<cell: int, value: double, in_cell: array<bigint>>"
 
-# The score after a cut at a value of a doubted cell, whose rows up to the value are ``in_cell``.
-_SCORE = score_after_split(
-    term("array_max(zip_with(left, in_cell, (a, b) -> a + b))", "left_rows + rows_in_cell"),
-    term("array_max(zip_with(right, in_cell, (a, b) -> a - b))", "right_rows - rows_in_cell"),
-    "other_terms",
-    "bin_count",
-)
-
-
-def large_groups(counts: ClassCounts, start: Start) -> Lookup | None:
-    """The groups with more entries than one task should hold, or None if there are none.
-
-    A large group also has more entries than its classes squared. So it has more values than
-    classes, and the classes alone limit its number of bins.
-    """
-    spark = counts.table.sparkSession
-    limit = TASK_ENTRIES.of(spark)
-    if counts.group_bound <= limit:
-        return None
-    large = (
-        counts.table.groupBy(*counts.keys, "label")
-        .count()
-        .groupBy(*counts.keys)
-        .agg(F.expr("sum(count) AS entries"), F.expr("count(*) AS classes"))
-        .where(f"entries > greatest({limit}, pow(least(classes, {MAX_CLASSES.of(spark)}), 2))")
-    )
-    found = Lookup.of(
-        start.attach(large),
-        entries="sum(entries)",
-        largest="max(entries)",
-        classes="max(classes)",
-        cuts="max(size(cuts))",
-    )
-    if not found.figures["entries"]:
-        return None
-    MAX_CLASSES.check(spark, found.figures["classes"], "classes")
-    return found
-
-
-def _cell_count(groups: Lookup) -> int:
-    """A finer grid leaves fewer values in doubt, but makes every outline larger."""
-    # The groups share one grid. Many groups need no finer one than a few of the largest would.
-    size = min(groups.figures["entries"], 16 * groups.figures["largest"])
-    wanted = max(2 * math.isqrt(size), size // _ENTRIES_PER_CELL)
-    return min(wanted, _MAX_OUTLINE_COUNTS // groups.figures["classes"])
+# The largest class count and the rows on each side of a cut at a value of a doubted cell, whose
+# rows up to the value are ``in_cell``.
+_LEFT = "array_max(zip_with(left, in_cell, (a, b) -> a + b))", "left_rows + rows_in_cell"
+_RIGHT = "array_max(zip_with(right, in_cell, (a, b) -> a - b))", "right_rows - rows_in_cell"
+_TOP = "array_max(zip_with(left, right, (a, b) -> a + b))"
+_SCORE = score_after_split(term(*_LEFT), term(*_RIGHT), "other_terms", "bin_count")
 
 
 class Outlines:
     """The outlines of the large groups. Points that one search adds are kept for the next."""
 
-    def __init__(self, counts: ClassCounts, groups: Lookup, stepwise: bool):
+    def __init__(self, counts: ClassCounts, grids: Grids, stepwise: bool):
         self._keys = counts.keys
         self._task_entries = TASK_ENTRIES.of(counts.table.sparkSession)
         self._look_ahead = self._task_entries if stepwise else 0
         self._label_type = counts.table.schema["label"].dataType
-        self._classes = groups.figures["classes"]
-        self._entries = self._entries_in_cells(counts, groups)
-        entry = self._entries.select("cell", "value", "label", "row_count").schema
+        self._blocks = ClassBlocks.of(counts.table, grids.classes)
+        self._grids = grids
+        entries = grids.entries_in_cells()
+        entry = entries.select("cell", "value", "label", "row_count").schema
         self._outlines = (
-            self._entries.groupBy(*self._keys, "cell", "label")
+            entries.groupBy(*self._keys, "cell", "label")
             .agg(
                 F.expr("min(value) AS minimum"),
                 F.expr("max(value) AS value"),
@@ -115,6 +74,7 @@ class Outlines:
                 F.expr(f"cast(array() AS array<{entry.simpleString()}>) AS opened"),
                 F.expr(f"cast(array() AS array<{_WINNER}>) AS winners"),
             )
+            .join(grids.lookup.hinted(), self._keys)
         )
 
     def search(self, start: Start, rules: Rules) -> DataFrame:
@@ -136,18 +96,6 @@ class Outlines:
         self._outlines = results.select(self._outlines.columns)
         return results
 
-    def _entries_in_cells(self, counts: ClassCounts, groups: Lookup) -> DataFrame:
-        """The entries of the large groups, with their ``cell``."""
-        entries, size, most_cuts = counts.table, groups.figures["entries"], groups.figures["cuts"]
-        if size < counts.entries or most_cuts:
-            entries = groups.join(entries, self._keys)
-        entries = ValueGrid.sample(entries, size, _cell_count(groups)).with_cell(entries)
-        if most_cuts:
-            # Moving up by one at every given cut keeps a cell from straddling two bins.
-            shifted = with_count_below(entries, "shift", "cuts", "value", most_cuts)
-            entries = shifted.withColumn("cell", F.expr("cell + shift"))
-        return entries.select(*counts.table.columns, "cell")
-
     def _draft(self, outlines: DataFrame, rules: Rules) -> Stored:
         """Draft every group, and measure the tables that checking the drafts would need."""
         schema = (
@@ -172,7 +120,8 @@ class Outlines:
         """The entries, with their group's ``classes``, in some of the cells ``to_open``."""
         listed = doubted.table.selectExpr(*self._keys, "classes", f"explode({cells}) AS cell")
         lookup = Lookup(listed, doubted.figures["open_bytes"])
-        return self._entries.join(lookup.hinted(), [*self._keys, "cell"])
+        entries = self._grids.entries_in_cells(to_open=doubted.table)
+        return entries.join(lookup.hinted(), [*self._keys, "cell"])
 
     def _open_cells(self, doubted: Stored) -> DataFrame:
         """The doubted drafts with all entries of the cells ``to_open``."""
@@ -189,13 +138,11 @@ class Outlines:
         candidates = self._candidates(doubted)
         if not rules.min_is_candidate:
             candidates = candidates.where("value > minimum")
-        outcome = (
-            candidates.withColumn("merit", F.expr(f"array({_SCORE}, -value)"))
-            .where("merit > array(score_to_beat, -cut_to_beat)")
-            .groupBy(*self._keys, "round_no")
-            .agg(F.expr("max_by(struct(cell, value, in_cell), merit) AS winner"))
-            .groupBy(*self._keys)
-            .agg(F.expr("collect_list(winner) AS found"), F.expr("min(round_no) AS overturned"))
+        candidates = candidates.withColumn("winner", F.struct("cell", "value", "in_cell"))
+        choose = _exact_winners if rules.exact else _winners
+        winners = choose(candidates, [*self._keys, "round_no"])
+        outcome = winners.groupBy(*self._keys).agg(
+            F.expr("collect_list(winner) AS found"), F.expr("min(round_no) AS overturned")
         )
         return doubted.table.join(outcome.hint("merge"), self._keys, "left").withColumns(
             {
@@ -213,17 +160,55 @@ class Outlines:
                 for side in ("left", "right")
             }
         )
-        sums = class_sums(self._classes)
-        in_cell = ", ".join(running_sum(rows, cell, "value") for rows in sums)
-        return (
-            self._entries_of(doubted, "array_distinct(doubts.cell)")
-            .withColumn("class_idx", F.expr("array_position(classes, label) - 1"))
-            .repartition(*cell)
-            .groupBy(*cell, "value")
+        block = [*cell, "block"]
+        in_cell = ", ".join(running_sum(rows, block, "value") for rows in self._blocks.sums())
+        entries = self._entries_of(doubted, "array_distinct(doubts.cell)")
+        numbered = entries.withColumn("class_idx", F.expr("array_position(classes, label) - 1"))
+        by_block = (
+            self._blocks.spread(numbered.repartition(*cell))
+            .groupBy(*block, "value")
             .agg(
                 F.expr(f"array({in_cell}) AS in_cell"),
-                F.expr(f"{running_sum('sum(row_count)', cell, 'value')} AS rows_in_cell"),
+                F.expr(f"{running_sum('sum(row_count)', block, 'value')} AS rows_in_cell"),
             )
+        )
+        return (
+            self._blocks.gather(by_block, "in_cell")
             .join(Lookup(doubts, doubted.figures["doubt_bytes"]).hinted(), cell)
             .where("left_rows + rows_in_cell > 0 AND right_rows - rows_in_cell > 0")
         )
+
+
+def _winners(candidates: DataFrame, round_keys: list[str]) -> DataFrame:
+    """Each round's best candidate, if it beats the draft."""
+    return (
+        candidates.withColumn("merit", F.expr(f"array({_SCORE}, -value)"))
+        .where("merit > array(score_to_beat, -cut_to_beat)")
+        .groupBy(*round_keys)
+        .agg(F.expr("max_by(winner, merit) AS winner"))
+    )
+
+
+def _exact_winners(candidates: DataFrame, round_keys: list[str]) -> DataFrame:
+    """Each round's best candidate by fractions, unless it clearly loses to the draft.
+
+    It is chosen within each cell first, so that no task gets all of a group's tied candidates.
+    """
+
+    def best_row(rivals: pa.Table) -> pa.Table:
+        rivals = rivals.sort_by("value")
+        gains = list(map(exact_gain, rivals["counts"].to_pylist()))
+        return rivals.slice(gains.index(max(gains)), 1)
+
+    cell, counts = [*round_keys, "cell"], ", ".join([*_LEFT, *_RIGHT, _TOP])
+    # Where the draft has no cut, its ``cut_to_beat`` is minus infinity, which may be a value too.
+    close = (
+        candidates.withColumn("score", F.expr(_SCORE))
+        .where("value != cut_to_beat OR value = double('-inf')")
+        .where(F.col("score") * MARGIN >= F.col("score_to_beat"))
+        .withColumn("highest", F.max("score").over(Window.partitionBy(*cell)))
+        .where(F.col("score") * MARGIN >= F.col("highest"))
+        .selectExpr(*cell, "value", "winner", f"array({counts}) AS counts")
+    )
+    of_cells = close.groupBy(*cell).applyInArrow(best_row, close.schema)
+    return of_cells.groupBy(*round_keys).applyInArrow(best_row, close.schema)

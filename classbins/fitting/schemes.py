@@ -6,13 +6,12 @@ from classbins.fitting.greedy import Rules
 from classbins.fitting.search import fit
 from classbins.fitting.start import GivenCuts
 from classbins.functions.bins import count_below
-from classbins.functions.values import class_label
 from classbins.operators.bins import tally_bins
 from classbins.operators.frequencies import ClassCounts
 from classbins.operators.schemes import Schemes, score_tallies
 
 # The best cut is wanted even if it lowers the score or gives more bins than classes.
-_ONE_MORE_CUT = Rules(max_cuts=1, limit_bins=False, explain=True)
+_ONE_MORE_CUT = Rules(max_cuts=1, limit_bins=False, explain=True, exact=True)
 _THAT_CUT = ("get(trace, 0).cut_point AS cut_point", "get(trace, 0).score AS score")
 
 _GIVEN_AND_ADDED = """
@@ -30,8 +29,8 @@ def best_split(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     Gives the ``present_score``, the ``cut_point``, its ``bin_id`` and the ``score`` after it. The
     last three are null for a scheme without a candidate.
     """
-    observations = schemes.locate(table, label).select("scheme_id", "value", "label")
-    found = fit(observations, _ONE_MORE_CUT, _own_cuts(schemes)).view("start_score", *_THAT_CUT)
+    counts = _counts(schemes.entries(table, label).where("value <= highest"))
+    found = fit(counts, _ONE_MORE_CUT, _own_cuts(schemes)).view("start_score", *_THAT_CUT)
     return schemes.table.join(found, "scheme_id", "left").selectExpr(
         "scheme",
         "coalesce(start_score, 0D) AS present_score",
@@ -46,7 +45,9 @@ def best_split_per_bin(table: DataFrame, label: str, schemes: Schemes) -> DataFr
 
     ``score`` is that of the whole scheme after this one cut.
     """
-    counts = ClassCounts.of(schemes.locate(table, label).drop("scheme"))
+    counts = _counts(
+        schemes.in_bins(schemes.entries(table, label), "row_count"), "bin_count", "bin_id"
+    )
     # Each bin is searched as a group of its own that knows the score of its whole scheme.
     present = score_tallies(tally_bins(counts.table, counts.keys), ["scheme_id"])
     scored = schemes.table.join(present, "scheme_id")
@@ -62,12 +63,8 @@ def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     One row per ``scheme`` and final boundary: ``cut_id``, ``cut_point`` and ``added_in_round``,
     which is 0 for a given bound.
     """
-    covered = (
-        schemes.values(table, label=class_label(table, label))
-        .where("value BETWEEN lowest AND highest")
-        .select("scheme_id", "value", "label")
-    )
-    found = fit(covered, start=_own_cuts(schemes)).view("trace.cut_point AS added")
+    covered = _counts(schemes.entries(table, label).where("value BETWEEN lowest AND highest"))
+    found = fit(covered, Rules(exact=True), _own_cuts(schemes)).view("trace.cut_point AS added")
     return (
         schemes.table.join(found, "scheme_id", "left")
         .selectExpr("scheme", f"posexplode({_GIVEN_AND_ADDED}) AS (cut_id, cut)")
@@ -75,6 +72,10 @@ def extend_schemes(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     )
 
 
+def _counts(entries: DataFrame, *keys: str) -> ClassCounts:
+    return ClassCounts.of_entries(entries.select("scheme_id", *keys, "value", "label", "row_count"))
+
+
 def _own_cuts(schemes: Schemes) -> GivenCuts:
     cuts = schemes.table.selectExpr("scheme_id", "cuts", "double(NULL) AS given_score")
     return GivenCuts(schemes.lookup.part(cuts))

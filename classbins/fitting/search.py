@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from classbins.fitting import tasks
 from classbins.fitting.binning import Binning, result_schema
 from classbins.fitting.greedy import Rules
-from classbins.fitting.outlines import Outlines, large_groups
+from classbins.fitting.grids import Grids
+from classbins.fitting.outlines import Outlines
 from classbins.fitting.start import FRESH, Start
 from classbins.functions.sql import quoted
 from classbins.operators.frequencies import ClassCounts
-from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.sizing import tasks_for
 from classbins.plans.storage import store
 
@@ -59,13 +59,13 @@ class Search:
         self._small: DataFrame | None = None
         self._outlines: Outlines | None = None
 
-        large = large_groups(counts, start.with_keys_renamed(self._names))
+        large = Grids.of(counts, start.with_keys_renamed(self._names))
         if large is None:
             self._small = self._packed(counts.table, counts.entries)
         else:
             self._outlines = Outlines(counts, large, stepwise)
-            if others := counts.entries - large.figures["entries"]:
-                in_small_groups = large.join(counts.table, counts.keys, "left_anti")
+            if others := counts.entries - large.entries:
+                in_small_groups = large.lookup.join(counts.table, counts.keys, "left_anti")
                 self._small = self._packed(in_small_groups, others)
         if stepwise and self._small is not None:
             self._small = store(self._small).table
@@ -84,7 +84,7 @@ class Search:
         return Binning(table, list(self._names))
 
     def _packed(self, entries: DataFrame, size: int) -> DataFrame:
-        """One row per group. Only for groups that :func:`large_groups` has found to be small.
+        """One row per group. Only for groups that :class:`Grids` has found to be small.
 
         Lists cannot spill while they grow, so the number of tasks follows the number of entries.
         """
@@ -98,7 +98,6 @@ class Search:
 
     def _search_in_tasks(self, groups: DataFrame, rules: Rules) -> DataFrame:
         carried = [*self._counts.keys, "minimum", "maximum", "cuts"]
-        max_classes = MAX_CLASSES.of(groups.sparkSession)
-        task = partial(tasks.fit_groups, carried=carried, rules=rules, max_classes=max_classes)
+        task = partial(tasks.fit_groups, carried=carried, rules=rules)
         label_type = self._counts.table.schema["label"].dataType
         return groups.mapInArrow(task, result_schema(groups, carried, label_type))

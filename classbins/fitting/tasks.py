@@ -14,7 +14,7 @@ Batches = Iterator[pa.RecordBatch]
 _PORTION_ENTRIES = 32_768
 
 
-def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_classes: int) -> Batches:
+def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules) -> Batches:
     """For ``mapInArrow``: fit groups that are given with all their ``entries``."""
     for batch in (portion for whole in batches for portion in _portions(whole)):
         packed = batch["entries"]
@@ -27,8 +27,6 @@ def fit_groups(batches: Batches, carried: Sequence[str], rules: Rules, max_class
         entries = Entries(group, *[column[order] for column in columns])
 
         classes = class_counts(entries)
-        if classes.max() > max_classes:
-            raise ValueError(f"More than {max_classes} classes; is the class column an id?")
         distinct = np.bincount(group[run_starts(group, entries.value)])
         outcome = search_rows(batch, entries, np.minimum(classes, distinct - 1), rules)
         yield with_results(batch.select(carried), entries, label.dictionary, outcome, rules)

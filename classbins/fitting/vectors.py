@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.greedy import Rules
 from classbins.fitting.search import fit
-from classbins.functions.bins import CUTS, count_below
+from classbins.functions.bins import CUTS, bisect, count_below
 from classbins.functions.sql import nested_doubles
 from classbins.functions.values import is_number
 from classbins.functions.vectors import padded, vector_parts
 from classbins.operators.boundaries import join_fitted_bins
 from classbins.operators.vectors import LabelledVectors, explode_vectors
-from classbins.plans.limits import MAX_DENSE_DIMENSIONS
+from classbins.plans.joins import Lookup
+from classbins.plans.storage import store
 
 VECTOR_RULES = Rules(min_is_candidate=False)
 
@@ -29,13 +30,40 @@ def fit_vectors(
 def fit_dense_cuts(
     table: DataFrame, vector: str, label: str, dimensions: int | None = None
 ) -> list[list[float]]:
-    """The cuts of each dimension in order, for vectors narrow enough to be binned densely."""
+    """The cuts of each dimension in order, as a model holds them."""
     vectors = LabelledVectors.of(table, vector, label, dimensions)
-    MAX_DENSE_DIMENSIONS.check(
-        table.sparkSession, vectors.width, "dimensions (bin_sparse_entries takes any number)"
-    )
-    cuts = dict(fit(vectors.observations(), VECTOR_RULES).view(CUTS).collect())
-    return [cuts.get(dimension, []) for dimension in range(vectors.width)]
+    return _listed_cuts(_cut_dimensions(vectors), vectors.width)
+
+
+def discretize_dense(table: DataFrame, vector: str, label: str, output: str) -> DataFrame:
+    """Fit all dimensions and add ``output``, each vector's :func:`dense_bins`.
+
+    Cuts that are small enough to broadcast are applied in a projection. Otherwise they stay a
+    table, to which the vectors are joined element by element.
+    """
+    vectors = LabelledVectors.of(table, vector, label)
+    fitted = Lookup.of(_cut_dimensions(vectors))
+    if fitted.small:
+        cuts = _listed_cuts(fitted.table, vectors.width)
+        return table.withColumn(output, dense_bins(table, vector, cuts))
+    rows = store(table.withColumn("_row", F.monotonically_increasing_id()), columnar=True).table
+    whole = padded(vector_parts(rows, vector), vectors.width).cast("array<float>")
+    elements = rows.select("_row", F.posexplode(whole).alias("dimension", "value"))
+    bin_id = F.when(is_number(F.col("value")), F.coalesce("bin_id", F.lit(1))).alias("bin_id")
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", bin_id)))["bin_id"]
+    binned = join_fitted_bins(elements, "value", fitted.table, ["dimension"])
+    joined = rows.join(binned.groupBy("_row").agg(in_order.alias("_bins")), "_row", "left")
+    return joined.withColumn(output, F.col("_bins")).drop("_row", "_bins")
+
+
+def _cut_dimensions(vectors: LabelledVectors) -> DataFrame:
+    binning = fit(vectors.observations(), VECTOR_RULES)
+    return binning.view("boundaries").where("size(boundaries) > 2")
+
+
+def _listed_cuts(fitted: DataFrame, width: int) -> list[list[float]]:
+    cuts = dict(fitted.selectExpr("dimension", CUTS).collect())
+    return [cuts.get(dimension, []) for dimension in range(width)]
 
 
 def dense_bins(
@@ -44,8 +72,7 @@ def dense_bins(
     """A vector as an array of one bin number per dimension, ``missing`` for null and NaN."""
 
     def bin_of(element: Column, own_cuts: Column) -> Column:
-        narrowed = element.cast("float")
-        below = F.array_size(F.filter(own_cuts, lambda cut: cut < narrowed))
+        below = bisect(own_cuts, element.cast("float"), max(map(len, cuts), default=0))
         return F.when(is_number(element), below + 1).otherwise(missing)
 
     elements = padded(vector_parts(table, vector), len(cuts))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from classbins.functions.sql import double, doubles, quoted
 from classbins.functions.values import as_double
+from classbins.plans.fences import computed_once
 
 Above = Literal["error", "null", "clamp"]
 NotANumber = Literal["error", "null"]
@@ -123,6 +124,29 @@ def with_count_below(
     steps = _steps(longest)
     if len(steps) > _MAX_UNROLLED_STEPS:
         return table.withColumn(name, F.expr(_looped_count(array, value, steps)))
+    return _with_unrolled_count(table, name, array, value, steps)
+
+
+def with_compiled_count_below(
+    table: DataFrame, name: str, array: str, value: str, longest: int
+) -> DataFrame:
+    """:func:`with_count_below`, unrolled at any length and already fenced off from filters."""
+    counted = _with_unrolled_count(table, name, array, value, _steps(longest))
+    return computed_once(counted, name, name)
+
+
+def bisect(array: Column, value: Column, longest: int) -> Column:
+    """:func:`with_count_below` as a loop over columns, which may be the arguments of a lambda."""
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(array, found + step - 1) < value, found + step).otherwise(found)
+
+    return F.aggregate(F.lit(_steps(longest)), F.lit(0), advance)
+
+
+def _with_unrolled_count(
+    table: DataFrame, name: str, array: str, value: str, steps: Sequence[int]
+) -> DataFrame:
     table = table.withColumn(name, F.lit(0))
     for step in steps:
         table = table.withColumn(name, F.expr(_advance(array, value, name, step)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from classbins.analysis.ranking import top_groups
 from classbins.fitting.binning import Binning
-from classbins.fitting.vectors import bin_sparse_entries, dense_bins, fit_dense_cuts, fit_vectors
+from classbins.fitting.vectors import bin_sparse_entries, discretize_dense, fit_vectors
 from classbins.jobs.duckdb_sql import bin_sql, fit_sql
 from classbins.jobs.tables import read_table
 from classbins.operators import vectors
@@ -184,9 +184,9 @@ FIT_SPARSE_FEATURES_SQL = f"""
 def discretize_dense_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every dense vector as its fitted bin numbers, like '1,3,?,2', with '?' for a missing one."""
     points = read_table(spark, sf_dir, "dense_points", spread=True)
-    bins = dense_bins(points, "features", fit_dense_cuts(points, "features", "label"))
-    as_text = F.array_join(bins.cast("array<string>"), ",", null_replacement="?")
-    return points.select("point_id", "label", as_text.alias("bins"))
+    binned = discretize_dense(points, "features", "label", output="bins")
+    as_text = F.array_join(F.col("bins").cast("array<string>"), ",", null_replacement="?")
+    return binned.select("point_id", "label", as_text.alias("bins"))
 
 
 DISCRETIZE_DENSE_VECTORS_SQL = f"""

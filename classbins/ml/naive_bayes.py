@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from classbins.fitting.columns import fit_columns
 from classbins.functions.bins import bin_numbers
-from classbins.functions.sql import double, nested_doubles
+from classbins.functions.sql import doubles, nested_doubles
 from classbins.functions.values import class_label
 from classbins.operators.classes import class_sizes
 
@@ -56,16 +56,15 @@ class BinnedNaiveBayes:
             by_bin = nested_doubles([no_evidence, *self.log_likelihoods[feature]])
             evidence[f"_evidence_{index}"] = F.expr(f"get({by_bin}, coalesce(_bin_{index}, 0))")
 
-        weights = ", ".join(
-            " + ".join([double(math.log(rows)), *[f"get({name}, {idx})" for name in evidence]])
-            for idx, rows in enumerate(self.class_rows.values())
-        )
+        priors = doubles(map(math.log, self.class_rows.values()))
+        weight = " + ".join(["prior", *[f"{name}[idx]" for name in evidence]])
+        weights = F.expr(f"transform({priors}, (prior, idx) -> {weight})")
         winner = F.expr("int(array_position(_weights, _heaviest))")
         share = "1 / aggregate(_weights, 0D, (sum, weight) -> sum + exp(weight - _heaviest))"
         return (
             table.withColumns(bins)
             .withColumns(evidence)
-            .withColumn("_weights", F.expr(f"array({weights})"))
+            .withColumn("_weights", weights)
             .withColumn("_heaviest", F.array_max("_weights"))
             .withColumn("predicted", F.element_at(F.lit(list(self.class_rows)), winner))
             .withColumn("probability", F.expr(share))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from classbins.fitting.search import NothingToFit
 from classbins.functions.values import Classes, class_label, named
 from classbins.ml.estimators import VectorBinner
-from classbins.operators.classes import class_array, class_list
+from classbins.operators.classes import class_array, class_sizes
 
 
 def train_binned_tree(
@@ -22,7 +22,7 @@ def train_binned_tree(
     """
     rows = table.select(named(vector), class_label(table, label, Classes.EXACT).alias("label"))
     rows = rows.where(named(vector).isNotNull() & F.col("label").isNotNull())
-    labels = class_list(rows)
+    labels = list(class_sizes(rows))
     if not labels:
         raise NothingToFit(vector, label)
     # Declaring the number of classes spares the tree a scan to find it.

@@ -1,28 +1,108 @@
 """The classes of a table: which there are, their numbers and their indicators."""
 
 from collections.abc import Sequence
-from typing import Any
+from dataclasses import dataclass
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from classbins.plans.limits import MAX_CLASSES
+from classbins.plans.joins import Lookup
+from classbins.plans.limits import INLINE_CLASSES
 from classbins.plans.ordering import number_rows
 
 
-def class_sizes(observations: DataFrame) -> dict[Any, int]:
-    """How often each label occurs, in ascending order. Fails if there are implausibly many."""
-    spark = observations.sparkSession
-    counted = observations.where("label IS NOT NULL").groupBy("label").count()
-    found = counted.orderBy("label").take(MAX_CLASSES.of(spark) + 1)
-    MAX_CLASSES.check(spark, len(found), "classes")
-    return dict(found)
+@dataclass(frozen=True)
+class ClassBlocks:
+    """Class counts in blocks of bounded ``width``, so that no plan has an expression per class."""
+
+    classes: int
+    width: int
+
+    @classmethod
+    def of(cls, table: DataFrame, classes: int) -> Self:
+        """The blocks for so many classes in the session of ``table``."""
+        return cls(classes, max(1, min(classes, INLINE_CLASSES.of(table.sparkSession))))
+
+    def spread(self, table: DataFrame) -> DataFrame:
+        """Each row once per ``block``, its first class, with ``class_idx`` counted from there."""
+        if self.classes <= self.width:
+            return table.withColumn("block", F.lit(0))
+        firsts = F.expr(f"explode(sequence(0, {self.classes - 1}, {self.width}))")
+        spread = table.withColumn("block", firsts)
+        return spread.withColumn("class_idx", F.expr("class_idx - block"))
+
+    def sums(self, rows: str = "row_count") -> list[str]:
+        """SQL aggregates over spread rows: the rows of each class of a block, 0 if it has none."""
+        return [f"sum(if(class_idx = {idx}, {rows}, 0))" for idx in range(self.width)]
+
+    def gather(self, table: DataFrame, *arrays: str) -> DataFrame:
+        """Concatenate the ``arrays`` of rows that differ in nothing else but their ``block``."""
+        others, parts = table.drop("block", *arrays).columns, list(arrays)
+        if self.classes > self.width:
+            in_order = F.sort_array(F.collect_list(F.struct("block", *arrays)))
+            table = table.groupBy(*others).agg(in_order.alias("blocks"))
+            parts = [f"flatten(blocks.{name})" for name in arrays]
+        whole = [f"slice({part}, 1, {self.classes}) AS {name}" for part, name in zip(parts, arrays)]
+        return table.select(*others, *map(F.expr, whole))
+
+
+@dataclass(frozen=True)
+class ClassDictionary:
+    """Any number of classes: each ``label``, its ascending ``class_idx`` and its ``class_rows``.
+
+    A few classes are written into plans as a constant array. More stay a table and are joined.
+    """
+
+    count: int
+    entries: Column | Lookup
 
+    @classmethod
+    def of(cls, observations: DataFrame) -> Self:
+        """The classes in the ``label`` column."""
+        return cls.of_counts(observations.groupBy("label").agg(F.count("*").alias("row_count")))
 
-def class_list(observations: DataFrame) -> list[Any]:
-    """The distinct labels in ascending order."""
-    return list(class_sizes(observations))
+    @classmethod
+    def of_counts(cls, counted: DataFrame) -> Self:
+        """The classes of a table with one ``row_count`` per ``label``."""
+        classes = counted.where("label IS NOT NULL").selectExpr("label", "row_count AS class_rows")
+        limit = INLINE_CLASSES.of(counted.sparkSession)
+        first = classes.orderBy("label").take(limit + 1)
+        if len(first) > limit:
+            numbered, count = number_rows(classes, ["label"], "class_idx")
+            return cls(count, Lookup.of(numbered.withColumn("class_idx", F.expr("int(class_idx)"))))
+        entries = F.arrays_zip(
+            class_array(classes, [row.label for row in first]).alias("label"),
+            F.lit([row.class_rows for row in first]).cast("array<bigint>").alias("class_rows"),
+            F.lit(list(range(len(first)))).cast("array<int>").alias("class_idx"),
+        )
+        return cls(len(first), entries)
+
+    def with_idx(self, table: DataFrame) -> DataFrame:
+        """Add the ``class_idx`` of each row's ``label``."""
+        if isinstance(self.entries, Lookup):
+            return self.entries.join(table, ["label"], "left").drop("class_rows")
+        position = F.array_position(self.entries["label"], table["label"])
+        return table.withColumn("class_idx", position.cast("int") - 1)
+
+    def with_label(self, table: DataFrame) -> DataFrame:
+        """Add the ``label`` and ``class_rows`` of each row's ``class_idx``."""
+        if isinstance(self.entries, Lookup):
+            return self.entries.join(table, ["class_idx"])
+        own = {name: self.entries[name][F.col("class_idx")] for name in ("label", "class_rows")}
+        return table.withColumns(own)
+
+    def for_each(self, table: DataFrame) -> DataFrame:
+        """Each row once per class, with its ``class_idx``, ``label`` and ``class_rows``."""
+        numbers = F.expr(f"explode(slice(sequence(0, {self.count}), 1, {self.count}))")
+        return self.with_label(table.withColumn("class_idx", numbers))
+
+
+def class_sizes(observations: DataFrame) -> dict[Any, int]:
+    """How often each label occurs, in ascending order. For models, which list their classes."""
+    counted = observations.where("label IS NOT NULL").groupBy("label").count()
+    return dict(sorted(counted.collect()))
 
 
 def class_array(observations: DataFrame, labels: Sequence[Any]) -> Column:
@@ -30,22 +110,20 @@ def class_array(observations: DataFrame, labels: Sequence[Any]) -> Column:
     return F.lit(list(labels)).cast(ArrayType(observations.schema["label"].dataType))
 
 
-def with_class_idx(observations: DataFrame, labels: Sequence[Any]) -> DataFrame:
-    """Add ``class_idx``, the position of each row's ``label`` in ``labels``."""
-    position = F.array_position(class_array(observations, labels), observations["label"])
-    return observations.withColumn("class_idx", position - 1)
-
-
 def label_index(observations: DataFrame) -> DataFrame:
     """The class dictionary: ``label``, its ascending ``class_idx`` from 0, and ``class_count``."""
-    labels = observations.select("label").where("label IS NOT NULL").distinct()
-    numbered, classes = number_rows(labels, ["label"], "position")
-    return numbered.selectExpr("label", "int(position) AS class_idx", f"{classes} AS class_count")
+    classes = ClassDictionary.of(observations)
+    numbers = observations.sparkSession.range(classes.count).selectExpr("int(id) AS class_idx")
+    count = F.lit(classes.count).alias("class_count")
+    return classes.with_label(numbers).select("label", "class_idx", count)
 
 
 def with_one_hot(observations: DataFrame) -> DataFrame:
-    """Add ``one_hot``: per class in ascending order, 1 for the row's own and 0 for the others."""
-    labels = class_list(observations)
-    flags = ", ".join(f"class_idx = {idx}" for idx in range(len(labels)))
-    one_hot = F.expr(f"cast(array({flags}) AS array<int>)")
-    return with_class_idx(observations, labels).withColumn("one_hot", one_hot).drop("class_idx")
+    """Add ``one_hot``: per class in ascending order, 1 for the row's own and 0 for the others.
+
+    It is null for a row without a class.
+    """
+    classes = ClassDictionary.of(observations)
+    after = f"{classes.count - 1} - class_idx"
+    one_hot = F.expr(f"concat(array_repeat(0, class_idx), array(1), array_repeat(0, {after}))")
+    return classes.with_idx(observations).withColumn("one_hot", one_hot).drop("class_idx")

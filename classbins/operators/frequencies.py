@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.operators.classes import class_array, class_list, with_class_idx
+from classbins.functions.sql import quoted
+from classbins.operators.classes import ClassBlocks, ClassDictionary
 from classbins.operators.observations import (
     all_features,
     from_columns,
@@ -43,6 +44,8 @@ class ClassCounts:
     rows: int
     group_bound: int
     """No group has more entries than this."""
+    checksum: int
+    """A hash of all entries that does not depend on their order."""
 
     @classmethod
     def of(cls, observations: DataFrame) -> Self:
@@ -64,8 +67,9 @@ class ClassCounts:
 
     @classmethod
     def _from(cls, stored: Stored) -> Self:
-        bound = largest_group_bound(stored.figures["groups"]) if stored.rows else 0
-        return cls(stored.table, stored.rows, stored.figures["total"] or 0, bound)
+        bound = largest_group_bound(stored.figures["groups"], stored.rows) if stored.rows else 0
+        rows, checksum = (stored.figures[name] or 0 for name in ("total", "checksum"))
+        return cls(stored.table, stored.rows, rows, bound, checksum)
 
     @property
     def keys(self) -> list[str]:
@@ -74,32 +78,31 @@ class ClassCounts:
 
 
 def _figures(entries: DataFrame) -> dict[str, str]:
-    return {"total": "sum(row_count)", "groups": group_size_sketch(key_columns(entries))}
-
-
-def class_sums(classes: int, rows: str = "row_count") -> list[str]:
-    """SQL aggregates: the rows of each ``class_idx``, 0 if there are none."""
-    return [f"sum(if(class_idx = {idx}, {rows}, 0))" for idx in range(classes)]
-
-
-def histograms(observations: DataFrame, labels: Sequence[Any]) -> DataFrame:
-    """One row per group and value, whose ``counts`` lists the rows of each of ``labels``."""
-    sums = ", ".join(class_sums(len(labels), rows_of(observations)))
-    return (
-        with_class_idx(usable(observations), labels)
-        .groupBy(*key_columns(observations), "value")
-        .agg(F.expr(f"cast(array({sums}) AS array<bigint>) AS counts"))
-        .where("array_max(counts) > 0")
+    return {
+        "total": "sum(row_count)",
+        "groups": group_size_sketch(key_columns(entries)),
+        "checksum": f"bit_xor(xxhash64({', '.join(map(quoted, entries.columns))}))",
+    }
+
+
+def histograms(observations: DataFrame, classes: ClassDictionary) -> DataFrame:
+    """One row per group and value, whose ``counts`` lists the rows of each of the ``classes``."""
+    blocks = ClassBlocks.of(observations, classes.count)
+    rows = count_classes(observations) if classes.count > blocks.width else usable(observations)
+    by_block = (
+        blocks.spread(classes.with_idx(rows))
+        .groupBy(*key_columns(observations), "value", "block")
+        .agg(F.expr(f"array({', '.join(blocks.sums(rows_of(rows)))}) AS counts"))
     )
+    return blocks.gather(by_block, "counts").where("array_max(counts) > 0")
 
 
 def frequency_table(observations: DataFrame) -> DataFrame:
     """The ``row_count`` of every ``label`` at every distinct ``value``, zeros included."""
-    labels = class_list(usable(observations))
-    pairs = F.inline(F.arrays_zip(class_array(observations, labels), "counts"))
-    return histograms(observations, labels).select(
-        *key_columns(observations), "value", pairs.alias("label", "row_count")
-    )
+    classes, keys = ClassDictionary.of(usable(observations)), [*key_columns(observations), "value"]
+    by_class = F.posexplode("counts").alias("class_idx", "row_count")
+    counted = histograms(observations, classes).select(*keys, by_class)
+    return classes.with_label(counted).select(*keys, "label", "row_count")
 
 
 def feature_range(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:

@@ -16,7 +16,8 @@ from classbins.functions.scores import SUM_OF_TERMS, term
 from classbins.functions.sql import quoted
 from classbins.functions.values import class_label
 from classbins.operators.bins import bin_terms, tally_bins
-from classbins.operators.classes import class_array, class_list
+from classbins.operators.classes import ClassDictionary
+from classbins.operators.frequencies import count_classes
 from classbins.operators.observations import unpivot_features
 from classbins.plans.joins import Lookup
 
@@ -67,23 +68,39 @@ class Schemes:
 
     def values(self, table: DataFrame, **keep: Column) -> DataFrame:
         """One row per row of ``table`` and scheme: the scheme, its ``value`` there and ``keep``."""
-        features = self.features
-        if not features:
-            # Without schemes there are no rows, but the result still needs its columns.
-            table, features = table.limit(0).withColumn("_none", F.lit(None)), ["_none"]
-        position = F.array_position(F.lit(features), self.table["feature"]).cast("int") - 1
-        numbered = self.lookup.part(self.table.withColumn("feature_no", position))
-        return numbered.join(unpivot_features(table, features, keep), ["feature_no"])
+        return self._join(self._unpivot(table, **keep))
+
+    def entries(self, table: DataFrame, label: str) -> DataFrame:
+        """Per scheme, distinct ``value`` and ``label``: the scheme and the ``row_count``.
+
+        Each feature is counted once, however many schemes bin it.
+        """
+        return self._join(count_classes(self._unpivot(table, label=class_label(table, label))))
 
     def locate(self, table: DataFrame, label: str, **keep: Column) -> DataFrame:
         """The :meth:`values` that have both a class and a bin, with ``label`` and ``bin_id``."""
-        values = self.values(table, label=class_label(table, label), **keep)
+        return self.in_bins(self.values(table, label=class_label(table, label), **keep), *keep)
+
+    def in_bins(self, values: DataFrame, *keep: str) -> DataFrame:
+        """Of :meth:`values` or :meth:`entries`, those with a class and a bin, with ``bin_id``."""
         binnable = values.where("label IS NOT NULL AND value <= highest")
         most_cuts = self.lookup.figures["cuts"] or 0
         return with_count_below(binnable, "_below", "cuts", "value", most_cuts).selectExpr(
             "scheme_id", "scheme", "bin_count", "_below + 1 AS bin_id", "value", "label", *keep
         )
 
+    def _unpivot(self, table: DataFrame, **keep: Column) -> DataFrame:
+        if self.features:
+            return unpivot_features(table, self.features, keep)
+        # Without schemes there are no rows, but the result still needs its columns.
+        return unpivot_features(table.limit(0).withColumn("_none", F.lit(None)), ["_none"], keep)
+
+    def _join(self, by_feature: DataFrame) -> DataFrame:
+        features = F.lit(self.features).cast("array<string>")
+        position = F.array_position(features, self.table["feature"]).cast("int") - 1
+        numbered = self.lookup.part(self.table.withColumn("feature_no", position))
+        return numbered.join(by_feature, ["feature_no"])
+
 
 def insert_cut(definitions: DataFrame, cut: str) -> DataFrame:
     """Add column ``cut`` to the ``bounds`` where it is at least the first and below the last."""
@@ -95,12 +112,10 @@ def insert_cut(definitions: DataFrame, cut: str) -> DataFrame:
 
 def bin_class_counts(table: DataFrame, label: str, schemes: Schemes) -> DataFrame:
     """The ``row_count`` of every ``scheme``, ``bin_id`` and ``label``, zeros included."""
-    labels = table.select(class_label(table, label).alias("label"))
-    every_class = F.explode(class_array(labels, class_list(labels))).alias("label")
+    classes = ClassDictionary.of(table.select(class_label(table, label).alias("label")))
     keys = ["scheme_id", "bin_id"]
     return (
-        schemes.bins()
-        .select("*", every_class)
+        classes.for_each(schemes.bins())
         .join(tally_bins(schemes.locate(table, label), keys), [*keys, "label"], "left")
         .selectExpr("scheme", "bin_id", "label", "coalesce(row_count, 0) AS row_count")
     )

@@ -7,7 +7,6 @@ full sort, see :mod:`classbins.fitting.schemes`.
 
 import math
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,8 @@ from pyspark.sql import functions as F
 from classbins.functions.bins import bin_by_cuts
 from classbins.functions.scores import SUM_OF_TERMS, score_after_split, term
 from classbins.operators.bins import bin_terms, tally_bins
-from classbins.operators.classes import class_array, class_list, with_class_idx
-from classbins.operators.frequencies import ClassCounts, class_sums
+from classbins.operators.classes import ClassBlocks, ClassDictionary
+from classbins.operators.frequencies import ClassCounts
 from classbins.plans.joins import Lookup
 from classbins.plans.ordering import ValueGrid, running_totals
 from classbins.plans.sizing import tasks_for
@@ -27,11 +26,11 @@ def split_histograms(observations: DataFrame, cuts: Sequence[float]) -> DataFram
 
     One row per group, ``bin_id``, ``cut_point`` and ``label``: ``left_count`` and ``right_count``.
     """
-    counts, labels = _count_in_bins(observations, cuts)
-    sides = F.inline(F.arrays_zip(class_array(counts.table, labels), "left", "right"))
-    return _candidates(counts, labels).select(
-        *counts.keys, "cut_point", sides.alias("label", "left_count", "right_count")
-    )
+    counts, classes = _count_in_bins(observations, cuts)
+    by_class = F.posexplode(F.arrays_zip("left", "right")).alias("class_idx", "sides")
+    listed = _candidates(counts, classes).select(*counts.keys, "cut_point", by_class)
+    sides = [F.col("sides")[side].alias(f"{side}_count") for side in ("left", "right")]
+    return classes.with_label(listed).select(*counts.keys, "cut_point", "label", *sides)
 
 
 def split_scores(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
@@ -40,7 +39,7 @@ def split_scores(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
     One row per group, ``bin_id`` and ``cut_point``, with its ``candidate_no`` in the bin from 1,
     ``left_term`` and ``right_term``.
     """
-    counts, labels = _count_in_bins(observations, cuts)
+    counts, classes = _count_in_bins(observations, cuts)
     group = [key for key in counts.keys if key != "bin_id"]
     bins = bin_terms(tally_bins(counts.table, counts.keys), counts.keys)
     totals = Lookup.of(bins.groupBy(*group).agg(F.expr(f"{SUM_OF_TERMS} AS all_terms")))
@@ -51,36 +50,38 @@ def split_scores(observations: DataFrame, cuts: Sequence[float]) -> DataFrame:
         for part in ("left", "right", "whole")
     }
     return (
-        totals.join(_candidates(counts, labels), group)
+        totals.join(_candidates(counts, classes), group)
         .withColumns(terms)
         .withColumn("score", F.expr(score))
         .select(*counts.keys, "candidate_no", "cut_point", "left_term", "right_term", "score")
     )
 
 
-def _count_in_bins(observations: DataFrame, cuts: Sequence[float]) -> tuple[ClassCounts, list[Any]]:
+def _count_in_bins(
+    observations: DataFrame, cuts: Sequence[float]
+) -> tuple[ClassCounts, ClassDictionary]:
     counts = ClassCounts.of(observations.withColumn("bin_id", bin_by_cuts("value", sorted(cuts))))
-    return counts, class_list(counts.table)
+    return counts, ClassDictionary.of(counts.table)
 
 
-def _candidates(counts: ClassCounts, labels: Sequence[Any]) -> DataFrame:
+def _candidates(counts: ClassCounts, classes: ClassDictionary) -> DataFrame:
     """Per candidate, the class counts and rows to its ``left``, ``right`` and in the ``whole``."""
-    classes = [f"class_{idx}" for idx in range(len(labels))]
-    sums = [f"{rows} AS class_{idx}" for idx, rows in enumerate(class_sums(len(labels)))]
+    blocks, keys = ClassBlocks.of(counts.table, classes.count), [*counts.keys, "block"]
+    names = [f"class_{idx}" for idx in range(blocks.width)]
+    sums = [f"{rows} AS {name}" for name, rows in zip(names, blocks.sums())]
     grid = ValueGrid.sample(counts.table, counts.entries, math.isqrt(counts.entries))
     per_value = (
-        with_class_idx(grid.with_cell(counts.table), labels)
-        .repartition(tasks_for(counts.table.sparkSession, counts.entries), *counts.keys, "cell")
-        .groupBy(*counts.keys, "cell", "value")
+        blocks.spread(classes.with_idx(grid.with_cell(counts.table)))
+        .repartition(tasks_for(counts.table.sparkSession, counts.entries), *keys, "cell")
+        .groupBy(*keys, "cell", "value")
         .agg(*map(F.expr, [*sums, "sum(row_count) AS row_count", "1 AS candidate_no"]))
     )
     parts = {"left": "{0}", "right": "{0}_total - {0}", "whole": "{0}_total"}
-    columns = {"cut_point": "value"}
+    columns = ["candidate_no", "value AS cut_point"]
     for part, amount in parts.items():
-        columns[part] = f"cast(array({', '.join(map(amount.format, classes))}) AS array<bigint>)"
-        columns[f"{part}_rows"] = amount.format("row_count")
-    return (
-        running_totals(per_value, counts.keys, [*classes, "row_count", "candidate_no"])
-        .where("candidate_no < candidate_no_total")
-        .withColumns({name: F.expr(sql) for name, sql in columns.items()})
-    )
+        columns.append(f"array({', '.join(map(amount.format, names))}) AS {part}")
+        columns.append(f"{amount.format('row_count')} AS {part}_rows")
+    totals = running_totals(per_value, keys, [*names, "row_count", "candidate_no"])
+    candidates = totals.where("candidate_no < candidate_no_total")
+    by_block = candidates.select(*keys, *map(F.expr, columns))
+    return blocks.gather(by_block, *parts)

@@ -7,17 +7,17 @@ not rows times width.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbins.functions.values import Classes, as_double, class_label
 from classbins.functions.vectors import vector_parts
-from classbins.operators.classes import class_array
+from classbins.operators.classes import ClassDictionary
 from classbins.operators.frequencies import histograms
-from classbins.plans.limits import MAX_CLASSES
 from classbins.plans.ordering import number_rows
+from classbins.plans.storage import store
 
 
 def explode_vectors(table: DataFrame, vector: str, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -61,24 +61,21 @@ def feature_cardinality(table: DataFrame, vector: str, precision_bits: int = 14)
 
 @dataclass(frozen=True)
 class LabelledVectors:
-    """A table of labelled vectors, with its largest ``width`` and the rows of each class."""
+    """A table of labelled vectors, with its largest ``width`` and its classes."""
 
     stored: DataFrame
     width: int
-    class_rows: dict[Any, int]
+    classes: ClassDictionary
 
     @classmethod
     def of(cls, table: DataFrame, vector: str, label: str, dimensions: int | None = None) -> Self:
         """Take the leading ``dimensions`` of column ``vector``, or all of them."""
-        spark = table.sparkSession
-        per_class = _rows_and_width(table, vector, label)
-        found = per_class.orderBy("label").take(MAX_CLASSES.of(spark) + 2)
-        class_rows = {row.label: row.row_count for row in found if row.label is not None}
-        MAX_CLASSES.check(spark, len(class_rows), "classes")
+        per_class = store(_rows_and_width(table, vector, label), width="max(width)")
+        classes = ClassDictionary.of_counts(per_class.table)
         stored = stored_observations(table, vector, label)
         if dimensions is None:
-            return cls(stored, max((row.width for row in found), default=0), class_rows)
-        return cls(stored.where(F.col("dimension") < dimensions), dimensions, class_rows)
+            return cls(stored, per_class.figures["width"] or 0, classes)
+        return cls(stored.where(F.col("dimension") < dimensions), dimensions, classes)
 
     def implicit_zero_counts(self) -> DataFrame:
         """Per ``dimension`` and ``label``: ``zero_count``, the rows that store nothing there."""
@@ -102,17 +99,14 @@ class LabelledVectors:
 
     def sorted_distinct_values(self) -> DataFrame:
         """The class ``counts`` of each ``dimension`` and ``value``, numbered by ``seq_no``."""
-        distinct = histograms(self.observations(), list(self.class_rows))
+        distinct = histograms(self.observations(), self.classes)
         numbered, _ = number_rows(distinct, ["dimension", "value"], "position")
         return numbered.selectExpr("position + 1 AS seq_no", "dimension", "value", "counts")
 
     def _all_zero(self) -> DataFrame:
-        classes = F.arrays_zip(
-            class_array(self.stored, list(self.class_rows)).alias("label"),
-            F.lit(list(self.class_rows.values())).cast("array<bigint>").alias("row_count"),
-        )
-        return self.stored.sparkSession.range(self.width).select(
-            F.col("id").cast("int").alias("dimension"), F.lit(0.0).alias("value"), F.inline(classes)
+        dimensions = self.stored.sparkSession.range(self.width).selectExpr("int(id) AS dimension")
+        return self.classes.for_each(dimensions).selectExpr(
+            "dimension", "0D AS value", "label", "class_rows AS row_count"
         )
 
 

@@ -16,19 +16,10 @@ class Limit:
         """The limit in force in this session."""
         return int(spark.conf.get(self.setting, str(self.default)))
 
-    def check(self, spark: SparkSession, found: int, what: str) -> None:
-        """Fail if ``found`` is over the limit, saying how to raise it."""
-        limit = self.of(spark)
-        if found > limit:
-            raise ValueError(f"More than {limit} {what}; raise {self.setting} if that is intended")
-
 
 # These choose between two plans that give the same result.
 TASK_ENTRIES = Limit("spark.classbins.taskEntries", 250_000)
 BROADCAST_BYTES = Limit("spark.classbins.broadcastBytes", 32 * 1024 * 1024)
 COLUMNAR_BYTES = Limit("spark.classbins.columnarBytes", 32 * 1024 * 1024)
 PAGE_BOUNDARIES = Limit("spark.classbins.pageBoundaries", 256)
-
-# These stop a job early when its input is probably a mistake, such as an id given as the class.
-MAX_CLASSES = Limit("spark.classbins.maxClasses", 1_000)
-MAX_DENSE_DIMENSIONS = Limit("spark.classbins.maxDenseDimensions", 50_000)
+INLINE_CLASSES = Limit("spark.classbins.inlineClasses", 64)

@@ -1,5 +1,6 @@
 """Cheap knowledge about sizes, for choosing between plans that give the same result."""
 
+import struct
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,6 +11,8 @@ from classbins.functions.sql import quoted
 _FEWEST_ROWS_PER_TASK = 25_000
 _MOST_ROWS_PER_TASK = 2_000_000
 _SKETCH_COUNTERS = 1_024
+# A serialized count-min sketch begins with its version, total, depth, width and one hash seed.
+_SKETCH_HEADER = struct.Struct(">iqiiq")
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -29,6 +32,13 @@ def group_size_sketch(keys: Sequence[str]) -> str:
     return f"count_min_sketch({group}, {2 / _SKETCH_COUNTERS}D, 0.5D, 0)"
 
 
-def largest_group_bound(sketch: bytes) -> int:
-    """A number of rows that no group exceeds: all rows of a group go to the same counter."""
-    return int(np.frombuffer(sketch[-8 * _SKETCH_COUNTERS :], dtype=">i8").max())
+def largest_group_bound(sketch: bytes, rows: int) -> int:
+    """A number of rows that no group exceeds: all rows of a group go to the same counter.
+
+    If the sketch is not laid out as expected, all ``rows`` could be in one group.
+    """
+    if len(sketch) != _SKETCH_HEADER.size + 8 * _SKETCH_COUNTERS:
+        return rows
+    counters = np.frombuffer(sketch, dtype=">i8", offset=_SKETCH_HEADER.size)
+    as_expected = _SKETCH_HEADER.unpack_from(sketch)[:4] == (1, rows, 1, _SKETCH_COUNTERS)
+    return int(counters.max()) if as_expected and counters.sum() == rows else rows

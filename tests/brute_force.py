@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 Weighted = tuple[float, Hashable, int]
@@ -14,12 +15,12 @@ class Fit(NamedTuple):
     tallies: dict[tuple[int, Hashable], int]
 
 
-def term(rows: Iterable[Weighted]) -> float:
+def term(rows: Iterable[Weighted], number: type = float) -> float | Fraction:
     counts = Counter()
     for _, label, weight in rows:
         counts[label] += weight
-    top = float(max(counts.values(), default=0))
-    return top * top / float(counts.total()) if counts else 0.0
+    top = number(max(counts.values(), default=0))
+    return top * top / number(counts.total()) if counts else number(0)
 
 
 def bin_of(value: float, cuts: Sequence[float]) -> int:
@@ -31,28 +32,29 @@ def fit(
     *,
     min_is_candidate: bool = True,
     given: Sequence[float] | None = None,
+    number: type = float,
 ) -> Fit:
     values = sorted({value for value, _, _ in rows})
     limit = min(len({label for _, label, _ in rows}), len(values) - 1)
-    cuts, score, trace = list(given or ()), 0.0, []
+    cuts, score, trace = list(given or ()), number(0), []
 
     def members(bin_id: int) -> list[Weighted]:
         return [row for row in rows if bin_of(row[0], cuts) == bin_id]
 
     if given is not None:
         for bin_id in range(1, len(cuts) + 2):
-            score += term(members(bin_id))
+            score += term(members(bin_id), number)
         score /= len(cuts) + 1
 
     while (bins := len(cuts) + 1) < limit:
         offers = []
         for bin_id in range(1, bins + 1):
             inside = members(bin_id)
-            old = term(inside) if score else 0.0
+            old = term(inside, number) if score else 0
             for cut in sorted({row[0] for row in inside})[:-1]:
                 if min_is_candidate or cut != values[0]:
-                    left = term(row for row in inside if row[0] <= cut)
-                    right = term(row for row in inside if row[0] > cut)
+                    left = term((row for row in inside if row[0] <= cut), number)
+                    right = term((row for row in inside if row[0] > cut), number)
                     offers.append((((left + right) + (score * bins - old)) / (bins + 1), cut))
         if not offers:
             break

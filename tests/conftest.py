@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from classbins.plans.limits import BROADCAST_BYTES, COLUMNAR_BYTES, PAGE_BOUNDARIES, TASK_ENTRIES
-from tests.helpers import limits
+from tests.helpers import LARGE_PLANS, limits
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -44,6 +43,14 @@ def tables(data_dir: Path, pytestconfig: pytest.Config) -> Path:
 @pytest.fixture(params=["small plans", "large plans"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as it is, and with limits so low that its few rows count as large."""
-    tiny = {TASK_ENTRIES: 0, BROADCAST_BYTES: 0, COLUMNAR_BYTES: 0, PAGE_BOUNDARIES: 3}
-    with limits(spark, tiny if request.param == "large plans" else {}):
+    with limits(spark, LARGE_PLANS if request.param == "large plans" else {}):
         yield
+
+
+@pytest.fixture
+def uncoalesced(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small partitions, so that their balance can be seen."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, False)
+    yield
+    spark.conf.unset(setting)

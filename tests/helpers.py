@@ -9,11 +9,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from classbins.functions.sql import quoted
-from classbins.plans.limits import Limit
+from classbins.plans.limits import (
+    BROADCAST_BYTES,
+    COLUMNAR_BYTES,
+    INLINE_CLASSES,
+    PAGE_BOUNDARIES,
+    TASK_ENTRIES,
+    Limit,
+)
 
 NAN = float("nan")
 INF = float("inf")
 
+# Limits so low that a few rows take the plans meant for large data.
+LARGE_PLANS = {
+    TASK_ENTRIES: 0,
+    BROADCAST_BYTES: 0,
+    COLUMNAR_BYTES: 0,
+    PAGE_BOUNDARIES: 3,
+    INLINE_CLASSES: 2,
+}
+
 
 @contextmanager
 def limits(spark: SparkSession, values: Mapping[Limit, int]) -> Iterator[None]:

@@ -7,8 +7,7 @@ from classbins.operators.frequencies import feature_range, frequency_table
 from classbins.operators.observations import from_columns, interval_filter, project_cast
 from classbins.operators.splits import split_histograms, split_scores
 from classbins.operators.validation import validate_features
-from classbins.plans.limits import MAX_CLASSES
-from tests.helpers import INF, NAN, labelled, limits, plan, rows, table
+from tests.helpers import INF, NAN, labelled, plan, rows, table
 
 
 def observed(spark, classes):
@@ -42,12 +41,14 @@ def test_classes_are_numbered_in_ascending_order(spark):
     ]
 
 
-def test_only_operators_with_a_column_per_class_limit_the_classes(spark):
-    labels = spark.range(10).toDF("label")
-    with limits(spark, {MAX_CLASSES: 3}):
-        assert label_index(labels).count() == 10
-        with pytest.raises(ValueError, match=MAX_CLASSES.setting):
-            with_one_hot(labels)
+def test_two_thousand_classes_are_counted_like_a_few(spark):
+    observations = spark.range(2_000).selectExpr("double(id % 3) AS value", "int(id * 7) AS label")
+    assert rows(frequency_table(observations)) == [
+        (value, idx * 7, int(idx % 3 == value)) for value in range(3) for idx in range(2_000)
+    ]
+    assert rows(label_index(observations)) == [(idx * 7, idx, 2_000) for idx in range(2_000)]
+    [(one_hot,)] = rows(with_one_hot(observations).where("label = 700"), "one_hot")
+    assert one_hot == [int(idx == 100) for idx in range(2_000)]
 
 
 def test_a_frequency_table_lists_zeros_and_has_one_zero(spark):

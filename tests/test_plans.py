@@ -6,26 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from classbins import fit_column
+from classbins.fitting.grids import Grids
 from classbins.fitting.outlines import Outlines
+from classbins.fitting.start import FRESH
 from classbins.operators.frequencies import ClassCounts, count_classes
 from classbins.operators.observations import from_columns
 from classbins.plans.joins import Lookup
-from classbins.plans.limits import BROADCAST_BYTES, TASK_ENTRIES
+from classbins.plans.limits import BROADCAST_BYTES, COLUMNAR_BYTES, TASK_ENTRIES
 from classbins.plans.ordering import ValueGrid, number_rows, running_totals
-from classbins.plans.storage import new_folder, store
+from classbins.plans.storage import new_folder, outlast, scratch, store
+from classbins.sources import files
 from classbins.sources.parquet import read_spread
 from tests.helpers import limits, plan, rows, table
 
 
-@pytest.fixture
-def uncoalesced(spark):
-    """Keep Spark from merging small partitions, so that their balance can be seen."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, False)
-    yield
-    spark.conf.unset(setting)
-
-
 def largest_partition(result) -> int:
     sizes = store(result).table.groupBy(F.spark_partition_id()).count()
     return max(size for _, size in sizes.collect())
@@ -144,3 +138,33 @@ def test_a_large_fit_takes_fewer_passes_than_cuts_and_shows_a_task_little(spark,
         assert rows(fit_column(pairs, "x", "y").summary(), "bin_count") == [(10,)]
     assert len(held) <= 4
     assert max(held) < 110_000
+
+
+def test_groups_on_ranges_of_their_own_get_cells_of_their_own(spark):
+    columns = "id div 2000 AS g", "double(id) AS value", "id % 2 AS label"
+    with limits(spark, {TASK_ENTRIES: 1_000}):
+        grids = Grids.of(ClassCounts.of(spark.range(1_000_000).selectExpr(*columns)), FRESH)
+    cells = grids.entries_in_cells().groupBy("g", "cell").count()
+    groups, largest = cells.select(F.count_distinct("g"), F.max("count")).first()
+    assert groups == 500
+    assert largest < 100
+
+
+def test_a_later_pass_filters_the_scan_ahead_of_the_cell_lookup(spark, capsys):
+    entries = spark.range(10_000).selectExpr("0 AS g", "double(id) AS value", "id % 2 AS label")
+    with limits(spark, {TASK_ENTRIES: 1_000, COLUMNAR_BYTES: 0}):
+        grids = Grids.of(ClassCounts.of(entries), FRESH)
+    pruned = grids.entries_in_cells(grids.lookup.table.withColumn("to_open", F.lit([0, 7, 8])))
+    pruned.explain("formatted")
+    assert "LessThanOrEqual(value" in capsys.readouterr().out
+    wanted = "cell IN (0, 7, 8)"
+    assert rows(pruned.where(wanted)) == rows(grids.entries_in_cells().where(wanted))
+    assert pruned.count() < 500
+
+
+def test_a_scratch_block_removes_its_tables_but_not_its_result(spark):
+    with scratch(spark):
+        working = store(spark.range(5)).table
+        result, written = outlast(working.where("id > 2")), working.inputFiles()
+    assert rows(result) == [(3,), (4,)]
+    assert written and not any(files.exists(spark, path) for path in written)

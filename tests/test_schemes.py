@@ -13,7 +13,7 @@ from classbins.operators.schemes import (
     out_of_range_audit,
     scheme_scores,
 )
-from tests.helpers import NAN, labelled, rows, table
+from tests.helpers import NAN, labelled, plan, rows, table
 
 
 @pytest.fixture
@@ -113,5 +113,17 @@ def test_extending_keeps_all_given_bounds(readings, definitions):
     ]
 
 
+def test_a_cut_that_gains_only_by_rounding_is_not_added(spark, either_plan):
+    columns = "scheme string, feature string, bounds array<double>"
+    schemes = Schemes.of(table(spark, [("s", "x", [1, 2, 5])], columns))
+    found = extend_schemes(labelled(spark, "0 0 1 1 2"), "y", schemes)
+    assert rows(found, "cut_point") == [(1,), (2,), (5,)]
+
+
+def test_a_feature_is_counted_before_its_schemes_are_joined(readings, definitions):
+    physical = plan(Schemes.of(definitions).entries(readings, "y"))
+    assert physical.rindex("Join") < physical.index("Aggregate")
+
+
 def test_no_schemes(readings, definitions):
     assert bin_scores(readings, "y", Schemes.of(definitions.limit(0))).isEmpty()

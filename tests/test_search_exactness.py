@@ -1,6 +1,7 @@
 """Both ways of searching against the definition, bit for bit, on many random groups at once."""
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import DataFrame
@@ -86,6 +87,19 @@ def test_fits_from_given_cuts_equal_the_definition(spark, either_plan):
     }
 
 
+def test_exact_searches_equal_the_definition_in_fractions(spark, either_plan):
+    groups, chance = random_groups(seed=5), random.Random(5)
+    given = {
+        number: sorted(chance.choice(group)[0] for _ in range(number % 3))
+        for number, group in groups.items()
+    }
+    start = GivenCuts.of(table(spark, given.items(), "g int, cuts array<double>"))
+    found = fits(fit(observations(spark, groups), Rules(explain=True, exact=True), start))
+    for number, group in groups.items():
+        expected = brute_force.fit(group, given=given[number], number=Fraction).trace
+        assert [step[::2] for step in found[number].trace] == [step[::2] for step in expected]
+
+
 def test_a_limit_on_cuts_gives_the_first_cuts_of_the_whole_fit(spark, either_plan):
     groups = random_groups(seed=4)
     found = fits(fit(observations(spark, groups), Rules(max_cuts=2, explain=True)))

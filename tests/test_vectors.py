@@ -5,10 +5,15 @@ from pyspark.ml.linalg import Vectors
 
 from classbins import fit_vectors
 from classbins.analysis.ranking import top_groups
-from classbins.fitting.vectors import bin_sparse_entries, dense_bins, fit_dense_cuts
+from classbins.fitting.vectors import (
+    bin_sparse_entries,
+    dense_bins,
+    discretize_dense,
+    fit_dense_cuts,
+)
 from classbins.operators.validation import faulty_vectors
 from classbins.operators.vectors import LabelledVectors, feature_cardinality
-from classbins.plans.limits import MAX_DENSE_DIMENSIONS
+from classbins.plans.limits import BROADCAST_BYTES
 from tests.helpers import INF, NAN, limits, rows, table
 
 LABELS = [0.0, 0.0, 0.0, 0.5, 0.5, 0.5]
@@ -68,9 +73,12 @@ def test_the_best_dimensions_come_first(sparse):
     assert rows(best) == [(1, 0, 2, 3), (2, 1, 2, 2.125)]
 
 
-def test_very_wide_vectors_are_not_binned_densely(spark, sparse):
-    with limits(spark, {MAX_DENSE_DIMENSIONS: 2}), pytest.raises(ValueError, match="sparse"):
-        fit_dense_cuts(sparse, "v", "y")
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_sixty_thousand_dimensions_are_binned_densely(spark, broadcast_bytes):
+    wide = spark.range(1, 5).selectExpr("id > 2 AS y", "sequence(id, id + 59999) AS v")
+    with limits(spark, {BROADCAST_BYTES: broadcast_bytes}):
+        binned = discretize_dense(wide, "v", "y", "bins")
+    assert rows(binned, "bins") == [([number] * 60_000,) for number in (1, 1, 2, 2)]
 
 
 @pytest.fixture
@@ -88,6 +96,13 @@ def odd(spark):
     return table(spark, records, "n int, y double, v array<double>")
 
 
+def test_cuts_that_stay_a_table_bin_odd_vectors_alike(spark, odd):
+    projected = discretize_dense(odd, "v", "y", "bins")
+    with limits(spark, {BROADCAST_BYTES: 0}):
+        joined = discretize_dense(odd, "v", "y", "bins")
+    assert rows(joined, "n", "bins") == rows(projected, "n", "bins")
+
+
 def test_odd_vectors_are_padded_rounded_and_kept(odd):
     cuts = fit_dense_cuts(odd, "v", "y")
     assert cuts == [[2], []]
