@@ -9,28 +9,38 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import only_boundaries
+from classbins.fitting.greedy import Rules
 from classbins.fitting.search import NothingToFit, fit
 from classbins.functions.bins import bin_by_cuts
 from classbins.operators.bins import bin_terms, tally_bins, with_bin_ends
 from classbins.operators.frequencies import ClassCounts
 from classbins.operators.observations import from_columns
 from classbins.plans.ordering import ValueGrid
+from classbins.plans.storage import store
+
+# An estimated number of distinct values is off by a few percent, and never by this factor.
+_ESTIMATE_SLACK = 1.3
 
 
 def fit_on_grid(table: DataFrame, feature: str, label: str, candidates: int = 1_024) -> DataFrame:
     """Fit on all rows, but weigh at most ``candidates`` observed values, spaced by quantile."""
     observations, overview = _overview(table, feature, label)
+    if overview.about_distinct * _ESTIMATE_SLACK <= candidates:
+        return _report(fit(observations).bins(), overview)
     # The minimum gets a cell of its own, which keeps it as the first boundary and as a candidate.
     grid = ValueGrid.sample(observations, overview.rows, candidates)
     cell = F.when(F.col("value") > overview.minimum, F.col("cell")).otherwise(-1)
-    entries = (
+    merged = store(
         grid.with_cell(observations)
         .groupBy("feature_no", cell.alias("cell"), "label")
-        .agg(F.max("value").alias("value"), F.count("*").alias("row_count"))
+        .agg(*map(F.expr, ["min(value) AS lowest", "max(value) AS value", "count(*) AS row_count"]))
         .withColumn("value", F.max("value").over(Window.partitionBy("cell")))
-        .drop("cell")
-    )
-    return _report(fit(ClassCounts.of_entries(entries)).bins(), overview)
+    ).table
+    # If a cell hides a value, there are more values than cells, and each cell may become a bin.
+    values = "count(DISTINCT cell) + int(bool_or(lowest < value))"
+    [bin_limit] = merged.selectExpr(f"least(count(DISTINCT label), {values} - 1)").first()
+    rules = Rules(max_cuts=max(bin_limit - 1, 0), limit_bins=False)
+    return _report(fit(ClassCounts.of_files(merged.drop("cell", "lowest")), rules).bins(), overview)
 
 
 def fit_on_sample(
@@ -53,7 +63,10 @@ def _report(bins: DataFrame, overview: Row) -> DataFrame:
 def _overview(table: DataFrame, feature: str, label: str) -> tuple[DataFrame, Row]:
     observations = from_columns(table, [feature], label)
     overview = observations.agg(
-        F.count("*").alias("rows"), F.min("value").alias("minimum"), F.max("value").alias("maximum")
+        F.count("*").alias("rows"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        F.approx_count_distinct("value").alias("about_distinct"),
     ).first()
     if not overview.rows:
         raise NothingToFit(feature, label)

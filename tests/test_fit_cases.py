@@ -18,8 +18,10 @@ from classbins import (
     fit_column,
     fit_columns,
 )
+from classbins.fitting.approximate import fit_on_grid
 from classbins.operators.observations import from_histograms
-from classbins.plans.limits import MAX_CLASSES
+from classbins.plans.limits import TASK_ENTRIES
+from tests import brute_force
 from tests.helpers import INF, NAN, labelled, limits, rows, table
 
 # The classes at x = 1, 2, ...; the boundaries; the rows per bin; the score after each cut.
@@ -146,9 +148,21 @@ def test_a_date_is_no_feature(spark):
         discretize(table(spark, [(date(2025, 1, 1), 0)], "x date, y int"), "x", "y")
 
 
-def test_an_id_given_as_the_class_fails_early(spark, either_plan):
-    with limits(spark, {MAX_CLASSES: 5}), pytest.raises(Exception, match="More than 5 classes"):
-        discretize(spark.range(50).withColumn("x", F.col("id")), "x", "id")
+@pytest.mark.parametrize("task_entries", [TASK_ENTRIES.default, 1_000])
+def test_a_fit_with_two_thousand_classes(spark, task_entries):
+    records = [(float(label % 20), label, 1) for label in range(2_000)]
+    records += [(float(value), value // 5, 300) for value in range(20)]
+    with limits(spark, {TASK_ENTRIES: task_entries}):
+        found = fit(table(spark, records, "value double, label int, row_count int"))
+        assert rows(found.table, "boundaries", "score") == [brute_force.fit(records)[:2]]
+
+
+@pytest.mark.parametrize("rare_values", [1, 1_500])
+def test_rare_values_do_not_cost_a_fit_on_a_grid_its_bins(spark, rare_values):
+    frequent = spark.range(400_000).selectExpr("id % 2 + 1 AS x", "id % 2 AS y")
+    pairs = frequent.union(spark.range(rare_values).selectExpr("id + 3", "1"))
+    found = fit_on_grid(pairs, "x", "y", candidates=64)
+    assert rows(found, "bin_id", "term") == [(1, 200_000), (2, 200_000 + rare_values)]
 
 
 def test_counts_whose_squares_exceed_64_bits(spark):
