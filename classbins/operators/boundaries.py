@@ -1,8 +1,9 @@
 """Boundaries that differ from key to key, where the table of boundaries can itself be large."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classbins.functions.bins import CUTS, range_status, with_count_below
@@ -12,6 +13,7 @@ from classbins.plans.fences import computed_once
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import PAGE_BOUNDARIES, TASK_ENTRIES
 from classbins.plans.ordering import number_rows
+from classbins.plans.storage import store
 
 
 def cut_point_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +22,7 @@ def cut_point_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     Repeats are kept. Rows with a null or NaN key or cut point are left out.
     """
     points = _usable(bounds, keys)
-    return _numbered(points, keys, _most_per_key(points, keys))
+    return _numbered(points, keys, _most_per_key(points, keys)).drop("_count")
 
 
 def interval_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,42 +41,55 @@ def interval_table(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def assign_bins_by_key(
-    table: DataFrame, feature: str, bounds: DataFrame, keys: Sequence[str]
+    table: DataFrame,
+    feature: str,
+    bounds: DataFrame,
+    keys: Sequence[str],
+    *,
+    bin_col: str = "bin_id",
+    status_col: str = "status",
 ) -> DataFrame:
     """Bin each row by the unordered ``cut_point`` values of its own key in ``bounds``.
 
-    Adds ``status``, which is 'no_bounds' if the key has fewer than two boundaries and otherwise the
-    :func:`~classbins.functions.bins.range_status`, and ``bin_id`` for 'below' and 'inside'.
+    Adds ``status_col``, which is 'no_bounds' if the key has fewer than two boundaries and otherwise
+    the :func:`~classbins.functions.bins.range_status`, and ``bin_col`` for 'below' and 'inside'.
+    The table must not have columns of these names.
 
-    Boundaries are joined to the rows as sorted pages of bounded length. One join is enough unless
-    some key overflows a page. Then a first page lists every n-th boundary and leads to the next.
+    Boundaries are joined to the rows as sorted pages of bounded length. If a key overflows a page,
+    its first page lists every n-th boundary and leads to the next. Only its rows are joined again.
     """
+    _require_unused(table, bin_col, status_col)
     points = _usable(bounds, keys)
     longest = _most_per_key(points, keys)
-    numbered = _numbered(points, keys, longest)
     page_size = max(2, PAGE_BOUNDARIES.of(table.sparkSession))
     page_length = min(longest, page_size + 1)
     strides = [1]
-    while strides[0] * page_size < longest:
-        strides.insert(0, strides[0] * page_size)
+    while strides[-1] * page_size < longest:
+        strides.append(strides[-1] * page_size)
+    widest = F.array_max(F.filter(F.lit(strides), lambda stride: stride < F.col("_count")))
+    numbered = _numbered(points, keys, longest).withColumn("_stride", F.coalesce(widest, F.lit(1)))
 
     # ``_page`` narrows down to the number of the last boundary below the value, or 0.
-    located = table.withColumn("_page", F.lit(0))
-    for stride in strides:
-        pages = Lookup.of(_pages(numbered, keys, stride, page_size))
-        located = pages.join(located.drop("_points"), [*keys, "_page"], "left")
+    pending, finished = table.withColumn("_page", F.lit(0)), []
+    for level in strides:
+        pages = Lookup.of(_pages(numbered, keys, level, page_size))
+        located = pages.join(pending, [*keys, "_page"], "left")
         located = with_count_below(located, "_below", "_points", as_double(feature), page_length)
         next_page = F.expr(f"_page * {page_size} + greatest(_below - 1, 0)")
-        located = computed_once(located, "_page", next_page)
-
-    first, last = F.expr("_points[0]"), F.expr("element_at(_points, -1)")
-    has_bounds = F.expr("array_size(_points) >= 2 OR _page > 0")
-    status = F.when(has_bounds, range_status(feature_value(table, feature), first, last))
-    return (
-        located.withColumn("status", status.otherwise("no_bounds"))
-        .withColumn("bin_id", F.expr("if(status IN ('below', 'inside'), _page + 1, NULL)"))
-        .drop("_page", "_points", "_below")
-    )
+        located = computed_once(located, "_page", next_page).withColumns(_page_ends())
+        located = located.drop("_points", "_below")
+        if level < strides[-1]:
+            located = store(located, columnar=True).table
+            pending = located.where("_stride > 1").drop("_stride", *_page_ends())
+            located = located.where("_stride IS NULL OR _stride = 1")
+        finished.append(located)
+
+    status = range_status(feature_value(table, feature), F.col("_first"), F.col("_last"))
+    status = F.when(F.isnotnull("_last"), status).otherwise("no_bounds")
+    bin_id = F.when(status.isin("below", "inside"), F.col("_page") + 1)
+    located = reduce(DataFrame.unionByName, finished)
+    binned = located.withColumns({status_col: status, bin_col: bin_id})
+    return binned.drop("_page", "_stride", *_page_ends())
 
 
 def score_by_key(
@@ -111,6 +126,7 @@ def join_fitted_bins(
     ``fitted`` has a sorted array ``boundaries`` per key; its other columns are passed on. Values
     beyond the boundaries join the end bins. Null, NaN and keys without a binning give null.
     """
+    _require_unused(table, "bin_id", *fitted.drop("boundaries", *keys).columns)
     cuts = fitted.withColumn("_cuts", F.expr(CUTS)).drop("boundaries")
     lookup, value = Lookup.of(cuts, longest="max(size(_cuts))"), as_double(feature)
     located = with_count_below(
@@ -121,6 +137,11 @@ def join_fitted_bins(
     return computed_once(located, "bin_id", bin_id).drop("_cuts", "_below")
 
 
+def _require_unused(table: DataFrame, *names: str) -> None:
+    if taken := sorted({name.lower() for name in table.columns} & set(map(str.lower, names))):
+        raise ValueError(f"The table already has the columns {taken}, which would be overwritten")
+
+
 def _usable(bounds: DataFrame, keys: Sequence[str]) -> DataFrame:
     return bounds.select(*keys, "cut_point").dropna()
 
@@ -130,22 +151,33 @@ def _most_per_key(points: DataFrame, keys: Sequence[str]) -> int:
 
 
 def _numbered(points: DataFrame, keys: Sequence[str], longest: int) -> DataFrame:
+    """The points with their ``cut_id`` and the ``_count`` of their key's points."""
     if longest <= TASK_ENTRIES.of(points.sparkSession):
-        cut_id = F.row_number().over(Window.partitionBy(*keys).orderBy("cut_point")) - 1
-        return points.select(*keys, cut_id.alias("cut_id"), "cut_point")
-    ordered, _ = number_rows(points, [*keys, "cut_point"], "position")
-    firsts = Lookup.of(ordered.groupBy(*keys).agg(F.min("position").alias("first")))
-    cut_id = (F.col("position") - F.col("first")).cast("int")
-    return firsts.join(ordered, keys).select(*keys, cut_id.alias("cut_id"), "cut_point")
-
-
-def _pages(numbered: DataFrame, keys: Sequence[str], stride: int, size: int) -> DataFrame:
-    """Every ``stride``-th boundary, in pages of ``size`` plus the first of the next page."""
-    place = f"(cut_id div {stride})"
+        own = Window.partitionBy(*keys)
+        cut_id = F.row_number().over(own.orderBy("cut_point")) - 1
+        counted = points.withColumn("_count", F.count("*").over(own))
+    else:
+        ordered, _ = number_rows(points, [*keys, "cut_point"], "position")
+        figures = F.min("position").alias("first"), F.count("*").alias("_count")
+        cut_id = (F.col("position") - F.col("first")).cast("int")
+        counted = Lookup.of(ordered.groupBy(*keys).agg(*figures)).join(ordered, keys)
+    return counted.select(*keys, cut_id.alias("cut_id"), "cut_point", "_count")
+
+
+def _pages(numbered: DataFrame, keys: Sequence[str], level: int, size: int) -> DataFrame:
+    """A key's boundaries at its ``_stride / level``, by ``size`` plus the next page's first."""
+    place = "(cut_id div _stride)"
     pages = f"sequence(int(({place} - 1) div {size}), int({place} div {size}))"
     return (
-        numbered.where(f"cut_id % {stride} = 0")
+        numbered.withColumn("_stride", F.expr(f"_stride div {level}"))
+        .where("try_mod(cut_id, _stride) = 0")
         .withColumn("_page", F.expr(f"explode({pages})"))
-        .groupBy(*keys, "_page")
+        .groupBy(*keys, "_stride", "_page")
         .agg(F.expr("sort_array(collect_list(cut_point)) AS _points"))
     )
+
+
+def _page_ends() -> dict[str, Column]:
+    """A page's first and last boundary; the last is null if its key has fewer than two in all."""
+    last = "if(array_size(_points) >= 2 OR _page > 0, element_at(_points, -1), NULL)"
+    return {"_first": F.expr("_points[0]"), "_last": F.expr(last)}

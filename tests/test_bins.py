@@ -13,7 +13,9 @@ from classbins.operators.boundaries import (
     interval_table,
     score_by_key,
 )
-from tests.helpers import INF, NAN, plan, rows, table
+from classbins.plans.joins import Lookup
+from classbins.plans.limits import BROADCAST_BYTES
+from tests.helpers import INF, NAN, limits, plan, rows, table
 
 
 def binned(spark, values, boundaries, **options):
@@ -132,3 +134,28 @@ def test_no_boundaries_at_all(spark, bounds):
     one_row = table(spark, [(1, 1.0)], "key int, x double")
     found = assign_bins_by_key(one_row, "x", bounds.limit(0), ["key"])
     assert rows(found, "bin_id", "status") == [(None, "no_bounds")]
+
+
+def test_only_the_rows_of_a_key_with_very_many_boundaries_are_joined_again(spark, monkeypatch):
+    joined, join = [], Lookup.join
+
+    def counted(lookup, some_rows, *arguments):
+        joined.append(some_rows.count())
+        return join(lookup, some_rows, *arguments)
+
+    monkeypatch.setattr(Lookup, "join", counted)
+    long_key = spark.range(10_000).selectExpr("0L AS key", "double(id) AS cut_point")
+    points = long_key.union(spark.range(2, 20).selectExpr("id div 2", "id % 2 * 10000D"))
+    numbers = spark.range(1, 1_001).selectExpr("id % 10 AS key", "id * 9 AS x")
+    with limits(spark, {BROADCAST_BYTES: 0}):
+        found = assign_bins_by_key(numbers, "x", points, ["key"])
+    assert joined == [1_000, 100]
+    assert rows(found, "x", "bin_id") == [(n * 9, 1 if n % 10 else n * 9) for n in range(1, 1_001)]
+
+
+def test_a_status_column_of_the_callers_is_not_overwritten(spark, bounds):
+    one_row = table(spark, [(99, 1.0, "mine")], "key int, x double, status string")
+    with pytest.raises(ValueError, match="status"):
+        assign_bins_by_key(one_row, "x", bounds, ["key"])
+    found = assign_bins_by_key(one_row, "x", bounds, ["key"], status_col="range")
+    assert rows(found, "status", "range") == [("mine", "no_bounds")]
