@@ -1,14 +1,19 @@
 """The file-to-file job: delimited files in; the binned table and its cut file out."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from classbins.fitting.columns import Discretized, discretize
-from classbins.functions.values import Classes
+from classbins.functions.values import Classes, is_decimal_text, named, type_of
+from classbins.operators.bins import assign_bins
 from classbins.operators.observations import Nulls
 from classbins.sources import files
 from classbins.sources.cut_files import write_cut_file
 from classbins.sources.delimited import Dialect, read_delimited, write_delimited
 
+_WRITTEN_INFINITY = r"^[+-]?Inf(inity)?\z"
+
 
 def discretize_files(
     spark: SparkSession,
@@ -42,8 +47,30 @@ def discretize_files(
     files.require_absent(spark, cuts_output)
 
     dialect = Dialect(delimiter)
-    table = read_delimited(spark, input_path, dialect)
-    binned = discretize(table, feature, label, classes=classes, nulls=nulls, nan="null")
-    write_delimited(binned.table, table_output, dialect)
-    write_cut_file(spark, cuts_output, binned.boundaries)
-    return binned._replace(table=read_delimited(spark, table_output, dialect, binned.table.schema))
+    table = _read_with_checked_feature(spark, input_path, dialect, feature)
+    labels = _numbers_only(table, label) if classes == Classes.WHOLE else named(label)
+    labelled = table.withColumn(label, labels)
+    fitted = discretize(labelled, feature, label, classes=classes, nulls=nulls)
+    binned = assign_bins(table, feature, fitted.boundaries, above="clamp", nan="null")
+    write_delimited(binned, table_output, dialect)
+    write_cut_file(spark, cuts_output, fitted.boundaries)
+    return fitted._replace(table=read_delimited(spark, table_output, dialect, binned.schema))
+
+
+def _read_with_checked_feature(
+    spark: SparkSession, path: str, dialect: Dialect, feature: str
+) -> DataFrame:
+    """Inference takes '7d' for a double too, so such a feature is read as text and checked."""
+    table, text = read_delimited(spark, path, dialect), named(feature)
+    if not isinstance(type_of(table, feature), DoubleType):
+        return table.withColumn(feature, _numbers_only(table, feature))
+    as_text = table.withColumn(feature, text.cast("string")).schema
+    checked = F.when(is_decimal_text(text) | text.rlike(_WRITTEN_INFINITY), text)
+    return read_delimited(spark, path, dialect, as_text).withColumn(feature, checked)
+
+
+def _numbers_only(table: DataFrame, name: str) -> Column:
+    """A column in which text that is no decimal number is null. Other types stay as they are."""
+    if isinstance(type_of(table, name), StringType):
+        return F.when(is_decimal_text(named(name)), named(name))
+    return named(name)

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 from classbins.functions.sql import quoted
 
 _CASTS_TO_DOUBLE = (NumericType, StringType, BooleanType, TimestampType, NullType)
+_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 class Classes(StrEnum):
@@ -48,6 +49,11 @@ def is_number(value: Column) -> Column:
     return F.isnotnull(value) & ~F.isnan(value)
 
 
+def is_decimal_text(text: Column) -> Column:
+    """Whether typed text is a decimal number. A cast would also accept '7d', '2f' and 'inf'."""
+    return text.rlike(_DECIMAL_NUMBER)
+
+
 def as_double(name: str) -> str:
     """SQL for a column as the nearest double, null for text that is no number.
 

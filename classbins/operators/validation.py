@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbins.functions.sql import nested_doubles, quoted
-from classbins.functions.values import Classes, as_double, class_label
+from classbins.functions.values import Classes, as_double, class_label, is_decimal_text
 from classbins.operators.observations import all_features, unpivot_features, with_feature_names
 from classbins.plans.fences import computed_once
 from classbins.sources.delimited import Dialect
@@ -14,8 +14,6 @@ from classbins.sources.delimited import Dialect
 # The reasons for which a line is set aside, in the order in which they are tested.
 LINE_FAULTS = ("empty_line", "wrong_width", "missing_feature", "bad_feature", "bad_class")
 
-_DECIMAL_NUMBER = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-
 _VERDICT = """
     CASE WHEN usable_rows = 0 THEN 'empty' WHEN class_count = 1 THEN 'one_class'
          WHEN inner_rows = 0 THEN 'too_few_values' ELSE 'ok' END
@@ -98,8 +96,8 @@ def faulty_lines(
         F.col("raw_line") == "",
         F.col("_record.malformed").isNotNull(),
         value.isNull(),
-        ~value.rlike(_DECIMAL_NUMBER),
-        grade.isNull() | ~grade.rlike(_DECIMAL_NUMBER),
+        ~is_decimal_text(value),
+        grade.isNull() | ~is_decimal_text(grade),
     )
     reason = F.coalesce(*map(F.when, tests, LINE_FAULTS))
     parsed = computed_once(records, "_record", record)

@@ -13,7 +13,13 @@ from classbins import NothingToFit, discretize_files
 from classbins.cli import main
 from classbins.operators.validation import faulty_lines, line_report
 from classbins.sources.cut_files import format_number, read_cut_file, write_cut_file
-from classbins.sources.delimited import Dialect, lay_out_files, read_delimited, write_delimited
+from classbins.sources.delimited import (
+    Dialect,
+    in_pieces,
+    lay_out_files,
+    read_delimited,
+    write_delimited,
+)
 from tests.helpers import INF, NAN, rows, table
 
 
@@ -44,6 +50,20 @@ def test_the_command_writes_the_table_and_the_cut_file(spark, options):
     )
 
 
+def test_typed_text_that_only_a_cast_takes_for_a_number_is_not_fitted(spark, options):
+    with open(options["input_path"], "a") as source:
+        source.write("6;7d;1;g\n7;2f;0;h\n8;inf;1;i\n9;9;1d;j\n10;1;?;k\n")
+    found = discretize_files(spark, **options)
+    assert found.boundaries == [0.5, 1.5, 4]
+    added = rows(found.table.where("id > 5"), "x", "y")
+    assert added == [(None, "0"), (None, "1"), (None, "1"), (1, "?"), (2, "1d")]
+
+
+def test_a_column_of_doubles_keeps_its_infinities_but_no_suffixed_number(spark, options):
+    Path(options["input_path"]).write_text("x;y\n-Infinity;0\n1.5;0\n2;1\nNaN;1\n3e0;1\n7d;1\n")
+    assert discretize_files(spark, **options).boundaries == [-INF, 1.5, 3]
+
+
 def test_a_missing_option_is_named(spark, options, capsys):
     with pytest.raises(ValueError, match="Missing option: cuts_output"):
         discretize_files(spark, **options | {"cuts_output": ""})
@@ -165,3 +185,17 @@ def test_files_are_restored_in_line_order(lines, tmp_path):
     lay_out_files(lines, str(tmp_path))
     contents = sorted(path.read_text() for path in tmp_path.rglob("*.txt"))
     assert contents == ["x;y;note\n", "".join(f"{line}\n" for line in LINES)]
+
+
+def test_a_dominant_file_is_written_in_pieces_by_several_tasks(spark, uncoalesced, tmp_path):
+    if spark.sparkContext.defaultParallelism < 4:
+        pytest.skip("with so few cores, pieces are not worthwhile")
+    lines = spark.range(100_003).selectExpr(
+        "id AS line_id",
+        "CASE WHEN id = 2 THEN 'bare' WHEN id % 10 = 0 THEN 'small' ELSE 'large' END AS file_name",
+        "if(id < 3, 'n', string(id)) AS raw_line",
+    )
+    lay_out_files(in_pieces(lines), str(tmp_path))
+    assert len({path.name.split("-")[1] for path in tmp_path.glob("*large*/*.txt")}) > 1
+    records = read_delimited(spark, str(tmp_path), Dialect(";"))
+    assert rows(records) == [(number,) for number in range(3, 100_003)]
