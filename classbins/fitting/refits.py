@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from classbins.fitting.binning import Binning
 from classbins.fitting.search import fit
 from classbins.functions.values import class_label, feature_value, named
-from classbins.operators.frequencies import ClassCounts, count_classes
-from classbins.operators.observations import from_columns, key_columns, rows_of, usable
+from classbins.operators.frequencies import count_classes
+from classbins.operators.observations import from_columns
 from classbins.plans.joins import Lookup
 from classbins.plans.storage import store
 from classbins.sources.versions import VersionedTable
@@ -24,32 +24,30 @@ class CountStore:
         self._versions = VersionedTable(spark, folder)
 
     def merge(self, observations: DataFrame, batch: int | date | str) -> None:
-        """Add one batch to the stored counts. A batch that was merged before is ignored."""
-        entry = [*key_columns(observations), "value", "label"]
-        rows = usable(observations).select(
-            *entry,
-            F.expr(f"{rows_of(observations)} AS row_count"),
-            F.lit(batch).alias("first_batch"),
-            F.lit(batch).alias("last_batch"),
-        )
-        if (stored := self.read()) is not None:
-            rows = stored.unionByName(rows)
-        merged = rows.groupBy(*entry).agg(
-            F.sum("row_count").alias("row_count"),
-            F.min("first_batch").alias("first_batch"),
-            F.max("last_batch").alias("last_batch"),
-        )
-        self._versions.replace(merged, tag=str(batch))
+        """Add one batch's counts, without rewriting the others. A repeated batch is ignored."""
+        own = count_classes(observations)
+        own = own.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+        self._versions.append(own, tag=str(batch), condense=_added_up)
 
     def read(self) -> DataFrame | None:
         """The counts, each with the ``first_batch`` and ``last_batch`` that added to it."""
-        return self._versions.read()
+        stored = self._versions.read()
+        return None if stored is None else _added_up(stored)
 
     def fit(self) -> Binning:
         """The fit of all rows merged so far."""
-        if (stored := self.read()) is None:
+        if (stored := self._versions.read()) is None:
             raise ValueError("No batch has been merged yet")
-        return fit(ClassCounts.of_files(stored.drop("first_batch", "last_batch")))
+        return fit(stored.drop("first_batch", "last_batch"))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    entry = counts.columns[: counts.columns.index("row_count")]
+    return counts.groupBy(*map(named, entry)).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("first_batch").alias("first_batch"),
+        F.max("last_batch").alias("last_batch"),
+    )
 
 
 def with_corrected_label(

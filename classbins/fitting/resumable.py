@@ -28,7 +28,7 @@ class Progress:
     feature: str
     label: str
     rows: int
-    entries: int
+    checksum: int
     step: int = 0
     run: int = 0
     cuts: tuple[FoundCut, ...] = ()
@@ -92,8 +92,8 @@ def fit_resumably(
         return saved
 
     counts = count_column(table, feature, label)
-    progress = saved or Progress(feature, label, counts.rows, counts.entries)
-    if (progress.rows, progress.entries) != (counts.rows, counts.entries):
+    progress = saved or Progress(feature, label, counts.rows, counts.checksum)
+    if (progress.rows, progress.checksum) != (counts.rows, counts.checksum):
         raise ValueError(f"The input has changed since the progress in {folder} was saved")
     progress = replace(progress, run=progress.run + 1)
 

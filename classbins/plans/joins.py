@@ -14,6 +14,7 @@ from classbins.plans.storage import store
 
 _WORD_BYTES = 8
 _KEY_SAMPLE = 0.01
+_STREAM_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,10 @@ class Lookup:
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows``, whose keys may be skewed, to the table (inner, left, semi or anti)."""
-        if self.small or rows.isStreaming:
+        if self.small:
             return rows.join(self.hinted(), list(keys), how)
+        if rows.isStreaming:
+            return _evenly_salted_join(rows, self.table, keys, how)
         return _salted_join(rows, self.table, keys, how)
 
 
@@ -87,6 +90,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _evenly_salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """A stream's frequent keys are not known in advance, so all keys are spread alike."""
+    spread = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+    repeated = table.withColumn("_salt", F.expr(f"explode(sequence(0, {_STREAM_SALTS - 1}))"))
+    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most frequent keys of a sample, at most two per shuffle partition, with their salts."""
     slots = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -14,13 +14,26 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if there is a file or folder at ``path``."""
-    system, location = resolve(spark, path)
-    if system.exists(location):
+    if exists(spark, path):
         raise FileExistsError(f"Refusing to overwrite {path}")
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    require_absent(spark, new_path)
+    (system, location), (_, new_location) = resolve(spark, path), resolve(spark, new_path)
+    if not (system.mkdirs(new_location.getParent()) and system.rename(location, new_location)):
+        raise OSError(f"Could not put {new_path} in place")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     system, location = resolve(spark, folder)

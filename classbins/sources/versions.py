@@ -2,8 +2,9 @@
 
 import json
 import uuid
-from collections.abc import Sequence
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Sequence
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from classbins.sources import files
 
-# After this many changes a keyed table is rewritten whole, which bounds the cost of reading it.
-_MAX_CHANGES = 20
+# This many parts that have been merged equally often are merged into one.
+_MERGED_AT_ONCE = 8
 
 
 class VersionedTable:
@@ -20,78 +21,102 @@ class VersionedTable:
 
     A write goes to a new folder under ``data`` and counts only once a small file under ``commits``
     lists it, so a reader never sees half a write. Every write has a *tag*, and a tag that is
-    already committed is skipped: replaying a batch after a failure changes nothing. Old versions
-    are left in place; whatever the newest commit does not list may be removed.
+    already committed is skipped: replaying a batch after a failure changes nothing.
+
+    Parts are merged like the digits of a counter. So the size of a commit, the work of finding it
+    and the copies of a row all grow only with the logarithm of the number of writes. Old parts are
+    left in place for their readers; whatever the newest commit does not list may be removed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def tags(self) -> list[str]:
-        """The tags of all versions, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in self._commits()]
+    def has(self, tag: str) -> bool:
+        """Whether a write with this tag has been committed."""
+        return self._newest().get("tag") == tag or files.exists(self._spark, self._tag_path(tag))
 
     def read(self) -> DataFrame | None:
         """The newest version, or None before the first write."""
         commit = self._newest()
-        return _current(self._all_rows(commit), commit["keys"]) if commit else None
+        if not commit:
+            return None
+        return _newest_rows(self._rows(commit, commit["parts"]), commit["keys"]).drop("_version")
 
     def replace(self, table: DataFrame, tag: str) -> None:
         """Make ``table`` the whole content."""
-        self._commit(table, tag, kept=[], keys=[])
+        self._commit(table, tag, parts=[])
 
-    def append(self, table: DataFrame, tag: str) -> None:
-        """Add the rows of ``table``."""
-        commit = self._newest()
-        self._commit(table, tag, kept=commit["parts"] if commit else [], keys=[])
+    def append(
+        self, table: DataFrame, tag: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add the rows of ``table``. When parts are merged, ``condense`` may shorten their rows."""
+        self._commit(table, tag, self._newest().get("parts", []), condense=condense)
 
     def upsert(self, table: DataFrame, keys: Sequence[str], tag: str) -> None:
         """Add rows with distinct ``keys``, each of which replaces an earlier row with its keys."""
-        commit = self._newest()
-        if not commit:
-            self.replace(table, tag)
-        elif len(commit["parts"]) <= _MAX_CHANGES:
-            self._commit(table, tag, kept=commit["parts"], keys=keys)
-        else:
-            changes = table.withColumn("_version", F.lit(commit["version"] + 1))
-            self.replace(_current(self._all_rows(commit).unionByName(changes), keys), tag)
-
-    def _commits(self) -> list[str]:
-        return files.list_names(self._spark, f"{self._folder}/commits")
-
-    def _newest(self) -> dict | None:
-        names = self._commits()
-        if not names:
-            return None
-        return json.loads(files.read_text(self._spark, f"{self._folder}/commits/{names[-1]}"))
-
-    def _all_rows(self, commit: dict) -> DataFrame:
-        paths = [f"{self._folder}/data/{part}" for part in commit["parts"]]
+        parts = self._newest().get("parts", [])
+        self._commit(table, tag, parts, keys, partial(_newest_rows, keys=keys))
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self._folder}/commits/{version:09d}"
+
+    def _tag_path(self, tag: str) -> str:
+        return f"{self._folder}/tags/tag-{quote(tag, safe='')}"
+
+    def _newest(self) -> dict:
+        """Versions are consecutive, so the last is found by doubling and halving a step."""
+        version, step, growing = 0, 1, True
+        while step:
+            found = files.exists(self._spark, self._commit_path(version + step))
+            version, growing = version + step * found, growing and found
+            step = step * 2 if growing else step // 2
+        if not version:
+            return {}
+        return json.loads(files.read_text(self._spark, self._commit_path(version)))
+
+    def _rows(self, commit: dict, parts: Sequence[dict]) -> DataFrame:
+        paths = [f"{self._folder}/data/{part['name']}" for part in parts]
         return self._spark.read.schema(StructType.fromJson(commit["schema"])).parquet(*paths)
 
-    def _commit(self, table: DataFrame, tag: str, kept: Sequence[str], keys: Sequence[str]) -> None:
-        tags = self.tags()
-        if tag in tags:
+    def _commit(
+        self,
+        table: DataFrame,
+        tag: str,
+        parts: list[dict],
+        keys: Sequence[str] = (),
+        condense: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        if self.has(tag):
             return
-        version = len(tags) + 1
-        part = f"{version:09d}-{uuid.uuid4().hex}"
-        stamped = table.withColumn("_version", F.lit(version))
-        stamped.write.parquet(f"{self._folder}/data/{part}")
+        previous = self._newest()
+        version, merges, kept = previous.get("version", 0) + 1, 0, parts
+        while sum(part["merges"] == merges for part in kept) >= _MERGED_AT_ONCE - 1:
+            kept, merges = [part for part in kept if part["merges"] > merges], merges + 1
+        rows = table.withColumn("_version", F.lit(version))
+        if merges:
+            rows = rows.unionByName(self._rows(previous, parts[len(kept) :]))
+            rows = (condense(rows) if condense else rows).withColumn("_version", F.lit(version))
+        name = f"{version:09d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._folder}/data/{name}")
+
+        # A commit vouches for its own tag until the next one has noted it.
+        if previous and not files.exists(self._spark, self._tag_path(previous["tag"])):
+            files.write_text(self._spark, self._tag_path(previous["tag"]), "")
         commit = {
             "version": version,
-            "parts": [*kept, part],
-            "keys": list(keys),
-            "schema": stamped.schema.jsonValue(),
+            "tag": tag,
+            "parts": [*kept, {"name": name, "merges": merges}],
+            "keys": list(keys) if kept else [],
+            "schema": rows.schema.jsonValue(),
         }
-        name = f"{version:09d}-{quote(tag, safe='')}"
-        files.write_text(self._spark, f"{self._folder}/commits/{name}", json.dumps(commit))
+        files.write_text(self._spark, self._commit_path(version), json.dumps(commit))
 
 
-def _current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _newest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key, or all rows if there are no keys."""
     if not keys:
-        return rows.drop("_version")
+        return rows
     others = rows.drop("_version", *keys).columns
     newest = rows.groupBy(*keys).agg(*[F.max_by(name, "_version").alias(name) for name in others])
     return newest.select(rows.drop("_version").columns)

@@ -13,7 +13,7 @@ from classbins.operators.bins import tally_bins
 from classbins.operators.frequencies import count_classes
 from classbins.operators.observations import from_columns
 from classbins.operators.schemes import Schemes, score_tallies
-from classbins.plans.storage import store
+from classbins.plans.storage import scratch, store
 from classbins.sources.versions import VersionedTable
 
 
@@ -40,8 +40,9 @@ class FrequencyStream:
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         # Storing runs the batch even if it was published before, which the state store requires.
-        changed = store(batch).table
-        self._table(batch.sparkSession).upsert(changed, ["value", "label"], str(batch_id))
+        with scratch(batch.sparkSession):
+            changed = store(batch).table
+            self._table(batch.sparkSession).upsert(changed, ["value", "label"], str(batch_id))
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,9 @@ class DailyScoreStream:
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         spark, tag = batch.sparkSession, str(batch_id)
-        changed, tallies = store(batch).table, self._table(spark, "tallies")
-        tallies.upsert(changed, [*self._BIN, "label"], tag)
-        changed_days = tallies.read().join(changed, list(self._DAY), "left_semi")
-        self._table(spark, "scores").upsert(score_tallies(changed_days, self._DAY), self._DAY, tag)
+        tallies, scores = self._table(spark, "tallies"), self._table(spark, "scores")
+        with scratch(spark):
+            changed = store(batch).table
+            tallies.upsert(changed, [*self._BIN, "label"], tag)
+            changed_days = tallies.read().join(changed, list(self._DAY), "left_semi")
+            scores.upsert(score_tallies(changed_days, self._DAY), self._DAY, tag)

@@ -11,6 +11,7 @@ from classbins.fitting.refits import CountStore
 from classbins.functions.bins import bin_number
 from classbins.operators.bins import with_bin_ends
 from classbins.operators.observations import from_columns
+from classbins.plans.storage import scratch
 from classbins.sources.versions import VersionedTable
 
 
@@ -35,8 +36,9 @@ class RefitStream:
         """Learn from one batch. Doing so twice changes nothing."""
         counts = CountStore(batch.sparkSession, f"{self.folder}/counts")
         counts.merge(from_columns(batch, [self.feature], self.label), batch_id)
-        model = counts.fit().table.withColumn("model_batch", _long(batch_id))
-        self._models(batch.sparkSession).replace(model, str(batch_id))
+        with scratch(batch.sparkSession):
+            model = counts.fit().table.withColumn("model_batch", _long(batch_id))
+            self._models(batch.sparkSession).replace(model, str(batch_id))
 
     def model(self, spark: SparkSession) -> Binning | None:
         """The newest published fit. Its table also has ``model_batch``, the last batch it saw."""

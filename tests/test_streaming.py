@@ -1,24 +1,28 @@
 """Stream jobs, stopped and restarted, and made to repeat a batch as after a crash."""
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 
 from classbins.operators.schemes import Schemes
+from classbins.plans.storage import shared_folder
+from classbins.sources import versions
 from classbins.sources.delimited import Dialect, stream_delimited
 from classbins.streaming.assignment import BinningStream
 from classbins.streaming.monitoring import DailyScoreStream, FrequencyStream
 from classbins.streaming.refitting import AdaptiveBinningStream, RefitStream
-from classbins.streaming.replay import Writers, catch_up, replay, split_by_time
+from classbins.streaming.replay import Writers, catch_up, replay, span_of_time
 from tests.helpers import NAN, labelled, rows, table
 
 
 def deliver_and_crash(parts: Sequence[DataFrame], folder: Path, writers: Writers) -> Iterator[None]:
     """Run the job on one delivery at a time. After each, Spark forgets that the batch finished."""
     for batch_id, part in enumerate(parts):
-        replay([part], str(folder / "landing"), writers)
+        replay(part.selectExpr("*", "0 AS delivery"), str(folder / "landing"), writers)
         yield
         marks = [*folder.glob(f"*checkpoint/commits/{batch_id}")]
         assert marks
@@ -60,7 +64,7 @@ def test_counts_can_be_read_after_every_batch(spark, tmp_path):
     ]
 
 
-def test_a_late_row_corrects_the_score_of_its_day(spark, tmp_path):
+def test_a_late_row_corrects_the_score_of_its_day(spark, either_plan, tmp_path):
     old, new = date(2015, 1, 1), date(2025, 1, 1)
     columns = "scheme string, feature string, bounds array<double>"
     halves = table(spark, [("s", "x", [0, 5, 9])], columns)
@@ -100,5 +104,28 @@ def test_adaptive_binning_uses_the_model_from_before_the_batch_once_there_is_one
 
 def test_splitting_by_time_keeps_every_row(spark):
     days = [(None,), *[(date(2025, 1, day),) for day in (1, 2, 20, 31, 31)]]
-    parts = split_by_time(table(spark, days, "at date"), "at", 3)
-    assert [rows(part) for part in parts] == [days[:3], days[3:4], days[4:]]
+    dated = table(spark, days, "at date")
+    spans = rows(dated.withColumn("span", span_of_time(dated, "at", 3)))
+    assert [span for _, span in spans] == [0, 0, 0, 1, 2, 2]
+
+
+def test_a_job_runs_on_no_rows(spark, tmp_path):
+    job = FrequencyStream(str(tmp_path), "x", "y")
+    nothing = table(spark, [], "x double, y int, delivery int")
+    replay(nothing, str(tmp_path / "landing"), job.writers)
+    assert job.counts(spark).isEmpty()
+
+
+def test_many_batches_leave_no_intermediates_and_rewrite_few_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_MERGED_AT_ONCE", 3)
+    job, shared = RefitStream(str(tmp_path), "x", "y"), Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*"))
+    for batch in range(11):
+        job.process(spark.range(batch, batch + 1).selectExpr("id AS x", "id > 5 AS y"), batch)
+
+    assert rows(job.model(spark).table, "boundaries") == [([0, 5, 10],)]
+    assert set(shared.rglob("*")) <= before
+    copies = spark.read.parquet(f"{tmp_path}/counts/data/*").groupBy("value").count()
+    assert max(count for _, count in copies.collect()) == 3
+    commits = [json.loads(path.read_text()) for path in tmp_path.glob("counts/commits/[0-9]*")]
+    assert max(len(commit["parts"]) for commit in commits) == 4

@@ -28,12 +28,12 @@ def test_a_tag_is_committed_once_and_a_failed_write_not_at_all(spark, tmp_path):
         numbers.append(failing, "second")
     assert rows(numbers.read()) == [(0,), (1,)]
     numbers.append(spark.range(2, 3), "second")
-    assert numbers.tags() == ["first/batch", "second"]
+    assert [numbers.has(tag) for tag in ("first/batch", "second", "third")] == [True, True, False]
     assert rows(numbers.read()) == [(0,), (1,), (2,)]
 
 
 def test_upserts_replace_by_key_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "_MAX_CHANGES", 2)
+    monkeypatch.setattr(versions, "_MERGED_AT_ONCE", 2)
     keyed, expected = VersionedTable(spark, str(tmp_path)), {}
     for step, change in enumerate([("a", 1), ("b", 2), ("a", None), ("c", 4), ("b", 5)]):
         keyed.upsert(table(spark, [change], "key string, n int"), ["key"], str(step))
@@ -123,7 +123,8 @@ def test_a_large_fit_in_steps_equals_the_unbroken_fit(spark, tmp_path, task_entr
 def test_progress_is_not_continued_on_other_data(spark, tmp_path):
     pairs, folder = labelled(spark, FOUR_CLASSES), str(tmp_path)
     fit_resumably(pairs, "x", "y", folder, stop_after=1)
-    with pytest.raises(ValueError, match="input has changed"):
-        fit_resumably(pairs.where("x > 1"), "x", "y", folder)
+    for changed in (pairs.where("x > 1"), pairs.selectExpr("x + 1000 AS x", "y")):
+        with pytest.raises(ValueError, match="input has changed"):
+            fit_resumably(changed, "x", "y", folder)
     with pytest.raises(ValueError, match="holds the fit of 'x' by 'y'"):
         fit_resumably(pairs, "y", "x", folder)
