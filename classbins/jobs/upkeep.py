@@ -1,5 +1,7 @@
 """Keeping fits current: new batches, corrected grades, monthly refits and interrupted runs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,8 @@ def merge_frequency_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     readings, arrived = read_readings(spark, sf_dir), F.col("arrived_at")
     counts = CountStore(spark, new_folder(spark, "temperature-counts"))
     found = readings.select(F.trunc(arrived.cast("date"), "quarter")).distinct().collect()
-    quarters = sorted(start for (start,) in found)
+    # Without readings, one empty batch still creates the table.
+    quarters = sorted(start for (start,) in found) or [date.today()]
     for start in [*quarters, *quarters[-1:]]:
         batch = readings.where((arrived >= start) & (arrived < F.add_months(F.lit(start), 3)))
         counts.merge(from_columns(batch, ["temperature"], "grade"), start)

@@ -17,7 +17,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from classbins.fitting.columns import boundaries_by_feature, fit_columns
+from classbins.fitting.columns import fit_columns
+from classbins.fitting.search import NothingToFit
 from classbins.fitting.vectors import dense_bins, fit_dense_cuts
 from classbins.functions.bins import bin_numbers
 from classbins.functions.values import named
@@ -67,7 +68,10 @@ class ColumnBinnerModel(_ColumnParams, Model):
 
 
 class ColumnBinner(_ColumnParams, HasLabelCol, Estimator):
-    """Fits bins for each of ``inputCols`` that separate the classes in ``labelCol``."""
+    """Fits bins for each of ``inputCols`` that separate the classes in ``labelCol``.
+
+    Raises :class:`NothingToFit` if one of them has no usable row, since it then has no range.
+    """
 
     classes = _param("classes", "how labels become classes: 'auto', 'whole' or 'exact'")
     nulls = _param("nulls", "for null values and labels in the fit: 'skip' or 'zero'")
@@ -80,8 +84,10 @@ class ColumnBinner(_ColumnParams, HasLabelCol, Estimator):
         features = self.getInputCols()
         classes, nulls = self.getOrDefault("classes"), self.getOrDefault("nulls")
         binning = fit_columns(dataset, features, self.getLabelCol(), classes=classes, nulls=nulls)
-        boundaries = list(boundaries_by_feature(binning, features).values())
-        return self._copyValues(ColumnBinnerModel(boundaries=boundaries))
+        fitted = dict(binning.view("boundaries").collect())
+        if unfitted := [feature for feature in features if feature not in fitted]:
+            raise NothingToFit(unfitted[0], self.getLabelCol())
+        return self._copyValues(ColumnBinnerModel(boundaries=[fitted[name] for name in features]))
 
 
 class VectorBinnerModel(_Stage, HasInputCol, HasOutputCol, Model):

@@ -34,6 +34,11 @@ def test_without_output_columns_the_inputs_are_replaced(spark):
     assert rows(model.transform(far_out, {model.above: "null"})) == [(None,)]
 
 
+def test_a_model_is_not_made_from_no_rows(spark):
+    with pytest.raises(NothingToFit, match="'x'"):
+        ColumnBinner(inputCols=["x"], labelCol="y").fit(labelled(spark, ""))
+
+
 def test_missing_elements_become_bin_zero_and_missing_vectors_stay_null(spark):
     records = [([1, 1, 7], 0), ([2, NAN, 7], 0), ([3], 1), ([4, 1, 7], 1), (None, 1)]
     points = table(spark, records, "v array<double>, y int")
