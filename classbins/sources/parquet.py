@@ -18,7 +18,7 @@ def read_spread(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(path)
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(table)
     too_few = cores // 4
-    if not _TINY_BYTES < size <= too_few * _ROW_GROUP_BYTES:
+    if not _TINY_BYTES < size <= too_few * _ROW_GROUP_BYTES or len(table.inputFiles()) > too_few:
         return table
     busy_tasks = len(table.select(F.spark_partition_id()).distinct().collect())
     if busy_tasks > too_few:
