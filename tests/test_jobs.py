@@ -5,19 +5,36 @@ from pyspark.sql import functions as F
 
 from classbins.jobs import classifiers, fits, reports, streams, vectors
 from classbins.jobs.duckdb_sql import column_sql, fit_sql
+from classbins.plans import storage
 from tests import brute_force
-from tests.helpers import plan
+from tests.helpers import LARGE_PLANS, limits, plan
 from tests.oracle import all_jobs, assert_same, query
 
 JOBS = all_jobs()
+HEADLINE_JOBS = """discretize fit_all_columns fit_sparse_features frequency_table split_scores
+    best_split assign_bins_per_device sorted_distinct_values""".split()
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.sql])
-def test_job_equals_its_sql(spark, tables, name):
+def test_job_equals_its_sql(spark, tables, name, monkeypatch):
+    plans, checkpoint = [], storage._as_checkpoint
+
+    def recorded(step):
+        plans.append(plan(step))
+        return checkpoint(step)
+
+    monkeypatch.setattr(storage, "_as_checkpoint", recorded)
     result = JOBS[name].run(spark, str(tables))
     assert_same(result.toArrow(), query(tables, JOBS[name].sql))
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert slow_operator not in plan(result)
+        assert slow_operator not in "".join([*plans, plan(result)])
+
+
+@pytest.mark.parametrize("name", HEADLINE_JOBS)
+def test_large_plans_equal_the_sql_on_odd_tables(spark, data_dir, name):
+    tables = data_dir / "odd" if (data_dir / "odd").exists() else data_dir / "sf0.001"
+    with limits(spark, LARGE_PLANS):
+        assert_same(JOBS[name].run(spark, str(tables)).toArrow(), query(tables, JOBS[name].sql))
 
 
 @pytest.mark.parametrize(
