@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from classbins.sources import files
 
 _SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# While a table is written: drop its shuffle files at the end rather than at some later garbage
+# collection, and keep Arrow batches small, since they take memory outside the executors' heaps.
+_WRITE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 # For each open `scratch` block, outermost first, the folders that `store` has written in it.
 _WRITTEN: ContextVar[tuple[list[str], ...]] = ContextVar("written", default=())
@@ -107,7 +113,7 @@ def _as_parquet(table: DataFrame) -> DataFrame:
     folder = new_folder(spark, "stored")
     if blocks := _WRITTEN.get():
         blocks[-1].append(folder)
-    with _releasing_shuffles(spark):
+    with _settings(spark, _WRITE_SETTINGS):
         table.write.parquet(folder)
     system, own_folder = files.resolve(spark, folder)
     system.deleteOnExit(own_folder)
@@ -115,14 +121,16 @@ def _as_parquet(table: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a write's shuffle files when it ends, not at a later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of the settings that the session leaves unset."""
+    unset = [name for name in values if spark.conf.get(name, None) is None]
     try:
+        for name in unset:
+            spark.conf.set(name, values[name])
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _aggregates(figures: Mapping[str, str]) -> list[Column]:
