@@ -6,6 +6,7 @@ naive Bayes trusts, while it corrects for the many that say the same thing.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ _LENGTHS_AT_WORD_START = range(6, 13)
 
 _HASH_BITS = 23
 _BUCKETS = 1 << _HASH_BITS
+_BUCKETS_PER_BATCH = 1 << 18
 _PUNCTUATION_AS_SPACE = bytes(c if c > 0x7F or chr(c).isalnum() else 0x20 for c in range(256))
 # In a longer text than this, an n-gram must recur to count fully.
 _PAGE_BYTES = 4_000
@@ -45,11 +47,9 @@ class Features:
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The scaled text-by-feature matrix as rows, columns and values, in order of the rows."""
-        columns = np.zeros(_BUCKETS, np.min_scalar_type(len(self.buckets)))
-        columns[self.buckets] = np.arange(1, len(self.buckets) + 1)
         found = []
         for owners, buckets in _character_grams(texts):
-            column = columns.take(buckets)
+            column = self._column_by_bucket.take(buckets)
             used = np.flatnonzero(column)
             found.append(owners[used] * _BUCKETS + column[used] - 1)
         entries, counts = np.unique(np.concatenate(found), return_counts=True)
@@ -57,6 +57,13 @@ class Features:
         pages = np.maximum(np.array([len(text) for text in texts]) / _PAGE_BYTES, 1)
         return rows, columns, np.sqrt(np.minimum(counts / pages[rows], 1)) * self.ratios[columns]
 
+    @cached_property
+    def _column_by_bucket(self) -> np.ndarray:
+        """Counted from 1, with 0 for a bucket that is not used."""
+        columns = np.zeros(_BUCKETS, np.min_scalar_type(len(self.buckets)))
+        columns[self.buckets] = np.arange(1, len(self.buckets) + 1)
+        return columns
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -152,8 +159,9 @@ def _count_texts(sample: DataFrame) -> DataFrame:
                     texts, present = once_per_text >> _HASH_BITS, once_per_text & _BUCKETS - 1
                     slots = classes[rows][texts] * _BUCKETS + present
                     np.add.at(counts.reshape(-1), slots, np.int32(1))
-        used = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch({"bucket": used, "clean": counts[0, used], "toxic": counts[1, used]})
+        for first in range(0, _BUCKETS, _BUCKETS_PER_BATCH):
+            used = first + np.flatnonzero(counts[:, first : first + _BUCKETS_PER_BATCH].any(axis=0))
+            yield pa.record_batch([used, *counts[:, used]], ["bucket", "clean", "toxic"])
 
     counted = sample.mapInArrow(count, "bucket long, clean int, toxic int")
     return counted.groupBy("bucket").agg(*[F.sum(name).alias(name) for name in ("clean", "toxic")])
