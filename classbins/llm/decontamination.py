@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from classbins.functions.values import named
 from classbins.llm.frames import (
     document_key,
+    growing,
     indices,
     keyed_texts,
     let,
@@ -134,7 +135,7 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
         )
         widths = sorted(items.figures["widths"]) or [window_words]
         hits = store(_hits(texts, items.table, widths)).table
-        candidates = _windows_around(texts.join(hits, "doc"))
+        candidates = _windows_around(texts.join(growing(hits), "doc"))
         matches = Lookup.of(_item_windows(items.table)).join(candidates, ["window"])
         return outlast(_summarize(matches))
 

@@ -35,18 +35,24 @@ def with_derived(table: DataFrame, value: Column, columns: Columns) -> DataFrame
     return computed_once(table, name, value).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that it is not broadcast at any size."""
+    return table.hint("merge")
+
+
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, columns: Columns) -> DataFrame:
     """Add ``columns`` of the row of ``findings`` whose ``doc`` is the key, or of a null row."""
     name = _unused_name()
     found = F.col(name)
-    joined = docs.join(findings.select(F.struct("*").alias(name)), found["doc"] == key, "left")
+    packed = growing(findings.select(F.struct("*").alias(name)))
+    joined = docs.join(packed, found["doc"] == key, "left")
     return joined.withColumns(dict(columns(found))).drop(name)
 
 
 def without_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """The documents whose key is not the ``doc`` of any row of ``findings``."""
     name = _unused_name()
-    return docs.join(findings.select(F.col("doc").alias(name)), F.col(name) == key, "anti")
+    return docs.join(growing(findings.select("doc").toDF(name)), F.col(name) == key, "anti")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
