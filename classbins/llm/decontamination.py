@@ -26,8 +26,9 @@ from classbins.llm.frames import (
 from classbins.plans.joins import Lookup
 from classbins.plans.storage import outlast, scratch, store
 
-# Digits, ASCII letters and all characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but digits and letters. Listed one by one, they match much faster than as ranges.
+_SEPARATORS = "".join(chr(code) for code in range(0x80) if not chr(code).isalnum())
+_WORD = "[^" + "".join(f"\\x{ord(separator):02X}" for separator in _SEPARATORS) + "]+"
 
 
 def find_contamination(
@@ -82,8 +83,9 @@ def drop_contaminated(
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z in lower case."""
-    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    spaces = " " * len(_SEPARATORS)
+    plain = F.translate(text, ascii_uppercase + _SEPARATORS, ascii_lowercase + spaces)
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def winnow(words: Column, width: int) -> Column:

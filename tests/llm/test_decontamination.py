@@ -44,7 +44,7 @@ def test_winnowing_keeps_few_fingerprints_and_every_window(spark):
 def test_odd_rows(spark):
     long_text = "filler " * 150_000 + "Où est-il?"
     texts = [(1, None), (2, ""), (3, "OÙ EST IL"), (4, "Où_EST\n[il]"), (4, "Où_EST\n[il]")]
-    texts += [(4, "clean"), (None, "où est il"), (None, "clean"), (5, long_text), (6, "no name")]
+    texts += [(4, "clean"), (None, "où est il"), (None, "clean"), (5, long_text), (6, "no\0name")]
     items = [(10, "où est il"), (10, "où est il"), (9, "est il")]
     items += [(7, None), (8, "?"), (None, "name")]
     docs, benchmark = corpus(spark, texts), table(spark, items, ITEMS)
