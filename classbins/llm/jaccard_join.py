@@ -17,7 +17,7 @@ from classbins.llm.batches import (
     split_words,
     text_chunks,
 )
-from classbins.llm.frames import document_key, keyed_texts, without_findings
+from classbins.llm.frames import document_key, growing, keyed_texts, without_findings
 from classbins.llm.linking import Linker, document_classes, exact_threshold
 from classbins.llm.partenum import PartEnum
 from classbins.llm.shared_keys import Entries, entries_with_shared_key
@@ -109,7 +109,8 @@ def _classes(texts: DataFrame, shingle_words: int, threshold: float, cell_sets:
     distinct = store(profiles.table.where("doc.id IS NOT NULL").dropDuplicates(["set_id"])).table
     members = linker.neighbourhoods(postings.table, distinct)
     wanted = store(distinct.join(members.select("set_id"), "set_id", "semi").select("doc")).table
-    sets = store(_sets(texts.join(wanted, "doc", "semi").dropDuplicates(["doc"]), shingle_words))
+    candidates = texts.join(growing(wanted), "doc", "semi").dropDuplicates(["doc"])
+    sets = store(_sets(candidates, shingle_words))
     return document_classes(profiles.table, linker.classes(members, sets.table))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from classbins.llm.components import connected_components
-from classbins.llm.frames import indices, join_summary
+from classbins.llm.frames import growing, indices, join_summary
 from classbins.plans.storage import store
 
 _SETS_IN_EVERY_CELL = 8
@@ -85,7 +85,8 @@ class Linker:
         return roots.withColumnRenamed("node", "set_id")
 
     def _links(self, cells: DataFrame, sets: DataFrame) -> DataFrame:
-        return self.compare(cells.join(sets, "set_id").select("cell", "set_id", "elements"))
+        filled = cells.join(growing(sets), "set_id")
+        return self.compare(filled.select("cell", "set_id", "elements"))
 
     def _blocks(self, chosen: Column) -> Column:
         """Aggregate: into how many blocks the chosen members must be divided."""

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from classbins.llm.frames import indices, keyed_texts, let, text_of, with_derived
+from classbins.llm.frames import growing, indices, keyed_texts, let, text_of, with_derived
 from classbins.llm.linking import Linker, band_ratio, document_classes, exact_threshold
 from classbins.plans.storage import outlast, scratch, store
 
@@ -146,7 +146,7 @@ def spot_classes(
         comparable = sets.where("size > 0 AND doc.id IS NOT NULL")
         index = store(_pruned_index(comparable, exact).dropDuplicates(["set_id"])).table
         members = linker.neighbourhoods(_postings(index), index.select("set_id", "size", "spare"))
-        wanted = comparable.join(members.select("set_id"), "set_id", "semi")
+        wanted = comparable.join(growing(members.select("set_id")), "set_id", "semi")
         distinct = store(wanted.select("set_id", "elements").dropDuplicates(["set_id"])).table
         classes = outlast(document_classes(sets, linker.classes(members, distinct)))
     return classes.select("doc.id", "size", "class_id").toDF(id_col, "n_signatures", "class_id")
