@@ -58,10 +58,11 @@ def without_findings(docs: DataFrame, key: Column, findings: DataFrame) -> DataF
 def join_summary(rows: DataFrame, summary: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate with one row per key, so that hot keys are split between tasks.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    Hiding that the aggregate is already partitioned gives it a small shuffle of its own.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    no later step relies on the partitioning. So that is hidden from the planner before and after.
     """
-    return rows.join(computed_once(summary, keys[0], keys[0]), list(keys), how)
+    joined = rows.join(computed_once(summary, keys[0], keys[0]), list(keys), how)
+    return computed_once(joined, keys[0], keys[0])
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
