@@ -17,6 +17,8 @@ from classbins.plans.storage import store
 # Ranks are counted up in cells of keys that agree but for this many low bits.
 _SYMBOL_CELL_BITS = 50
 _RANK_CELL_BITS = 18
+# Once no interval has more suffixes than this, each is simply sorted by one task.
+_SMALL_INTERVAL = 1_000
 
 
 def suffix_array(symbols: DataFrame, through: int = 1) -> DataFrame:
@@ -38,17 +40,22 @@ def suffix_array(symbols: DataFrame, through: int = 1) -> DataFrame:
         F.lit(0).alias("shared"),
         F.lit(None).cast("int").alias("placed_at"),
     )
-    suffixes, depth, cell_bits, placed = store(start).table, 1, _SYMBOL_CELL_BITS, []
+    ordered, depth, placed = _ordered_by_counts(store(start).table, _SYMBOL_CELL_BITS), 1, []
     while True:
         step = min(depth, through - depth) if depth < through else depth
         stored = store(
-            _look_ahead(_split_intervals(suffixes, depth, cell_bits), step),
-            unplaced="count_if(placed_at IS NULL)",
+            _look_ahead(_split_intervals(ordered, depth), step),
+            largest="max(if(placed_at IS NULL, size, 0))",
         )
         placed.append(stored.table.where(F.col("placed_at") == depth))
-        if not stored.figures["unplaced"]:
-            return reduce(DataFrame.union, placed).drop("value", "placed_at", "needed")
-        suffixes, depth, cell_bits = stored.table.where("needed"), depth + step, _RANK_CELL_BITS
+        suffixes, largest = stored.table.where("needed").drop("size"), stored.figures["largest"]
+        if not largest:
+            return reduce(DataFrame.union, placed).drop("value", "size", "placed_at", "needed")
+        if largest <= _SMALL_INTERVAL:
+            ordered = _ordered_by_sorting(suffixes)
+        else:
+            ordered = _ordered_by_counts(suffixes, _RANK_CELL_BITS)
+        depth += step
 
 
 def maximal_repeats(symbols: DataFrame, suffixes: DataFrame) -> DataFrame:
@@ -78,25 +85,43 @@ def _in_document() -> WindowSpec:
     return Window.partitionBy("doc").orderBy("pos")
 
 
-def _split_intervals(suffixes: DataFrame, depth: int, cell_bits: int) -> DataFrame:
-    """Order each open interval by ``value``, which takes the ranks to ``depth`` symbols.
+def _ordered_by_sorting(suffixes: DataFrame) -> DataFrame:
+    """Within each open interval, add figures of the suffixes that have the same ``value``.
 
-    Only the counts of distinct values are sorted, so a frequent run costs a task one row.
+    They are ``size`` many, begin with the ``earliest``, and with all smaller ones make ``so_far``.
     """
-    own = F.struct("doc", "pos")
+    interval = Window.partitionBy("rank").orderBy("value")
+    equal = Window.partitionBy("rank", "value")
+    figures = {
+        "size": F.count("*").over(equal),
+        "earliest": F.min(F.struct("doc", "pos")).over(equal),
+        "so_far": F.count("*").over(interval),
+    }
+    ordered = suffixes.where("placed_at IS NULL").withColumns(figures)
+    return ordered.unionByName(suffixes.where("placed_at IS NOT NULL"), allowMissingColumns=True)
+
+
+def _ordered_by_counts(suffixes: DataFrame, cell_bits: int) -> DataFrame:
+    """The same for intervals of any size: only the counts of distinct values are sorted."""
     counts = (
         suffixes.where("placed_at IS NULL")
         .groupBy("rank", "value")
-        .agg(F.count("*").alias("size"), F.min(own).alias("earliest"))
+        .agg(F.count("*").alias("size"), F.min(F.struct("doc", "pos")).alias("earliest"))
         .withColumns({"cell": F.shiftright("value", cell_bits), "so_far": F.col("size")})
     )
     intervals = running_totals(counts, ["rank"], ["so_far"])
-    later, length = F.col("earliest") != own, F.col("stop") - F.col("pos")
+    return join_summary(suffixes, intervals, "rank", "value", how="left")
+
+
+def _split_intervals(ordered: DataFrame, depth: int) -> DataFrame:
+    """Make the suffixes with equal values an interval, which takes the ranks to ``depth``."""
+    later, length = F.col("earliest") != F.struct("doc", "pos"), F.col("stop") - F.col("pos")
     settled = (F.col("size") == 1) | (length < depth)
-    return join_summary(suffixes, intervals, "rank", "value", how="left").select(
+    return ordered.select(
         "doc",
         "pos",
         "stop",
+        "size",
         F.expr("rank + coalesce(so_far - size, 0) AS rank"),
         F.when(later, F.col("earliest")).otherwise(F.col("source")).alias("source"),
         F.when(later, F.least(length, F.lit(depth))).otherwise(F.col("shared")).alias("shared"),

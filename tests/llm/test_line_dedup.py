@@ -10,7 +10,8 @@ from tests.helpers import rows, table
 from tests.llm.corpora import assert_passed_on, corpus
 
 
-def test_ranks_equal_sorting_and_repeats_are_maximal(spark):
+def test_ranks_equal_sorting_and_repeats_are_maximal(spark, monkeypatch):
+    monkeypatch.setattr("classbins.llm.suffix_array._SMALL_INTERVAL", 20)
     chance = random.Random(0)
     alphabet = [-(2**62), -1, 5, 2**62]
     sequences = [chance.choices(alphabet, k=chance.randint(1, 7)) for _ in range(40)]
