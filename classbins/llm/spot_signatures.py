@@ -38,6 +38,9 @@ FUNCTION_WORDS = frozenset(
 
 _TOKEN = r"[\p{L}\p{M}\p{N}]+|\n"
 _CELL_SIGNATURES = 100_000
+# Indexing more signatures than needed lets a set leave out those that it owes to boilerplate.
+_SPARE_SHARE = 0.05
+_LEAST_SPARE = 12
 
 
 @dataclass(frozen=True)
@@ -162,8 +165,13 @@ def _pruned_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ratio = band_ratio(threshold)
     own = F.floor(F.log("size") / math.log(ratio))
     partitions = F.array(own - own % 2, own - 1 + own % 2)
-    share = float(min(threshold, 1 - threshold) / 2)
-    spare = F.transform(partitions, lambda number: F.floor(F.pow(F.lit(ratio), number) * share))
+
+    def spare_in(partition: Column) -> Column:
+        shortest = F.pow(F.lit(ratio), partition)
+        wanted = F.greatest(shortest * _SPARE_SHARE, F.lit(_LEAST_SPARE))
+        return F.floor(F.greatest(F.least(wanted, shortest * top / bottom - 1), F.lit(0)))
+
+    spare = F.transform(partitions, spare_in)
     length = F.expr(f"size * {bottom - top} div {bottom}") + F.array_max(spare) + 1
     return sets.select(
         "set_id",
