@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from classbins.llm.batches import as_lists, scramble
@@ -49,7 +50,9 @@ def entries_with_shared_key(
         keys = pd.Series(entries["key"])
         return pa.table(_take(entries, (keys.duplicated(keep=False) | keys.isin(known)).to_numpy()))
 
-    packed = table.mapInArrow(send, f"shard long, shared array<boolean>, {arrays}")
+    # Where an entry goes depends on the rows before it, so a retried task must see the same order.
+    ordered = table.sortWithinPartitions(F.xxhash64(*table.columns))
+    packed = ordered.mapInArrow(send, f"shard long, shared array<boolean>, {arrays}")
     return packed.groupBy("shard").applyInArrow(receive, schema)
 
 
