@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from classbins import fit_column
 from classbins.fitting.refits import CountStore, MonthlyCuts, with_corrected_label
 from classbins.fitting.resumable import Progress, fit_resumably
+from classbins.jobs.upkeep import merge_frequency_batches
 from classbins.operators.observations import from_columns
 from classbins.plans.limits import TASK_ENTRIES
 from classbins.sources import versions
@@ -56,6 +57,14 @@ def test_stored_counts_fit_like_all_rows_even_if_a_batch_comes_twice(spark, tmp_
     assert rows(counts.fit().table, "boundaries", "score") == [brute_force.fit(merged)[:2]]
 
 
+def test_merging_no_readings_gives_an_empty_table(spark, tmp_path):
+    readings = table(spark, [], "arrived_at timestamp_ntz, temperature double, grade int")
+    readings.write.parquet(f"{tmp_path}/readings.parquet")
+    merged = merge_frequency_batches(spark, str(tmp_path))
+    assert merged.columns == ["feature_value", "grade", "row_count", "first_batch", "last_batch"]
+    assert merged.isEmpty()
+
+
 def test_the_last_correction_wins_even_if_it_withdraws_the_class(spark, either_plan):
     graded = table(spark, [(1, 10), (1, 10), (2, 20), (3, 30), (4, None)], "id int, y int")
     changes = [(1, 5, 1, 11), (1, 5, 2, 12), (1, 5, 2, 12), (1, 4, 9, 13), (2, 1, 3, None)]
