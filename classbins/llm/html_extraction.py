@@ -29,6 +29,9 @@ _FRAME_WORDS = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+_COMMENT_WORDS = frozenset("comment comments replies reply".split())
+# Beside one of these words, a frame word may only describe the layout, as in "page-with-sidebar".
+_CONTENT_WORDS = frozenset("article content entry layout page post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROSE_TAGS = HEADINGS | {"", "p", "pre", "blockquote"}
 _PARTS_OF_PROSE = _PROSE_TAGS | {"dd", "dl", "li", "ol", "ul"}
@@ -94,7 +97,9 @@ def _frame(body: Node) -> set[Node]:
     frame = set()
     for node in nodes:
         marks = _marks(node)
-        wraps = node in around_story and 2 * (node.chars - node.link_chars) > prose
+        may_wrap = marks == {"form"} or _name_words(node) & _CONTENT_WORDS
+        may_wrap = node in around_story or may_wrap and not marks & _COMMENT_WORDS
+        wraps = may_wrap and node.chars - node.link_chars > max(prose / 2, _STORY_CHARS)
         if marks == {"header"} and node in declared and node in titled:
             frame.update(child for child in node.children if child not in titled)
         elif marks and node not in around_main and not (wraps and node.tag != "header"):
@@ -104,11 +109,15 @@ def _frame(body: Node) -> set[Node]:
 
 def _marks(node: Node) -> set[str]:
     marks = {node.tag} & _FRAME_TAGS | {node.role} & _FRAME_ROLES
-    if node.names and node.tag != "h1":
-        marks |= _FRAME_WORDS.intersection(map(str.lower, _NAME_WORD.findall(node.names)))
+    if node.tag != "h1":
+        marks |= _name_words(node) & _FRAME_WORDS
     return marks - {"header"} if node.tag in HEADINGS else marks
 
 
+def _name_words(node: Node) -> set[str]:
+    return set(map(str.lower, _NAME_WORD.findall(node.names)))
+
+
 def _with_ancestors(nodes: Collection[Node]) -> set[Node]:
     found: set[Node] = set()
     for node in nodes:
@@ -132,9 +141,10 @@ def _subtrees(nodes: Collection[Node], tops: Collection[Node | None]) -> set[Nod
 
 
 def _candidates(nodes: list[Node]) -> list[Node]:
-    """Where the core may be: in the declared content, else around a title, else anywhere."""
+    """Where the core may be: in declared content around a title, else in either, else anywhere."""
     stories = {_story_around(node) for node in nodes if node.tag == "h1"}
-    for region in (_declared_content(nodes), _subtrees(nodes, stories)):
+    declared, titled = _declared_content(nodes), _subtrees(nodes, stories)
+    for region in (declared & titled, declared | titled):
         if any(node.text and node.chars > node.link_chars for node in region):
             return [node for node in nodes if node in region]
     return nodes
@@ -163,7 +173,7 @@ def _article_parts(core: Node, threshold: float, density: Mapping[Node, float])
         if node.tag in HEADINGS:
             following = siblings[(number + 1) % len(siblings)]
             return not has_title and number < at or _alike(following, core)
-        continues = _alike(node, core) or not has_title and node.tag in _PROSE_TAGS
+        continues = _alike(node, core) or not has_title and _is_prose(node)
         return node is core or continues and density[node] >= threshold
 
     return [node for number, node in enumerate(siblings) if joins(number, node)]
@@ -171,8 +181,14 @@ def _article_parts(core: Node, threshold: float, density: Mapping[Node, float])
 
 def _alike(node: Node, core: Node) -> bool:
     """Whether two siblings are marked up as parts of one series."""
-    named_alike = node.names == core.names and (bool(node.names) or node.tag == "section")
-    return node is not core and node.tag == core.tag and named_alike
+    in_series = bool(node.names) or node.tag == "section" or _is_prose(node)
+    return node is not core and (node.tag, node.names) == (core.tag, core.names) and in_series
+
+
+def _is_prose(node: Node) -> bool:
+    """Whether a node is a block of prose, or consists of several."""
+    blocks = node.children
+    return node.tag in _PROSE_TAGS or len(blocks) > 1 and all(b.tag in _PROSE_TAGS for b in blocks)
 
 
 def _is_link_box(node: Node, sparse: bool) -> bool:

@@ -27,6 +27,8 @@ LAYOUTS = {
     "unnamed divs": f"""<div>{LINKS}</div><div>{NOTE}</div><div><div>TITLE BODY</div>
         <div>{LINKS}<p>{NOTE}</p></div></div><div>{REMARK * 4}</div><div>{NOTE}</div>""",
     "many unnamed comments": f"<div>{LINKS}</div><div>TITLE BODY</div><div>{REMARK * 200}</div>",
+    "teasers as articles": f"<div>TITLE BODY</div><div><article><p>{NOTE}</p></article></div>",
+    "layout in a name": f'<div>TITLE<div class="post-with-ads">BODY</div></div><div>{LINKS}</div>',
     "table": f"<table><tr><td>{LINKS}<td>TITLE BODY<td>{NOTE}<tr><td colspan=3>{NOTE}</table>",
     "one large form": f"""<form><div>{LINKS}</div><div>TITLE BODY</div></form>
         <form><label>{NOTE}</label><input></form>""",
@@ -45,12 +47,13 @@ def test_the_article_comes_back_exactly(layout, lengths):
     assert main_text(page) == "\n".join(blocks)
 
 
-def test_an_article_in_several_parts_is_joined_in_order():
-    parts = [prose(random.Random(seed), 8) for seed in range(4)]
-    part = '<div class="part"><p>{}</p><p>{}</p></div>'
+@pytest.mark.parametrize(("start", "each"), [('<div class="part">', 2), ("<div>", 9)])
+def test_an_article_in_several_parts_is_joined_in_order(start, each):
+    parts = [prose(random.Random(seed), 8) for seed in range(2 * each)]
+    part = start + "<p>{}</p>" * each + "</div>"
     teaser = '<div>Offer: <a href="/shop">buy now</a></div>'
     page = f"{LINKS}<div><h1>T</h1>{part}{teaser}<h2>U</h2>{part}</div>".format(*parts)
-    assert main_text(page).split("\n") == ["T", *parts[:2], "U", *parts[2:]]
+    assert main_text(page).split("\n") == ["T", *parts[:each], "U", *parts[each:]]
 
 
 @pytest.mark.parametrize(
