@@ -149,7 +149,8 @@ def spot_classes(
         comparable = sets.where("size > 0 AND doc.id IS NOT NULL")
         index = store(_pruned_index(comparable, exact).dropDuplicates(["set_id"])).table
         members = linker.neighbourhoods(_postings(index), index.select("set_id", "size", "spare"))
-        wanted = comparable.join(growing(members.select("set_id")), "set_id", "semi")
+        one_copy_each = index.join(members.select("set_id"), "set_id", "semi").select("doc")
+        wanted = comparable.join(growing(one_copy_each), "doc", "semi")
         distinct = store(wanted.select("set_id", "elements").dropDuplicates(["set_id"])).table
         classes = outlast(document_classes(sets, linker.classes(members, distinct)))
     return classes.select("doc.id", "size", "class_id").toDF(id_col, "n_signatures", "class_id")
@@ -174,6 +175,7 @@ def _pruned_index(sets: DataFrame, threshold: Fraction) -> DataFrame:
     spare = F.transform(partitions, spare_in)
     length = F.expr(f"size * {bottom - top} div {bottom}") + F.array_max(spare) + 1
     return sets.select(
+        "doc",
         "set_id",
         "size",
         partitions.alias("partitions"),
