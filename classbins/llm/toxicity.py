@@ -34,7 +34,9 @@ _BUCKETS = 1 << _HASH_BITS
 _BUCKETS_PER_BATCH = 1 << 18
 _PUNCTUATION_AS_SPACE = bytes(c if c > 0x7F or chr(c).isalnum() else 0x20 for c in range(256))
 # In a longer text than this, an n-gram must recur to count fully.
-_PAGE_BYTES = 4_000
+_PAGE_BYTES = 2_000
+# Several insults often share a stem, so a second occurrence on a page is further evidence.
+_MOST_PER_PAGE = 2
 _PSEUDO_COUNT = 2
 
 
@@ -46,7 +48,11 @@ class Features:
     ratios: np.ndarray
 
     def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The scaled text-by-feature matrix as rows, columns and values, in order of the rows."""
+        """The scaled text-by-feature matrix as rows, columns and values, in order of the rows.
+
+        An n-gram counts by its occurrences per page. Below one it counts by their root, so that a
+        toxic passage is not drowned by the long text around it.
+        """
         found = []
         for owners, buckets in _character_grams(texts):
             column = self._column_by_bucket.take(buckets)
@@ -55,7 +61,8 @@ class Features:
         entries, counts = np.unique(np.concatenate(found), return_counts=True)
         rows, columns = np.divmod(entries, _BUCKETS)
         pages = np.maximum(np.array([len(text) for text in texts]) / _PAGE_BYTES, 1)
-        return rows, columns, np.sqrt(np.minimum(counts / pages[rows], 1)) * self.ratios[columns]
+        per_page = np.minimum(counts / pages[rows], _MOST_PER_PAGE)
+        return rows, columns, np.maximum(per_page, np.sqrt(per_page)) * self.ratios[columns]
 
     @cached_property
     def _column_by_bucket(self) -> np.ndarray:

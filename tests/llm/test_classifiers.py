@@ -59,6 +59,14 @@ def test_toxicity_is_found_in_unseen_texts_and_at_the_end_of_a_long_one(spark):
     assert [score >= 0.5 for _, score in scores] == [False, True, True]
 
 
+def test_a_second_insult_raises_the_score_and_further_copies_do_not(spark):
+    classifier = train_toxicity_classifier(*labelled_corpus(spark, abuse, 300, seed=0))
+    texts = [(times, "a snorkhead " * times) for times in (1, 3, 30)]
+    scored = rows(classifier.score(corpus(spark, texts)), "doc_id", "score")
+    once, thrice, often = (score for _, score in scored)
+    assert once < thrice == often
+
+
 @pytest.mark.parametrize("train", TRAINERS)
 def test_odd_rows_are_scored_by_their_text_alone(spark, train):
     docs, labels = labelled_corpus(spark, lambda chance: abuse(chance).upper(), 80, seed=3)

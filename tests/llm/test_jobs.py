@@ -26,7 +26,7 @@ def test_job_equals_its_sql(spark, tables, job, sql):
     ("job", "predicted", "truth", "least_recall"),
     [
         (jobs.quality_classifier, "predicted", "quality AS truth FROM labels", 0.95),
-        (jobs.toxicity, "predicted", "toxic AS truth FROM labels", 0.75),
+        (jobs.toxicity, "predicted", "toxic AS truth FROM labels", 0.9),
         (jobs.language_id, "lang_pred", "lang AS truth FROM documents", 0.95),
     ],
     ids=["quality", "toxicity", "language"],
