@@ -24,17 +24,20 @@ _FRAME_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FRAME_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    """ad adbox ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
+    commentlist comments consent cookie cookies copyright disqus footer gdpr header masthead menu
+    modal nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar social sponsor sponsored subscribe widget""".split()
 )
 _COMMENT_WORDS = frozenset("comment comments replies reply".split())
+_TEASER_WORDS = frozenset("promo related sponsor sponsored widget".split())
+_POST_WORDS = frozenset("article entry post story".split())
 # Beside one of these words, a frame word may only describe the layout, as in "page-with-sidebar".
-_CONTENT_WORDS = frozenset("article content entry layout page post story".split())
+_CONTENT_WORDS = _POST_WORDS | {"content", "layout", "page"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _PROSE_TAGS = HEADINGS | {"", "p", "pre", "blockquote"}
 _PARTS_OF_PROSE = _PROSE_TAGS | {"dd", "dl", "li", "ol", "ul"}
+_THREAD_TAGS = HEADINGS - {"h1"} | {"article"}
 _LINK_LIST_SHARE = 0.7
 _TEASER_SHARE = 0.4
 # A title with less text than this around it is taken for the name of the site.
@@ -71,8 +74,14 @@ def main_text(html: str) -> str:
     def is_clutter(node: Node) -> bool:
         return node in frame or _is_link_box(node, sparse=density[node] < threshold)
 
+    def blocks(parts: list[Node]) -> list[Node]:
+        return [node for part in parts for node in part.walk(is_clutter) if node.text]
+
     parts = _article_parts(core, threshold, density)
-    return "\n".join(node.text for part in parts for node in part.walk(is_clutter) if node.text)
+    article, above = blocks(parts), blocks(_just_before(parts[0], frame))
+    untitled = article and article[0].parent.tag not in HEADINGS
+    title = above if untitled and all(node.parent.tag == "h1" for node in above) else []
+    return "\n".join(node.text for node in title + article)
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -92,21 +101,52 @@ def _frame(body: Node) -> set[Node]:
     around_main = _with_ancestors([node for node in nodes if "main" in (node.tag, node.role)])
     around_story = _with_ancestors([node for node in nodes if node.tag == "h1"])
     titled = _with_ancestors([node for node in nodes if node.tag in HEADINGS])
-    declared, prose = _declared_content(nodes), body.chars - body.link_chars
-
-    frame = set()
+    posts = _subtrees(nodes, {node for node in nodes if _name_words(node) & _POST_WORDS})
+    in_content = titled & (posts | _declared_content(nodes))
+    own_headers = {node for node in in_content if _marks(node) == {"header"}}
+    around_title = _around_title(body, own_headers)
+    wrappers, prose = around_main | around_title, body.chars - body.link_chars
+
+    frame = {reply for node in nodes if node.tag == "article" for reply in _nested_replies(node)}
+    frame -= wrappers
     for node in nodes:
         marks = _marks(node)
         may_wrap = marks == {"form"} or _name_words(node) & _CONTENT_WORDS
         may_wrap = node in around_story or may_wrap and not marks & _COMMENT_WORDS
+        may_wrap = may_wrap and not (around_title and marks & _TEASER_WORDS)
         wraps = may_wrap and node.chars - node.link_chars > max(prose / 2, _STORY_CHARS)
-        if marks == {"header"} and node in declared and node in titled:
+        if node in own_headers:
             frame.update(child for child in node.children if child not in titled)
-        elif marks and node not in around_main and not (wraps and node.tag != "header"):
+        elif marks and node not in wrappers and not (wraps and node.tag != "header"):
             frame.add(node)
     return frame
 
 
+def _around_title(body: Node, own_headers: Collection[Node]) -> set[Node]:
+    """The path to the first title whose only marks are on content, as in "post comments-open"."""
+
+    def is_frame(node: Node) -> bool:
+        marks = _marks(node)
+        is_content = node.tag == "article" or _name_words(node) & _CONTENT_WORDS
+        describes_layout = is_content and not marks & (_FRAME_TAGS | _FRAME_ROLES | _TEASER_WORDS)
+        return bool(marks) and not describes_layout and node not in own_headers
+
+    return _with_ancestors([node for node in body.walk(is_frame) if node.tag == "h1"][:1])
+
+
+def _nested_replies(article: Node) -> list[Node]:
+    """The articles inside one that has paragraphs of its own, which is how HTML marks comments."""
+    own = list(article.walk(lambda node: node.tag == "article"))
+    if not any(node.tag == "p" and node.chars and not _marks(node.parent) for node in own):
+        return []
+    replies = []
+    for node in own:
+        nested = [child for child in node.children if child.tag == "article"]
+        is_thread = all(child.tag in _THREAD_TAGS for child in node.children)
+        replies += [node] if nested and is_thread else nested
+    return replies
+
+
 def _marks(node: Node) -> set[str]:
     marks = {node.tag} & _FRAME_TAGS | {node.role} & _FRAME_ROLES
     if node.tag != "h1":
@@ -152,7 +192,17 @@ def _candidates(nodes: list[Node]) -> list[Node]:
 
 def _story_around(title: Node) -> Node | None:
     enough = title.chars + _STORY_CHARS
-    return next((node for node in title.path() if node.chars - node.link_chars >= enough), None)
+    for node in title.path():
+        prose = node.chars - node.link_chars
+        if prose >= enough or node.tag == "article" and prose > title.chars:
+            return node
+    return None
+
+
+def _just_before(node: Node, frame: Collection[Node]) -> list[Node]:
+    """The previous sibling, unless there is none or it belongs to the frame."""
+    earlier = node.parent.children[: node.parent.children.index(node)] if node.parent else []
+    return [sibling for sibling in earlier[-1:] if sibling not in frame]
 
 
 def _article_parts(core: Node, threshold: float, density: Mapping[Node, float]) -> list[Node]:

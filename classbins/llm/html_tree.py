@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that begin a new block of text, that have no end tag, and whose content is not shown.
+# Elements that begin a new block of text, that have no end tag, and whose content is not prose.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup li main menu nav ol p pre section summary table
@@ -15,8 +15,8 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    """audio button canvas iframe noscript object script select style svg template textarea title
-    video""".split()
+    """audio button canvas iframe label noscript object script select style svg template textarea
+    title video""".split()
 )
 # For a start tag, the open elements that it ends and those that shield them from it.
 _IMPLIED_ENDS = {
@@ -26,6 +26,8 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Inline elements become no nodes, so those whose tag or class names an advert are left out here.
+_ADVERT_NAME = re.compile(r"\b(ads?|adsbygoogle|advert|advertisement)\b")
 
 
 @dataclass(eq=False)
@@ -94,7 +96,8 @@ class _TreeBuilder(HTMLParser):
         self._end_implied(tag)
         values = {name: value or "" for name, value in attrs}
         styled_away = _HIDING_STYLE.search(values.get("style", ""))
-        hides = tag in _UNSEEN or "hidden" in values or styled_away
+        advert = tag not in _BLOCKS and _ADVERT_NAME.search(f"{tag} {values.get('class', '')}")
+        hides = tag in _UNSEEN or "hidden" in values or styled_away or advert
         if hides and self._hidden_from is None:
             self._hidden_from = len(self._open)
         self._open.append(tag)

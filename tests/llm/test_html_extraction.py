@@ -14,6 +14,7 @@ from tests.llm.corpora import prose
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 NOTE = "We store a few files on your device in order to learn how this site is used by its readers."
 REMARK = f'<div><a href="/u">someone</a><p>{NOTE}</p><a href="/r">Reply</a></div>'
+REPLY = f"<article><p>{NOTE}</p></article>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>TITLE BODY
@@ -29,6 +30,20 @@ LAYOUTS = {
     "many unnamed comments": f"<div>{LINKS}</div><div>TITLE BODY</div><div>{REMARK * 200}</div>",
     "teasers as articles": f"<div>TITLE BODY</div><div><article><p>{NOTE}</p></article></div>",
     "layout in a name": f'<div>TITLE<div class="post-with-ads">BODY</div></div><div>{LINKS}</div>',
+    "nested replies": f"<article>TITLE BODY<section><h2>Talk</h2>{REPLY * 5}</section></article>",
+    "bare nested replies": f"<article>TITLE BODY{REPLY * 3}</article>",
+    "article in an article": "<article><header>TITLE<p>By me</p></header><article>BODY</article>",
+    "comments in a name": f"""{LINKS}<article class="post comments-open">TITLE BODY</article>
+        <div class="comments">{REMARK * 90}</div>""",
+    "sidebar in a name": f"""<div class="page has-sidebar"><div>TITLE BODY</div></div>
+        <ol class="commentlist">{REMARK * 90}</ol>""",
+    "titled teaser first": f"""<article class="promo"><h1>Offer</h1><p>{NOTE * 40}</p></article>
+        <div>TITLE BODY</div>""",
+    "header of a post": f'{LINKS}<div class="post"><header>TITLE</header><div>BODY</div></div>',
+    "wrapped title": f'{LINKS}<div><div class="title">TITLE</div><div class="x">BODY</div></div>',
+    "title above the article": f"{LINKS}<main>TITLE<article>BODY</article></main>",
+    "inline adverts and labels": f"""<article>TITLE BODY<ins class="adsbygoogle">{NOTE}</ins>
+        <amp-ad>{NOTE}</amp-ad><div><label>Your address</label><input></div></article>""",
     "table": f"<table><tr><td>{LINKS}<td>TITLE BODY<td>{NOTE}<tr><td colspan=3>{NOTE}</table>",
     "one large form": f"""<form><div>{LINKS}</div><div>TITLE BODY</div></form>
         <form><label>{NOTE}</label><input></form>""",
@@ -62,11 +77,13 @@ def test_an_article_in_several_parts_is_joined_in_order(start, each):
         ("<p><b>one<br><p>two</b></i></div> &eacute;&#x41;&amp;lt;", "one\ntwo éA&lt;"),
         ("<article><p>a<ul><li>b<li>c</ul><blockquote>d</blockquote>e</article>", "a\nb\nc\nd\ne"),
         ('<p>a<span hidden>x</span> <i style="display: none">y</i>b<!-- c --><![if x]>', "a b"),
+        (f"<main><article><h1>a</h1><p>b</article><div>{REPLY * 9}</div></main>", "a\nb"),
+        ('<pre>x = 1 <span class="comment"># why</span></pre>', "x = 1 # why"),
         ("just text", "just text"),
         (f"<nav>{LINKS}</nav><footer>{NOTE}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["unclosed", "blocks", "hidden", "no markup", "only a frame", "deep"],
+    ids=["unclosed", "blocks", "hidden", "short", "code", "no markup", "only a frame", "deep"],
 )
 def test_small_cases(html, text):
     assert main_text(html) == text
