@@ -1,18 +1,20 @@
 """What combinations of bins say about the class."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from classbins.fitting.columns import discretize_columns
 from classbins.functions.values import class_label, named
-from classbins.plans.storage import store
+from classbins.plans.joins import Lookup
+from classbins.plans.sizing import tasks_for
+from classbins.plans.storage import Stored, store
 
-# Marks the item that stands for a row's class. It sorts before every condition.
-_CLASS_MARK = "\0"
+# A pattern holds two arrays of text, and takes as much memory as about this many plain rows.
+_PATTERN_WEIGHT = 4
 
 
 def collapse_rows(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -47,27 +49,22 @@ def mine_rules(
     labelled rows and ``min_confidence`` of the covered ones. A rule is left out if some of its
     conditions alone do that for the same class.
     """
+    if not 0 <= min_support <= 1:
+        raise ValueError(f"min_support is a share from 0 to 1, not {min_support}")
     conditions = [F.concat(F.lit(f"{name}="), named(name)) for name in features]
-    class_item = F.concat(F.lit(_CLASS_MARK), F.col("_label").cast("string"))
-    items = F.array_compact(F.array(class_item, *conditions)).alias("items")
-    binned = _labelled_bins(table, features, label)
-    baskets = store(binned.select(items), columnar=True)
-    # The miner rounds its threshold in floating point, so it gets one that is a little lower.
-    frequent = FPGrowth(minSupport=min_support * (1 - 1e-9)).fit(baskets.table).freqItemsets
-    itemsets = store(frequent.withColumn("items", F.sort_array("items"))).table
-
-    is_rule = F.col("items")[0].startswith(_CLASS_MARK) & (F.size("items") > 1)
-    hits = itemsets.where(is_rule).selectExpr(
-        "slice(items, 2, size(items)) AS conditions",
-        "substring(items[0], 2) AS label",
-        "freq AS hit_rows",
+    alike = _labelled_bins(table, features, label).groupBy(*map(named, features), "_label")
+    patterns = _store_patterns(
+        alike.agg(F.expr("count(*) AS _rows")).select(
+            F.expr("cast(array() AS array<string>) AS conditions"),
+            F.sort_array(F.array_compact(F.array(*conditions))).alias("further"),
+            F.expr("_label AS label"),
+            F.expr("_rows AS row_count"),
+        )
     )
-    rules = hits.join(itemsets.toDF("conditions", "covered_rows"), "conditions").where(
-        _reaches(min_support, F.lit(baskets.rows)) & _reaches(min_confidence, F.col("covered_rows"))
-    )
-    typed = F.col("label").cast(binned.schema["_label"].dataType)
-    shortest = rules.join(_with_shorter_rule(rules), ["conditions", "label"], "left_anti")
-    return shortest.select("conditions", typed, "covered_rows", "hit_rows")
+    common = _reaches(min_support, F.lit(patterns.figures["total"] or 0))
+    reliable = _reaches(min_confidence, F.col("covered_rows"))
+    rules = store(reduce(DataFrame.union, _rules_by_length(patterns, common, reliable))).table
+    return rules.join(_with_shorter_rule(rules), ["conditions", "label"], "left_anti")
 
 
 def _labelled_bins(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -76,6 +73,49 @@ def _labelled_bins(table: DataFrame, features: Sequence[str], label: str) -> Dat
     return binned
 
 
+def _store_patterns(patterns: DataFrame) -> Stored:
+    """A pattern counts the rows of a class that meet ``conditions`` and the same ``further`` ones.
+
+    Further conditions sort after all others, so every set of conditions is reached in one way.
+    """
+    return store(patterns, total="sum(row_count)", extensions="sum(size(further))")
+
+
+def _rules_by_length(patterns: Stored, common: Column, reliable: Column) -> Iterator[DataFrame]:
+    """Common and reliable rules of one condition, then two and so on, with all the shortest.
+
+    Only common but unreliable rules grow: the others would stay rare or no longer be shortest.
+    """
+    growing = patterns.table
+    while True:
+        patterns = _store_patterns(_extended(growing, patterns.figures["extensions"] or 0))
+        hits = patterns.table.groupBy("conditions", "label").agg(
+            F.expr("sum(row_count) AS hit_rows")
+        )
+        covered = F.sum("hit_rows").over(Window.partitionBy("conditions")).alias("covered_rows")
+        counted = hits.select("conditions", "label", covered, "hit_rows").where(common)
+        rules = Lookup.of(counted.withColumn("reliable", reliable), open="count_if(NOT reliable)")
+        yield rules.table.where("reliable").drop("reliable")
+        if not (rules.figures["open"] and patterns.figures["extensions"]):
+            return
+        unreliable = rules.part(rules.table.where("NOT reliable").select("conditions"))
+        growing = unreliable.join(patterns.table, ["conditions"], "left_semi")
+
+
+def _extended(patterns: DataFrame, at_most: int) -> DataFrame:
+    """Each pattern with each of its further conditions. Those that become alike are added up."""
+    longer = patterns.selectExpr("*", "posexplode(further) AS (at, added)").selectExpr(
+        "concat(conditions, array(added)) AS conditions",
+        "slice(further, at + 2, size(further)) AS further",
+        "label",
+        "row_count",
+    )
+    keys = ["conditions", "further", "label"]
+    tasks = tasks_for(patterns.sparkSession, _PATTERN_WEIGHT * at_most)
+    alike = longer.repartition(tasks, *keys).groupBy(*keys)
+    return alike.agg(F.expr("sum(row_count) AS row_count"))
+
+
 def _reaches(share: float, rows: Column) -> Column:
     top, bottom = Fraction(share).limit_denominator().as_integer_ratio()
     return F.col("hit_rows") * bottom >= rows.cast("long") * top

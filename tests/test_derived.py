@@ -3,13 +3,16 @@
 import math
 import random
 from collections import Counter
+from itertools import combinations
 from statistics import fmean
 
 import pytest
 
+from classbins.analysis import patterns
 from classbins.analysis.patterns import collapse_rows, mine_rules
 from classbins.analysis.selection import select_dimensions
 from classbins.ml.evidence import EvidenceEncoder
+from classbins.plans.storage import store
 from tests import brute_force
 from tests.helpers import NAN, rows, table
 
@@ -34,6 +37,56 @@ def test_only_the_shortest_rules_are_listed(readings):
     assert mine_rules(readings.limit(0), ["x"], "y").isEmpty()
 
 
+def test_rules_are_mined_from_counts_and_not_from_rows(spark, monkeypatch):
+    sizes = []
+
+    def recorded(step, **options):
+        stored = store(step, **options)
+        sizes.append(stored.rows)
+        return stored
+
+    monkeypatch.setattr(patterns, "store", recorded)
+    repeated = spark.range(20_000).selectExpr("id % 2 AS x", "id div 2 % 2 AS z", "x * z AS y")
+    two_bins = repeated.selectExpr("x * (1 + z) AS x", "z * (1 + x) AS z", "y")
+    assert rows(mine_rules(two_bins, ["x", "z"], "y")) == [
+        (["x=1"], 0, 15_000, 15_000),
+        (["x=2"], 1, 5_000, 5_000),
+        (["z=1"], 0, 15_000, 15_000),
+        (["z=2"], 1, 5_000, 5_000),
+    ]
+    assert max(sizes) <= 4
+
+
+def test_mined_rules_equal_those_among_all_sets_of_conditions(spark, either_plan):
+    chance, names, records = random.Random(0), "abcd", []
+    for _ in range(400):
+        values = [chance.randrange(4) for _ in names]
+        label = min(2, sum(value > 1 for value in values)) if chance.random() < 0.95 else 0
+        records.append((*[None if chance.random() < 0.05 else one for one in values], label))
+
+    met = [[] for _ in records]
+    for at, name in enumerate(names):
+        fitted = brute_force.fit([(one[at], one[-1], 1) for one in records if one[at] is not None])
+        for own, one in zip(met, records):
+            if one[at] is not None:
+                own.append(f"{name}={brute_force.bin_of(one[at], fitted.boundaries[1:-1])}")
+    covered, hits = Counter(), Counter()
+    for own, one in zip(met, records):
+        subsets = [chosen for size in range(1, 5) for chosen in combinations(own, size)]
+        covered.update(subsets)
+        hits.update((chosen, one[-1]) for chosen in subsets)
+    good = [rule for rule, n in hits.items() if n >= 4 and 10 * n >= 9 * covered[rule[0]]]
+    expected = sorted(
+        (list(chosen), label, covered[chosen], hits[chosen, label])
+        for chosen, label in good
+        if not any(other == label and set(fewer) < set(chosen) for fewer, other in good)
+    )
+
+    readings = table(spark, records, "a int, b int, c int, d int, y int")
+    assert {len(rule[0]) for rule in expected} >= {2, 4}
+    assert rows(mine_rules(readings, list("dbca"), "y")) == expected
+
+
 def test_every_row_is_encoded_by_the_weight_of_its_bin(readings):
     encoder = EvidenceEncoder.train(readings, ["x", "z"], "y", "b")
     assert encoder.counts["z"].tolist() == [[1, 0], [0, 2], [1, 1]]
