@@ -34,9 +34,12 @@ from classbins.operators.frequencies import ClassCounts
 from classbins.plans.joins import Lookup
 from classbins.plans.limits import TASK_ENTRIES
 from classbins.plans.ordering import running_sum
+from classbins.plans.sizing import tasks_for
 from classbins.plans.storage import Stored, store
 
 _WINNER = "struct<cell: int, value: double, in_cell: array<bigint>>"
+# So many class counts take about as much memory as a plain row.
+_COUNTS_PER_ROW = 8
 
 # The largest class count and the rows on each side of a cut at a value of a doubted cell, whose
 # rows up to the value are ``in_cell``.
@@ -114,6 +117,7 @@ class Outlines:
             doubt_bytes="sum(doubt_bytes)",
             open_bytes="sum(open_bytes)",
             open_entries="max(open_entries)",
+            doubted_entries="sum(if(size(doubts) > 0, open_entries, 0))",
         )
 
     def _entries_of(self, doubted: Stored, cells: str) -> DataFrame:
@@ -164,8 +168,10 @@ class Outlines:
         in_cell = ", ".join(running_sum(rows, block, "value") for rows in self._blocks.sums())
         entries = self._entries_of(doubted, "array_distinct(doubts.cell)")
         numbered = entries.withColumn("class_idx", F.expr("array_position(classes, label) - 1"))
+        weight = 2 + self._blocks.classes // _COUNTS_PER_ROW
+        tasks = tasks_for(entries.sparkSession, weight * doubted.figures["doubted_entries"])
         by_block = (
-            self._blocks.spread(numbered.repartition(*cell))
+            self._blocks.spread(numbered.repartition(tasks, *cell))
             .groupBy(*block, "value")
             .agg(
                 F.expr(f"array({in_cell}) AS in_cell"),

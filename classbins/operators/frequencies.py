@@ -18,7 +18,12 @@ from classbins.operators.observations import (
     with_feature_names,
 )
 from classbins.plans.limits import COLUMNAR_BYTES
-from classbins.plans.sizing import estimated_bytes, group_size_sketch, largest_group_bound
+from classbins.plans.sizing import (
+    estimated_bytes,
+    group_size_sketch,
+    largest_group_bound,
+    tasks_by_input,
+)
 from classbins.plans.storage import Stored, measure, store
 
 
@@ -58,7 +63,8 @@ class ClassCounts:
         if not key_columns(entries):
             entries = entries.withColumn("feature_no", F.lit(0))
         large = estimated_bytes(entries) > COLUMNAR_BYTES.of(entries.sparkSession)
-        return cls._from(store(entries, columnar=large, **_figures(entries)))
+        with tasks_by_input(entries):
+            return cls._from(store(entries, columnar=large, **_figures(entries)))
 
     @classmethod
     def of_files(cls, entries: DataFrame) -> Self:

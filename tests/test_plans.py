@@ -12,7 +12,7 @@ from classbins.fitting.start import FRESH
 from classbins.operators.frequencies import ClassCounts, count_classes
 from classbins.operators.observations import from_columns
 from classbins.plans.joins import Lookup
-from classbins.plans.limits import BROADCAST_BYTES, COLUMNAR_BYTES, TASK_ENTRIES
+from classbins.plans.limits import BROADCAST_BYTES, COLUMNAR_BYTES, TASK_BYTES, TASK_ENTRIES
 from classbins.plans.ordering import ValueGrid, number_rows, running_totals
 from classbins.plans.storage import new_folder, outlast, scratch, store
 from classbins.sources import files
@@ -140,6 +140,42 @@ def test_a_large_fit_takes_fewer_passes_than_cuts_and_shows_a_task_little(spark,
     assert max(held) < 110_000
 
 
+def test_counting_takes_more_tasks_for_more_input(spark, tmp_path, uncoalesced):
+    parts, folder = 4 * max(8, spark.sparkContext.defaultParallelism), tmp_path / "5% of it"
+    numbers = spark.range(500 * parts, numPartitions=parts)
+    numbers.selectExpr("rand(0) AS value", "id % 2 AS label").write.parquet(str(folder))
+    observations = spark.read.parquet(str(folder)).withColumn("reader", F.spark_partition_id())
+    one_file = min(path.stat().st_size for path in folder.glob("*.parquet"))
+    with limits(spark, {TASK_BYTES: one_file}):
+        settings = spark.conf.getAll
+        counts = ClassCounts.of(observations)
+        assert spark.conf.getAll == settings
+    assert counts.rows == counts.entries == 500 * parts
+    for task in (F.col("reader"), F.spark_partition_id()):
+        sizes = counts.table.select(task.alias("task")).groupBy("task").count()
+        assert max(size for _, size in sizes.collect()) <= 1_000
+
+
+def test_many_doubted_values_are_scored_in_many_tasks(spark, monkeypatch):
+    held = []
+    candidates = Outlines._candidates
+
+    def recorded(*arguments):
+        found = candidates(*arguments)
+        values = found.select(F.spark_partition_id().alias("task"), "value").distinct()
+        held.extend(size for _, size in values.groupBy("task").count().collect())
+        return found
+
+    monkeypatch.setattr(Outlines, "_candidates", recorded)
+    monkeypatch.setattr("classbins.plans.sizing._MOST_ROWS_PER_TASK", 2_000)
+    noise = spark.range(20_000).selectExpr("double(id) AS x", "id % 2 AS y")
+    in_one_task = rows(fit_column(noise, "x", "y").cut_points())
+    with limits(spark, {TASK_ENTRIES: 100}):
+        assert rows(fit_column(noise, "x", "y").cut_points()) == in_one_task
+    assert sum(held) > 15_000
+    assert max(held) < 3_000
+
+
 def test_groups_on_ranges_of_their_own_get_cells_of_their_own(spark):
     columns = "id div 2000 AS g", "double(id) AS value", "id % 2 AS label"
     with limits(spark, {TASK_ENTRIES: 1_000}):
