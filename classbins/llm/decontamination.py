benchmark_decontamination: shuffle hit passages, not every text

Symptom: Finding benchmark text shuffled 1.13 times its input, although under 3% of the documents had a hit.
Evidence: On 0.51 GB, 566 of the 576 MB shuffled came from one merge join that moved all 256,410 texts to the hits of 6,863.
Fix: Cut the passages around the hits out during the winnowing scan, hashing each word once, and shuffle only those. A benchmark whose fingerprints are too large to broadcast still fetches the texts by a join.
Effect: at 0.6 GB of input CPU 474 -> 567 s, shuffle 0.70 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.21 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 169 -> 69 MB; at 6 GB of input CPU 3101 -> 3076 s, shuffle 7.01 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 18.14 -> 12.09 GB, longest task 54 -> 60 s, peak JVM execution memory of a task 135 -> 76 MB; with hot keys, at 0.6 GB of input CPU 332 -> 282 s, shuffle 0.21 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -7,6 +7,7 @@ to the windows around it, which are compared word for word.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -136,49 +137,76 @@ def _overlaps(texts: DataFrame, benchmark: DataFrame, window_words: int) -> Data
             widths="collect_set(width)",
         )
         widths = sorted(items.figures["widths"]) or [window_words]
-        hits = store(_hits(texts, items.table, widths)).table
-        candidates = _windows_around(texts.join(growing(hits), "doc"))
-        matches = Lookup.of(_item_windows(items.table)).join(candidates, ["window"])
-        return outlast(_summarize(matches))
+        hits = _hits(texts, items.table, widths)
+        windows = Lookup.of(_item_windows(items.table))
+        # A salted join spreads its rows itself, but it reads them twice.
+        hits = _spread(hits) if windows.small else store(hits).table
+        return outlast(_summarize(windows.join(_windows_around(hits), ["window"])))
 
 
 def _hits(texts: DataFrame, items: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Per document, the ranges of windows whose fingerprint some item has too."""
-    by_width = [F.when(F.col("width") == width, winnow(F.col("words"), width)) for width in widths]
-    known = items.select(F.inline(F.coalesce(*by_width))).select("fingerprint", "width").distinct()
-    own = let(words_of(F.col("text")), lambda words: F.concat(*[winnow(words, w) for w in widths]))
-    return (
-        Lookup.of(known)
-        .join(texts.select("doc", F.inline(own)), ["fingerprint", "width"], "semi")
+    """Each ``passage`` whose windows have a fingerprint of some item. It starts at ``first``."""
+    keys, words = ["fingerprint", "width"], words_of(F.col("text"))
+    # A word lies in several k-grams, and its hash is cheaper to read again than its text.
+    hashed = F.transform("words", lambda word: F.xxhash64(word))
+    by_width = [F.when(F.col("width") == w, let(hashed, partial(winnow, width=w))) for w in widths]
+    known = Lookup.of(items.select(F.inline(F.coalesce(*by_width))).select(keys).distinct())
+    own = let(hashed, lambda hashes: F.concat(*[winnow(hashes, w) for w in widths]))
+    winnowed = texts.withColumn("words", words).withColumn("own", own)
+    # As a column, the fingerprints are unnested in generated code, which does not copy the words
+    # for each. Without `outer`, Spark would winnow again just to filter out empty arrays.
+    fingerprints = winnowed.select("doc", "words", F.inline_outer("own"))
+    if known.small:
+        return _passages(known.join(fingerprints, keys, "semi"))
+
+    # A shuffle would copy the words for each fingerprint, so they are fetched after it.
+    hits = store(
+        known.join(fingerprints.drop("words"), keys, "semi")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("width", "first", "last")).alias("hits"))
-    )
+    ).table
+    hit_texts = texts.join(growing(hits), "doc").withColumn("words", words)
+    return _passages(hit_texts.select("doc", "words", F.inline("hits")))
+
+
+def _passages(hits: DataFrame) -> DataFrame:
+    """Of a document's ``words``, keep those in the windows from ``first`` to ``last``."""
+    covered = F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + F.col("width"))
+    return hits.select("doc", "width", "first", F.array_join(covered, " ").alias("passage"))
+
 
+def _spread(hits: DataFrame) -> DataFrame:
+    """Share out the hits of a file full of benchmark text, and those of a much repeated row.
 
-def _windows(words: Column, first: Column, last: Column, width: Column) -> Column:
+    The number of tasks is given because a short passage can match many items: adaptive execution
+    sees only the passages, and would merge their partitions.
+    """
+    tasks = int(hits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return hits.repartition(tasks, "doc", F.spark_partition_id())
+
+
+def _windows(words: Column, first: Column, width: Column) -> Column:
+    """All windows of a run of words that starts at position ``first`` of its text."""
     return F.transform(
-        F.sequence(first, last),
-        lambda start: F.struct(
-            F.array_join(F.slice(words, start + 1, width), " ").alias("window"),
-            start.alias("start"),
-            (start + width).alias("stop"),
+        indices(F.size(words) - width + 1),
+        lambda at: F.struct(
+            F.array_join(F.slice(words, at + 1, width), " ").alias("window"),
+            (first + at).alias("start"),
+            (first + at + width).alias("stop"),
         ),
     )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    words, width = F.col("words"), F.col("width")
-    windows = _windows(words, F.lit(0), F.size(words) - width, width)
+    windows = _windows(F.col("words"), F.lit(0), F.col("width"))
     return items.select("item_id", F.explode(windows["window"]).alias("window")).distinct()
 
 
-def _windows_around(texts: DataFrame) -> DataFrame:
+def _windows_around(hits: DataFrame) -> DataFrame:
     def extended(words: Column) -> Column:
-        return F.transform(
-            "hits", lambda hit: _windows(words, hit["first"], hit["last"], hit["width"])
-        )
+        return _windows(words, F.col("first"), F.col("width"))
 
-    return texts.select("doc", F.inline(F.flatten(let(words_of(F.col("text")), extended))))
+    return hits.select("doc", F.inline(let(F.split("passage", " "), extended)))
 
 
 def _summarize(matches: DataFrame) -> DataFrame:

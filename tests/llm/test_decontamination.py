@@ -1,14 +1,36 @@
 """Winnowing against a search of every window."""
 
 import random
+import re
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from classbins.llm import decontamination
 from classbins.llm.decontamination import drop_contaminated, find_contamination, winnow
-from tests.helpers import rows, table
+from classbins.plans import storage
+from classbins.plans.limits import BROADCAST_BYTES
+from tests.helpers import limits, plan, rows, table
 from tests.llm.corpora import assert_passed_on, corpus, words
 
 ITEMS = "item_id long, text string"
+TWELVE_WORDS = "a b c d e f g h i j k l"
+
+
+@pytest.fixture
+def steps(monkeypatch):
+    """The steps that are stored. Each is run once more, so that it has its final plan."""
+    seen, write = [], storage._as_parquet
+
+    def recorded(step):
+        written = write(step)
+        step.collect()
+        seen.append(step)
+        return written
+
+    monkeypatch.setattr(storage, "_as_parquet", recorded)
+    return seen
 
 
 def test_hits_equal_a_search_of_every_window(spark, either_plan):
@@ -62,3 +84,51 @@ def test_no_documents_or_no_items(spark):
     assert find_contamination(corpus(spark, []), table(spark, [(1, "a")], ITEMS)).isEmpty()
     found = find_contamination(corpus(spark, [(1, "a")]), table(spark, [], ITEMS))
     assert rows(found) == [(1, 1, 0, [], [], False)]
+
+
+@pytest.mark.parametrize("limit", [10_000, 100, 0], ids=["both", "fingerprints only", "neither"])
+def test_odd_rows_whichever_benchmark_tables_are_broadcast(spark, limit):
+    texts = [(1, None), (2, ""), (3, "?!"), (4, "a b c d e f g h i"), (None, None)]
+    texts += [(5, TWELVE_WORDS), (5, TWELVE_WORDS), (5, "z"), (None, f"z z {TWELVE_WORDS}")]
+    texts += [(None, "x y z X-Y"), (6, "z b c d e f g h i j k z")]
+    items = [(1, TWELVE_WORDS), (1, TWELVE_WORDS), (None, "x y"), (2, None)]
+    docs, benchmark = corpus(spark, texts), table(spark, items, ITEMS)
+    with limits(spark, {BROADCAST_BYTES: limit}):
+        found, kept = find_contamination(docs, benchmark), drop_contaminated(docs, benchmark)
+    assert rows(found, "doc_id", "n_words", "hit_spans", "item_ids") == [
+        *[(None, 0, [], []), (None, 5, [(0, 2), (3, 5)], []), (None, 14, [(2, 14)], [1])],
+        *[(1, 0, [], []), (2, 0, [], []), (3, 0, [], []), (4, 9, [], []), (5, 1, [], [])],
+        *[(5, 12, [(0, 12)], [1]), (5, 12, [(0, 12)], [1]), (6, 12, [(1, 11)], [1])],
+    ]
+    assert rows(kept, "doc_id") == [(None,), (1,), (2,), (3,), (4,), (5,)]
+
+
+def test_texts_are_winnowed_once_and_neither_shuffled_nor_copied(spark, steps, capsys):
+    docs = corpus(spark, [(1, f"z {TWELVE_WORDS} z"), (2, "clean")])
+    report = find_contamination(docs, table(spark, [(1, TWELVE_WORDS)], ITEMS))
+    for step in [*steps, report]:
+        step.explain("formatted")
+    exchanges = re.findall(r"Exchange\nInput (.*)", capsys.readouterr().out)
+    moved = set(re.findall(r"(\w+)#", " ".join(exchanges)))
+    assert moved & {"doc", "text", "words"} == {"doc"}
+
+    search = plan(steps[-1]).partition("Initial Plan")[0]
+    assert search.count("translate(") == search.count("least(") == 1
+    assert re.search(r"\*\(\d+\) Generate inline\(own", search)
+
+
+@pytest.mark.parametrize(
+    ("doc_id", "parts"), [("id", 1), ("7", 20)], ids=["hits in one part", "one repeated row"]
+)
+def test_many_hits_are_shared_between_tasks(spark, monkeypatch, doc_id, parts):
+    shares, summarize = Counter(), decontamination._summarize
+
+    def recorded(matches):
+        shares.update(matches.select(F.spark_partition_id()).collect())
+        return summarize(matches)
+
+    monkeypatch.setattr(decontamination, "_summarize", recorded)
+    docs = spark.range(0, 400, 1, parts).selectExpr(f"{doc_id} doc_id", f"'{TWELVE_WORDS}' text")
+    found = find_contamination(docs, table(spark, [(1, TWELVE_WORDS)], ITEMS))
+    assert rows(found, "n_hit") == [(12,)] * 400
+    assert max(shares.values()) < shares.total() / 2
